@@ -44,3 +44,23 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "published tables")
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(values):
+        for key, value in values.items():
+            changed.append(key)
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)

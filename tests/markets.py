@@ -78,7 +78,7 @@ def odd_market(seed: int = 0) -> dict[str, list[tuple]]:
 
 
 def _odd_warehouse(rng: random.Random) -> dict[str, list[tuple]]:
-    days = [dt.date(2022, 6, 20) + dt.timedelta(n) for n in range(570) if rng.random() < 0.4]
+    days = [dt.date(2022, 6, 20) + dt.timedelta(n) for n in range(590) if rng.random() < 0.4]
     days = [day for day in days if (day.year, day.month) != (2023, 3)]
     market = {day: rng.gauss(0, 150) for day in days}
 
