@@ -28,6 +28,11 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both results hold the same rows, repeats included."""
     actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))

@@ -36,7 +36,7 @@ _COLUMNS = {
 }
 
 # Tickers that differ in case or padding only, need quoting, or sort differently in UTF-16.
-ODD_TICKERS = ["AAA", "aaa", "AAA ", " B", "M&M", 'Q"T,', "L\nF", "0042", "Ｚ", "𝔸", "LONG-TICKER-NAME"]
+ODD_TICKERS = ["AAA", "aaa", "AAA ", " B", "M&M", 'Q"T,', "L\nF", "0042", "Ｚ", "𝔸", "LONG-TICKER"]
 ODD_SECTORS = ["TECH", "tech", "TECH ", None, "", "date", "A.B `C`"]
 
 
@@ -170,7 +170,8 @@ def _odd_files(rng: random.Random) -> dict[str, list[tuple]]:
         for key in (*PRICE_COLUMNS, "volume"):
             usual = rng.randint(9_000, 11_000) / 1_000
             fields.append(f"{key}: {rng.choice(odd_numbers) if rng.random() < 0.04 else usual}")
-        return f"- {{{', '.join(fields)}}}\n" if rng.random() < 0.5 else "- " + "\n  ".join(fields) + "\n"
+        flow, block = "{" + ", ".join(fields) + "}", "\n  ".join(fields)
+        return f"- {flow if rng.random() < 0.5 else block}\n"
 
     contents = {f"d {n % 3}/{n}.yaml": "".join(record() for _ in range(15)) for n in range(25)}
     contents |= {
@@ -188,8 +189,9 @@ def _odd_files(rng: random.Random) -> dict[str, list[tuple]]:
         "a.csv": '\ufeffCOMPANY,sector,Symbol\r\n"A, ""Co""\r\nLtd",TECH,a:\tAAA \r\n'
         "Again,BANK,a: AAA\r\n,BANK,o: OFF :EQ,surplus\r\nZero,TECH ,z:0042\r\nM,BANK,M&M: M&M",
     }
-    landed = dt.datetime(2024, 4, 1)
-    return {
-        name: [(path, landed + dt.timedelta(rng.randrange(30)), text) for path, text in files.items()]
-        for name, files in (("price_files", contents), ("sector_files", lists))
-    }
+
+    def landed(files: dict[str, str]) -> list[tuple]:
+        first = dt.datetime(2024, 4, 1)
+        return [(path, first + dt.timedelta(rng.randrange(30)), files[path]) for path in files]
+
+    return {"price_files": landed(contents), "sector_files": landed(lists)}

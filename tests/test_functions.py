@@ -50,8 +50,8 @@ def test_timestamps_parse_strictly(spark):
 
 
 def test_ticker_is_the_second_field_of_the_symbol(spark):
-    tickers = {"M&M: M&M": "M&M", "a: B :c": "B", ":\u00a0x y\u3000\n": "x y", "a:\u200bZ": "\u200bZ"}
-    tickers |= dict.fromkeys(["none", "a:", "a: \t:b", None])
+    tickers = {"M&M: M&M": "M&M", "a: B :c": "B", ":\u00a0x y\u3000\n": "x y"}
+    tickers |= {"a:\u200bZ": "\u200bZ"} | dict.fromkeys(["none", "a:", "a: \t:b", None])
     assert evaluate(spark, text.ticker_of_symbol, list(tickers)) == list(tickers.values())
 
 

@@ -3,11 +3,13 @@
 import datetime as dt
 import statistics
 from collections import defaultdict
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import plain_files
@@ -50,7 +52,8 @@ def test_refresh_replaces_everything_with_a_plain_reading_of_the_files(spark, da
     assert published.tables == sorted([*STAR_TABLES, *extras])
     for export, header in EXPORT_HEADERS.items():
         assert headers_of(published, export) == {header}
-    bars = [bar[:2] for bar in plain_files.daily_bars(plain_files.contents(data_dir, "price_files"))]
+    price_files = plain_files.contents(data_dir, "price_files")
+    bars = [bar[:2] for bar in plain_files.daily_bars(price_files)]
     assert_same_rows(published.read("calendar_table_csv").select("ticker", "date"), bars)
     stored, rejected = (published.read(name).count() for name in ("daily_prices", "rejected_bars"))
     assert stored + rejected == len(bars)
@@ -158,6 +161,24 @@ def test_a_database_load_replaces_the_tables_value_for_value(spark, odd_dir):
     assert loaded.stocks.where("ticker = 'AAA'").count() == 1
 
 
+def test_a_table_with_doubled_inserts_is_loaded_afresh(spark, odd_dir, monkeypatch):
+    write, doubled = DataFrameWriter.jdbc, []
+
+    def double_the_first_insert(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if mode == "append" and not doubled:
+            doubled.append(table)
+            write(writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", double_the_first_insert)
+    database = replace(Database.embedded(spark, "doubled"), connections=3)
+    star = read_star(spark, odd_dir)
+    write_database(star, database)
+    assert doubled == ["stocks"]
+    for copy, original in zip(read_database(spark, database), star):
+        assert_same_rows(copy, original)
+
+
 def test_repeated_keys_and_missing_values_are_counted(spark, odd_dir):
     stocks, prices, metrics = read_star(spark, odd_dir)
     blank_volumes = prices.limit(3).withColumn("volume", F.lit(None).cast("long"))

@@ -33,7 +33,7 @@ def area_under_curve(outcomes, scores):
 
 
 def distorted_from(panel, date):
-    changed = F.when(F.col("date") >= date, F.col("daily_return") * -3).otherwise(F.col("daily_return"))
+    changed = F.col("daily_return") * F.when(F.col("date") >= date, -3).otherwise(1)
     return panel.withColumn("daily_return", changed.cast(PERCENT_TYPE))
 
 

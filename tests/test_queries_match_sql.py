@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+import re
 from functools import partial
 
 import pytest
 
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 from tickerloom.plans.catalog import all_queries
 from tickerloom.session import run_together
 
@@ -23,7 +24,9 @@ def statement_of(name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
     def check(data_dir):
-        assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+        result = QUERIES[name](spark, data_dir)
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+        assert_matches_sql(result, statement_of(name), data_dir)
 
     run_together(spark, *(partial(check, folder) for folder in (sample_dir, odd_dir, empty_dir)))
 

@@ -33,7 +33,8 @@ def test_a_draft_is_invisible_until_published(spark, target):
 
 def test_a_merge_rewrites_only_touched_months_and_spares_readers(spark, target):
     first = Draft(spark, target)
-    first.merge("facts", facts(spark, (1, JANUARY, 1), (1, FEBRUARY, 1), (2, FEBRUARY, 1)), upsert_facts)
+    stored = facts(spark, (1, JANUARY, 1), (1, FEBRUARY, 1), (2, FEBRUARY, 1))
+    first.merge("facts", stored, upsert_facts)
     before = first.publish()
     second = Draft(spark, target)
     second.merge("facts", facts(spark, (1, FEBRUARY, None), (1, MARCH, 2)), upsert_facts)
@@ -44,6 +45,16 @@ def test_a_merge_rewrites_only_touched_months_and_spares_readers(spark, target):
     assert_same_rows(after.read("facts"), merged)
 
 
+def test_many_appends_are_gathered_without_losing_rows(spark, target, monkeypatch):
+    monkeypatch.setattr("tickerloom.storage.publishing.MAX_APPENDS", 2)
+    rows = [(0, FEBRUARY, 0), *((number, JANUARY, 0) for number in range(3))]
+    draft = Draft(spark, target)
+    for row in rows:
+        assert_same_rows(draft.append("facts", facts(spark, row), monthly=True), [row])
+    assert len(draft.folders("facts")) == 2
+    assert_same_rows(draft.read("facts"), rows)
+
+
 def test_an_overtaken_draft_refuses_to_publish(spark, target):
     slow, fast = Draft(spark, target), Draft(spark, target)
     slow.create_if_absent("slow", "id INT")
@@ -59,7 +70,7 @@ def test_an_export_replaces_the_earlier_one_and_survives_the_trip(spark, target)
     rows = [(text, JANUARY, n / 7 if n else None) for n, text in enumerate(texts)]
     for exported in (rows[:2], rows):
         draft = Draft(spark, target)
-        draft.export("rows", spark.createDataFrame(exported, "text STRING, date DATE, ratio DOUBLE"))
+        draft.export("rows", spark.createDataFrame(exported, "text STRING, day DATE, ratio DOUBLE"))
         assert_same_rows(draft.publish().read("rows"), exported, tolerance=0)
 
 

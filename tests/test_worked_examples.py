@@ -62,7 +62,8 @@ def test_missing_closes_are_carried_and_zero_divides_to_null(spark):
 @pytest.mark.parametrize("length", [1, 7, 20, 50])
 def test_moving_average_needs_a_full_window(spark, length):
     closes = [*range(1, 61), None, *range(25)]
-    averages = column(metrics.with_moving_averages(one_series(spark, closes), [length]), f"ma{length}")
+    bars = metrics.with_moving_averages(one_series(spark, closes), [length])
+    averages = column(bars, f"ma{length}")
     windows = [([None] * length + closes)[n + 1 : n + 1 + length] for n in range(len(closes))]
     assert averages == [None if None in window else sum(window) / length for window in windows]
 

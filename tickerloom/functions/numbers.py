@@ -33,6 +33,11 @@ def cents(price: Column) -> Column:
     return (price * 100).cast("long")
 
 
+def basis_points(percent: Column) -> Column:
+    """A two-decimal percentage as a whole-numbered double, whose sums and squares are exact."""
+    return F.rint(percent.cast("double") * 100)
+
+
 def relative_change(value: Column, previous: Column) -> Column:
     """Value over previous, minus 1; NULL for a missing or zero divisor."""
     return F.try_divide(value, previous) - 1
@@ -43,6 +48,11 @@ def percent_of(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def clipped(value: Column, bound: float) -> Column:
+    """The value limited to plus or minus `bound`; 0 if it is missing."""
+    return F.greatest(F.lit(-bound), F.least(F.lit(bound), F.zeroifnull(value)))
+
+
 def gain(change: Column) -> Column:
     """The size of a rise; 0 for a fall or a missing change."""
     return F.when(change > 0, change).otherwise(0)

@@ -4,10 +4,7 @@ They apply only once there is one row per ticker and date. A partition is then n
 calendar, however many records the ticker sent, and the work scales out with the tickers.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import Window, WindowSpec
 
 
 def by_date(key: str = "ticker") -> WindowSpec:
@@ -20,6 +17,11 @@ def so_far(key: str = "ticker") -> WindowSpec:
     return by_date(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before(key: str = "ticker") -> WindowSpec:
+    """The series up to, but not including, this row."""
+    return by_date(key).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def whole_series(key: str = "ticker") -> WindowSpec:
     """All rows of the series; ordered so that it shares one pass with the other windows."""
     return by_date(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -30,9 +32,3 @@ def last_bars(bars: int) -> WindowSpec:
     if bars < 1:
         raise ValueError(f"a window needs at least one bar, got {bars}")
     return by_date().rowsBetween(1 - bars, Window.currentRow)
-
-
-def rolling(aggregate: Callable[[str], Column], value: str, bars: int) -> Column:
-    """An aggregate of the last `bars` values; NULL unless all of them are present."""
-    window = last_bars(bars)
-    return F.when(F.count(value).over(window) == bars, aggregate(value).over(window))

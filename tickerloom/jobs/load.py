@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.jobs.exports import stage_metric_export, stage_price_export, stage_stock_export
 from tickerloom.operators.bars import FEED_PRECEDENCE, daily_bars, traded_tickers
@@ -69,7 +68,7 @@ def upsert_prices(feed: DataFrame, warehouse: str) -> Snapshot:
     """Merge the stored stocks' daily bars into their prices; unstorable bars are quarantined."""
     draft = open_warehouse(feed.sparkSession, warehouse)
     with spooled(with_stock_id(daily_bars(feed), draft.read("stocks"))) as bars:
-        _stage_prices(draft, bars, unstorable(bars))
+        _stage_prices(draft, bars)
     return draft.publish()
 
 
@@ -86,7 +85,7 @@ def refresh_touched_stocks(feed: DataFrame, warehouse: str) -> Snapshot:
     """Upsert prices, then recompute metrics over the whole history of the stocks that got any."""
     draft = open_warehouse(feed.sparkSession, warehouse)
     with spooled(with_stock_id(daily_bars(feed), draft.read("stocks"))) as bars:
-        _stage_prices(draft, bars, unstorable(bars))
+        _stage_prices(draft, bars)
         touched = storable(bars).select("stock_id").distinct()
         history = draft.read("daily_prices").join(touched, "stock_id", "left_semi")
         metrics = metric_rows(with_returns(history, "stock_id"))
@@ -121,10 +120,8 @@ def stage_load(
     report("stocks")
     listed = draft.read("stocks").join(listings, "ticker", "left_semi")
     measured = with_returns(daily_bars(records, precedence))
-    with spooled(with_stock_id(measured, listed, "left")) as all_bars:
-        bars = all_bars.dropna(subset="stock_id")
-        unlisted = all_bars.where(F.isnull("stock_id")).withColumn("reason", F.lit("unlisted"))
-        _stage_prices(draft, bars, unstorable(bars).unionByName(unlisted))
+    with spooled(with_stock_id(measured, listed, "left")) as bars:
+        _stage_prices(draft, bars)
         report("daily_prices")
         stored = storable(bars)
         run_together(
@@ -141,9 +138,9 @@ def _stage_stocks(draft: Draft, records: DataFrame, listings: DataFrame) -> None
     draft.replace("stocks", extend_stocks(draft.read("stocks"), listings, traded_tickers(records)))
 
 
-def _stage_prices(draft: Draft, bars: DataFrame, rejected: DataFrame) -> None:
+def _stage_prices(draft: Draft, bars: DataFrame) -> None:
     run_together(
         draft.spark,
         partial(draft.merge, "daily_prices", price_rows(storable(bars)), upsert_facts),
-        partial(draft.replace, "rejected_bars", rejected),
+        partial(draft.replace, "rejected_bars", unstorable(bars)),
     )

@@ -15,8 +15,9 @@ class LoadStopped(Exception):
 
 
 def rehearse_restart(feed: DataFrame, listings: DataFrame, warehouse: str) -> DataFrame:
-    """The warehouse's `inventory` after a load stopped between its two fact writes, and again
-    after the restart. Nothing is cleaned up in between.
+    """Stop a load between its two fact writes and run it again, with no clean-up in between.
+
+    Returns the `inventory` that readers see in each phase.
     """
 
     def stop_after_prices(table: str) -> None:

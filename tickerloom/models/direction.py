@@ -2,12 +2,14 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import clipped
 from tickerloom.functions.windows import by_date, last_bars
 from tickerloom.models.linear import linear_score
 from tickerloom.operators.metrics import RSI_BARS
+from tickerloom.operators.series import by_series
 from tickerloom.storage.scratch import checkpoint
 
 HOLDOUT_DAYS = 90
@@ -40,16 +42,18 @@ def _features(panel: DataFrame) -> DataFrame:
     """Features from each row and earlier ones only, with the next row's date and outcome."""
     move, recent = F.col("daily_return"), last_bars(RSI_BARS)
     following = F.lead(move).over(by_date())
+    # Clipping keeps bad quotes and splits from dominating the fit.
     features = {
-        "move": _clipped(move, 5.0),
-        "scaled_move": _clipped(F.try_divide(move, "usual_move"), 3.0),
-        "previous_move": _clipped(F.try_divide("previous_return", "usual_move"), 3.0),
-        "strength": _clipped(F.try_divide("mean_move", "usual_move"), 1.0),
+        "move": clipped(move, 5.0),
+        "scaled_move": clipped(F.try_divide(move, "usual_move"), 3.0),
+        "previous_move": clipped(F.try_divide("previous_return", "usual_move"), 3.0),
+        "strength": clipped(F.try_divide("mean_move", "usual_move"), 1.0),
         "monday": (F.weekday("date") == 0).cast("double"),
         "friday": (F.weekday("date") == 4).cast("double"),
     }
     return (
         panel.select("ticker", "date", move.cast("double"))
+        .transform(by_series)
         .withColumns(
             {
                 "next_date": F.lead("date").over(by_date()),
@@ -63,8 +67,3 @@ def _features(panel: DataFrame) -> DataFrame:
         .withColumns(features)
         .select("ticker", "date", "next_date", "went_up", *_FEATURES)
     )
-
-
-def _clipped(value: Column, bound: float) -> Column:
-    """Keep bad quotes and splits from dominating the fit; a missing value is neutral."""
-    return F.greatest(F.lit(-bound), F.least(F.lit(bound), F.zeroifnull(value)))

@@ -59,7 +59,8 @@ def _leading_factor(
         strengths, mixes = np.linalg.eigh(basis.T @ image)
         strength, factor = strengths[-1], basis @ mixes[:, -1]
         if np.linalg.norm(image @ mixes[:, -1] - strength * factor) <= _TOLERANCE * strength:
-            return factor / np.copysign(np.sqrt(strength), totals @ factor), strength / squares.sum()
+            signed_length = np.copysign(np.sqrt(strength), totals @ factor)
+            return factor / signed_length, strength / squares.sum()
     raise ArithmeticError(f"no leading factor emerged in {_MAX_PASSES} passes")
 
 

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import clipped
 from tickerloom.operators.correlation import LEAST_SHARED_DATES
 from tickerloom.operators.keyed import first_per_key, stack
-from tickerloom.operators.tiles import BLOCK_SIZE, Block, map_grid, varying_series
+from tickerloom.operators.tiles import BLOCK_SIZE, Block, map_grid, packed, varying_series
 from tickerloom.storage.scratch import checkpoint
 
 # Returns are counted in whole steps, so that taking a stock out of its sector's sum is exact.
@@ -27,7 +28,8 @@ def infer_sectors(
     """
     usual_move = F.avg(F.abs("daily_return")).cast("double").alias("usual_move")
     stocks = varying_series(panel, least_returns, F.max("sector").alias("sector"), usual_move)
-    stocks = stocks.withColumn("points", F.transform("points", _in_steps)).drop("usual_move")
+    in_steps = F.col("points").withField("values", F.transform("points.values", _in_steps))
+    stocks = stocks.select("key", "sector", in_steps.alias("points"))
     matches = map_grid(
         stocks,
         checkpoint(_centroids(stocks)),
@@ -41,23 +43,21 @@ def infer_sectors(
     return best.drop("similarity")
 
 
-def _in_steps(point: Column) -> Column:
-    steps = F.rint(point["value"] / F.col("usual_move") * _STEPS_PER_USUAL_MOVE)
-    return point.withField("value", F.signum(steps) * F.least(F.abs(steps), F.lit(_MOST_STEPS)))
+def _in_steps(move: Column) -> Column:
+    steps = F.rint(move / F.col("usual_move") * _STEPS_PER_USUAL_MOVE)
+    return clipped(steps, _MOST_STEPS)
 
 
 def _centroids(stocks: DataFrame) -> DataFrame:
     """Per sector, the packed sum of its stocks' series, and whether it has a single stock."""
+    value, is_first = F.col("points.values")[F.col("index")], F.col("index") == 0
     return (
         stocks.dropna(subset="sector")
-        .select("sector", F.posexplode("points").alias("index", "point"))
-        .groupBy("sector", "point.day")
-        .agg(F.sum("point.value").alias("value"), F.count_if(F.col("index") == 0).alias("stocks"))
+        .select("sector", "points", F.posexplode("points.days").alias("index", "day"))
+        .groupBy("sector", "day")
+        .agg(F.sum(value).alias("total"), F.count_if(is_first).alias("stocks"))
         .groupBy(F.col("sector").alias("key"))
-        .agg(
-            F.collect_list(F.struct("day", "value")).alias("points"),
-            (F.sum("stocks") == 1).alias("single"),
-        )
+        .agg(packed(F.col("day"), F.col("total")), (F.sum("stocks") == 1).alias("single"))
     )
 
 

@@ -2,22 +2,22 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.aggregates import exact_stddev
-from tickerloom.functions.windows import by_date
+from tickerloom.functions.windows import before, by_date
 from tickerloom.models.linear import linear_score
 from tickerloom.storage.scratch import checkpoint
 
-LEAST_MONTHLY_RETURNS = 5
+LEAST_RETURNS = 5
 
 _FEATURES = ("last_level", "usual_level")
 # Added before taking logarithms, so that a month without movement has a level. In percent.
 _FLOOR = 0.01
 
 
-def forecast_latest_month(panel: DataFrame, least_returns: int = LEAST_MONTHLY_RETURNS) -> DataFrame:
+def forecast_latest_month(panel: DataFrame, least_returns: int = LEAST_RETURNS) -> DataFrame:
     """Forecast the panel's latest month from earlier ones, beside what came true.
 
     Volatility reverts to a stock's own norm, so log volatility is regressed on the month before
@@ -43,7 +43,6 @@ def _monthly_levels(panel: DataFrame, least_returns: int) -> DataFrame:
     """Per ticker and month (`date` is its first day): its volatility and what preceded it."""
     volatility = F.when(F.count("daily_return") >= least_returns, exact_stddev("daily_return"))
     consecutive = F.lag("date").over(by_date()) == F.add_months("date", -1)
-    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
     return (
         panel.groupBy("ticker", F.trunc("date", "month").alias("date"))
         .agg(volatility.alias("actual_volatility"))
@@ -54,7 +53,7 @@ def _monthly_levels(panel: DataFrame, least_returns: int) -> DataFrame:
                     consecutive, F.lag("actual_volatility").over(by_date())
                 ),
                 "last_level": F.lag("level").over(by_date()),
-                "usual_level": F.avg("level").over(earlier),
+                "usual_level": F.avg("level").over(before()),
             }
         )
     )

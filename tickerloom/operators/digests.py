@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.aggregates import latest
 from tickerloom.functions.dates import month_label
 from tickerloom.functions.numbers import relative_change
-from tickerloom.functions.windows import by_date
+from tickerloom.functions.windows import before
 
 
 def month_digests(bars: DataFrame) -> DataFrame:
@@ -72,6 +72,5 @@ def history_totals(digests: DataFrame) -> DataFrame:
 
 def _linked(digests: DataFrame) -> DataFrame:
     """Add the last close of any earlier month (`prior`) and the return from it (`link`)."""
-    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    with_prior = digests.withColumn("prior", F.last("last_close", ignorenulls=True).over(earlier))
+    with_prior = digests.withColumn("prior", F.last("last_close", ignorenulls=True).over(before()))
     return with_prior.withColumn("link", relative_change(F.col("first_close"), F.col("prior")))

@@ -1,7 +1,7 @@
 """Maximum spanning forests and connected components of weighted links between tickers.
 
-Both come from contracting the graph along each node's strongest link (Boruvka's method). Spark
-contracts until the remaining links are few enough for one task to finish.
+Both come from merging nodes along their strongest links (Boruvka's method). Spark shrinks the
+graph until the remaining links are few enough for one task to finish.
 """
 
 import numpy as np
@@ -20,15 +20,16 @@ _MERGES = "node STRING, target STRING, ticker_a STRING, ticker_b STRING, correla
 
 def spanning_forest(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The links, without cycles, that connect what is connected at the greatest total weight."""
-    return stack(*_contract(links, links_per_task)).select(*LINK_COLUMNS)
+    return stack(*_merge_steps(links, links_per_task)).select(*LINK_COLUMNS)
 
 
 def components(
     tickers: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """For each ticker, the least ticker of its connected component and that component's size."""
-    roots, *earlier = (m.select("node", "target") for m in _contract(links, links_per_task)[::-1])
-    for merges in earlier:
+    steps = [merges.select("node", "target") for merges in _merge_steps(links, links_per_task)]
+    roots = steps.pop()
+    for merges in reversed(steps):
         roots = checkpoint(roots.unionByName(_follow(merges, "target", roots)))
     members = _follow(tickers.select("ticker", F.col("ticker").alias("root")), "root", roots)
     clusters = members.groupBy("root").agg(
@@ -47,23 +48,25 @@ def forest_of_arrays(
     own = np.arange(nodes)
     root, merged_by = own, np.full(nodes, -1)
     links = np.argsort(-weights, kind="stable")
-    while (links := links[root[ends_a[links]] != root[ends_b[links]]]).size:
-        a, b, places = root[ends_a[links]], root[ends_b[links]], np.arange(links.size)
+    a, b = ends_a[links], ends_b[links]
+    while (between := a != b).any():
+        links, a, b = links[between], a[between], b[between]
         best = np.full(nodes, links.size)
-        np.minimum.at(best, a, places)
-        np.minimum.at(best, b, places)
+        for ends in (a, b):
+            np.minimum.at(best, ends, np.arange(links.size))
         linked = best < links.size
         parent = own.copy()
         parent[linked] = a[best[linked]] + b[best[linked]] - own[linked]
+        # Where two trees picked each other, the lesser stays a root.
         parent = np.where(parent[parent] == own, np.minimum(parent, own), parent)
         merged_by[parent != own] = links[best[parent != own]]
         while (parent != parent[parent]).any():
             parent = parent[parent]
-        root = parent[root]
+        root, a, b = parent[root], parent[a], parent[b]
     return root, merged_by
 
 
-def _contract(links: DataFrame, links_per_task: int) -> list[DataFrame]:
+def _merge_steps(links: DataFrame, links_per_task: int) -> list[DataFrame]:
     """Per step, the nodes merged away: into which `target`, and by which original link."""
     ends = {"node": F.col("ticker_a"), "target": F.col("ticker_b")}
     links = checkpoint(links.select(*LINK_COLUMNS).withColumns(ends))

@@ -15,6 +15,7 @@ from tickerloom.operators.metrics import (
     with_gains_and_losses,
 )
 from tickerloom.operators.panel import YEAR_DAYS
+from tickerloom.operators.series import by_series
 
 OVERBOUGHT = 70
 OVERSOLD = 30
@@ -28,7 +29,8 @@ def crossovers(series: DataFrame, lengths: tuple[int, int] = AVERAGE_BARS) -> Da
     sums = {f"sum{n}": running - F.lag(running, n, 0).over(by_date()) for n in lengths}
     above = F.when(F.col("bar") >= slow, F.col(f"sum{fast}") * slow > F.col(f"sum{slow}") * fast)
     return (
-        series.select(
+        by_series(series)
+        .select(
             "ticker",
             "date",
             "close",
@@ -116,8 +118,11 @@ def trailing_range(series: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
     running extremes (van Herk, 1992). Each row is therefore also lent to the next block.
     """
     day = F.datediff("date", F.lit("0001-01-01").cast("date"))
-    rows = series.select("ticker", "date", "close", F.explode(F.lit([0, 1])).alias("lent"))
-    rows = rows.withColumns({"block": F.floor(day / days) + F.col("lent"), "offset": day % days})
+    rows = (
+        by_series(series)
+        .select("ticker", "date", "close", F.explode(F.lit([0, 1])).alias("lent"))
+        .withColumns({"block": F.floor(day / days) + F.col("lent"), "offset": day % days})
+    )
     block = Window.partitionBy("ticker", "block")
     head = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     tail = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
@@ -150,6 +155,7 @@ def smoothed(series: DataFrame) -> DataFrame:
     averages = ", ".join(f"ema{n} DOUBLE" for n in AVERAGE_BARS)
     return (
         series.select("ticker", "date", F.col("close").cast("double"))
+        .transform(by_series)
         .groupBy("ticker")
         .applyInArrow(_smooth, f"ticker STRING, date DATE, {averages}, gains DOUBLE, losses DOUBLE")
         .withColumn("smoothed_rsi", strength_index(F.col("gains"), F.col("losses")))

@@ -22,7 +22,7 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """All incoming rows, nulls included, and the stored rows whose key is not among them."""
-    return stack(incoming, stored.join(incoming.hint("merge"), list(key), "left_anti"))
+    return stack(incoming, stored.join(incoming, list(key), "left_anti"))
 
 
 def stack(*batches: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import gain, loss, relative_change, strength_index
-from tickerloom.functions.windows import by_date, last_bars, rolling, so_far, whole_series
+from tickerloom.functions.windows import before, by_date, last_bars, so_far, whole_series
 from tickerloom.operators.bars import daily_bars, traded_tickers, trading_dates
+from tickerloom.operators.series import by_series, with_moving_sums
 from tickerloom.schemas import BAR_KEY, METRIC_COLUMNS
 
 AVERAGE_BARS = (20, 50)
@@ -24,30 +25,32 @@ def with_returns(bars: DataFrame, key: str = "ticker") -> DataFrame:
     A missing close is carried forward, so its bar returns 0 and the next spans the gap. Returns
     are added, not compounded. Volatility is the deviation of the whole series, on every row.
     """
-    carried, daily_return = F.col("_carried"), F.col("daily_return")
+    close, daily_return = F.col("close").cast("double"), F.col("daily_return")
+    previous, running_total = F.col("_previous"), F.sum(daily_return).over(so_far(key))
     return (
-        bars.withColumn("_carried", F.last(F.col("close").cast("double"), True).over(so_far(key)))
-        .withColumn("daily_return", relative_change(carried, F.lag(carried).over(by_date(key))))
+        by_series(bars, key)
+        .withColumn("_previous", F.last(close, ignorenulls=True).over(before(key)))
+        .withColumn("daily_return", relative_change(F.coalesce(close, previous), previous))
         .withColumns(
             {
                 "volatility": F.stddev_samp(daily_return).over(whole_series(key)),
-                "cumulative_return": F.when(
-                    daily_return.isNotNull(), F.sum(daily_return).over(so_far(key))
-                ),
+                "cumulative_return": F.when(daily_return.isNotNull(), running_total),
             }
         )
-        .drop("_carried")
+        .drop("_previous")
     )
 
 
 def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = AVERAGE_BARS) -> DataFrame:
     """Add `ma<n>`, the mean of the last n closes, NULL unless all n are present."""
-    return bars.withColumns({f"ma{n}": rolling(F.avg, "close", n) for n in lengths})
+    sums = with_moving_sums(bars, {"close": F.col("close")}, lengths)
+    averages = [(F.col(f"last{n}.close") / n).alias(f"ma{n}") for n in lengths]
+    return sums.select(*bars.columns, *averages)
 
 
 def with_price_metrics(bars: DataFrame) -> DataFrame:
     """Add `prev_close` (not carried forward), the returns and the moving averages."""
-    with_previous = bars.withColumn("prev_close", F.lag("close").over(by_date()))
+    with_previous = by_series(bars).withColumn("prev_close", F.lag("close").over(by_date()))
     return with_moving_averages(with_returns(with_previous))
 
 
@@ -55,7 +58,8 @@ def with_gains_and_losses(bars: DataFrame, value: str, length: int = RSI_BARS) -
     """Add the summed rises (`gains`) and falls (`losses`) of `value` over the last bars."""
     change = F.col(value) - F.lag(value).over(by_date())
     return (
-        bars.withColumn("_change", change)
+        by_series(bars)
+        .withColumn("_change", change)
         .withColumns({"gains": gain(F.col("_change")), "losses": loss(F.col("_change"))})
         .withColumns({side: F.sum(side).over(last_bars(length)) for side in ("gains", "losses")})
         .drop("_change")

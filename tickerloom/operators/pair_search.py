@@ -79,7 +79,7 @@ def correlated_pairs(
         return tile.table(*tile.pairs_at_least(threshold))
 
     series = varying_series(panel, least_shared)
-    count, longest = series.agg(F.count("*"), F.zeroifnull(F.max(F.size("points")))).first()
+    count, longest = series.agg(F.count("*"), F.zeroifnull(F.max(F.size("points.days")))).first()
     hashing = Hashing.tuned(bits or (count // _BUCKET_SIZE).bit_length(), threshold, least_shared)
     if not count or (bits is None and hashing.copies(longest) >= count / block_size):
         return in_ticker_order(map_pairs(series, qualifying, pair_schema(), block_size))

@@ -33,8 +33,8 @@ def build_panel(star: Star) -> DataFrame:
 
 def price_series(star: Star) -> DataFrame:
     """Stored prices with their stock's ticker and sector."""
-    stocks = star.stocks.withColumnRenamed("id", "stock_id")
-    return star.daily_prices.join(stocks, "stock_id").select("ticker", "sector", "date", *BAR_VALUES)
+    prices = star.daily_prices.join(star.stocks.withColumnRenamed("id", "stock_id"), "stock_id")
+    return prices.select("ticker", "sector", "date", *BAR_VALUES)
 
 
 def as_doubles(frame: DataFrame, *columns: str) -> DataFrame:

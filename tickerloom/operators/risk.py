@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.aggregates import exact_mean
-from tickerloom.functions.numbers import cents, percent_of
-from tickerloom.functions.windows import by_date, rolling, so_far
+from tickerloom.functions.numbers import basis_points, cents, percent_of
+from tickerloom.functions.windows import by_date, so_far
 from tickerloom.operators.metrics import VOLATILITY_BARS
 from tickerloom.operators.panel import as_doubles
+from tickerloom.operators.series import by_series, with_moving_sums
 
 PERCENTILES = (1, 5, 50, 95, 99)
 
 
 def with_rolling_volatility(panel: DataFrame, bars: int = VOLATILITY_BARS) -> DataFrame:
     """Add the sample deviation of the last `bars` returns, NULL unless all are present."""
-    volatility = rolling(F.stddev_samp, "_return", bars)
-    return (
-        panel.withColumn("_return", F.col("daily_return").cast("double"))
-        .withColumn("rolling_volatility", volatility)
-        .drop("_return")
-    )
+    move = basis_points(F.col("daily_return"))
+    sums = with_moving_sums(panel, {"total": move, "squares": move * move}, [bars])
+    total, squares = F.col(f"last{bars}.total"), F.col(f"last{bars}.squares")
+    variance = F.try_divide(F.abs(bars * squares - total * total), F.lit(bars * (bars - 1)))
+    return sums.select(*panel.columns, (F.sqrt(variance) / 100).alias("rolling_volatility"))
 
 
 def outliers(panel: DataFrame, limit: float = 3.0, bars: int = VOLATILITY_BARS) -> DataFrame:
@@ -80,6 +80,7 @@ def worst_drawdowns(series: DataFrame) -> DataFrame:
     episodes = (
         series.where(F.col("close") > 0)
         .select("ticker", "date", cents(F.col("close")).alias("close"))
+        .transform(by_series)
         .withColumn("start", F.when(at_peak, F.col("date")))
         .withColumn("start", F.max("start").over(so_far()))
         .groupBy("ticker", "start")

@@ -1,6 +1,6 @@
 """Shaping bars into rows of the warehouse's dimension and fact tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import stored_metric, stored_price
@@ -12,9 +12,13 @@ from tickerloom.sources.tables import Star
 
 def joined_star(star: Star) -> DataFrame:
     """One row per stock and date that is in all three tables, with every stored value."""
+    stocks, prices, metrics = star
+    if stocks.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "false":
+        # One shuffle then serves both joins, and per-ticker aggregates collapse before the next.
+        prices, metrics = prices.repartition("stock_id"), metrics.repartition("stock_id")
     # Both facts grow with the data and compress well, so neither is a candidate for broadcast.
-    facts = star.daily_prices.join(star.performance_metrics.hint("merge"), list(FACT_KEY))
-    return facts.join(star.stocks.withColumnRenamed("id", "stock_id"), "stock_id").select(
+    facts = prices.join(metrics.hint("merge"), list(FACT_KEY))
+    return facts.join(stocks.withColumnRenamed("id", "stock_id"), "stock_id").select(
         "stock_id", "ticker", "name", "sector", "date", *BAR_VALUES, *METRIC_COLUMNS
     )
 
@@ -40,13 +44,13 @@ def with_stock_id(bars: DataFrame, stocks: DataFrame, how: str = "inner") -> Dat
 
 
 def storable(bars: DataFrame) -> DataFrame:
-    """The bars whose values are all present and fit the stored types."""
-    return bars.where(value_problem().isNull())
+    """The bars that have a stock id, and whose values are all present and fit the stored types."""
+    return bars.where(_storage_problem().isNull())
 
 
 def unstorable(bars: DataFrame) -> DataFrame:
     """The other bars, each with its `reason`."""
-    return bars.withColumn("reason", value_problem()).dropna(subset="reason")
+    return bars.withColumn("reason", _storage_problem()).dropna(subset="reason")
 
 
 def price_rows(bars: DataFrame, *extra: str) -> DataFrame:
@@ -82,3 +86,7 @@ def price_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             F.col("new.volume").alias("new_volume"),
         )
     )
+
+
+def _storage_problem() -> Column:
+    return F.when(F.isnull("stock_id"), "unlisted").otherwise(value_problem())

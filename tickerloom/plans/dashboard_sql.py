@@ -25,7 +25,8 @@ SELECT (SELECT avg(daily_return) FROM panel) AS avg_return,
 FROM (SELECT arg_max(cumulative_return, date) AS standing FROM panel GROUP BY ticker)"""
 
 MARKET_SENTIMENT = f"""
-SELECT unnest(['Green Stocks', 'Red Stocks']) AS category, unnest([green_pct, red_pct]) AS percentage
+SELECT unnest(['Green Stocks', 'Red Stocks']) AS category,
+       unnest([green_pct, red_pct]) AS percentage
 FROM ({MARKET_OVERVIEW})"""
 
 _BEST_AND_WORST = f"""

@@ -1,6 +1,6 @@
 """What the feed queries return, in DuckDB SQL."""
 
-from tickerloom.plans.inputs_sql import BARS, LISTINGS, MEASURED_BARS, RECORDS
+from tickerloom.plans.inputs_sql import BARS, LISTINGS, MEASURED_BARS
 
 DAILY_BAR_DEDUP = f"""
 WITH {BARS}

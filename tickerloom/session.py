@@ -9,16 +9,32 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Settings that make the jobs faster. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the fact tables join on stock and date while they are partitioned by stock alone.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Recording a Python call site for every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 
 def build_session(app_name: str = "tickerloom") -> SparkSession:
     """The session of the command line; master, memory and shuffle sizing come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """The shuffle width that the session was given, and at least one task per core."""
+    configured = (int(spark.conf.get(setting, None) or 0) for setting in _PARTITION_SETTINGS)
+    least = 1 if is_single_process(spark) else int(spark.conf.get(_PARTITION_SETTINGS[0]))
+    return max(least, spark.sparkContext.defaultParallelism, *configured)
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -86,14 +86,13 @@ def accepted_records(decoded: DataFrame) -> DataFrame:
 
 def rejects(decoded: DataFrame) -> DataFrame:
     """The files and records that their source has to send again."""
-    return decoded.where(F.col("reason").isNotNull()).select("path", "position", "reason", "message")
+    return decoded.dropna(subset="reason").select("path", "position", "reason", "message")
 
 
 def key_profile(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Per exact key spelling: how many records and files use it, and the first such file."""
-    counts = _flat_map(
-        _spread_pieces(files, piece_bytes), _key_rows, "path STRING, key_name STRING, records BIGINT"
-    )
+    pieces = _spread_pieces(files, piece_bytes)
+    counts = _flat_map(pieces, _key_rows, "path STRING, key_name STRING, records BIGINT")
     return counts.groupBy("key_name").agg(
         F.sum("records").alias("record_count"),
         F.count_distinct("path").alias("file_count"),

@@ -24,8 +24,8 @@ def sector_records(files: DataFrame) -> DataFrame:
     Spark's CSV reader does not number records, and the position decides between repeated
     listings, so files are cut into records first and each is parsed with `from_csv`.
     """
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), _BYTE_ORDER_MARK, "")
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    records = F.regexp_extract_all(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
     fields = F.from_csv("record", SECTOR_RECORD, {"escape": '"'})
     return (
         files.select("path", F.posexplode(records).alias("position", "record"))

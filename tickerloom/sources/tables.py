@@ -30,8 +30,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def watch_table(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the named table's rows, from the Parquet files that land in `inbox`."""
-    return stream_reader(spark, files_per_batch).schema(TABLES[name]).parquet(inbox)
+    """A stream of the named table's rows, from the Parquet files that land under `inbox`."""
+    reader = stream_reader(spark, files_per_batch).schema(TABLES[name])
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def star_of(snapshot: Snapshot) -> Star:

@@ -23,11 +23,13 @@ class FileSystem:
         return self._fs.exists(self._path(location))
 
     def names_in(self, folder: str) -> list[str]:
-        """The sorted names of a folder's children; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        children = self._fs.listStatus(self._path(folder))
-        return sorted(child.getPath().getName() for child in children)
+        """The names of a folder's children."""
+        return [child.getPath().getName() for child in self._fs.listStatus(self._path(folder))]
+
+    def greatest_name(self, pattern: str) -> str | None:
+        """The last, in sorted order, of the file names that match a glob."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, location: str) -> str:
         """The content of a small UTF-8 file."""
@@ -45,9 +47,13 @@ class FileSystem:
         finally:
             stream.close()
 
-    def rename_if_absent(self, source: str, target: str) -> bool:
-        """Rename a file, or return False if the new name is taken."""
-        return not self.exists(target) and self._fs.rename(self._path(source), self._path(target))
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or folder into place; raises FileExistsError if that place is taken."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:

@@ -14,6 +14,7 @@ a draft that another has overtaken refuses to publish.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from uuid import uuid4
 
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from tickerloom.functions.dates import month_label
 from tickerloom.storage.filesystem import FileSystem
 
+MAX_APPENDS = 32
+
 _MONTH = "month_of"
 
 # Standard quoting, with padding kept, so that text survives the trip.
@@ -53,11 +56,10 @@ class Snapshot:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
-        names = self._files.names_in(f"{self.root}/_manifests")
-        published = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(published, default=0)
+        newest = self._files.greatest_name(f"{self.root}/_manifests/*.json")
+        self.version = int(newest.removesuffix(".json")) if newest else 0
         manifest = {"tables": {}, "batches": {}}
-        if published:
+        if newest:
             manifest = json.loads(self._files.read_text(self._manifest_location(self.version)))
         # Per table: format, schema, and folders, each mapped to the month it holds or to None.
         self._tables: dict[str, dict] = manifest["tables"]
@@ -83,11 +85,17 @@ class Snapshot:
         """The rows in `folders(table, months)`, under the schema they were written with."""
         folders = self.folders(table, months)
         schema = StructType.fromJson(self._tables[table]["schema"])
-        reader = self.spark.read.schema(schema)
-        if self._tables[table]["format"] == "csv":
-            has_text = any(field.dataType.typeName() == "string" for field in schema)
-            return reader.csv(folders, multiLine=has_text, mode="FAILFAST", **_CSV_OPTIONS)
-        return reader.parquet(*folders)
+        if self._tables[table]["format"] == "parquet":
+            return self._read_parquet(folders, schema)
+        # Only text can hold line breaks; without it, files stay splittable.
+        has_text = any(field.dataType.typeName() == "string" for field in schema)
+        reader = self.spark.read.schema(schema).options(**_CSV_OPTIONS)
+        return reader.csv(folders, multiLine=has_text, mode="FAILFAST")
+
+    def _read_parquet(self, folders: list[str], schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        # Told that a table is empty, the optimizer drops the joins and unions that it is in.
+        return rows if folders else rows.limit(0)
 
     def _manifest_location(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:09d}.json"
@@ -118,9 +126,17 @@ class Draft(Snapshot):
         self._register(table, rows.schema, self._write(table, rows, monthly))
 
     def append(self, table: str, rows: DataFrame, *, monthly: bool = False) -> DataFrame:
-        """Add rows to a table, creating it if absent, and return those rows as read back."""
+        """Add rows to a table, creating it if absent, and return those rows as read back.
+
+        A month that many appends have scattered is gathered into one folder again.
+        """
         added = self._exchange(table, [], rows, monthly)
-        return self.spark.read.schema(rows.schema).parquet(*added)
+        folders = self._tables[table]["folders"]
+        counts = Counter(folders.values())
+        scattered = [folder for folder, month in folders.items() if counts[month] > MAX_APPENDS]
+        if scattered:
+            self._exchange(table, scattered, self._read_parquet(scattered, rows.schema), monthly)
+        return self._read_parquet(added, rows.schema)
 
     def merge(
         self,
@@ -151,8 +167,10 @@ class Draft(Snapshot):
         pending = f"{self.root}/_manifests/{uuid4().hex}.pending"
         manifest = {"tables": self._tables, "batches": self.batches}
         self._files.write_text(pending, json.dumps(manifest, indent=1))
-        if not self._files.rename_if_absent(pending, self._manifest_location(self.version + 1)):
-            raise PublishConflict(f"{self.root} has moved past version {self.version}; run again")
+        try:
+            self._files.rename(pending, self._manifest_location(self.version + 1))
+        except FileExistsError as taken:
+            raise PublishConflict(f"{self.root} has moved past version {self.version}") from taken
         return Snapshot(self.spark, self.root)
 
     def _exchange(self, table: str, outgoing: list[str], rows: DataFrame, monthly: bool) -> list:

@@ -1,6 +1,6 @@
 """Steps that keep per-ticker metrics and monthly movers current, corrections included."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import finite
@@ -19,18 +19,14 @@ def update_latest_metrics(draft: Draft, feed: DataFrame) -> None:
     run_together(
         draft.spark, lambda: _update_digests(draft, closes), lambda: _update_recent(draft, closes)
     )
-    last_closes = {n: F.when(F.col("age") <= n, F.col("close")) for n in AVERAGE_BARS}
-    averages = {f"ma{n}": F.when(F.count(last) == n, F.avg(last)) for n, last in last_closes.items()}
-    current = (
-        draft.read("recent_closes")
-        .groupBy("ticker")
-        .agg(
-            F.max("date").alias("date"),
-            F.min_by("close", "age").alias("close"),
-            *(average.alias(name) for name, average in averages.items()),
-        )
+    recent = draft.read("recent_closes")
+    current = recent.groupBy("ticker").agg(
+        F.max("date").alias("date"),
+        F.min_by("close", "age").alias("close"),
+        *map(_latest_average, AVERAGE_BARS),
     )
     metrics = digests.history_totals(draft.read("month_digests")).join(current, "ticker")
+    averages = (f"ma{bars}" for bars in AVERAGE_BARS)
     columns = ["ticker", "bars", "date", "close", "total_return", "volatility", *averages]
     draft.replace("latest_metrics", metrics.select(columns))
 
@@ -60,3 +56,8 @@ def _update_recent(draft: Draft, closes: DataFrame) -> None:
     age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
     merged = merge_versions(draft.read("recent_closes"), closes).withColumn("age", age)
     draft.replace("recent_closes", merged.where(F.col("age") <= max(AVERAGE_BARS)))
+
+
+def _latest_average(bars: int) -> Column:
+    closes = F.when(F.col("age") <= bars, F.col("close"))
+    return F.when(F.count(closes) == bars, F.avg(closes)).alias(f"ma{bars}")

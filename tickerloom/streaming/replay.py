@@ -1,9 +1,15 @@
 """Backfill a streaming job from an archived table."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.session import run_together
 from tickerloom.sources.tables import read_table, watch_table
+from tickerloom.storage.filesystem import FileSystem
 from tickerloom.storage.publishing import Snapshot
 from tickerloom.streaming.runner import Step, start_stream
 
@@ -18,13 +24,23 @@ def replay(
     The stream stops after each delivery and resumes from its checkpoint for the next, as a
     scheduled job would.
     """
-    rows, arrival = read_table(spark, folder, table), F.col(ARRIVAL_COLUMNS[table])
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    cuts = [first + (last - first) * n / deliveries for n in range(1, deliveries)] if first else []
-    inbox = f"{target}/_inbox"
-    for cut in [*cuts, None]:
-        later = (arrival >= F.lit(cut.isoformat()).cast("timestamp_ntz")) if cut else F.lit(False)
-        rows.where(~later | arrival.isNull()).write.mode("append").parquet(inbox)
-        rows = rows.where(later)
+    staging, inbox = f"{target}/_staging", f"{target}/_inbox"
+    spans = _arrival_spans(read_table(spark, folder, table), ARRIVAL_COLUMNS[table], deliveries)
+    parcels = {uuid4().hex: rows for rows in spans}
+    writes = [partial(rows.write.parquet, f"{staging}/{name}") for name, rows in parcels.items()]
+    run_together(spark, *writes)
+    files = FileSystem(spark, target)
+    for name in parcels:
+        files.rename(f"{staging}/{name}", f"{inbox}/{name}")
         start_stream(watch_table(spark, inbox, table), step, target).awaitTermination()
     return Snapshot(spark, target)
+
+
+def _arrival_spans(rows: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
+    """All rows, cut into `count` equal spans of arrival time by filters that reach the scan."""
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    for number in range(1, count if first else 0):
+        end = F.lit(str(first + (last - first) * number / count)).cast("timestamp_ntz")
+        yield rows.where((F.col(arrival) < end) | F.isnull(arrival))
+        rows = rows.where(F.col(arrival) >= end)
+    yield rows
