@@ -159,6 +159,9 @@ def test_a_database_load_replaces_the_tables_value_for_value(spark, odd_dir):
         assert copy.dtypes == original.dtypes
         assert_same_rows(copy, original)
     assert loaded.stocks.where("ticker = 'AAA'").count() == 1
+    nameless = star.stocks.withColumn("ticker", F.lit(None).cast("string"))
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        nameless.write.jdbc(database.url, "stocks", "append")
 
 
 def test_a_table_with_doubled_inserts_is_loaded_afresh(spark, odd_dir, monkeypatch):

@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import inspect
 import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -40,6 +41,13 @@ _FOLDER_HELP = {
     "inbox": "folder in which input files land",
     "target": "root under which results are published",
 }
+_QUERY_OPTIONS = {
+    "start": {"type": dt.date.fromisoformat, "help": "first date, yyyy-mm-dd"},
+    "end": {"type": dt.date.fromisoformat, "help": "last date, yyyy-mm-dd"},
+    "month": {"help": "month, yyyy-mm"},
+    "clock": {"type": dt.datetime.fromisoformat, "help": "time to look back a year from"},
+    "target": {"help": _FOLDER_HELP["target"]},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -97,7 +105,11 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and show its first rows, or write all of them."""
-    result = all_queries()[args.name](spark, args.tables)
+    query = all_queries()[args.name]
+    options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name)}
+    if unknown := options.keys() - inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} takes no --{min(unknown)}")
+    result = query(spark, args.tables, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -128,8 +140,8 @@ def _parser() -> argparse.ArgumentParser:
         command(run, "tables", "warehouse")
 
     report = command(_report, "warehouse", "target")
-    report.add_argument("--start", type=dt.date.fromisoformat, help="first date, yyyy-mm-dd")
-    report.add_argument("--end", type=dt.date.fromisoformat, help="last date, yyyy-mm-dd")
+    for name in ("start", "end"):
+        report.add_argument(f"--{name}", **_QUERY_OPTIONS[name])
 
     stream = command(_stream, "inbox", "target")
     stream.add_argument("job", choices=STREAM_STEPS)
@@ -144,6 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet")
+    for name, settings in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name}", **settings)
 
     command(_locate, "target")
     return parser

@@ -32,6 +32,8 @@ def next_bar_probabilities(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -
     ups, total = training.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     probability = F.lit((ups + 1) / (total + 2))
     if 0 < ups < total:
+        # Every iteration is a job, so one task per core keeps their overhead down.
+        training = training.coalesce(panel.sparkSession.sparkContext.defaultParallelism)
         model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
         probability = 1 / (1 + F.exp(-linear_score(model, _FEATURES)))
     held_out = examples.where(F.col("date") > cutoff)

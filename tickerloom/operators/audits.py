@@ -14,11 +14,12 @@ from tickerloom.functions.windows import by_date
 from tickerloom.operators.bars import dated_records
 from tickerloom.operators.keyed import stack
 from tickerloom.schemas import (
-    BAR_VALUES,
     FACT_KEY,
     NAME_WIDTH,
     PRICE_COLUMNS,
+    REQUIRED_COLUMNS,
     SECTOR_WIDTH,
+    STAR_KEYS,
     TICKER_WIDTH,
 )
 from tickerloom.sources.tables import Star
@@ -51,20 +52,12 @@ def listing_violations(listings: DataFrame) -> DataFrame:
 
 def key_violations(star: Star) -> DataFrame:
     """How many stored rows lack a required value or repeat the key of their table."""
-    keys = {"stocks": ["ticker"], "daily_prices": FACT_KEY, "performance_metrics": FACT_KEY}
-    required = keys | {"stocks": ["id", "ticker"], "daily_prices": [*FACT_KEY, *BAR_VALUES]}
-    return stack(
-        *(
-            _count_violations(
-                name,
-                table,
-                {"missing_value": any_of(map(F.isnull, required[name]))},
-                [F.col(column) for column in keys[name]],
-                ~any_of(map(F.isnull, keys[name])),
-            )
-            for name, table in star._asdict().items()
-        )
-    )
+    counts = []
+    for name, rows in star._asdict().items():
+        rules = {"missing_value": any_of(map(F.isnull, REQUIRED_COLUMNS[name]))}
+        key = [F.col(column) for column in STAR_KEYS[name]]
+        counts.append(_count_violations(name, rows, rules, key, ~any_of(map(F.isnull, key))))
+    return stack(*counts)
 
 
 def integrity_violations(star: Star) -> DataFrame:

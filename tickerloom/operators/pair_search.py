@@ -60,6 +60,17 @@ class Hashing:
         """How many buckets a series that spans the calendar is sent to."""
         return self.bands * math.ceil(sessions / self.window)
 
+    def buckets(self, values: np.ndarray, window: int) -> np.ndarray:
+        """A bucket per series and band, from the series' values in the window of that number."""
+        present = np.maximum(np.isfinite(values).sum(axis=1, keepdims=True), 1)
+        centred = np.nan_to_num(values - np.nansum(values, axis=1, keepdims=True) / present)
+        shape = (values.shape[1], self.bands * self.bits)
+        sides = centred @ np.random.default_rng([_SEED, window]).standard_normal(shape) > 0
+        codes = sides.reshape(-1, self.bands, self.bits) @ (1 << np.arange(self.bits))
+        codes |= (window * self.bands + np.arange(self.bands)) << self.bits
+        varies = np.fmin.reduce(values, axis=1) < np.fmax.reduce(values, axis=1)
+        return np.where(varies[:, None], codes, -1)
+
 
 def correlated_pairs(
     panel: DataFrame,
@@ -76,44 +87,51 @@ def correlated_pairs(
 
     def qualifying(left: Block, right: Block) -> pa.Table:
         tile = correlate(left, right, least_shared)
-        return tile.table(*tile.pairs_at_least(threshold))
+        pairs = tile.pairs_at_least(threshold)
+        return tile.table(*(_meeting_first_here(left, right, *pairs) if hashed else pairs))
 
     series = varying_series(panel, least_shared)
     count, longest = series.agg(F.count("*"), F.zeroifnull(F.max(F.size("points.days")))).first()
     hashing = Hashing.tuned(bits or (count // _BUCKET_SIZE).bit_length(), threshold, least_shared)
-    if not count or (bits is None and hashing.copies(longest) >= count / block_size):
+    hashed = count > 0 and (bits is not None or hashing.copies(longest) < count / block_size)
+    if not hashed:
         return in_ticker_order(map_pairs(series, qualifying, pair_schema(), block_size))
-
-    memberships = _memberships(series, hashing)
-    sizes = memberships.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    # Spark cannot estimate the size of what tasks emit, so it must not broadcast on a guess.
-    members = memberships.join(sizes.hint("merge"), "bucket").join(series.hint("merge"), "key")
+    members = _bucket_members(checkpoint(_with_buckets(series, hashing)), block_size)
     buckets = hashing.copies(longest) << hashing.bits
-    found = in_ticker_order(map_bucket_pairs(members, qualifying, pair_schema(), buckets))
-    return found.groupBy("ticker_a", "ticker_b").agg(
-        F.max("shared_dates").alias("shared_dates"), F.max("correlation").alias("correlation")
-    )
+    return in_ticker_order(map_bucket_pairs(members, qualifying, pair_schema(), buckets))
 
 
-def _memberships(series: DataFrame, hashing: Hashing) -> DataFrame:
-    """A (key, bucket) row for each band of each window in which a series varies."""
+def _with_buckets(series: DataFrame, hashing: Hashing) -> DataFrame:
+    """Add `buckets`: the series' bucket in each band of each window, or -1 where it is flat."""
     calendar = calendar_of(series)
-    bits, bands = hashing.bits, hashing.bands
-
-    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = unpack(batch["points"], calendar)
-            for window, first in enumerate(range(0, len(calendar), hashing.window)):
-                values = matrix[:, first : first + hashing.window]
-                varying = np.flatnonzero(np.fmin.reduce(values, 1) < np.fmax.reduce(values, 1))
-                values = values[varying]
-                centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
-                planes = np.random.default_rng([_SEED, window]).standard_normal(
-                    (centred.shape[1], bands * bits)
-                )
-                codes = (centred @ planes > 0).reshape(-1, bands, bits) @ (1 << np.arange(bits))
-                codes |= (window * bands + np.arange(bands)) << bits
-                keys = batch["key"].take(varying.repeat(bands))
-                yield pa.record_batch({"key": keys, "bucket": codes.ravel()})
-
-    return checkpoint(series.mapInArrow(buckets, "key STRING, bucket BIGINT"))
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def buckets(points: pa.Array) -> pa.Array:
+        borders = range(hashing.window, len(calendar), hashing.window)
+        windows = np.split(unpack(points, calendar), borders, axis=1)
+        codes = [hashing.buckets(values, number) for number, values in enumerate(windows)]
+        return pa.array(list(np.hstack(codes)), pa.list_(pa.int64()))
+
+    return series.withColumn("buckets", buckets("points"))
+
+
+def _bucket_members(series: DataFrame, block_size: int) -> DataFrame:
+    """Each series once per bucket, with the number of blocks that the bucket must be cut into."""
+    memberships = series.select("key", F.explode(F.array_remove("buckets", -1)).alias("bucket"))
+    sizes = memberships.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    # Spark underestimates exploded rows, so it must not broadcast them on its own guess.
+    return memberships.join(sizes.hint("merge"), "bucket").join(series.hint("merge"), "key")
+
+
+def _meeting_first_here(
+    left: Block, right: Block, rows: np.ndarray, columns: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs that share no bucket of an earlier band, so that each is reported only once."""
+    bucket = left.rows["bucket"][0].as_py()
+    left_bands, right_bands = (np.stack(b.rows["buckets"].to_numpy()).T for b in (left, right))
+    for left_codes, right_codes in zip(left_bands, right_bands):
+        if left_codes[0] == bucket or not rows.size:
+            break
+        apart = (left_codes[rows] != right_codes[columns]) | (left_codes[rows] < 0)
+        rows, columns = rows[apart], columns[apart]
+    return rows, columns

@@ -41,5 +41,11 @@ TABLES = {
 }
 
 STAR_TABLES = ("stocks", "daily_prices", "performance_metrics")
+STAR_KEYS = {"stocks": ("ticker",), "daily_prices": FACT_KEY, "performance_metrics": FACT_KEY}
+REQUIRED_COLUMNS = {
+    "stocks": ("id", "ticker"),
+    "daily_prices": (*FACT_KEY, *BAR_VALUES),
+    "performance_metrics": FACT_KEY,
+}
 
 SECTOR_RECORD = "company STRING, sector STRING, symbol STRING"
