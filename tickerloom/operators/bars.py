@@ -78,11 +78,17 @@ def judge_winners(feed: DataFrame, listings: DataFrame) -> DataFrame:
 def rejected_records(feed: DataFrame, winners: DataFrame) -> DataFrame:
     """Every distinct feed record that a load would not store, given the result of `judge_winners`.
 
-    Losers are found by `bar_id`, so a ticker that floods one day still spreads over all tasks.
+    Records meet their verdict by `bar_id`, so a ticker that floods one day still spreads over all
+    tasks. The join is an outer one because Spark may run an anti join before copies are collapsed.
     """
-    losers = feed.dropDuplicates(["bar_id"]).join(winners.hint("merge"), "bar_id", "left_anti")
-    reason = F.coalesce(key_problem(), F.lit("superseded"))
-    return losers.withColumn("reason", reason).unionByName(winners.dropna(subset="reason"))
+    verdicts = winners.select("bar_id", "reason", F.lit(True).alias("won"))
+    reason = F.coalesce(key_problem(), F.when(F.isnull("won"), "superseded"), "reason")
+    return (
+        feed.dropDuplicates(["bar_id"])
+        .join(verdicts.hint("merge"), "bar_id", "left")
+        .select(*feed.columns, reason.alias("reason"))
+        .dropna(subset="reason")
+    )
 
 
 def _finite_prices(bars: DataFrame) -> DataFrame:

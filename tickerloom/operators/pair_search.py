@@ -8,7 +8,6 @@ meet. Stocks that skip most sessions within their windows are found less reliabl
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
