@@ -1,6 +1,7 @@
 """Publishing, scratch space and distributed row numbering."""
 
 import datetime as dt
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
@@ -55,6 +56,15 @@ def test_many_appends_are_gathered_without_losing_rows(spark, target, monkeypatc
     assert_same_rows(draft.read("facts"), rows)
 
 
+def test_a_copied_root_reads_its_own_files(spark, target, tmp_path):
+    draft = Draft(spark, target)
+    draft.replace("facts", facts(spark, (1, JANUARY, 1)), monthly=True)
+    draft.publish()
+    copy = Snapshot(spark, str(shutil.copytree(target, tmp_path / "backup"))).read("facts")
+    assert all("/backup/" in file for file in copy.inputFiles())
+    assert_same_rows(copy, [(1, JANUARY, 1)])
+
+
 def test_an_overtaken_draft_refuses_to_publish(spark, target):
     slow, fast = Draft(spark, target), Draft(spark, target)
     slow.create_if_absent("slow", "id INT")

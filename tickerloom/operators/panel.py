@@ -42,22 +42,25 @@ def as_doubles(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.withColumns({column: F.col(column).cast("double") for column in columns})
 
 
+def date_range(start: dt.date | None = None, end: dt.date | None = None) -> Column:
+    """Whether `date` lies from `start` to `end`, both included; a missing bound is open."""
+    if start and end and start > end:
+        raise ValueError(f"the date range starts on {start}, after its end on {end}")
+    from_start = F.col("date") >= _date_literal(start) if start else F.lit(True)
+    until_end = F.col("date") <= _date_literal(end) if end else F.lit(True)
+    return from_start & until_end
+
+
 def between_dates(
     frame: DataFrame, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """The rows from `start` to `end`, both included; a missing bound leaves that side open."""
-    if start and end and start > end:
-        raise ValueError(f"the date range starts on {start}, after its end on {end}")
-    if start:
-        frame = frame.where(F.col("date") >= date_literal(start))
-    if end:
-        frame = frame.where(F.col("date") <= date_literal(end))
-    return frame
+    """The rows within a `date_range`."""
+    return frame.where(date_range(start, end))
 
 
 def in_month(frame: DataFrame, month: str) -> DataFrame:
     """The rows of one yyyy-MM month, as a date range that reaches the scans."""
-    first = date_literal(dt.date.fromisoformat(f"{month}-01"))
+    first = _date_literal(dt.date.fromisoformat(f"{month}-01"))
     return frame.where(F.col("date").between(first, F.last_day(first)))
 
 
@@ -75,11 +78,6 @@ def days_before_clock(
     return between_dates(frame, cutoff.date() + dt.timedelta(1 if past_midnight else 0))
 
 
-def date_literal(date: dt.date) -> Column:
-    """A DATE constant that no time zone can shift."""
-    return F.lit(date.isoformat()).cast("date")
-
-
 def profile(panel: DataFrame) -> DataFrame:
     """Rows, tickers and date bounds of each month, and of the whole panel as month 'all'."""
     ticker_months = panel.groupBy("ticker", F.trunc("date", "month").alias("start")).agg(
@@ -97,3 +95,8 @@ def profile(panel: DataFrame) -> DataFrame:
             F.max("last").alias("last_date"),
         )
     )
+
+
+def _date_literal(date: dt.date) -> Column:
+    """A DATE constant that no time zone can shift."""
+    return F.lit(date.isoformat()).cast("date")

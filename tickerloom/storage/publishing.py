@@ -16,6 +16,7 @@ a draft that another has overtaken refuses to publish.
 import json
 from collections import Counter
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,14 @@ class PublishConflict(RuntimeError):
     """Another job published to the same root after this one began."""
 
 
+class _Table(NamedTuple):
+    """A manifest entry. Each folder maps to the one month that it holds, or to None."""
+
+    format: str
+    schema: dict
+    folders: dict[str, str | None]
+
+
 def months_in(frame: DataFrame) -> list[str]:
     """The months that the frame's `date` column touches: a list no longer than the calendar."""
     starts = frame.select(F.trunc("date", "month").alias("date")).distinct()
@@ -60,9 +69,8 @@ class Snapshot:
         self.version = int(newest.removesuffix(".json")) if newest else 0
         manifest = {"tables": {}, "batches": {}}
         if newest:
-            manifest = json.loads(self._files.read_text(self._manifest_location(self.version)))
-        # Per table: format, schema, and folders, each mapped to the month it holds or to None.
-        self._tables: dict[str, dict] = manifest["tables"]
+            manifest = json.loads(self._files.read_text(f"{self.root}/_manifests/{newest}"))
+        self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
         # Per stream: the last micro-batch that these tables contain.
         self.batches: dict[str, int] = manifest["batches"]
 
@@ -73,32 +81,34 @@ class Snapshot:
 
     def folders(self, table: str, months: Collection[str] | None = None) -> list[str]:
         """Where a table's files lie, leaving out folders that hold none of the given months."""
+        return self._locations(self._entries(table, months))
+
+    def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
+        """The rows in `folders(table, months)`, under the schema they were written with."""
+        return self._load(table, self._entries(table, months))
+
+    def _entries(self, table: str, months: Collection[str] | None) -> list[str]:
         if table not in self._tables:
             raise FileNotFoundError(f"no table {table!r} is published under {self.root}")
         return [
             folder
-            for folder, month in self._tables[table]["folders"].items()
+            for folder, month in self._tables[table].folders.items()
             if months is None or month is None or month in months
         ]
 
-    def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
-        """The rows in `folders(table, months)`, under the schema they were written with."""
-        folders = self.folders(table, months)
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        if self._tables[table]["format"] == "parquet":
-            return self._read_parquet(folders, schema)
-        # Only text can hold line breaks; without it, files stay splittable.
-        has_text = any(field.dataType.typeName() == "string" for field in schema)
-        reader = self.spark.read.schema(schema).options(**_CSV_OPTIONS)
-        return reader.csv(folders, multiLine=has_text, mode="FAILFAST")
-
-    def _read_parquet(self, folders: list[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*folders)
+    def _locations(self, entries: list[str]) -> list[str]:
+        """Attached folders carry a scheme; the others are relative, so that a root can move."""
+        return [folder if ":" in folder else f"{self.root}/{folder}" for folder in entries]
+
+    def _load(self, table: str, entries: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table].schema)
+        reader, folders = self.spark.read.schema(schema), self._locations(entries)
+        if self._tables[table].format == "csv":
+            # Only text can hold line breaks; without it, files stay splittable.
+            has_text = any(field.dataType.typeName() == "string" for field in schema)
+            return reader.csv(folders, multiLine=has_text, mode="FAILFAST", **_CSV_OPTIONS)
         # Told that a table is empty, the optimizer drops the joins and unions that it is in.
-        return rows if folders else rows.limit(0)
-
-    def _manifest_location(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:09d}.json"
+        return reader.parquet(*folders) if folders else reader.parquet().limit(0)
 
 
 class Draft(Snapshot):
@@ -128,15 +138,15 @@ class Draft(Snapshot):
     def append(self, table: str, rows: DataFrame, *, monthly: bool = False) -> DataFrame:
         """Add rows to a table, creating it if absent, and return those rows as read back.
 
-        A month that many appends have scattered is gathered into one folder again.
+        A month that is scattered over more than MAX_APPENDS folders is gathered into one again.
         """
         added = self._exchange(table, [], rows, monthly)
-        folders = self._tables[table]["folders"]
+        folders = self._tables[table].folders
         counts = Counter(folders.values())
         scattered = [folder for folder, month in folders.items() if counts[month] > MAX_APPENDS]
         if scattered:
-            self._exchange(table, scattered, self._read_parquet(scattered, rows.schema), monthly)
-        return self._read_parquet(added, rows.schema)
+            self._exchange(table, scattered, self._load(table, scattered), monthly)
+        return self._load(table, added)
 
     def merge(
         self,
@@ -147,61 +157,56 @@ class Draft(Snapshot):
     ) -> None:
         """Rewrite the months that `incoming` touches as `combine(stored, incoming)`.
 
-        Other months are neither read nor written. Pass `months` if they are already known.
+        Other months are neither read nor written, once a first merge has laid the table out by
+        month. Pass `months` if they are already known.
         """
         self.create_if_absent(table, incoming.schema)
         if months is None:
-            laid_out = any(self._tables[table]["folders"].values())
+            laid_out = any(self._tables[table].folders.values())
             months = months_in(incoming) if laid_out else []
         merged = combine(self.read(table, months), incoming)
-        self._exchange(table, self.folders(table, months), merged, monthly=True)
+        self._exchange(table, self._entries(table, months), merged, monthly=True)
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Write a CSV data set with headers that takes the place of any earlier one of the name."""
-        folder = self._new_folder(name)
-        rows.write.csv(folder, **_CSV_OPTIONS)
+        folder = f"{name}/{uuid4().hex}"
+        rows.write.csv(f"{self.root}/{folder}", **_CSV_OPTIONS)
         self._register(name, rows.schema, {folder: None}, "csv")
 
     def publish(self) -> Snapshot:
         """Make all of this draft visible in one step, and return what readers now see."""
+        tables = {name: table._asdict() for name, table in self._tables.items()}
         pending = f"{self.root}/_manifests/{uuid4().hex}.pending"
-        manifest = {"tables": self._tables, "batches": self.batches}
-        self._files.write_text(pending, json.dumps(manifest, indent=1))
+        self._files.write_text(pending, json.dumps({"tables": tables, "batches": self.batches}))
         try:
-            self._files.rename(pending, self._manifest_location(self.version + 1))
+            self._files.rename(pending, f"{self.root}/_manifests/{self.version + 1:09d}.json")
         except FileExistsError as taken:
             raise PublishConflict(f"{self.root} has moved past version {self.version}") from taken
         return Snapshot(self.spark, self.root)
 
-    def _exchange(self, table: str, outgoing: list[str], rows: DataFrame, monthly: bool) -> list:
-        """Put newly written folders in the place of the outgoing ones, and return the new."""
+    def _exchange(self, table: str, old: list[str], rows: DataFrame, monthly: bool) -> list[str]:
+        """Put newly written folders in the place of the `old` ones, and return the new."""
         self.create_if_absent(table, rows.schema)
-        folders = self._tables[table]["folders"]
-        kept = {folder: month for folder, month in folders.items() if folder not in outgoing}
+        folders = self._tables[table].folders
+        kept = {folder: month for folder, month in folders.items() if folder not in old}
         added = self._write(table, rows, monthly)
         self._register(table, rows.schema, kept | added)
         return list(added)
 
     def _write(self, table: str, rows: DataFrame, monthly: bool) -> dict[str, str | None]:
-        folder = self._new_folder(table)
+        folder = f"{table}/{uuid4().hex}"
+        location = f"{self.root}/{folder}"
         if not monthly:
-            rows.write.parquet(folder)
+            rows.write.parquet(location)
             return {folder: None}
         # Rebalancing spreads a large month over many tasks and gathers small ones into few files.
         labelled = rows.withColumn(_MONTH, month_label(F.col("date")))
-        labelled.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(folder)
-        written = [name for name in self._files.names_in(folder) if name.startswith(_MONTH)]
-        return {f"{folder}/{name}": name.removeprefix(f"{_MONTH}=") for name in written}
-
-    def _new_folder(self, table: str) -> str:
-        return f"{self.root}/{table}/{uuid4().hex}"
+        labelled.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(location)
+        written = [name for name in self._files.names_in(location) if name.startswith(_MONTH)]
+        return {f"{folder}/{name}": name.removeprefix(f"{_MONTH}=") for name in sorted(written)}
 
     def _register(
         self, table: str, schema: StructType | str, folders: dict, file_format: str = "parquet"
     ) -> None:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables[table] = {
-            "format": file_format,
-            "schema": declared.jsonValue(),
-            "folders": folders,
-        }
+        self._tables[table] = _Table(file_format, declared.jsonValue(), folders)
