@@ -6,7 +6,7 @@ Patterns end in \z because Java's $ also matches before a final line break.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import finite
+from tickerloom.functions.numbers import clipped, finite
 
 # How YAML writes a missing value, in lower case.
 NULL_SPELLINGS = ("", "~", "null")
@@ -46,10 +46,9 @@ def parse_whole_number(text: Column) -> Column:
     The decimal point is moved in the text, since a double would lose digits above 2**53.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
-    width = F.length(digits) - F.length(fraction) + shift
-    truncated = F.when((digits == "") | (width <= 0), F.lit("0")).when(
-        width <= _BIGINT_DIGITS, F.concat(sign, F.rpad(digits, width.try_cast("int"), "0"))
-    )
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    width = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    # Padding also cuts. One digit more than fits is enough to overflow.
+    kept = F.rpad(digits, clipped(width, _BIGINT_DIGITS + 1).cast("int"), "0")
+    truncated = F.concat(sign, F.lit("0"), kept)
     return F.when(text.rlike(_INTEGER), text).when(text.rlike(_NUMBER), truncated).try_cast("long")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import exports
 from tickerloom.operators import audits, metrics
-from tickerloom.operators.bars import daily_bars, trading_dates
+from tickerloom.operators.bars import daily_bars
 from tickerloom.operators.calendar import trading_gaps
 from tickerloom.operators.listings import current_listings, unmatched, with_sector
 from tickerloom.plans.inputs import read_feed, read_listings, target_or_fresh
@@ -48,7 +48,7 @@ def unmatched_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a ticker has no bars although the market traded."""
-    return trading_gaps(trading_dates(read_feed(spark, data_dir)))
+    return trading_gaps(read_feed(spark, data_dir))
 
 
 def load_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,8 +107,10 @@ class Snapshot:
             # Only text can hold line breaks; without it, files stay splittable.
             has_text = any(field.dataType.typeName() == "string" for field in schema)
             return reader.csv(folders, multiLine=has_text, mode="FAILFAST", **_CSV_OPTIONS)
-        # Told that a table is empty, the optimizer drops the joins and unions that it is in.
-        return reader.parquet(*folders) if folders else reader.parquet().limit(0)
+        if not folders:
+            # Told that a table is empty, the optimizer drops the joins and unions that it is in.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return reader.parquet(*folders)
 
 
 class Draft(Snapshot):
