@@ -118,12 +118,13 @@ def test_bad_files_are_rejected_whole(spark):
 def test_folder_tree_is_read_at_any_depth(spark, tmp_path):
     bar = b"{ticker: A, date: 2024-01-02}"
     files = {"a.yaml": bar, "x y/z/b%20.yml": bar, "c.txt": bar, "d.YAML": bar, "e.yml": b"a: \xff"}
-    for name, content in files.items():
+    for name, content in (files | {"x y/zero + 100%.yaml": b""}).items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
     decoded = decode_price_files(read_price_folder(spark, f"{tmp_path}/"))
     assert_same_rows(all_records(decoded).select("path"), [("a.yaml",), ("x y/z/b%20.yml",)])
-    assert_same_rows(rejects(decoded).select("path", "reason"), [("e.yml", "syntax")])
+    expected = [("e.yml", "syntax"), ("x y/zero + 100%.yaml", "structure")]
+    assert_same_rows(rejects(decoded).select("path", "reason"), expected)
 
 
 def test_empty_folder_gives_no_rows_and_a_missing_one_is_reported(spark, tmp_path):

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tickerloom.jobs.load import import_tables, load_feed, refresh_touched_stocks
 from tickerloom.jobs.refresh import refresh_from_folders
 from tickerloom.jobs.report import write_report
+from tickerloom.operators.audits import key_violations
 from tickerloom.plans.catalog import all_queries
 from tickerloom.plans.inputs import read_feed, read_listings
 from tickerloom.session import build_session
@@ -67,7 +68,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
     """Start a warehouse from existing stocks, daily_prices and performance_metrics tables."""
-    return import_tables(read_star(spark, args.tables), args.warehouse)
+    star = read_star(spark, args.tables)
+    if broken := key_violations(star).where("violations > 0").collect():
+        counts = (f"{row.violations} x {row.rule} in {row.table_name}" for row in broken)
+        raise SystemExit(f"nothing imported: {', '.join(counts)}")
+    return import_tables(star, args.warehouse)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> Snapshot:

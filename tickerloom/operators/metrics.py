@@ -14,6 +14,7 @@ from tickerloom.operators.bars import daily_bars, traded_tickers, trading_dates
 from tickerloom.operators.series import by_series, with_moving_sums
 from tickerloom.schemas import BAR_KEY, METRIC_COLUMNS
 
+# Window lengths, in bars, of the moving averages, relative strength and rolling volatility.
 AVERAGE_BARS = (20, 50)
 RSI_BARS = 14
 VOLATILITY_BARS = 30

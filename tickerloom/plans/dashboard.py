@@ -34,6 +34,17 @@ def market_report(
     return chart_rows(write_report(spark, data_dir, target, start, end))
 
 
+def date_range_report(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    start: dt.date = DEFAULT_START,
+    end: dt.date = DEFAULT_END,
+) -> DataFrame:
+    """The report as the date filter narrows it; the three headline sections keep all dates."""
+    return market_report(spark, data_dir, target, start, end)
+
+
 def analysis_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stock and day that has both a price and metrics."""
     return as_doubles(read_panel(spark, data_dir), *PANEL_NUMBERS)

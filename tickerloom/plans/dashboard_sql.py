@@ -3,13 +3,15 @@
 from tickerloom.plans.comovement_sql import SECTOR_CORRELATION_MATRIX, TICKER_CORRELATION_MATRIX
 from tickerloom.plans.inputs_sql import MONTHLY, MOVERS, PANEL
 
+_IN_RANGE = "date BETWEEN DATE '2023-01-02' AND DATE '2023-06-30'"
+
 ANALYSIS_PANEL = f"""
 WITH {PANEL}
 SELECT ticker, name, sector, date, close::DOUBLE AS close, volume::DOUBLE AS volume,
        daily_return::DOUBLE AS daily_return, cumulative_return::DOUBLE AS cumulative_return
 FROM panel"""
 
-DATE_RANGE_PANEL = f"{ANALYSIS_PANEL} WHERE date BETWEEN DATE '2023-01-02' AND DATE '2023-06-30'"
+DATE_RANGE_PANEL = f"{ANALYSIS_PANEL} WHERE {_IN_RANGE}"
 
 PANEL_PROFILE = f"""
 WITH {PANEL}
@@ -51,9 +53,7 @@ WORST_PERFORMERS = f"SELECT * EXCLUDE (side) FROM ({_ALL_TIME}) WHERE side = 'wo
 
 PAST_YEAR_RANKING = _BEST_AND_WORST.format(dates="date >= (SELECT max(date) - 365 FROM panel)")
 
-DATE_RANGE_RANKING = _BEST_AND_WORST.format(
-    dates="date BETWEEN DATE '2023-01-02' AND DATE '2023-06-30'"
-)
+DATE_RANGE_RANKING = _BEST_AND_WORST.format(dates=_IN_RANGE)
 
 AS_OF_RANKING = _BEST_AND_WORST.format(
     dates="date >= TIMESTAMP '2024-07-02 12:00:00' - INTERVAL 365 DAY"
@@ -111,3 +111,11 @@ FROM ({MONTHLY_MOVERS})
 UNION ALL SELECT 'summary_statistics', ticker, statistic, NULL, value
 FROM ({SUMMARY_STATISTICS}) UNPIVOT INCLUDE NULLS (
     value FOR statistic IN (avg_price, avg_daily_return, volatility, total_return, avg_volume))"""
+
+_HEADLINES = "('market_overview', 'market_sentiment', 'past_year_ranking')"
+
+DATE_RANGE_REPORT = f"""
+SELECT * FROM ({MARKET_REPORT}) WHERE section IN {_HEADLINES}
+UNION ALL
+SELECT * FROM (WITH daily_prices AS (FROM daily_prices WHERE {_IN_RANGE}) {MARKET_REPORT})
+WHERE section NOT IN {_HEADLINES}"""

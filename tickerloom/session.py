@@ -15,8 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let the fact tables join on stock and date while they are partitioned by stock alone.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Recording a Python call site for every expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _PARTITION_SETTINGS = (
@@ -26,8 +24,11 @@ _PARTITION_SETTINGS = (
 
 
 def build_session(app_name: str = "tickerloom") -> SparkSession:
-    """The session of the command line; master, memory and shuffle sizing come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    """A session as spark-submit configures it, plus the recommended settings that it left unset."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    for setting, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:

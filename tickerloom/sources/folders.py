@@ -1,28 +1,37 @@
 """A folder tree as a table of files, with `path` relative to the folder and binary `content`.
 
-As everywhere in Spark, files of zero bytes and names that start with `_` or `.` count as still
-being written and are passed over.
+As everywhere in Spark, names that start with `_` or `.` count as still being written and are
+passed over.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tickerloom.storage.filesystem import FileSystem
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_SCHEME = "^[^:]+:/+"
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """All files at any depth whose name matches the glob `pattern`; `folder` may be one file."""
-    return _load(spark, spark.read, folder, pattern)
+    root = _existing(spark, folder)
+    found = _load(spark.read, root, pattern)
+    # The scan gives no row for a file of zero bytes, but the listing that Spark holds has its name.
+    uris = spark.createDataFrame(zip(found.inputFiles()), "uri STRING")
+    location = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    empty = uris.select(_below(root, location)).join(found, "path", "left_anti")
+    return found.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
 def watch_folder(
     spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """`read_folder` as a stream of the files that land."""
-    return _load(spark, stream_reader(spark, files_per_batch), folder, pattern)
+    """A stream of the non-empty matching files that land at any depth."""
+    return _load(stream_reader(spark, files_per_batch), _existing(spark, folder), pattern)
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -31,18 +40,21 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStrea
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _load(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
-) -> DataFrame:
+def _existing(spark: SparkSession, folder: str) -> str:
     files = FileSystem(spark, folder)
     if not files.exists(folder):
         raise FileNotFoundError(f"source folder {folder} does not exist")
-    found = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        .load(folder)
-    )
-    below_folder = F.substr("path", F.lit(len(files.qualified(folder).rstrip("/")) + 2))
-    path = F.when(below_folder != "", below_folder).otherwise(F.substring_index("path", "/", -1))
-    return found.select(path.alias("path"), "content")
+    return files.qualified(folder)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, root: str, pattern: str) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_BINARY_FILE)
+    found = reader.load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return found.select(_below(root, F.col("path")), "content")
+
+
+def _below(root: str, location: Column) -> Column:
+    """The `path` of a location within the root, or the file's name if it is the root."""
+    prefix = re.sub(_SCHEME, "", root).rstrip("/")
+    rest = F.substr(F.regexp_replace(location, _SCHEME, ""), F.lit(len(prefix) + 2))
+    return F.when(rest != "", rest).otherwise(F.substring_index(location, "/", -1)).alias("path")
