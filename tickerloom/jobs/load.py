@@ -75,9 +75,7 @@ def upsert_prices(feed: DataFrame, warehouse: str) -> Snapshot:
 def upsert_metrics(feed: DataFrame, warehouse: str) -> Snapshot:
     """Merge metrics computed over the feed's bars alone into the stored ones."""
     draft = open_warehouse(feed.sparkSession, warehouse)
-    bars = with_stock_id(daily_bars(feed), draft.read("stocks"))
-    with spooled(metric_rows(with_returns(bars, "stock_id"))) as metrics:
-        draft.merge("performance_metrics", metrics, upsert_facts)
+    _stage_metrics(draft, with_stock_id(daily_bars(feed), draft.read("stocks")))
     return draft.publish()
 
 
@@ -88,8 +86,7 @@ def refresh_touched_stocks(feed: DataFrame, warehouse: str) -> Snapshot:
         _stage_prices(draft, bars)
         touched = storable(bars).select("stock_id").distinct()
         history = draft.read("daily_prices").join(touched, "stock_id", "left_semi")
-        metrics = metric_rows(with_returns(history, "stock_id"))
-        draft.merge("performance_metrics", metrics, upsert_facts)
+        _stage_metrics(draft, history)
     return draft.publish()
 
 
@@ -144,3 +141,8 @@ def _stage_prices(draft: Draft, bars: DataFrame) -> None:
         partial(draft.merge, "daily_prices", price_rows(storable(bars)), upsert_facts),
         partial(draft.replace, "rejected_bars", unstorable(bars)),
     )
+
+
+def _stage_metrics(draft: Draft, bars: DataFrame) -> None:
+    with spooled(metric_rows(with_returns(bars, "stock_id"))) as metrics:
+        draft.merge("performance_metrics", metrics, upsert_facts)

@@ -14,7 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from tickerloom.operators.correlation import LEAST_SHARED_DATES
-from tickerloom.operators.tiles import calendar_of, unpack, varying_series
+from tickerloom.operators.packing import calendar_of, sliced, unpack, varying_series
 
 # Up to 2,000 dates the basis is complete, and one pass gives the exact answer.
 BASIS_CELLS = 4_000_000
@@ -38,7 +38,7 @@ def principal_factor(
     weights, share = _leading_factor(series, calendar, basis_cells)
 
     def loadings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             loading = _standardised(batch, calendar) @ weights
             columns = [batch["key"], loading, np.full(len(batch), share)]
             yield pa.record_batch(columns, names=["ticker", "loading", "explained_share"])
@@ -69,7 +69,7 @@ def _date_sums(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((calendar.size, basis.shape[1] + 2))
-        for batch in batches:
+        for batch in sliced(batches):
             cells = _standardised(batch, calendar)
             sums += np.column_stack([cells.T @ (cells @ basis), cells.sum(0), (cells**2).sum(0)])
         yield pa.record_batch({"row": np.arange(calendar.size), "sums": list(sums)})

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import clipped
 from tickerloom.operators.correlation import LEAST_SHARED_DATES
 from tickerloom.operators.keyed import first_per_key, stack
-from tickerloom.operators.tiles import BLOCK_SIZE, Block, map_grid, packed, varying_series
+from tickerloom.operators.packing import packed, varying_series
+from tickerloom.operators.tiles import BLOCK_SIZE, Block, map_grid
 from tickerloom.storage.scratch import checkpoint
 
 # Returns are counted in whole steps, so that taking a stock out of its sector's sum is exact.

@@ -1,5 +1,7 @@
 """Technical signals over stored prices. Thresholds are compared in whole cents, so exactly."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +16,7 @@ from tickerloom.operators.metrics import (
     VOLATILITY_BARS,
     with_gains_and_losses,
 )
+from tickerloom.operators.packing import days_of, pack_series, sliced, unpack
 from tickerloom.operators.panel import YEAR_DAYS
 from tickerloom.operators.series import by_series
 
@@ -150,33 +153,34 @@ def smoothed(series: DataFrame) -> DataFrame:
     """Exponential moving averages and Wilder's relative strength over each whole history.
 
     Each value depends on the one before, which windows cannot express, so pandas runs the
-    recursion per ticker.
+    recursion inside tasks, on many tickers at a time.
     """
     averages = ", ".join(f"ema{n} DOUBLE" for n in AVERAGE_BARS)
     return (
-        series.select("ticker", "date", F.col("close").cast("double"))
-        .transform(by_series)
-        .groupBy("ticker")
-        .applyInArrow(_smooth, f"ticker STRING, date DATE, {averages}, gains DOUBLE, losses DOUBLE")
+        pack_series(by_series(series), value="close")
+        .mapInArrow(_smooth, f"ticker STRING, date DATE, {averages}, gains DOUBLE, losses DOUBLE")
         .withColumn("smoothed_rsi", strength_index(F.col("gains"), F.col("losses")))
         .drop("gains", "losses")
     )
 
 
-def _smooth(bars: pa.Table) -> pa.Table:
-    bars = bars.sort_by("date")
-    close = bars["close"].to_numpy()
-    change = np.diff(close, prepend=close[0])
-    return pa.table(
-        {
-            "ticker": bars["ticker"],
-            "date": bars["date"],
-            **{f"ema{n}": _decayed(close, 2 / (n + 1)) for n in AVERAGE_BARS},
-            "gains": _decayed(np.abs(change) * (change > 0), 1 / RSI_BARS),
-            "losses": _decayed(np.abs(change) * (change < 0), 1 / RSI_BARS),
-        }
-    )
+def _smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        calendar = days_of(batch["points"])
+        closes = pd.DataFrame(unpack(batch["points"], calendar).T)
+        change = closes.ffill().diff().fillna(0.0).where(closes.notna())
+        tickers, days = np.nonzero(closes.notna().to_numpy().T)
+        yield pa.record_batch(
+            {
+                "ticker": batch["key"].take(tickers),
+                "date": pa.array(calendar[days]).cast(pa.date32()),
+                **{f"ema{n}": _decayed(closes, 2 / (n + 1))[days, tickers] for n in AVERAGE_BARS},
+                "gains": _decayed(change.clip(lower=0), 1 / RSI_BARS)[days, tickers],
+                "losses": _decayed(change.clip(upper=0).abs(), 1 / RSI_BARS)[days, tickers],
+            }
+        )
 
 
-def _decayed(values: np.ndarray, weight: float) -> np.ndarray:
-    return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
+def _decayed(columns: pd.DataFrame, weight: float) -> np.ndarray:
+    """The exponential average down each column, stepping over the dates without a bar."""
+    return columns.ewm(alpha=weight, adjust=False, ignore_na=True).mean().to_numpy()

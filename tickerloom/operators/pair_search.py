@@ -8,12 +8,14 @@ meet. Stocks that skip most sessions within their windows are found less reliabl
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tickerloom.operators.correlation import (
     LEAST_SHARED_DATES,
@@ -21,16 +23,9 @@ from tickerloom.operators.correlation import (
     in_ticker_order,
     pair_schema,
 )
+from tickerloom.operators.packing import calendar_of, sliced, unpack, varying_series
 from tickerloom.operators.pearson import correlate
-from tickerloom.operators.tiles import (
-    BLOCK_SIZE,
-    Block,
-    calendar_of,
-    map_bucket_pairs,
-    map_pairs,
-    unpack,
-    varying_series,
-)
+from tickerloom.operators.tiles import BLOCK_SIZE, Block, map_bucket_pairs, map_pairs
 from tickerloom.storage.scratch import checkpoint
 
 # The chance of missing the hardest pair: right at the threshold, on the fewest shared dates.
@@ -104,14 +99,15 @@ def _with_buckets(series: DataFrame, hashing: Hashing) -> DataFrame:
     """Add `buckets`: the series' bucket in each band of each window, or -1 where it is flat."""
     calendar = calendar_of(series)
 
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def buckets(points: pa.Array) -> pa.Array:
+    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         borders = range(hashing.window, len(calendar), hashing.window)
-        windows = np.split(unpack(points, calendar), borders, axis=1)
-        codes = [hashing.buckets(values, number) for number, values in enumerate(windows)]
-        return pa.array(list(np.hstack(codes)), pa.list_(pa.int64()))
+        for batch in sliced(batches):
+            windows = np.split(unpack(batch["points"], calendar), borders, axis=1)
+            codes = [hashing.buckets(values, number) for number, values in enumerate(windows)]
+            yield batch.append_column("buckets", pa.array(list(np.hstack(codes))))
 
-    return series.withColumn("buckets", buckets("points"))
+    schema = StructType([*series.schema, StructField("buckets", ArrayType(LongType()))])
+    return series.mapInArrow(add_buckets, schema)
 
 
 def _bucket_members(series: DataFrame, block_size: int) -> DataFrame:
