@@ -1,11 +1,13 @@
 """Arithmetic on prices and returns. Missing is always NULL, never NaN or infinity."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from tickerloom.schemas import METRIC_TYPE, PERCENT_TYPE, PRICE_TYPE
+from tickerloom.schemas import METRIC_DECIMALS, PERCENT_TYPE, PRICE_DECIMALS, STORED_DIGITS
 
 
 def finite(value: Column) -> Column:
@@ -15,12 +17,12 @@ def finite(value: Column) -> Column:
 
 def stored_price(value: Column) -> Column:
     """Round the shortest decimal form half away from zero (1.005 is 1.01); NULL on overflow."""
-    return value.try_cast(PRICE_TYPE)
+    return _to_decimal(value, PRICE_DECIMALS)
 
 
 def stored_metric(value: Column) -> Column:
     """Round as `stored_price` does, to four decimals."""
-    return value.try_cast(METRIC_TYPE)
+    return _to_decimal(value, METRIC_DECIMALS)
 
 
 def as_percent(fraction: Column) -> Column:
@@ -66,3 +68,12 @@ def loss(change: Column) -> Column:
 def strength_index(gains: Column, losses: Column) -> Column:
     """Relative strength from 0 (only losses) to 100 (only gains); NULL without movement."""
     return F.try_divide(gains, gains + losses) * 100
+
+
+def _to_decimal(value: Column, decimals: int) -> Column:
+    """Spark's cast goes by way of text, which is slow but only matters next to a tie."""
+    scaled, stored_type = value * 10**decimals, DecimalType(STORED_DIGITS, decimals)
+    units = F.rint(scaled)
+    counted = units.try_cast("long").try_cast(DecimalType(STORED_DIGITS, 0))
+    rounded = (counted * Decimal(1).scaleb(-decimals)).cast(stored_type)
+    return F.when(F.abs(scaled - units) < 0.499, rounded).otherwise(value.try_cast(stored_type))

@@ -7,9 +7,13 @@ METRIC_COLUMNS = ("daily_return", "volatility", "cumulative_return")
 BAR_KEY = ("ticker", "date")
 FACT_KEY = ("stock_id", "date")
 
-PRICE_TYPE = "DECIMAL(10,2)"
-METRIC_TYPE = "DECIMAL(10,4)"
-PERCENT_TYPE = "DECIMAL(10,2)"
+STORED_DIGITS = 10
+PRICE_DECIMALS = 2
+METRIC_DECIMALS = 4
+
+PRICE_TYPE = f"DECIMAL({STORED_DIGITS},{PRICE_DECIMALS})"
+METRIC_TYPE = f"DECIMAL({STORED_DIGITS},{METRIC_DECIMALS})"
+PERCENT_TYPE = f"DECIMAL({STORED_DIGITS},{METRIC_DECIMALS - 2})"
 
 # The least magnitude that no longer rounds into PRICE_TYPE.
 PRICE_LIMIT = 99_999_999.995
