@@ -7,12 +7,13 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.load import import_tables, load_feed, refresh_touched_stocks
 from tickerloom.jobs.refresh import refresh_from_folders
 from tickerloom.jobs.report import write_report
 from tickerloom.operators.audits import key_violations
+from tickerloom.operators.panel import register_views
 from tickerloom.plans.catalog import all_queries
 from tickerloom.plans.inputs import read_feed, read_listings
 from tickerloom.session import build_session
@@ -114,11 +115,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name)}
     if unknown := options.keys() - inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} takes no --{min(unknown)}")
-    result = query(spark, args.tables, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(query(spark, args.tables, **options), args.output)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL over stocks, daily_prices, performance_metrics and their join, panel."""
+    register_views(read_star(spark, args.warehouse))
+    _deliver(spark.sql(args.statement), args.output)
 
 
 def _locate(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
@@ -126,6 +129,13 @@ def _locate(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
     return Snapshot(spark, args.target)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tickerloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -160,9 +170,14 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, "tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    query.add_argument("--output", help="new folder for the result as Parquet")
     for name, settings in _QUERY_OPTIONS.items():
         query.add_argument(f"--{name}", **settings)
 
+    sql = command(_sql, "warehouse")
+    sql.add_argument("statement")
+
+    for asking in (query, sql):
+        asking.add_argument("--output", help="new folder for the whole result as Parquet")
+
     command(_locate, "target")
     return parser

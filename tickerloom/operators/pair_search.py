@@ -28,7 +28,7 @@ from tickerloom.operators.pearson import correlate
 from tickerloom.operators.tiles import BLOCK_SIZE, Block, map_bucket_pairs, map_pairs
 from tickerloom.storage.scratch import checkpoint
 
-# The chance of missing the hardest pair: right at the threshold, on the fewest shared dates.
+# The chance of missing a pair that is right at the threshold and shares just two whole windows.
 MISS_RATE = 0.03
 
 _BUCKET_SIZE = 256
@@ -78,16 +78,16 @@ def correlated_pairs(
     Hash length follows the size of the market, and a market in which hashing would move more data
     than comparing everything is searched exhaustively. Passing `bits` forces hashing.
     """
+    series = varying_series(panel, least_shared)
+    count, longest = series.agg(F.count("*"), F.zeroifnull(F.max(F.size("points.days")))).first()
+    hashing = Hashing.tuned(bits or (count // _BUCKET_SIZE).bit_length(), threshold, least_shared)
+    hashed = count > 0 and (bits is not None or hashing.copies(longest) < count / block_size)
 
     def qualifying(left: Block, right: Block) -> pa.Table:
         tile = correlate(left, right, least_shared)
         pairs = tile.pairs_at_least(threshold)
         return tile.table(*(_meeting_first_here(left, right, *pairs) if hashed else pairs))
 
-    series = varying_series(panel, least_shared)
-    count, longest = series.agg(F.count("*"), F.zeroifnull(F.max(F.size("points.days")))).first()
-    hashing = Hashing.tuned(bits or (count // _BUCKET_SIZE).bit_length(), threshold, least_shared)
-    hashed = count > 0 and (bits is not None or hashing.copies(longest) < count / block_size)
     if not hashed:
         return in_ticker_order(map_pairs(series, qualifying, pair_schema(), block_size))
     members = _bucket_members(checkpoint(_with_buckets(series, hashing)), block_size)

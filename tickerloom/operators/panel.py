@@ -37,6 +37,12 @@ def price_series(star: Star) -> DataFrame:
     return prices.select("ticker", "sector", "date", *BAR_VALUES)
 
 
+def register_views(star: Star) -> None:
+    """Let `spark.sql` read the three tables by their names, and their join as `panel`."""
+    for name, rows in (star._asdict() | {"panel": build_panel(star)}).items():
+        rows.createOrReplaceTempView(name)
+
+
 def as_doubles(frame: DataFrame, *columns: str) -> DataFrame:
     """Cast the named columns to DOUBLE in place."""
     return frame.withColumns({column: F.col(column).cast("double") for column in columns})
