@@ -4,7 +4,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests import plain_files
@@ -60,10 +60,10 @@ def test_cutting_files_into_pieces_changes_nothing(spark, odd_dir):
 
 
 def test_a_long_list_is_cut_between_its_records():
-    content = b"# bulk export\n---\n" + b"- ticker: A\n  close: 1\n" * 1_000
-    pieces = list(split_file(content, 1_000))
+    records = b"- ticker: A\n  close: 1\n" * 1_000
+    pieces = list(split_file(b"# bulk export\n---\n" + records, 1_000))
     assert len(pieces) > 20
-    assert b"".join(piece for _, piece in pieces) == content
+    assert b"".join(piece for _, piece in pieces) == records
 
 
 FRAGMENTS = [
@@ -71,11 +71,15 @@ FRAGMENTS = [
     *["  c: 'open\n", "  closed'\n", "- d: [1,\n", " 2]\n", "- e: &x 5\n", "- f: *x\n", "- text\n"],
     *["---\n", "...\n", "# note\n", "\n", "-\n", "  g: |\n    - h: 1\n", "k: v\n", "\t", "\r"],
     *["\u2028", "- - a: 1\n", "  - i: 3\n", "\ufeff", "- j: >+\n", "%YAML 1.1\n", '- m: "x\\\n'],
+    "- note: 'quoted\n- looks: like an item'\n",
+    "- deep: " + "[" * 1_001 + "]" * 1_001 + "\n",
 ]
 
 
 @settings(max_examples=1_500, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=8), st.integers(1, 20))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=8), st.integers(1, 60))
+@example(["---\n", "---\n", "- a: 1\n"], 1)
+@example(["- a: 1\n", "- a: 1\n", "-"], 1)
 def test_pieces_decode_like_the_whole_file(fragments, piece_bytes):
     def outcome(pieces):
         try:

@@ -1,22 +1,22 @@
 """Per-file helpers around PyYAML that run inside tasks. Every scalar stays text."""
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator
-from itertools import pairwise
 
 import yaml
 
 # Parsing slows down quadratically with depth, so absurd nesting counts as a syntax error.
 MAX_DEPTH = 1_000
 
-_ITEM = re.compile(rb"^-\s", re.MULTILINE)
-_MAPPING_ITEM = re.compile(rb"^- +(?:\{|\w+:\s)", re.MULTILINE)
-_PREAMBLE = re.compile(rb"(?:\xef\xbb\xbf)?(?:(?:#[^\r\n]*|---)?\r?\n)*")
-# Signs that the items of a list may not be independent lines of one document: an alias, a
-# document marker, a directive, or a line break other than LF and CRLF.
-_ENTANGLED = re.compile(
-    rb"\*[\w-]|\n(?:---|\.\.\.|%)|\r(?!\n)|\xc2\x85|\xe2\x80[\xa8\xa9]",
-)
+_ITEM_START = re.compile(rb"^(?=-\s|-\Z)", re.MULTILINE)
+_MAPPING_ITEM = re.compile(rb"- +(?:\{|\w+:\s)")
+_NESTING_MARK = re.compile(rb"[-:?\[{]")
+_COMMENTS = rb"(?:(?:#[^\r\n]*)?\r?\n)*"
+_PREAMBLE = re.compile(_COMMENTS + rb"(?:---\r?\n" + _COMMENTS + rb")?")
+# An alias, a document marker or a directive: signs that the items of a list do not stand alone.
+_ENTANGLED = re.compile(rb"\*[\w-]|\n(?:---|\.\.\.|%)")
+_ODD_LINE_BREAK = re.compile(rb"\r(?!\n)|\xc2\x85|\xe2\x80[\xa8\xa9]")
 
 
 class RejectedFile(Exception):
@@ -53,32 +53,38 @@ def read_records(content: bytes) -> list[list[tuple[str, str | None]]]:
 def split_file(content: bytes, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
     """Cut a long list of records into (records before, piece), to be decoded by separate tasks.
 
-    A file is cut only between top-level items, and only if every piece passes a fast syntax
-    check, which proves that no cut fell inside a value. Any other file comes back whole.
+    Only a valid list of mappings that each stand alone is cut. Any other file comes back whole.
     """
-    pieces = _pieces(content, piece_bytes) if len(content) > piece_bytes else None
-    before = 0
-    for piece in pieces or [content]:
-        yield before, piece
-        before += len(_ITEM.findall(piece)) if pieces else 0
-
-
-def _pieces(content: bytes, piece_bytes: int) -> list[bytes] | None:
-    start = _PREAMBLE.match(content).end()
-    if not _ITEM.match(content, start) or _ENTANGLED.search(content, start):
-        return None
-    if len(_ITEM.findall(content)) != len(_MAPPING_ITEM.findall(content)):
-        return None
-    cuts = [0]
-    while item := _ITEM.search(content, max(start, cuts[-1]) + piece_bytes):
-        cuts.append(item.start())
-    pieces = [content[low:high] for low, high in pairwise([*cuts, len(content)])]
+    items = _independent_items(content.removeprefix(BOM_UTF8)) if len(content) > piece_bytes else []
+    if not items:
+        yield 0, content
+        return
+    per_piece = max(len(items) * piece_bytes // len(content), 1)
+    for before in range(0, len(items), per_piece):
+        yield before, b"".join(items[before : before + per_piece])
+
+
+def _independent_items(content: bytes) -> list[bytes]:
+    preamble, *items = _ITEM_START.split(content)
+    plain_list = (
+        _PREAMBLE.fullmatch(preamble)
+        and not _ODD_LINE_BREAK.search(content)
+        and not _ENTANGLED.search(content, len(preamble))
+        and all(map(_is_shallow_mapping, items))
+    )
+    if not plain_list:
+        return []
     try:
-        for piece in pieces:
-            yaml.CBaseLoader(piece).raw_parse()
+        # Parsed as documents of their own, at C speed, items fail if one began inside a value.
+        yaml.CBaseLoader(preamble + b"---\n".join(items)).raw_parse()
     except yaml.YAMLError:
-        return None
-    return pieces
+        return []
+    return items
+
+
+def _is_shallow_mapping(item: bytes) -> bool:
+    shallow = len(item) < MAX_DEPTH or len(_NESTING_MARK.findall(item)) < MAX_DEPTH
+    return shallow and _MAPPING_ITEM.match(item) is not None
 
 
 def _documents(content: bytes) -> list:
