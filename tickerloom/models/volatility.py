@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.aggregates import exact_stddev
+from tickerloom.functions.numbers import clipped
 from tickerloom.functions.windows import before, by_date
 from tickerloom.models.linear import linear_score
 from tickerloom.storage.scratch import checkpoint
@@ -15,6 +16,8 @@ LEAST_RETURNS = 5
 _FEATURES = ("last_level", "usual_level")
 # Added before taking logarithms, so that a month without movement has a level. In percent.
 _FLOOR = 0.01
+# Above the level of any storable return; keeps a poorly determined fit from overflowing.
+_HIGHEST_LEVEL = 20.0
 
 
 def forecast_latest_month(panel: DataFrame, least_returns: int = LEAST_RETURNS) -> DataFrame:
@@ -33,7 +36,8 @@ def forecast_latest_month(panel: DataFrame, least_returns: int = LEAST_RETURNS)
     forecast = F.col("previous_volatility")
     if training.agg(can_fit).first()[0]:
         model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        forecast = F.greatest(F.exp(linear_score(model, _FEATURES)) - _FLOOR, F.lit(0.0))
+        level = clipped(linear_score(model, _FEATURES), _HIGHEST_LEVEL)
+        forecast = F.greatest(F.exp(level) - _FLOOR, F.lit(0.0))
     return examples.where(F.col("date") == target).select(
         "ticker", "previous_volatility", "actual_volatility", forecast.alias("forecast")
     )

@@ -36,7 +36,8 @@ def watch_folder(
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes at most so many files in a micro-batch; the rest wait for the next."""
-    reader = spark.readStream
+    # By default Spark ignores a file that was modified over a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

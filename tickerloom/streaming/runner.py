@@ -36,8 +36,8 @@ def apply_batch(step: Step, target: str, rows: DataFrame, batch_id: int) -> None
     published = draft.batches.get(step.__name__, -1)
     if batch_id == published:
         return
-    if batch_id < published:
-        raise RuntimeError(f"{target} already holds batch {published}; its checkpoint was lost")
+    if batch_id != published + 1:
+        raise RuntimeError(f"the checkpoint is at batch {batch_id}, but {target} at {published}")
     step(draft, rows)
     draft.batches[step.__name__] = batch_id
     draft.publish()
