@@ -38,6 +38,7 @@ def merge_feed_prices(draft: Draft, feed: DataFrame) -> None:
     a newer bar. Prices from batch loads have neither and yield to any valid row.
     """
     unknown = F.when(F.isnull("stock_id"), "unknown_ticker")
+    # Where stocks are too large to broadcast, adaptive execution splits a hot ticker in this join.
     rows = with_stock_id(feed, draft.read("stocks"), "left").withColumn(
         "reason", F.coalesce(key_problem(), unknown, value_problem())
     )
