@@ -133,7 +133,7 @@ def feed_coverage(feed: DataFrame, sketch_bits: int = 14) -> DataFrame:
 def _count_violations(
     table_name: str, rows: DataFrame, rules: Mapping[str, Column], key: list[Column], keyed: Column
 ) -> DataFrame:
-    """Count each rule and 'repeated_key' (among `keyed` rows) in one scan and one shuffle."""
+    """Count each rule and 'repeated_key' (among `keyed` rows) in one scan."""
     per_key = rows.groupBy(keyed.alias("keyed"), *key).agg(
         F.count("*").alias("rows"), *(F.count_if(test).alias(rule) for rule, test in rules.items())
     )
