@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.operators.skew import spare_name
 from tickerloom.storage.scratch import checkpoint
 
 
@@ -16,8 +17,9 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column |
     Spark applies the limit of one before the shuffle too, so a key with a third of all rows sends
     one row per input partition.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    place = spare_name(frame, "place")
+    ranked = frame.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return ranked.where(F.col(place) == 1).drop(place)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

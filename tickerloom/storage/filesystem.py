@@ -55,12 +55,22 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def application_folder(self, parent: str) -> str:
+        """Make a folder with a new name under `parent`, to be removed when the application ends."""
+        folder = self._new_folder(parent)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder with a new name under `parent`, and remove that folder afterwards."""
-        folder = f"{parent}/{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        folder = self._new_folder(parent)
         try:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
+
+    def _new_folder(self, parent: str) -> str:
+        folder = f"{parent}/{uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        return folder

@@ -37,11 +37,26 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Compute the frame now into a Parquet table that is removed when the application ends.
+
+    Unlike a checkpoint, the table is compressed, is read by column, and has a size that Spark
+    knows when it plans a join.
+    """
+    spark = frame.sparkSession
+    parent = shared_folder(spark)
+    return _written(frame, FileSystem(spark, parent).application_folder(parent))
+
+
 @contextmanager
 def spooled(frame: DataFrame) -> Iterator[DataFrame]:
     """Hold a frame as a Parquet table while several actions read it, then remove that table."""
     spark = frame.sparkSession
     parent = shared_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
-        frame.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+        yield _written(frame, folder)
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows", compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
