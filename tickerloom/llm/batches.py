@@ -1,6 +1,6 @@
 """Helpers for work inside tasks, which handle Arrow data in slices of a bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.operators.buckets import run_starts
+
 SLICE_BYTES = 2 << 20
 
 
@@ -30,20 +32,6 @@ def map_texts(
     return in_slices(text)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
-    """Rows sorted by `key`, in tables of at most `rows` rows plus one group. No group is cut."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table])
-        groups = np.flatnonzero(run_starts(table[key].to_numpy()))
-        cuts = groups[run_starts(groups // rows)].tolist() or [0]
-        yield from (table[first:end] for first, end in zip(cuts, cuts[1:]))
-        held = table[cuts[-1] :]
-    if held is not None and len(held):
-        yield held
-
-
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts in order, and for each word the index of its text."""
     parts = pc.ascii_split_whitespace(texts)
@@ -68,13 +56,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """A mask of the values that differ from the one before."""
-    starts = np.ones(len(values), bool)
-    starts[1:] = values[1:] != values[:-1]
-    return starts
-
-
 def members(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For groups of these sizes laid end to end, each member's group and its place in it."""
     groups = np.repeat(np.arange(len(counts)), counts)

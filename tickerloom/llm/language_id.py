@@ -23,9 +23,9 @@ from tickerloom.llm.batches import (
     map_texts,
     members,
     offsets_of,
-    run_starts,
 )
 from tickerloom.llm.corpus import whole_text
+from tickerloom.operators.buckets import run_starts
 from tickerloom.operators.skew import spare_name
 from tickerloom.storage.scratch import spooled
 

@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import by_size, members, offsets_of, run_starts, whole_groups
+from tickerloom.llm.batches import by_size, members, offsets_of
 from tickerloom.llm.corpus import identity, whole_text
+from tickerloom.operators.buckets import run_starts, whole_groups
 from tickerloom.operators.skew import with_group_totals
 from tickerloom.session import task_count
 from tickerloom.storage.scratch import spooled, staged

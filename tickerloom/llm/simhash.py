@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import map_texts, run_starts, whole_groups
+from tickerloom.llm.batches import map_texts
 from tickerloom.llm.corpus import identity, whole_text
+from tickerloom.operators.buckets import in_tiles, pairs_within_reach, run_starts, whole_groups
 from tickerloom.operators.contraction import component_roots, to_roots
 from tickerloom.operators.graph import forest_of_arrays
 from tickerloom.operators.keyed import first_per_key
@@ -99,17 +100,11 @@ def near_links(
         .withColumn("mask", F.explode(F.lit(masks)))
         .select("fingerprint", cell)
     )
-    size = {"size": (F.sum, F.lit(1))}
-    shared = with_group_totals(placed, "cell", ["fingerprint"], size, having=F.col("size") > 1)
-    blocks = F.ceil(F.col("size") / points_per_block)
-    own = F.pmod(F.hash("fingerprint"), blocks)
-    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
-    tiles = shared.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     ordered = (
-        tiles.select(tile, "fingerprint")
+        in_tiles(placed, "cell", "fingerprint", points_per_block)
         .repartition(tasks, "tile")
         .sortWithinPartitions("tile", F.bit_count("fingerprint"))
-        .select("tile", "fingerprint", embedding)
+        .select("tile", "half", "fingerprint", embedding)
     )
     return ordered.mapInArrow(partial(_join_tiles, max_distance), "a BIGINT, b BIGINT")
 
@@ -170,13 +165,14 @@ def _join_tiles(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterato
         tiles = np.cumsum(run_starts(table["tile"].to_numpy()))
         position = tiles * (BITS + max_distance + 1) + np.bitwise_count(points)
         reach = np.searchsorted(position, position + max_distance, side="right")
-        left, step, pairs = np.arange(len(table)), 1, [np.empty((2, 0), np.int32)]
-        while (left := left[left + step < reach[left]]).size:
-            close = left[np.bitwise_count(points[left] ^ points[left + step]) <= max_distance]
-            linked = close[np.bitwise_count(prints[close] ^ prints[close + step]) <= max_distance]
-            pairs.append(np.array([linked, linked + step], np.int32))
-            step += 1
-        a, b = np.concatenate(pairs, axis=1)
+        halves, links = table["half"].to_numpy(), [np.empty((2, 0), np.int32)]
+        for pairs in pairs_within_reach(reach):
+            pairs = pairs[:, halves[pairs].sum(axis=0) == 0]
+            for measured in (points, prints):
+                left, right = measured[pairs]
+                pairs = pairs[:, np.bitwise_count(left ^ right) <= max_distance]
+            links.append(pairs.astype(np.int32))
+        a, b = np.concatenate(links, axis=1)
         roots, _ = forest_of_arrays(a, b, np.zeros(len(a), np.int8), len(table))
         merged = roots != np.arange(len(table))
         yield pa.record_batch({"a": signed[merged], "b": signed[roots[merged]]})
