@@ -5,8 +5,9 @@ minimisers. Consecutive windows that share one form a run (a super-k-mer). The j
 
 1. Count runs per minimiser. A run that is alone with its minimiser repeats nothing and stays home.
 2. Cut the other runs out of their texts and send each, as one packed string, to its bucket.
-3. Judge each bucket's windows by their content. A frequent minimiser is dealt over many buckets of
-   bounded size; the windows that lead those buckets then meet once more, by 128-bit digest.
+3. Judge each bucket's windows by their content; a string that copies another whole needs no
+   sorting. A frequent minimiser is dealt over many buckets of bounded size, and the windows that
+   lead those buckets then meet once more, by 128-bit digest.
 4. Join the removed ranges to the texts, whose one shuffle also served step 2.
 
 What a unit is (a word, a byte) and which windows go is up to a `WindowRule`.
@@ -55,6 +56,7 @@ class WindowRule(ABC):
 
     window: int
     anchor: int
+    keep_first: bool = True
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor <= self.window:
@@ -203,14 +205,20 @@ def _cut_runs(rule: WindowRule, batches: Batches) -> Batches:
 def _judge_buckets(rule: WindowRule, batches: Batches) -> Batches:
     for table in whole_groups(batches, "bucket", _RUNS_PER_SORT):
         table = table.sort_by([(name, "ascending") for name in PLACE])
+        is_copy, is_copied = _copies(table)
+        runs = np.flatnonzero(is_copy)
+        yield from _findings(table, runs, 0, table["windows"].to_numpy()[runs] + rule.window - 1)
+
+        table = table.filter(~is_copy)
         packed = table["packed"].combine_chunks()
         runs, places = members(table["windows"].to_numpy())
         removed, leads = rule.judge(packed, runs, places, table["rank"].to_numpy()[runs])
+        if not rule.keep_first:
+            removed = removed | is_copied[~is_copy][runs]
 
         opens = run_starts(removed) | (places == 0)
         first, last = np.flatnonzero(removed & opens), np.flatnonzero(removed & np.roll(opens, -1))
-        ends = places[last] + rule.window
-        yield from _findings(table, runs[first], places[first], ends, [None] * len(first))
+        yield from _findings(table, runs[first], places[first], places[last] + rule.window)
 
         unsettled = leads & table["is_split"].to_numpy()[runs]
         runs, places = runs[unsettled], places[unsettled]
@@ -222,13 +230,26 @@ def _judge_buckets(rule: WindowRule, batches: Batches) -> Batches:
         yield from _findings(table, runs, places, places + rule.window, digests)
 
 
+def _copies(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the runs that equal one of an earlier document, and of the runs that they equal."""
+    strings = table["packed"].combine_chunks().dictionary_encode().indices.to_numpy()
+    originals, ranks = np.unique(strings, return_index=True)[1][strings], table["rank"].to_numpy()
+    is_copy = ranks > ranks[originals]
+    return is_copy, np.bincount(originals[is_copy], minlength=len(table)) > 0
+
+
 def _findings(
-    table: pa.Table, runs: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: list
+    table: pa.Table,
+    runs: np.ndarray,
+    starts: np.ndarray | int,
+    ends: np.ndarray,
+    digests: Sequence[bytes] = (),
 ) -> Batches:
-    """Ranges within runs as ranges within documents."""
+    """Ranges within runs as ranges within documents. Those without a digest are settled."""
     origins = table["start"].to_numpy()[runs]
     columns = {name: table[name].take(runs) for name in DOCUMENT}
-    columns.update(start=origins + starts, end=origins + ends, digest=pa.array(digests, pa.binary()))
+    columns.update(start=origins + starts, end=origins + ends)
+    columns.update(digest=pa.array(digests or [None] * len(runs), pa.binary()))
     return pa.table(columns).to_batches()
 
 

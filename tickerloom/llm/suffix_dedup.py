@@ -6,8 +6,6 @@ entries before and after a suffix that lie earlier in the corpus hold its longes
 (Crochemore and Ilie, "Computing longest previous factor in linear time and applications", 2008).
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -90,10 +88,7 @@ def _nearest_smaller(
     return np.where(found, shared, 0), np.where(found, order[pointers], -1)
 
 
-@dataclass(frozen=True)
 class _PreviousFactors(WindowRule):
-    keep_first: bool
-
     def units(self, text: bytes) -> bytes:
         return text
 
