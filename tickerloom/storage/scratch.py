@@ -12,6 +12,8 @@ from tickerloom.storage.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -57,6 +59,17 @@ def spooled(frame: DataFrame) -> Iterator[DataFrame]:
         yield _written(frame, folder)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle space as soon as the query has ended."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _written(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(f"{folder}/rows", compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
