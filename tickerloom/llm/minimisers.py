@@ -30,7 +30,7 @@ from tickerloom.llm.corpus import identity, whole_text
 from tickerloom.operators.buckets import run_starts, whole_groups
 from tickerloom.operators.skew import with_group_totals
 from tickerloom.session import task_count
-from tickerloom.storage.scratch import spooled, staged
+from tickerloom.storage.scratch import releasing_shuffles, spooled, staged
 
 RUNS_PER_BUCKET = 1024
 DOCUMENT = ("rank", "text_hash")
@@ -97,7 +97,8 @@ def remove_repeats(
         whole_text().cast("binary").alias("text"),
         *(column.alias(name) for name, column in identity().items()),
     )
-    routes = _routes(texts, rule, runs_per_bucket)
+    with releasing_shuffles(docs.sparkSession):
+        routes = _routes(texts, rule, runs_per_bucket)
     packed = texts.join(routes, list(DOCUMENT)).mapInArrow(partial(_cut_runs, rule), _PACKED_RUNS)
     buckets = (
         packed.repartition(task_count(docs.sparkSession), "bucket")
