@@ -44,8 +44,13 @@ def test_factor_is_the_leading_singular_vector(spark, data_dir):
     loadings, share = vectors[0] * np.sign(vectors[0].sum()), strengths[0] ** 2 / (cells**2).sum()
     expected = [(ticker, loading, share) for ticker, loading in zip(returns, loadings)]
     assert_same_rows(learning.principal_market_factor(spark, data_dir), expected)
-    iterated = principal_factor(read_panel(spark, data_dir), basis_cells=40 * len(returns))
-    assert_same_rows(iterated, expected, tolerance=1e-8)
+
+
+def test_the_factor_is_found_even_in_pure_noise(spark):
+    returns = grouped_returns(groups=150, size=1, days=100, noise=0)
+    leading = np.linalg.svd((returns - returns.mean()) / returns.std()).Vh[0]
+    loadings = principal_factor(panel_of(spark, returns)).select("ticker", "loading")
+    assert_same_rows(loadings, zip(returns, leading * np.sign(leading.sum())), tolerance=1e-8)
 
 
 def test_segments_are_tighter_than_volatility_bands(spark, data_dir):

@@ -1,8 +1,8 @@
 """The strongest common movement in returns: the leading singular vector of the return matrix.
 
 The matrix has a column per ticker but only a row per date, so the decomposition works on the date
-side. Tasks multiply their own tickers into a date-by-width basis, Spark adds the products up, and
-just that sum, of bounded size, is collected.
+side. Tasks multiply their own tickers into a narrow block of a basis, Spark adds the products up,
+and just that sum, of bounded size, is collected.
 """
 
 from collections.abc import Iterator
@@ -16,17 +16,13 @@ from pyspark.sql import DataFrame
 from tickerloom.operators.correlation import LEAST_SHARED_DATES
 from tickerloom.operators.packing import calendar_of, sliced, unpack, varying_series
 
-# Up to 2,000 dates the basis is complete, and one pass gives the exact answer.
-BASIS_CELLS = 4_000_000
+BLOCK_WIDTH = 32
 
 _SCHEMA = "ticker STRING, loading DOUBLE, explained_share DOUBLE"
 _TOLERANCE = 1e-10
-_MAX_PASSES = 500
 
 
-def principal_factor(
-    panel: DataFrame, least_returns: int = LEAST_SHARED_DATES, basis_cells: int = BASIS_CELLS
-) -> DataFrame:
+def principal_factor(panel: DataFrame, least_returns: int = LEAST_SHARED_DATES) -> DataFrame:
     """Each ticker's loading on the first factor of standardised returns, missing cells being 0.
 
     Loadings have length 1 and a positive sum. `explained_share` is the factor's share of variance.
@@ -35,7 +31,7 @@ def principal_factor(
     calendar = calendar_of(series)
     if not calendar.size:
         return panel.sparkSession.createDataFrame([], _SCHEMA)
-    weights, share = _leading_factor(series, calendar, basis_cells)
+    weights, share = _leading_factor(series, calendar)
 
     def loadings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -46,22 +42,25 @@ def principal_factor(
     return series.mapInArrow(loadings, _SCHEMA)
 
 
-def _leading_factor(
-    series: DataFrame, calendar: np.ndarray, basis_cells: int
-) -> tuple[np.ndarray, float]:
-    """Subspace iteration: per-date weights that turn a series into its loading, and the share."""
-    width = min(calendar.size, max(basis_cells // calendar.size, 2))
-    image = np.random.default_rng(0).standard_normal((calendar.size, width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        sums = _date_sums(series, calendar, basis)
-        image, totals, squares = sums[:, :-2], sums[:, -2], sums[:, -1]
+def _leading_factor(series: DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, float]:
+    """Block Lanczos: per-date weights that turn a series into its loading, and the share.
+
+    Each pass adds one narrow block to the basis. A few passes suffice as a rule, and the answer is
+    exact at the latest when the basis spans all dates.
+    """
+    basis = image = np.empty((calendar.size, 0))
+    newest = np.random.default_rng(0).standard_normal((calendar.size, BLOCK_WIDTH))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, newest])).Q[:, basis.shape[1] :]
+        sums = _date_sums(series, calendar, block)
+        newest, totals, squares = sums[:, :-2], sums[:, -2], sums[:, -1]
+        basis, image = np.hstack([basis, block]), np.hstack([image, newest])
         strengths, mixes = np.linalg.eigh(basis.T @ image)
         strength, factor = strengths[-1], basis @ mixes[:, -1]
-        if np.linalg.norm(image @ mixes[:, -1] - strength * factor) <= _TOLERANCE * strength:
+        error = np.linalg.norm(image @ mixes[:, -1] - strength * factor)
+        if error <= _TOLERANCE * strength or basis.shape[1] == calendar.size:
             signed_length = np.copysign(np.sqrt(strength), totals @ factor)
             return factor / signed_length, strength / squares.sum()
-    raise ArithmeticError(f"no leading factor emerged in {_MAX_PASSES} passes")
 
 
 def _date_sums(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -1,41 +1,26 @@
-"""Maximum spanning forests and connected components of weighted links between tickers.
-
-Both come from merging nodes along their strongest links (Boruvka's method). Spark shrinks the
-graph until the remaining links are few enough for one task to finish.
-"""
+"""Maximum spanning forests and connected components of weighted links between tickers."""
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.keyed import first_per_key, stack
-from tickerloom.storage.scratch import checkpoint
-
-LINKS_PER_TASK = 500_000
+from tickerloom.operators.contraction import component_roots, spanning_links, to_roots
+from tickerloom.operators.skew import with_group_totals
 
-LINK_COLUMNS = ("ticker_a", "ticker_b", "correlation")
-_MERGES = "node STRING, target STRING, ticker_a STRING, ticker_b STRING, correlation DOUBLE"
+_ENDS = ("ticker_a", "ticker_b")
 
 
-def spanning_forest(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def spanning_forest(links: DataFrame) -> DataFrame:
     """The links, without cycles, that connect what is connected at the greatest total weight."""
-    return stack(*_merge_steps(links, links_per_task)).select(*LINK_COLUMNS)
+    return spanning_links(links.select(*_ENDS, "correlation"), _ENDS, [F.desc("correlation")])
 
 
-def components(
-    tickers: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def components(tickers: DataFrame, links: DataFrame) -> DataFrame:
     """For each ticker, the least ticker of its connected component and that component's size."""
-    steps = [merges.select("node", "target") for merges in _merge_steps(links, links_per_task)]
-    roots = steps.pop()
-    for merges in reversed(steps):
-        roots = checkpoint(roots.unionByName(_follow(merges, "target", roots)))
-    members = _follow(tickers.select("ticker", F.col("ticker").alias("root")), "root", roots)
-    clusters = members.groupBy("root").agg(
-        F.min("ticker").alias("cluster_ticker"), F.count("*").alias("cluster_size")
-    )
-    return members.join(clusters, "root").drop("root")
+    alone = tickers.select("ticker", F.col("ticker").alias("root"))
+    members = to_roots(alone, "root", component_roots(links, _ENDS), ["ticker"])
+    totals = {"cluster_ticker": (F.min, "ticker"), "cluster_size": (F.sum, F.lit(1))}
+    return with_group_totals(members, "root", ["ticker"], totals).drop("root")
 
 
 def forest_of_arrays(
@@ -64,47 +49,3 @@ def forest_of_arrays(
             parent = parent[parent]
         root, a, b = parent[root], parent[a], parent[b]
     return root, merged_by
-
-
-def _merge_steps(links: DataFrame, links_per_task: int) -> list[DataFrame]:
-    """Per step, the nodes merged away: into which `target`, and by which original link."""
-    ends = {"node": F.col("ticker_a"), "target": F.col("ticker_b")}
-    links = checkpoint(links.select(*LINK_COLUMNS).withColumns(ends))
-    strongest = [F.desc("correlation"), "ticker_a", "ticker_b"]
-    steps = []
-    while links.count() > links_per_task:
-        # Only tails merge, and only into heads, so no merge chains onto another within a step.
-        reverse = links.withColumns({"node": F.col("target"), "target": F.col("node")})
-        picks = first_per_key(links.unionByName(reverse), ["node"], strongest)
-        merges = checkpoint(picks.where(~_heads("node", len(steps)) & _heads("target", len(steps))))
-        steps.append(merges)
-        moved = _follow(_follow(links, "node", merges), "target", merges)
-        between = moved.where(F.col("node") != F.col("target")).withColumns(
-            {"node": F.least("node", "target"), "target": F.greatest("node", "target")}
-        )
-        links = checkpoint(first_per_key(between, ["node", "target"], strongest))
-    return [*steps, links.groupBy().applyInArrow(_finish, _MERGES)]
-
-
-def _heads(node: str, step: int) -> Column:
-    """A coin toss that a retried task repeats."""
-    return F.xxhash64(node, F.lit(step)) < 0
-
-
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` that were merged away by their targets."""
-    moves = merges.select(F.col("node").alias(column), F.col("target").alias("_target"))
-    # Spark cannot estimate the size of what tasks emit, so it must not broadcast on a guess.
-    moved = rows.join(moves.hint("merge"), column, "left")
-    return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
-
-
-def _finish(links: pa.Table) -> pa.Table:
-    links = links.sort_by([("ticker_a", "ascending"), ("ticker_b", "ascending")])
-    ends = pa.concat_arrays(links["node"].chunks + links["target"].chunks).dictionary_encode()
-    names = ends.dictionary
-    ends_a, ends_b = np.split(ends.indices.to_numpy(), 2)
-    root, merged_by = forest_of_arrays(ends_a, ends_b, links["correlation"].to_numpy(), len(names))
-    merged = np.flatnonzero(merged_by >= 0)
-    chosen = {column: links[column].take(merged_by[merged]) for column in LINK_COLUMNS}
-    return pa.table({"node": names.take(merged), "target": names.take(root[merged]), **chosen})

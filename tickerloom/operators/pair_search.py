@@ -1,69 +1,65 @@
 """Find strongly correlated pairs without comparing every ticker with every other.
 
 Random hyperplanes separate two series with a chance proportional to the angle between them
-(Charikar, 2002), and the cosine of that angle is their correlation. Series on the same side of all
-of a band's hyperplanes share a bucket, and only buckets are compared, exactly and without any cap.
-Each short window of the calendar is hashed on its own, so stocks whose lives barely overlap still
-meet. Stocks that skip most sessions within their windows are found less reliably.
+(Charikar, 2002), and the cosine of that angle is their correlation. Each series is reduced to a
+sketch: for every short window of the calendar, its sides of 64 hyperplanes, its length and the
+sessions it traded. Series that agree on a band of those sides share a bucket, where the sketches
+estimate their correlation. Only the promising pairs fetch their series and are measured exactly.
+
+Windows are hashed on their own, so stocks whose lives barely overlap still meet. A stock that skips
+most sessions has no telling angle, and is compared with all others exactly.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from tickerloom.operators.buckets import in_tiles, pairs_within_reach, whole_groups
 from tickerloom.operators.correlation import (
     LEAST_SHARED_DATES,
     STRONG_CORRELATION,
     in_ticker_order,
     pair_schema,
 )
+from tickerloom.operators.keyed import stack
 from tickerloom.operators.packing import calendar_of, sliced, unpack, varying_series
-from tickerloom.operators.pearson import correlate
-from tickerloom.operators.tiles import BLOCK_SIZE, Block, map_bucket_pairs, map_pairs
-from tickerloom.storage.scratch import checkpoint
+from tickerloom.operators.pearson import correlate, correlate_rows
+from tickerloom.operators.tiles import BLOCK_SIZE, Block, map_grid, map_pairs
+from tickerloom.session import task_count
+from tickerloom.storage.scratch import staged
 
 # The chance of missing a pair that is right at the threshold and shares just two whole windows.
-MISS_RATE = 0.03
-
-_BUCKET_SIZE = 256
+MISS_RATE = 0.01
+HASH_BITS = 10
+# A series is thin if it has less than this share of the sessions in the windows that it touches.
+LEAST_DENSITY = 0.6
+
+_PLANES = 64
+_WINDOW_SKETCH = np.dtype([("sides", "<u8"), ("sessions", "<u4"), ("length", "<f4")])
+_ESTIMATE_MARGIN = 0.25
+_ROWS_PER_SWEEP = 1 << 13
 _SEED = 20_240_101
 
+Batches = Iterable[pa.RecordBatch]
 
-@dataclass(frozen=True)
-class Hashing:
-    """`bands` hashes of `bits` hyperplanes each, in every window of `window` sessions."""
-
-    bits: int
-    bands: int
-    window: int
 
-    @classmethod
-    def tuned(cls, bits: int, threshold: float, least_shared: int) -> "Hashing":
-        """Enough bands to keep to MISS_RATE for a pair that shares only two windows."""
-        same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-        bands = math.ceil(-math.log(MISS_RATE) / (2 * same_bucket))
-        return cls(bits, bands, max(least_shared // 2, 2))
+class _Search(NamedTuple):
+    """What is looked for, and the `bands`: for each, the mask of the sides that it compares."""
 
-    def copies(self, sessions: int) -> int:
-        """How many buckets a series that spans the calendar is sent to."""
-        return self.bands * math.ceil(sessions / self.window)
+    threshold: float
+    least_shared: int
+    calendar: np.ndarray
+    bands: np.ndarray
 
-    def buckets(self, values: np.ndarray, window: int) -> np.ndarray:
-        """A bucket per series and band, from the series' values in the window of that number."""
-        present = np.maximum(np.isfinite(values).sum(axis=1, keepdims=True), 1)
-        centred = np.nan_to_num(values - np.nansum(values, axis=1, keepdims=True) / present)
-        shape = (values.shape[1], self.bands * self.bits)
-        sides = centred @ np.random.default_rng([_SEED, window]).standard_normal(shape) > 0
-        codes = sides.reshape(-1, self.bands, self.bits) @ (1 << np.arange(self.bits))
-        codes |= (window * self.bands + np.arange(self.bands)) << self.bits
-        varies = np.fmin.reduce(values, axis=1) < np.fmax.reduce(values, axis=1)
-        return np.where(varies[:, None], codes, -1)
+    @property
+    def window(self) -> int:
+        return min(max(self.least_shared // 2, 2), 32)
 
 
 def correlated_pairs(
@@ -71,62 +67,127 @@ def correlated_pairs(
     threshold: float = STRONG_CORRELATION,
     least_shared: int = LEAST_SHARED_DATES,
     block_size: int = BLOCK_SIZE,
-    bits: int | None = None,
+    bits: int = HASH_BITS,
 ) -> DataFrame:
     """Nearly all pairs with a correlation of at least `threshold`, each with its true value.
 
-    Hash length follows the size of the market, and a market in which hashing would move more data
-    than comparing everything is searched exhaustively. Passing `bits` forces hashing.
+    Each further one of the `bits` halves the buckets and takes about a quarter more bands to keep
+    the recall; about log2(tickers / 256) of them cost least.
     """
     series = varying_series(panel, least_shared)
-    count, longest = series.agg(F.count("*"), F.zeroifnull(F.max(F.size("points.days")))).first()
-    hashing = Hashing.tuned(bits or (count // _BUCKET_SIZE).bit_length(), threshold, least_shared)
-    hashed = count > 0 and (bits is not None or hashing.copies(longest) < count / block_size)
+    search = _Search(threshold, least_shared, calendar_of(series), _bands(bits, threshold))
+    sketch_schema = "key STRING, is_thin BOOLEAN, sketch BINARY, buckets ARRAY<BIGINT>"
+    sketches = staged(series.mapInArrow(partial(_sketch, search), sketch_schema))
+
+    members = sketches.where(~F.col("is_thin")).select(
+        "key", "sketch", F.posexplode("buckets").alias("band", "sides")
+    )
+    members = members.dropna(subset="sides").withColumn("bucket", F.xxhash64("band", "sides"))
+    tiles = in_tiles(members.drop("sides"), "bucket", "key", block_size)
+    ordered = tiles.repartition(task_count(panel.sparkSession), "tile").sortWithinPartitions("tile")
+    candidates = ordered.mapInArrow(partial(_promising_pairs, search), "a STRING, b STRING")
+    for side in ("a", "b"):
+        candidates = candidates.join(series.toDF(side, f"points_{side}").hint("merge"), side)
+    hashed = candidates.mapInArrow(partial(_measured_pairs, search), pair_schema())
 
     def qualifying(left: Block, right: Block) -> pa.Table:
         tile = correlate(left, right, least_shared)
-        pairs = tile.pairs_at_least(threshold)
-        return tile.table(*(_meeting_first_here(left, right, *pairs) if hashed else pairs))
-
-    if not hashed:
-        return in_ticker_order(map_pairs(series, qualifying, pair_schema(), block_size))
-    members = _bucket_members(checkpoint(_with_buckets(series, hashing)), block_size)
-    buckets = hashing.copies(longest) << hashing.bits
-    return in_ticker_order(map_bucket_pairs(members, qualifying, pair_schema(), buckets))
-
-
-def _with_buckets(series: DataFrame, hashing: Hashing) -> DataFrame:
-    """Add `buckets`: the series' bucket in each band of each window, or -1 where it is flat."""
-    calendar = calendar_of(series)
-
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = range(hashing.window, len(calendar), hashing.window)
-        for batch in sliced(batches):
-            windows = np.split(unpack(batch["points"], calendar), borders, axis=1)
-            codes = [hashing.buckets(values, number) for number, values in enumerate(windows)]
-            yield batch.append_column("buckets", pa.array(list(np.hstack(codes))))
-
-    schema = StructType([*series.schema, StructField("buckets", ArrayType(LongType()))])
-    return series.mapInArrow(add_buckets, schema)
-
-
-def _bucket_members(series: DataFrame, block_size: int) -> DataFrame:
-    """Each series once per bucket, with the number of blocks that the bucket must be cut into."""
-    memberships = series.select("key", F.explode(F.array_remove("buckets", -1)).alias("bucket"))
-    sizes = memberships.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    # Spark underestimates exploded rows, so it must not broadcast them on its own guess.
-    return memberships.join(sizes.hint("merge"), "bucket").join(series.hint("merge"), "key")
-
-
-def _meeting_first_here(
-    left: Block, right: Block, rows: np.ndarray, columns: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Those pairs that share no bucket of an earlier band, so that each is reported only once."""
-    bucket = left.rows["bucket"][0].as_py()
-    left_bands, right_bands = (np.stack(b.rows["buckets"].to_numpy()).T for b in (left, right))
-    for left_codes, right_codes in zip(left_bands, right_bands):
-        if left_codes[0] == bucket or not rows.size:
-            break
-        apart = (left_codes[rows] != right_codes[columns]) | (left_codes[rows] < 0)
-        rows, columns = rows[apart], columns[apart]
-    return rows, columns
+        return tile.table(*tile.pairs_at_least(threshold))
+
+    thin, dense = (series.join(sketches.where("is_thin"), "key", how) for how in ("semi", "anti"))
+    among_thin = map_pairs(thin, qualifying, pair_schema(), block_size)
+    across = map_grid(thin, dense, qualifying, pair_schema(), block_size)
+    return in_ticker_order(stack(hashed, among_thin, across))
+
+
+def _bands(bits: int, threshold: float) -> np.ndarray:
+    """Enough bands to keep to MISS_RATE."""
+    same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
+    count = math.ceil(-math.log(MISS_RATE) / (2 * same_bucket))
+    planes = np.random.default_rng(_SEED).random((count, _PLANES)).argsort(axis=1)
+    return _as_bits(planes < bits)
+
+
+def _as_bits(flags: np.ndarray) -> np.ndarray:
+    return flags @ (1 << np.arange(flags.shape[1], dtype=np.uint64))
+
+
+def _hyperplanes(number: int, sessions: int) -> np.ndarray:
+    """A window's normals, in orthogonal groups, which estimate angles better than independent ones."""
+    shape = (math.ceil(_PLANES / sessions), sessions, sessions)
+    rotations = np.linalg.qr(np.random.default_rng([_SEED, number]).standard_normal(shape)).Q
+    return np.hstack(rotations)[:, :_PLANES]
+
+
+def _sketch(search: _Search, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each series' sketch, and its sides in each band of each window; NULL where it is flat."""
+    borders = range(search.window, len(search.calendar), search.window)
+    for batch in sliced(batches):
+        windows = np.split(unpack(batch["points"], search.calendar), borders, axis=1)
+        sketch = np.zeros((len(batch), len(windows)), _WINDOW_SKETCH)
+        for number, values in enumerate(windows):
+            present = ~np.isnan(values)
+            means = np.nansum(values, axis=1) / np.maximum(present.sum(axis=1), 1)
+            varies = np.fmin.reduce(values, axis=1) < np.fmax.reduce(values, axis=1)
+            centred = np.nan_to_num(values - means[:, None]) * varies[:, None]
+            sketch["sides"][:, number] = _as_bits(centred @ _hyperplanes(number, values.shape[1]) > 0)
+            sketch["sessions"][:, number] = _as_bits(present)
+            sketch["length"][:, number] = np.linalg.norm(centred, axis=1)
+        traded = np.bitwise_count(sketch["sessions"])
+        touched = (traded > 0) @ np.array([values.shape[1] for values in windows])
+        sides = (sketch["sides"][..., None] & search.bands).view(np.int64).ravel()
+        flat = np.repeat(sketch["length"] == 0, len(search.bands))
+        offsets = np.arange(len(batch) + 1) * len(windows) * len(search.bands)
+        yield pa.record_batch(
+            {
+                "key": batch["key"],
+                "is_thin": traded.sum(axis=1) < LEAST_DENSITY * touched,
+                "sketch": [row.tobytes() for row in sketch],
+                "buckets": pa.ListArray.from_arrays(offsets, pa.array(sides, mask=flat)),
+            }
+        )
+
+
+def _promising_pairs(search: _Search, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches come near the threshold, each from the first band that it shares."""
+    for table in whole_groups(batches, "tile", _ROWS_PER_SWEEP):
+        tiles, halves, bands = (table[name].to_numpy() for name in ("tile", "half", "band"))
+        packed = b"".join(table["sketch"].to_pylist())
+        sketches = np.frombuffer(packed, _WINDOW_SKETCH).reshape(len(table), -1)
+        keys = table["key"].combine_chunks()
+        for pairs in pairs_within_reach(np.searchsorted(tiles, tiles, side="right")):
+            pairs = pairs[:, halves[pairs].sum(axis=0) == 0]
+            pairs = pairs[:, _may_qualify(search, *sketches[pairs])]
+            a, b = pairs[:, _first_shared_band(search, *sketches[pairs]) == bands[pairs[0]]]
+            if len(a):
+                yield pa.record_batch({"a": keys.take(a), "b": keys.take(b)})
+
+
+def _may_qualify(search: _Search, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimate the correlation over the shared sessions, allowing for each window's error."""
+    shared = np.bitwise_count(a["sessions"] & b["sessions"])
+    weights = a["length"].astype(float) * b["length"]
+    cosines = np.cos(np.arange(_PLANES + 1) * np.pi / _PLANES)
+    product = (weights * cosines[np.bitwise_count(a["sides"] ^ b["sides"])]).sum(axis=1)
+    spreads = [
+        (side["length"].astype(float) ** 2 * shared / np.bitwise_count(side["sessions"]).clip(1))
+        for side in (a, b)
+    ]
+    needed = search.threshold * np.sqrt(spreads[0].sum(axis=1) * spreads[1].sum(axis=1))
+    near = product + _ESTIMATE_MARGIN * np.linalg.norm(weights, axis=1) >= needed
+    return near & (shared.sum(axis=1) >= search.least_shared)
+
+
+def _first_shared_band(search: _Search, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    agree = (a["sides"] ^ b["sides"])[..., None] & search.bands == 0
+    agree &= ((a["length"] > 0) & (b["length"] > 0))[..., None]
+    return agree.reshape(len(a), a.shape[1] * len(search.bands)).argmax(axis=1)
+
+
+def _measured_pairs(search: _Search, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        a, b = (unpack(batch[f"points_{side}"], search.calendar) for side in ("a", "b"))
+        shared, correlation = (~np.isnan(a + b)).sum(axis=1), correlate_rows(a, b).clip(-1, 1)
+        names = ["ticker_a", "ticker_b", "shared_dates", "correlation"]
+        pairs = pa.record_batch([batch["a"], batch["b"], shared, correlation], names)
+        yield pairs.filter(correlation >= search.threshold)
