@@ -131,6 +131,23 @@ def test_folder_tree_is_read_at_any_depth(spark, tmp_path):
     assert_same_rows(rejects(decoded).select("path", "reason"), expected)
 
 
+def test_no_name_is_hidden_or_taken_for_a_pattern(spark, tmp_path):
+    names = ["a.yaml", "_b.yaml", "_late/c.yaml", ".d/e.yml", "2024-01-02 15:30:00.yaml"]
+    names += ["a:b/[c]{d,e}*?.yml", "k=v/é.yaml", "folder.yaml/.yml", "back\\slash #1.yaml"]
+    root, files = tmp_path / "g[2024] 100%", {name: f"close: {len(name)}" for name in names}
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(content)
+    records = all_records(decode_price_files(read_price_folder(spark, str(root))))
+    assert_same_rows(records, plain_files.yaml_records(files))
+
+
+def test_deep_nesting_loses_no_record(spark):
+    flow, block = "[a: " * 1_500 + "1" + "]" * 1_500, "- " * 3_000
+    decoded = decode(spark, deep=f"- {{ticker: A, notes: {flow}}}\n- ticker: B\n  notes:\n  {block}x")
+    assert_same_rows(decoded.select("position", "ticker"), [(1, "A"), (2, "B")])
+
+
 def test_empty_folder_gives_no_rows_and_a_missing_one_is_reported(spark, tmp_path):
     assert decode_price_files(read_price_folder(spark, str(tmp_path))).isEmpty()
     with pytest.raises(FileNotFoundError, match="nowhere"):

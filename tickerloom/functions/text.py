@@ -30,9 +30,17 @@ def parse_text(text: Column) -> Column:
     return F.when(~F.lower(text).isin(*NULL_SPELLINGS), text)
 
 
-def parse_timestamp(text: Column) -> Column:
-    """A real yyyy-MM-dd date, optionally followed by a space or T and HH:mm:ss."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column, date_format: str | None = None) -> Column:
+    """A real yyyy-MM-dd date, optionally followed by a space or T and HH:mm:ss.
+
+    `date_format` is a Spark datetime pattern, such as dd.MM.yyyy, for one further form.
+    """
+    standard = F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    if date_format is None:
+        return standard
+    pattern = F.lit(date_format)
+    is_readable = F.year(F.try_to_timestamp(text, pattern)).between(1, 9_999)
+    return F.coalesce(standard, F.when(is_readable, F.to_timestamp_ntz(text, pattern)))
 
 
 def parse_number(text: Column) -> Column:

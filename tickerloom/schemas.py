@@ -28,6 +28,7 @@ _FILES = "path STRING, modified_at TIMESTAMP_NTZ, content STRING"
 TABLES = {
     "price_files": _FILES,
     "sector_files": _FILES,
+    "vendor_files": _FILES,
     "price_bars": (
         "bar_id BIGINT, ticker STRING, bar_time TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, "
         "low DOUBLE, close DOUBLE, volume BIGINT, received_at TIMESTAMP_NTZ"
@@ -44,7 +45,8 @@ TABLES = {
     ),
 }
 
-STAR_TABLES = ("stocks", "daily_prices", "performance_metrics")
+FACT_TABLES = ("daily_prices", "performance_metrics")
+STAR_TABLES = ("stocks", *FACT_TABLES)
 STAR_KEYS = {"stocks": ("ticker",), "daily_prices": FACT_KEY, "performance_metrics": FACT_KEY}
 REQUIRED_COLUMNS = {
     "stocks": ("id", "ticker"),

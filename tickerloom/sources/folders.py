@@ -1,61 +1,96 @@
 """A folder tree as a table of files, with `path` relative to the folder and binary `content`.
 
-As everywhere in Spark, names that start with `_` or `.` count as still being written and are
-passed over.
+Spark's own file sources hide names that start with `_` or `.`, skip empty files, and give colons
+and brackets a meaning. Here every name is literal: tasks list and read the tree through PyArrow's
+file systems (local or mounted, HDFS, S3, GCS, Azure).
 """
 
-import re
+import posixpath
+from collections.abc import Iterable, Iterator
+from functools import partial
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from tickerloom.operators.keyed import stack
+from tickerloom.session import task_count
 from tickerloom.storage.filesystem import FileSystem
-
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_SCHEME = "^[^:]+:/+"
-
-
-def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """All files at any depth whose name matches the glob `pattern`; `folder` may be one file."""
-    root = _existing(spark, folder)
-    found = _load(spark.read, root, pattern)
-    # The scan gives no row for a file of zero bytes, but the listing that Spark holds has its name.
-    uris = spark.createDataFrame(zip(found.inputFiles()), "uri STRING")
-    location = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    empty = uris.select(_below(root, location)).join(found, "path", "left_anti")
-    return found.unionByName(empty.withColumn("content", F.lit(b"")))
-
-
-def watch_folder(
-    spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the non-empty matching files that land at any depth."""
-    return _load(stream_reader(spark, files_per_batch), _existing(spark, folder), pattern)
-
-
-def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes at most so many files in a micro-batch; the rest wait for the next."""
-    # By default Spark ignores a file that was modified over a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def _existing(spark: SparkSession, folder: str) -> str:
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
-        raise FileNotFoundError(f"source folder {folder} does not exist")
-    return files.qualified(folder)
-
-
-def _load(reader: DataFrameReader | DataStreamReader, root: str, pattern: str) -> DataFrame:
-    reader = reader.format("binaryFile").schema(_BINARY_FILE)
-    found = reader.load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return found.select(_below(root, F.col("path")), "content")
-
-
-def _below(root: str, location: Column) -> Column:
-    """The `path` of a location within the root, or the file's name if it is the root."""
-    prefix = re.sub(_SCHEME, "", root).rstrip("/")
-    rest = F.substr(F.regexp_replace(location, _SCHEME, ""), F.lit(len(prefix) + 2))
-    return F.when(rest != "", rest).otherwise(F.substring_index(location, "/", -1)).alias("path")
+from tickerloom.storage.scratch import checkpoint
+
+_BYTES_PER_BATCH = 16 << 20
+# Hadoop's names for stores that PyArrow calls otherwise.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+Batches = Iterable[pa.RecordBatch]
+
+
+class Folder:
+    """A tree of files, or a single file. A missing one raises FileNotFoundError."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        files = FileSystem(spark, location)
+        if not files.exists(location):
+            raise FileNotFoundError(f"source folder {location} does not exist")
+        self._spark, self._root, self._only_file = spark, files.qualified(location), None
+        if not files.is_folder(location):
+            self._root, self._only_file = posixpath.split(self._root)
+
+    def listing(self, *suffixes: str) -> DataFrame:
+        """The `path` of each file with one of the suffixes. Each level is listed side by side."""
+        entries = self._spark.range(0, 1, 1, 1).select(
+            F.lit(self._only_file or "").alias("path"), F.lit(not self._only_file).alias("is_folder")
+        )
+        levels, children = [entries], partial(_children, self._root)
+        while not (folders := entries.where("is_folder")).isEmpty():
+            entries = checkpoint(self._dealt(folders).mapInArrow(children, entries.schema))
+            levels.append(entries)
+        is_wanted = F.exists(F.lit(list(suffixes)), lambda suffix: F.endswith("path", suffix))
+        return stack(*levels).where(is_wanted & ~F.col("is_folder")).select("path")
+
+    def read(self, paths: DataFrame) -> DataFrame:
+        """The listed files with their `content`."""
+        contents = partial(_contents, self._root)
+        return self._dealt(paths).mapInArrow(contents, "path STRING, content BINARY")
+
+    def _dealt(self, entries: DataFrame) -> DataFrame:
+        return entries.select("path").repartition(task_count(self._spark), "path")
+
+
+def read_folder(spark: SparkSession, location: str, *suffixes: str) -> DataFrame:
+    """All files at any depth whose name ends in one of the suffixes."""
+    folder = Folder(spark, location)
+    return folder.read(folder.listing(*suffixes))
+
+
+def _connect(root: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = root.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def _children(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    store, base = _connect(root)
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            if found := store.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
+                paths = [posixpath.join(folder, entry.base_name) for entry in found]
+                kinds = [entry.type == fs.FileType.Directory for entry in found]
+                yield pa.record_batch({"path": paths, "is_folder": kinds})
+
+
+def _contents(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    store, base = _connect(root)
+    files, size = [], 0
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with store.open_input_file(posixpath.join(base, path)) as file:
+            files.append({"path": path, "content": file.read()})
+            size += file.size()
+        if size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files)
+            files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)

@@ -13,36 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickerloom.functions.rules import any_of
 from tickerloom.functions.text import parse_number, parse_text, parse_timestamp, parse_whole_number
 from tickerloom.schemas import BAR_VALUES, PRICE_COLUMNS
-from tickerloom.sources.folders import read_folder, watch_folder
+from tickerloom.session import task_count
+from tickerloom.sources.folders import read_folder
 from tickerloom.sources.yaml_text import RejectedFile, read_records, split_file
 
-EXTENSIONS = ("yaml", "yml")
+SUFFIXES = (".yaml", ".yml")
 RECORD_KEYS = ("ticker", "date", *BAR_VALUES)
 PIECE_BYTES = 128 * 1024
 
-_NAME_PATTERN = f"*.{{{','.join(EXTENSIONS)}}}"
 _ROWS_PER_BATCH = 10_000
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The YAML files at any depth under a folder. A missing folder raises FileNotFoundError."""
-    return read_folder(spark, folder, _NAME_PATTERN)
+    return read_folder(spark, folder, *SUFFIXES)
 
 
-def watch_price_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+def decode_price_files(
+    files: DataFrame, date_format: str | None = None, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """A stream of the YAML files that land under a folder."""
-    return watch_folder(spark, folder, _NAME_PATTERN, files_per_batch)
-
-
-def decode_price_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One typed row per record, and one at position 0 per file that is rejected whole.
 
     `reason` and `message` say why a row cannot be loaded and are NULL on good records. Keys match
-    in any case, the last winning; a key that a file lacks is NULL.
+    in any case, the last winning; a key that a file lacks is NULL. Dates are in ISO form or in
+    `date_format`.
     """
     text_columns = ", ".join(f"{key} STRING" for key in RECORD_KEYS)
     text = _flat_map(
@@ -53,7 +50,7 @@ def decode_price_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Data
     typed = text.withColumns(
         {
             "ticker": parse_text(F.col("ticker")),
-            "bar_time": parse_timestamp(F.col("date")),
+            "bar_time": parse_timestamp(F.col("date"), date_format),
             **{price: parse_number(F.col(price)) for price in PRICE_COLUMNS},
             "volume": parse_whole_number(F.col("volume")),
         }
@@ -109,11 +106,10 @@ def _spread_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     def piece_rows(path: str, content: bytes) -> list[tuple]:
         return [(path, before, piece) for before, piece in split_file(content, piece_bytes)]
 
-    is_yaml = F.col("path").rlike(rf"\.({'|'.join(EXTENSIONS)})\z")
+    is_yaml = any_of(map(F.col("path").endswith, SUFFIXES))
     wanted = files.where(is_yaml).select("path", F.col("content").cast("binary"))
-    cores = files.sparkSession.sparkContext.defaultParallelism
     pieces = _flat_map(wanted, piece_rows, "path STRING, before INT, content BINARY")
-    return pieces.repartition(max(cores, wanted.rdd.getNumPartitions()), "path", "before")
+    return pieces.repartition(task_count(files.sparkSession), "path", "before")
 
 
 def _text_rows(path: str, before: int, content: bytes) -> list[tuple]:

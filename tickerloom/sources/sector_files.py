@@ -15,7 +15,7 @@ _BYTE_ORDER_MARK = "^\ufeff"
 
 def read_sector_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under a folder, or one such file, as `path` and `content`."""
-    return read_folder(spark, folder, "*.csv")
+    return read_folder(spark, folder, ".csv")
 
 
 def sector_records(files: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Parquet tables, read with their declared schemas."""
 
+import datetime as dt
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tickerloom.schemas import STAR_TABLES, TABLES
-from tickerloom.sources.folders import stream_reader
+from tickerloom.schemas import FACT_TABLES, STAR_TABLES, TABLES
 from tickerloom.storage.publishing import Snapshot
 
 
@@ -30,19 +31,47 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def watch_table(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the named table's rows, from the Parquet files that land under `inbox`."""
-    reader = stream_reader(spark, files_per_batch).schema(TABLES[name])
+    """A stream of the named table's rows, from the Parquet files that land under `inbox`.
+
+    A micro-batch takes at most `files_per_batch` files; the rest wait for the next.
+    """
+    # By default Spark ignores a file that was modified over a week before the newest one.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def star_of(snapshot: Snapshot) -> Star:
-    """The three warehouse tables of one published version."""
-    return Star(*(snapshot.read(name) for name in STAR_TABLES))
+def star_of(snapshot: Snapshot, start: dt.date | None = None, end: dt.date | None = None) -> Star:
+    """The three warehouse tables of one published version, with their declared columns.
 
+    The folders of months before `start` and after `end` are not even listed. Rows are not filtered.
+    """
+    first, last = (day.isoformat()[:7] for day in (start or dt.date.min, end or dt.date.max))
 
-def read_star(spark: SparkSession, folder: str) -> Star:
-    """The warehouse in `folder`: its latest published version, or else three plain tables."""
+    def read(name: str) -> DataFrame:
+        cells = [cell for cell in snapshot.cells(name) if first <= (cell.month or first) <= last]
+        return snapshot.read(name, cells).select(StructType.fromDDL(TABLES[name]).names)
+
+    return Star(*map(read, STAR_TABLES))
+
+
+def read_star(
+    spark: SparkSession, folder: str, start: dt.date | None = None, end: dt.date | None = None
+) -> Star:
+    """The warehouse in `folder`: `star_of` its latest version, or else three plain tables."""
     snapshot = Snapshot(spark, folder)
     if snapshot.version:
-        return star_of(snapshot)
+        return star_of(snapshot, start, end)
     return Star(*(read_table(spark, folder, name) for name in STAR_TABLES))
+
+
+def read_star_with_row_ids(spark: SparkSession, folder: str) -> Star:
+    """`read_star`, but facts in plain tables keep the `id` that a SQL database gave each row."""
+    if Snapshot(spark, folder).version:
+        return read_star(spark, folder)
+    facts = (
+        spark.read.schema(f"id BIGINT, {TABLES[name]}").parquet(table_location(folder, name))
+        for name in FACT_TABLES
+    )
+    return Star(read_table(spark, folder, "stocks"), *facts)

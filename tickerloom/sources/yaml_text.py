@@ -6,12 +6,8 @@ from collections.abc import Iterator
 
 import yaml
 
-# Parsing slows down quadratically with depth, so absurd nesting counts as a syntax error.
-MAX_DEPTH = 1_000
-
 _ITEM_START = re.compile(rb"^(?=-\s|-\Z)", re.MULTILINE)
 _MAPPING_ITEM = re.compile(rb"- +(?:\{|\w+:\s)")
-_NESTING_MARK = re.compile(rb"[-:?\[{]")
 _COMMENTS = rb"(?:(?:#[^\r\n]*)?\r?\n)*"
 _PREAMBLE = re.compile(_COMMENTS + rb"(?:---\r?\n" + _COMMENTS + rb")?")
 # An alias, a document marker or a directive: signs that the items of a list do not stand alone.
@@ -70,7 +66,7 @@ def _independent_items(content: bytes) -> list[bytes]:
         _PREAMBLE.fullmatch(preamble)
         and not _ODD_LINE_BREAK.search(content)
         and not _ENTANGLED.search(content, len(preamble))
-        and all(map(_is_shallow_mapping, items))
+        and all(map(_MAPPING_ITEM.match, items))
     )
     if not plain_list:
         return []
@@ -82,11 +78,6 @@ def _independent_items(content: bytes) -> list[bytes]:
     return items
 
 
-def _is_shallow_mapping(item: bytes) -> bool:
-    shallow = len(item) < MAX_DEPTH or len(_NESTING_MARK.findall(item)) < MAX_DEPTH
-    return shallow and _MAPPING_ITEM.match(item) is not None
-
-
 def _documents(content: bytes) -> list:
     """Nest the parser's events into lists.
 
@@ -94,20 +85,25 @@ def _documents(content: bytes) -> list:
     three times as fast.
     """
     current, parents, anchors = [], [], {}
+    # A bracket closes two flow collections at most, as in [a: b]. Parsing slows down quadratically
+    # with their depth, so a file that can no longer close all of them is rejected at once.
+    flow_depth, closable = 0, 2 * (content.count(b"]") + content.count(b"}"))
     for event in yaml.parse(content, yaml.CBaseLoader):
         kind = type(event)
         if kind is yaml.ScalarEvent:
             anchors[event.anchor] = event.value
             current.append(event.value)
         elif kind is yaml.MappingStartEvent or kind is yaml.SequenceStartEvent:
-            if len(parents) == MAX_DEPTH:
-                raise yaml.YAMLError(f"nested more than {MAX_DEPTH} levels deep")
+            flow_depth += bool(flow_depth or event.flow_style)
+            if flow_depth > closable:
+                raise yaml.YAMLError(f"the bracket on line {event.start_mark.line + 1} stays open")
             anchors[event.anchor] = child = _Mapping() if kind is yaml.MappingStartEvent else []
             current.append(child)
             parents.append(current)
             current = child
         elif kind is yaml.MappingEndEvent or kind is yaml.SequenceEndEvent:
             current = parents.pop()
+            flow_depth -= bool(flow_depth)
         elif kind is yaml.AliasEvent:
             if event.anchor not in anchors:
                 raise yaml.YAMLError(f"undefined alias {event.anchor!r}")

@@ -11,6 +11,7 @@ class FileSystem:
     """The Hadoop file system (local, HDFS or an object store) that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,6 +23,10 @@ class FileSystem:
         """Whether there is a file or folder at the location."""
         return self._fs.exists(self._path(location))
 
+    def is_folder(self, location: str) -> bool:
+        """Whether an existing location is a folder."""
+        return self._fs.getFileStatus(self._path(location)).isDirectory()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's children."""
         return [child.getPath().getName() for child in self._fs.listStatus(self._path(folder))]
@@ -39,9 +44,9 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_text(self, location: str, text: str) -> None:
-        """Create a small UTF-8 file; fails if it exists."""
-        stream = self._fs.create(self._path(location), False)
+    def write_text(self, location: str, text: str, overwrite: bool = False) -> None:
+        """Create a small UTF-8 file; by default this fails if it exists."""
+        stream = self._fs.create(self._path(location), overwrite)
         try:
             stream.write(text.encode())
         finally:
@@ -55,6 +60,16 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def replace(self, source: str, target: str) -> None:
+        """Make a file the new version of the file `target`, which need not exist yet."""
+        if not self.exists(target):
+            return self.rename(source, target)
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        return context.rename(self._path(source), self._path(target), options)
+
     def application_folder(self, parent: str) -> str:
         """Make a folder with a new name under `parent`, to be removed when the application ends."""
         folder = self._new_folder(parent)
