@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.schemas import TABLES
 from tickerloom.sources.tables import table_location
+from tickerloom.storage.publishing import Cell, Snapshot
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -33,6 +34,15 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rewritten_cells(before: Snapshot, after: Snapshot, table: str) -> set[Cell]:
+    """The cells of a table whose folders differ between two versions."""
+    return {
+        cell
+        for cell in after.cells(table)
+        if set(after.folders(table, [cell])) != set(before.folders(table, [cell]))
+    }
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both results hold the same rows, repeats included."""
     actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))

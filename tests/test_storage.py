@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
@@ -11,10 +12,20 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tickerloom.operators.keyed import number_rows
+from tickerloom.operators.skew import lookup, with_group_totals
 from tickerloom.operators.star import upsert_facts
 from tickerloom.storage.database import Database
-from tickerloom.storage.publishing import Draft, PublishConflict, Snapshot
-from tickerloom.storage.scratch import shared_folder, spooled
+from tickerloom.storage.publishing import (
+    BY_MONTH,
+    BY_MONTH_AND_STOCK,
+    BY_STOCK,
+    WHOLE,
+    Cell,
+    Draft,
+    PublishConflict,
+    Snapshot,
+)
+from tickerloom.storage.scratch import releasing_shuffles, shared_folder, spooled, staged
 
 JANUARY, FEBRUARY, MARCH = (dt.date(2024, month, 5) for month in (1, 2, 3))
 
@@ -40,7 +51,9 @@ def test_a_merge_rewrites_only_touched_months_and_spares_readers(spark, target):
     second = Draft(spark, target)
     second.merge("facts", facts(spark, (1, FEBRUARY, None), (1, MARCH, 2)), upsert_facts)
     after = second.publish()
-    assert after.folders("facts", ["2024-01"]) == before.folders("facts", ["2024-01"])
+    january = before.folders("facts", [Cell("2024-01")])
+    assert january and after.folders("facts", [Cell("2024-01")]) == january
+    assert after.superseded() == sorted(set(before.folders("facts")) - set(after.folders("facts")))
     assert_same_rows(before.read("facts").select("value"), [(1,)] * 3)
     merged = [(1, JANUARY, 1), (1, FEBRUARY, None), (2, FEBRUARY, 1), (1, MARCH, 2)]
     assert_same_rows(after.read("facts"), merged)
@@ -51,14 +64,35 @@ def test_many_appends_are_gathered_without_losing_rows(spark, target, monkeypatc
     rows = [(0, FEBRUARY, 0), *((number, JANUARY, 0) for number in range(3))]
     draft = Draft(spark, target)
     for row in rows:
-        assert_same_rows(draft.append("facts", facts(spark, row), monthly=True), [row])
+        assert_same_rows(draft.append("facts", facts(spark, row), BY_MONTH), [row])
     assert len(draft.folders("facts")) == 2
     assert_same_rows(draft.read("facts"), rows)
+    gathered = set(draft.folders("facts"))
+    for row in rows[1:]:
+        draft.append("facts", facts(spark, row), BY_MONTH)
+    assert len(draft.folders("facts")) == 3 and gathered < set(draft.folders("facts"))
+    assert_same_rows(draft.read("facts"), rows + rows[1:])
+
+
+def test_cells_select_the_folders_that_they_overlap(spark, target):
+    draft = Draft(spark, target)
+    rows = facts(spark, *((stock, day, 0) for stock in range(40) for day in (JANUARY, MARCH)))
+    for name, layout in {"whole": WHOLE, "stocks": BY_STOCK, "both": BY_MONTH_AND_STOCK}.items():
+        draft.replace(name, rows, layout)
+    expected = {
+        Cell(): [8, 4, 1],
+        Cell("2024-01"): [4, 4, 1],
+        Cell(bucket=0): [2, 1, 1],
+        Cell("2024-01", 0): [1, 1, 1],
+        Cell("2024-02", 0): [0, 1, 1],
+    }
+    for cell, counts in expected.items():
+        assert [len(draft.folders(table, [cell])) for table in draft.tables] == counts
 
 
 def test_a_copied_root_reads_its_own_files(spark, target, tmp_path):
     draft = Draft(spark, target)
-    draft.replace("facts", facts(spark, (1, JANUARY, 1)), monthly=True)
+    draft.replace("facts", facts(spark, (1, JANUARY, 1)), BY_MONTH)
     draft.publish()
     copy = Snapshot(spark, str(shutil.copytree(target, tmp_path / "backup"))).read("facts")
     assert all("/backup/" in file for file in copy.inputFiles())
@@ -84,6 +118,34 @@ def test_an_export_replaces_the_earlier_one_and_survives_the_trip(spark, target)
         assert_same_rows(draft.publish().read("rows"), exported, tolerance=0)
 
 
+def test_plain_readers_find_each_row_of_the_latest_export_once(spark, target):
+    def exported():
+        return spark.read.csv(f"{target}/ids.csv", "id BIGINT", header=True)
+
+    notes = Path(target, "ids.csv", "_notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("mine")
+    for rows in (spark.range(0, 50, 1, 5), spark.range(100, 110, 1, 2)):
+        draft = Draft(spark, target)
+        draft.export("ids.csv", rows)
+        draft.publish()
+        assert_same_rows(exported(), rows)
+    Draft(spark, target).export("ids.csv", spark.range(3))
+    assert_same_rows(exported(), spark.range(100, 110))
+    assert spark.read.csv(target, header=True, recursiveFileLookup=True).count() == 10
+    assert notes.read_text() == "mine"
+
+
+def test_a_hot_key_gets_its_totals_and_lookups_in_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(900).select("id", F.when(F.col("id") < 2, F.col("id")).alias("lane"))
+    table = spark.createDataFrame([(None, 898), (0, 1), (1, 1), (5, 1)], "lane BIGINT, rows BIGINT")
+    totals = with_group_totals(rows, "lane", ["id"], {"rows": (F.sum, F.lit(1))})
+    for result in (totals, lookup(rows, table, "lane", ["id"])):
+        assert_same_rows(result, [(0, 0, 1), (1, 1, 1), *((n, None, 898) for n in range(2, 900))])
+        assert result.where("lane IS NULL").select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_a_spool_lies_in_the_shared_folder_until_its_block_ends(spark):
     with spooled(spark.range(5)) as rows:
         assert rows.count() == 5
@@ -92,6 +154,19 @@ def test_a_spool_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_shuffle_space_can_be_freed_once_a_table_is_written(spark):
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 10
+    with releasing_shuffles(spark):
+        table = staged(spark.range(100).repartition(4))
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+    assert_same_rows(table, spark.range(100))
+
+
 def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

@@ -18,10 +18,10 @@ from tickerloom.operators.star import (
     upsert_facts,
     with_stock_id,
 )
-from tickerloom.schemas import STAR_TABLES, TABLES
+from tickerloom.schemas import FACT_TABLES, STAR_TABLES, TABLES
 from tickerloom.session import run_together
 from tickerloom.sources.tables import Star, table_location
-from tickerloom.storage.publishing import Draft, Snapshot
+from tickerloom.storage.publishing import BY_MONTH_AND_STOCK, BY_STOCK, WHOLE, Draft, Snapshot
 from tickerloom.storage.scratch import spooled
 
 # Told the name of each warehouse table once it is written, before anything is published.
@@ -29,10 +29,10 @@ Progress = Callable[[str], None]
 
 
 def import_tables(star: Star, warehouse: str) -> Snapshot:
-    """Copy three tables into a warehouse, laying the facts out by month."""
+    """Copy three tables into a warehouse, laying the facts out by month and bucket of stocks."""
     draft = Draft(star.stocks.sparkSession, warehouse)
     copies = [
-        partial(draft.replace, name, rows, monthly=name != "stocks")
+        partial(draft.replace, name, rows, WHOLE if name == "stocks" else BY_MONTH_AND_STOCK)
         for name, rows in star._asdict().items()
     ]
     run_together(draft.spark, *copies)
@@ -60,7 +60,7 @@ def add_stocks(feed: DataFrame, listings: DataFrame, warehouse: str) -> Snapshot
     """Add the unseen tickers that are listed and traded, and export the resulting stocks."""
     draft = open_warehouse(feed.sparkSession, warehouse)
     _stage_stocks(draft, feed, current_listings(listings))
-    stage_stock_export(draft)
+    stage_stock_export(draft, draft.read("stocks"))
     return draft.publish()
 
 
@@ -85,8 +85,8 @@ def refresh_touched_stocks(feed: DataFrame, warehouse: str) -> Snapshot:
     with spooled(with_stock_id(daily_bars(feed), draft.read("stocks"))) as bars:
         _stage_prices(draft, bars)
         touched = storable(bars).select("stock_id").distinct()
-        history = draft.read("daily_prices").join(touched, "stock_id", "left_semi")
-        _stage_metrics(draft, history)
+        neighbours = draft.read("daily_prices", draft.cells_in(touched, BY_STOCK))
+        _stage_metrics(draft, neighbours.join(touched, "stock_id", "left_semi"))
     return draft.publish()
 
 
@@ -118,17 +118,21 @@ def stage_load(
     listed = draft.read("stocks").join(listings, "ticker", "left_semi")
     measured = with_returns(daily_bars(records, precedence))
     with spooled(with_stock_id(measured, listed, "left")) as bars:
-        _stage_prices(draft, bars)
-        report("daily_prices")
         stored = storable(bars)
+
+        def stage_facts() -> None:
+            for table, rows in zip(FACT_TABLES, (price_rows(stored), metric_rows(stored))):
+                draft.merge(table, rows, upsert_facts)
+                report(table)
+
         run_together(
             draft.spark,
-            partial(draft.merge, "performance_metrics", metric_rows(stored), upsert_facts),
+            stage_facts,
+            partial(draft.replace, "rejected_bars", unstorable(bars)),
             partial(stage_price_export, draft, stored),
             partial(stage_metric_export, draft, stored),
-            partial(stage_stock_export, draft),
+            partial(stage_stock_export, draft, draft.read("stocks")),
         )
-        report("performance_metrics")
 
 
 def _stage_stocks(draft: Draft, records: DataFrame, listings: DataFrame) -> None:

@@ -6,60 +6,67 @@ each table:
 
     <root>/_manifests/000000002.json
     <root>/stocks/<write id>/part-*.parquet
-    <root>/daily_prices/<write id>/month_of=2024-01/part-*.parquet
+    <root>/daily_prices/<write id>/month_of=2024-01/bucket_of=3/part-*.parquet
+    <root>/stocks.csv/part-00000.csv
 
 Readers follow the newest manifest, so they never see a half-finished job, and a failed job is
-simply run again. Published files are never changed or removed. A root has one writer at a time;
-a draft that another has overtaken refuses to publish.
+simply run again. A table's files are never changed or removed. CSV exports are for readers that
+know no manifest, so they keep their paths and are written over right after the commit. A root has
+one writer at a time; a draft that another has overtaken refuses to publish.
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Collection
+from itertools import product
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.functions.dates import month_label
+from tickerloom.session import task_count
+from tickerloom.storage.csv_exports import read_export, release_export, stage_export
 from tickerloom.storage.filesystem import FileSystem
 
 MAX_APPENDS = 32
+BUCKETS_SETTING = "spark.tickerloom.buckets"
 
-_MONTH = "month_of"
+# A layout names the levels of folders that a table is divided into: by the month of `date`, and by
+# a hash bucket of `stock_id`, or of `ticker` if there is none.
+Layout = tuple[str, ...]
+WHOLE: Layout = ()
+BY_MONTH: Layout = ("month_of",)
+BY_STOCK: Layout = ("bucket_of",)
+BY_MONTH_AND_STOCK: Layout = BY_MONTH + BY_STOCK
 
-# Standard quoting, with padding kept, so that text survives the trip.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "dateFormat": "yyyy-MM-dd",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_GATHERED = "gathered-"
 
 
 class PublishConflict(RuntimeError):
     """Another job published to the same root after this one began."""
 
 
+class Cell(NamedTuple):
+    """A part of a table. None stands for all months, or all buckets."""
+
+    month: str | None = None
+    bucket: int | None = None
+
+
 class _Table(NamedTuple):
-    """A manifest entry. Each folder maps to the one month that it holds, or to None."""
+    """A manifest entry. The name of each folder tells the cell that it holds."""
 
     format: str
     schema: dict
-    folders: dict[str, str | None]
-
-
-def months_in(frame: DataFrame) -> list[str]:
-    """The months that the frame's `date` column touches: a list no longer than the calendar."""
-    starts = frame.select(F.trunc("date", "month").alias("date")).distinct()
-    return [month for (month,) in starts.select(month_label(F.col("date"))).collect()]
+    folders: list[str]
 
 
 class Snapshot:
-    """The tables last published under `root`. Later publications do not change what it reads."""
+    """The tables last published under `root`. Later publications change only its exports."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -73,81 +80,122 @@ class Snapshot:
         self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
         # Per stream: the last micro-batch that these tables contain.
         self.batches: dict[str, int] = manifest["batches"]
+        # The root's first publication fixes this number for all its tables.
+        self.buckets: int = manifest.get("buckets") or _default_buckets(spark)
 
     @property
     def tables(self) -> list[str]:
         """The names of all tables and exports."""
         return sorted(self._tables)
 
-    def folders(self, table: str, months: Collection[str] | None = None) -> list[str]:
-        """Where a table's files lie, leaving out folders that hold none of the given months."""
-        return self._locations(self._entries(table, months))
-
-    def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
-        """The rows in `folders(table, months)`, under the schema they were written with."""
-        return self._load(table, self._entries(table, months))
-
-    def _entries(self, table: str, months: Collection[str] | None) -> list[str]:
+    def cells(self, table: str) -> set[Cell]:
+        """The cells that a table's folders hold."""
+        return set(map(_cell_of, self._entries(table, None)))
+
+    def folders(self, table: str, cells: Collection[Cell] | None = None) -> list[str]:
+        """Where a table's files lie, leaving out folders that overlap none of the given cells."""
+        return self._locations(self._entries(table, cells))
+
+    def read(self, table: str, cells: Collection[Cell] | None = None) -> DataFrame:
+        """The rows in `folders(table, cells)`, under the schema they were written with."""
+        return self._load(table, self._entries(table, cells))
+
+    def bucket_of(self, rows: DataFrame) -> Column:
+        """The bucket of each row's stock."""
+        stock = F.col("stock_id").cast("long") if "stock_id" in rows.columns else F.col("ticker")
+        return F.pmod(F.xxhash64(stock), F.lit(self.buckets))
+
+    def cells_in(self, rows: DataFrame, layout: Layout) -> set[Cell]:
+        """The cells that the rows fall into: no more than the calendar's months times the buckets."""
+        levels = self._levels(rows, layout)
+        columns = (levels.get(name, F.lit(None)).alias(name) for name in BY_MONTH_AND_STOCK)
+        return {Cell(*cell) for cell in rows.select(*columns).distinct().collect()}
+
+    def superseded(self) -> list[str]:
+        """The folders that earlier versions wrote under the root and that this one does not use."""
+        earlier = set()
+        for version in range(1, self.version):
+            manifest = json.loads(self._files.read_text(self._manifest_location(version)))
+            earlier.update(*(entry["folders"] for entry in manifest["tables"].values()))
+        unused = earlier.difference(*(table.folders for table in self._tables.values()))
+        locations = self._locations(sorted(folder for folder in unused if not _is_attached(folder)))
+        return list(filter(self._files.exists, locations))
+
+    def _manifest_location(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:09d}.json"
+
+    def _levels(self, rows: DataFrame, layout: Layout) -> dict[str, Column]:
+        values = dict(zip(BY_MONTH_AND_STOCK, (month_label(F.col("date")), self.bucket_of(rows))))
+        return {name: values[name] for name in layout}
+
+    def _entries(self, table: str, cells: Collection[Cell] | None) -> list[str]:
         if table not in self._tables:
             raise FileNotFoundError(f"no table {table!r} is published under {self.root}")
+        folders = list(self._tables[table].folders)
+        if cells is None:
+            return folders
+        # Each wanted cell also stands for the coarser folders around it; "any" is its own wildcard.
+        wanted = {(None, None)}
+        for cell in cells:
+            wanted.update(product(*((None, "any" if part is None else part) for part in cell)))
         return [
             folder
-            for folder, month in self._tables[table].folders.items()
-            if months is None or month is None or month in months
+            for folder in folders
+            if not wanted.isdisjoint(product(*((part, "any") for part in _cell_of(folder))))
         ]
 
     def _locations(self, entries: list[str]) -> list[str]:
-        """Attached folders carry a scheme; the others are relative, so that a root can move."""
-        return [folder if ":" in folder else f"{self.root}/{folder}" for folder in entries]
+        return [folder if _is_attached(folder) else f"{self.root}/{folder}" for folder in entries]
 
     def _load(self, table: str, entries: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table].schema)
-        reader, folders = self.spark.read.schema(schema), self._locations(entries)
+        schema, folders = StructType.fromJson(self._tables[table].schema), self._locations(entries)
         if self._tables[table].format == "csv":
-            # Only text can hold line breaks; without it, files stay splittable.
-            has_text = any(field.dataType.typeName() == "string" for field in schema)
-            return reader.csv(folders, multiLine=has_text, mode="FAILFAST", **_CSV_OPTIONS)
+            return read_export(self.spark, *folders, schema)
         if not folders:
             # Told that a table is empty, the optimizer drops the joins and unions that it is in.
             return self.spark.createDataFrame([], schema).limit(0)
-        return reader.parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class Draft(Snapshot):
-    """The next version of `root`. It reads its own writes; others see them after `publish`.
+    """The next version of `root`. It reads its own tables; others see them after `publish`.
 
     Different tables may be written from different threads.
     """
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._staged_exports: dict[str, tuple[str, list[str]]] = {}
+
     def create_if_absent(self, table: str, schema: StructType | str) -> None:
         """Declare an empty typed table unless one of that name exists."""
         if table not in self._tables:
-            self._register(table, schema, {})
+            self._register(table, schema, [])
 
     def attach(self, table: str, location: str, schema: StructType | str) -> None:
         """Take existing Parquet files as a table's content, without copying or changing them."""
-        folder = FileSystem(self.spark, location).qualified(location)
-        self._register(table, schema, {folder: None})
+        self._register(table, schema, [FileSystem(self.spark, location).qualified(location)])
 
     def drop_all(self) -> None:
         """Leave every earlier table out of this version."""
         self._tables.clear()
 
-    def replace(self, table: str, rows: DataFrame, *, monthly: bool = False) -> None:
-        """Make `rows` the whole table; `monthly` lays it out by the month of `date`."""
-        self._register(table, rows.schema, self._write(table, rows, monthly))
+    def replace(self, table: str, rows: DataFrame, layout: Layout = WHOLE) -> None:
+        """Make `rows` the whole table."""
+        self._register(table, rows.schema, self._write(table, rows, layout))
 
-    def append(self, table: str, rows: DataFrame, *, monthly: bool = False) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, layout: Layout = WHOLE) -> DataFrame:
         """Add rows to a table, creating it if absent, and return those rows as read back.
 
-        A month that is scattered over more than MAX_APPENDS folders is gathered into one again.
+        Once a cell has more than MAX_APPENDS appended folders, they are gathered into one, which
+        is left alone from then on. No row is therefore written more than twice.
         """
-        added = self._exchange(table, [], rows, monthly)
-        folders = self._tables[table].folders
-        counts = Counter(folders.values())
-        scattered = [folder for folder, month in folders.items() if counts[month] > MAX_APPENDS]
+        added = self._exchange(table, [], rows, layout)
+        loose = [folder for folder in self._tables[table].folders if _GATHERED not in folder]
+        counts = Counter(map(_cell_of, loose))
+        scattered = [folder for folder in loose if counts[_cell_of(folder)] > MAX_APPENDS]
         if scattered:
-            self._exchange(table, scattered, self._load(table, scattered), monthly)
+            self._exchange(table, scattered, self._load(table, scattered), layout, _GATHERED)
         return self._load(table, added)
 
     def merge(
@@ -155,60 +203,83 @@ class Draft(Snapshot):
         table: str,
         incoming: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        months: Collection[str] | None = None,
+        layout: Layout = BY_MONTH_AND_STOCK,
+        cells: Collection[Cell] | None = None,
     ) -> None:
-        """Rewrite the months that `incoming` touches as `combine(stored, incoming)`.
+        """Rewrite the cells that `incoming` touches as `combine(stored, incoming)`.
 
-        Other months are neither read nor written, once a first merge has laid the table out by
-        month. Pass `months` if they are already known.
+        Other cells are neither read nor written, once a first merge has laid the table out. Pass
+        `cells` if they are already known.
         """
         self.create_if_absent(table, incoming.schema)
-        if months is None:
-            laid_out = any(self._tables[table].folders.values())
-            months = months_in(incoming) if laid_out else []
-        merged = combine(self.read(table, months), incoming)
-        self._exchange(table, self._entries(table, months), merged, monthly=True)
+        if cells is None and self.cells(table) - {Cell()}:
+            cells = self.cells_in(incoming, layout)
+        touched = self._entries(table, cells)
+        self._exchange(table, touched, combine(self._load(table, touched), incoming), layout)
 
     def export(self, name: str, rows: DataFrame) -> None:
-        """Write a CSV data set with headers that takes the place of any earlier one of the name."""
-        folder = f"{name}/{uuid4().hex}"
-        rows.write.csv(f"{self.root}/{folder}", **_CSV_OPTIONS)
-        self._register(name, rows.schema, {folder: None}, "csv")
+        """Write a CSV data set with headers, which `publish` puts in the root's folder `name`."""
+        staged = stage_export(rows, self._files.application_folder(f"{self.root}/_staging"))
+        self._staged_exports[name] = staged, rows.columns
+        self._register(name, rows.schema, [name], "csv")
 
     def publish(self) -> Snapshot:
-        """Make all of this draft visible in one step, and return what readers now see."""
+        """Make all tables visible in one step, then the exports; return what readers now see."""
         tables = {name: table._asdict() for name, table in self._tables.items()}
+        manifest = {"tables": tables, "batches": self.batches, "buckets": self.buckets}
         pending = f"{self.root}/_manifests/{uuid4().hex}.pending"
-        self._files.write_text(pending, json.dumps({"tables": tables, "batches": self.batches}))
+        self._files.write_text(pending, json.dumps(manifest))
         try:
-            self._files.rename(pending, f"{self.root}/_manifests/{self.version + 1:09d}.json")
+            self._files.rename(pending, self._manifest_location(self.version + 1))
         except FileExistsError as taken:
             raise PublishConflict(f"{self.root} has moved past version {self.version}") from taken
+        for name, (staged, columns) in self._staged_exports.items():
+            release_export(self._files, staged, f"{self.root}/{name}", columns)
         return Snapshot(self.spark, self.root)
 
-    def _exchange(self, table: str, old: list[str], rows: DataFrame, monthly: bool) -> list[str]:
+    def _exchange(
+        self, table: str, old: list[str], rows: DataFrame, layout: Layout, prefix: str = ""
+    ) -> list[str]:
         """Put newly written folders in the place of the `old` ones, and return the new."""
         self.create_if_absent(table, rows.schema)
-        folders = self._tables[table].folders
-        kept = {folder: month for folder, month in folders.items() if folder not in old}
-        added = self._write(table, rows, monthly)
-        self._register(table, rows.schema, kept | added)
-        return list(added)
-
-    def _write(self, table: str, rows: DataFrame, monthly: bool) -> dict[str, str | None]:
-        folder = f"{table}/{uuid4().hex}"
-        location = f"{self.root}/{folder}"
-        if not monthly:
-            rows.write.parquet(location)
-            return {folder: None}
-        # Rebalancing spreads a large month over many tasks and gathers small ones into few files.
-        labelled = rows.withColumn(_MONTH, month_label(F.col("date")))
-        labelled.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(location)
-        written = [name for name in self._files.names_in(location) if name.startswith(_MONTH)]
-        return {f"{folder}/{name}": name.removeprefix(f"{_MONTH}=") for name in sorted(written)}
+        kept = sorted(set(self._tables[table].folders) - set(old))
+        added = self._write(table, rows, layout, prefix)
+        self._register(table, rows.schema, kept + added)
+        return added
+
+    def _write(self, table: str, rows: DataFrame, layout: Layout, prefix: str = "") -> list[str]:
+        folders = [f"{table}/{prefix}{uuid4().hex}"]
+        if layout:
+            # Rebalancing spreads a large cell over many tasks and gathers small ones in few files.
+            rows = rows.withColumns(self._levels(rows, layout)).hint("rebalance", *layout)
+        rows.write.parquet(f"{self.root}/{folders[0]}", partitionBy=list(layout))
+        for level in layout:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in sorted(self._files.names_in(f"{self.root}/{folder}"))
+                if name.startswith(level)
+            ]
+        return folders
 
     def _register(
-        self, table: str, schema: StructType | str, folders: dict, file_format: str = "parquet"
+        self, table: str, schema: StructType | str, folders: list[str], file_format: str = "parquet"
     ) -> None:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._tables[table] = _Table(file_format, declared.jsonValue(), folders)
+
+
+def _default_buckets(spark: SparkSession) -> int:
+    """The session's setting, or else one bucket per 64 shuffle partitions, from 4 to 256."""
+    return int(spark.conf.get(BUCKETS_SETTING, None) or min(max(task_count(spark) // 64, 4), 256))
+
+
+def _is_attached(folder: str) -> bool:
+    """Attached folders carry a scheme; the others are relative, so that a root can move."""
+    return ":" in folder
+
+
+def _cell_of(folder: str) -> Cell:
+    levels = {} if _is_attached(folder) else dict(re.findall(r"/(\w+)=([^/]+)", folder))
+    month, bucket = map(levels.get, BY_MONTH_AND_STOCK)
+    return Cell(month, bucket and int(bucket))
