@@ -10,8 +10,10 @@ from tickerloom.operators.bars import (
     FEED_PRECEDENCE,
     FILE_PRECEDENCE,
     dated_records,
+    latest_versions,
     merge_versions,
 )
+from tickerloom.operators.skew import lookup
 from tickerloom.operators.star import price_rows, with_stock_id
 from tickerloom.schemas import FACT_KEY
 from tickerloom.session import run_together
@@ -37,12 +39,15 @@ def merge_feed_prices(draft: Draft, feed: DataFrame) -> None:
     Prices keep the time and id of the row they came from, so that a late snapshot cannot displace
     a newer bar. Prices from batch loads have neither and yield to any valid row.
     """
+    stocks = draft.read("stocks")
+    # A ticker that floods the feed is cut to one row per day, or dealt out, before it meets its id.
+    winners = latest_versions(dated_records(feed.where(value_problem().isNull())))
+    prices = price_rows(with_stock_id(winners, stocks), *FEED_PRECEDENCE)
+    ids = stocks.select("ticker", F.col("id").alias("stock_id"))
     unknown = F.when(F.isnull("stock_id"), "unknown_ticker")
-    # Where stocks are too large to broadcast, adaptive execution splits a hot ticker in this join.
-    rows = with_stock_id(feed, draft.read("stocks"), "left").withColumn(
+    rows = lookup(feed, ids, "ticker", ["bar_id"]).withColumn(
         "reason", F.coalesce(key_problem(), unknown, value_problem())
     )
-    prices = price_rows(dated_records(rows.where(F.isnull("reason"))), *FEED_PRECEDENCE)
     run_together(
         draft.spark,
         partial(draft.merge, "daily_prices", prices, partial(merge_versions, key=FACT_KEY)),

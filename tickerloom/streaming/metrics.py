@@ -1,41 +1,61 @@
 """Steps that keep per-ticker metrics and monthly movers current, corrections included."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import finite
 from tickerloom.operators import digests
 from tickerloom.operators.bars import FEED_PRECEDENCE, dated_records, merge_versions
+from tickerloom.operators.keyed import upsert
 from tickerloom.operators.metrics import AVERAGE_BARS
 from tickerloom.operators.movers import top_movers
 from tickerloom.schemas import BAR_KEY
 from tickerloom.session import run_together
-from tickerloom.storage.publishing import Draft, months_in
+from tickerloom.storage.publishing import BY_MONTH_AND_STOCK, BY_STOCK, Cell, Draft
 
 
 def update_latest_metrics(draft: Draft, feed: DataFrame) -> None:
-    """Keep `latest_metrics`: each ticker's last bar, total return, volatility and averages."""
+    """Keep `latest_metrics`: each ticker's last bar, total return, volatility and averages.
+
+    Only the batch's tickers are computed afresh.
+    """
     closes = _closes(feed)
+    cells, tickers = draft.cells_in(closes, BY_MONTH_AND_STOCK), closes.select("ticker").distinct()
     run_together(
-        draft.spark, lambda: _update_digests(draft, closes), lambda: _update_recent(draft, closes)
+        draft.spark,
+        partial(_update_digests, draft, closes, cells),
+        partial(draft.merge, "recent_closes", closes, _most_recent, BY_STOCK, cells),
+    )
+    recent, history = (
+        draft.read(table, cells).join(tickers, "ticker", "left_semi")
+        for table in ("recent_closes", "month_digests")
     )
-    recent = draft.read("recent_closes")
     current = recent.groupBy("ticker").agg(
         F.max("date").alias("date"),
         F.min_by("close", "age").alias("close"),
         *map(_latest_average, AVERAGE_BARS),
     )
-    metrics = digests.history_totals(draft.read("month_digests")).join(current, "ticker")
     averages = (f"ma{bars}" for bars in AVERAGE_BARS)
     columns = ["ticker", "bars", "date", "close", "total_return", "volatility", *averages]
-    draft.replace("latest_metrics", metrics.select(columns))
+    metrics = digests.history_totals(history).join(current, "ticker").select(columns)
+    draft.merge("latest_metrics", metrics, partial(upsert, key=["ticker"]), BY_STOCK, cells)
 
 
 def update_monthly_movers(draft: Draft, feed: DataFrame) -> None:
-    """Keep `monthly_movers`, revising past months when late bars arrive."""
-    _update_digests(draft, _closes(feed))
-    monthly = digests.monthly_returns(draft.read("month_digests"))
-    draft.replace("monthly_movers", top_movers(monthly))
+    """Keep `monthly_movers`, revising past months when late bars arrive.
+
+    Each bucket of tickers keeps its own lists, so only the touched buckets are ranked afresh.
+    """
+    closes = _closes(feed)
+    cells = draft.cells_in(closes, BY_MONTH_AND_STOCK)
+    _update_digests(draft, closes, cells)
+    monthly = digests.monthly_returns(draft.read("month_digests", cells))
+    lists = top_movers(monthly.withColumn("bucket", draft.bucket_of(monthly)), within=["bucket"])
+    draft.merge("bucket_movers", lists, lambda _outdated, fresh: fresh, BY_STOCK, cells)
+    candidates = draft.read("bucket_movers").select(*monthly.columns).distinct()
+    draft.replace("monthly_movers", top_movers(candidates))
 
 
 def _closes(feed: DataFrame) -> DataFrame:
@@ -43,19 +63,17 @@ def _closes(feed: DataFrame) -> DataFrame:
     return dated_records(feed).select(*BAR_KEY, *FEED_PRECEDENCE, close)
 
 
-def _update_digests(draft: Draft, closes: DataFrame) -> None:
-    months = months_in(closes)
-    draft.merge("daily_closes", closes, merge_versions, months)
-    rebuilt = digests.month_digests(draft.read("daily_closes", months))
-    draft.merge("month_digests", rebuilt, lambda _outdated, fresh: fresh, months)
+def _update_digests(draft: Draft, closes: DataFrame, cells: set[Cell]) -> None:
+    draft.merge("daily_closes", closes, merge_versions, BY_MONTH_AND_STOCK, cells)
+    rebuilt = digests.month_digests(draft.read("daily_closes", cells))
+    draft.merge("month_digests", rebuilt, partial(upsert, key=BAR_KEY), BY_STOCK, cells)
 
 
-def _update_recent(draft: Draft, closes: DataFrame) -> None:
-    """Keep the bars that the averages reach. Bars never vanish, so older ones cannot return."""
-    draft.create_if_absent("recent_closes", closes.schema)
+def _most_recent(stored: DataFrame, closes: DataFrame) -> DataFrame:
+    """The bars that the averages reach. Bars never vanish, so older ones cannot return."""
     age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
-    merged = merge_versions(draft.read("recent_closes"), closes).withColumn("age", age)
-    draft.replace("recent_closes", merged.where(F.col("age") <= max(AVERAGE_BARS)))
+    merged = merge_versions(stored, closes).withColumn("age", age)
+    return merged.where(F.col("age") <= max(AVERAGE_BARS))
 
 
 def _latest_average(bars: int) -> Column:

@@ -3,6 +3,8 @@
 Both keep an append-only ledger of what they have seen, and add only its new rows to their results.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tickerloom.operators.bars import dated_records
 from tickerloom.operators.keyed import stack
 from tickerloom.operators.spells import one_day_spells, unite_spells
 from tickerloom.schemas import BAR_KEY
-from tickerloom.storage.publishing import Draft, months_in
+from tickerloom.storage.publishing import BY_MONTH, BY_MONTH_AND_STOCK, BY_STOCK, Draft, Layout
 
 _COUNTS = ("deliveries", "records", "unusable", "late")
 
@@ -24,7 +26,7 @@ def count_deliveries(draft: Draft, feed: DataFrame) -> None:
     arrival = F.col("received_at").cast("date")
     delay = F.when(has_key(), F.datediff(arrival, F.col("bar_time").cast("date")))
     rows = feed.select("bar_id", arrival.alias("date"), delay.alias("max_delay_days"))
-    records = _record_unseen(draft, "seen_records", rows, ["bar_id"]).withColumns(
+    records = _record_unseen(draft, "seen_records", rows, ["bar_id"], BY_MONTH).withColumns(
         {
             "records": F.lit(1),
             "unusable": F.isnull("max_delay_days").cast("int"),
@@ -45,14 +47,21 @@ def count_deliveries(draft: Draft, feed: DataFrame) -> None:
 
 def track_spells(draft: Draft, feed: DataFrame) -> None:
     """Keep `trading_spells`; a late bar can lengthen a spell or unite two."""
-    days = _record_unseen(draft, "seen_days", dated_records(feed).select(*BAR_KEY), list(BAR_KEY))
-    added = one_day_spells(days)
-    draft.create_if_absent("trading_spells", added.schema)
-    draft.replace("trading_spells", unite_spells(draft.read("trading_spells").unionByName(added)))
+    days = dated_records(feed).select(*BAR_KEY)
+    added = one_day_spells(_record_unseen(draft, "seen_days", days, BAR_KEY, BY_MONTH_AND_STOCK))
+    draft.merge("trading_spells", added, _with_new_days, BY_STOCK)
+
+
+def _with_new_days(spells: DataFrame, added: DataFrame) -> DataFrame:
+    tickers = added.select("ticker").distinct()
+    touched, others = (spells.join(tickers, "ticker", how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(unite_spells(touched.unionByName(added)))
 
 
-def _record_unseen(draft: Draft, ledger: str, rows: DataFrame, key: list[str]) -> DataFrame:
+def _record_unseen(
+    draft: Draft, ledger: str, rows: DataFrame, key: Sequence[str], layout: Layout
+) -> DataFrame:
     """Append the distinct rows whose key is not yet in the ledger, and return them."""
     draft.create_if_absent(ledger, rows.schema)
-    seen = draft.read(ledger, months_in(rows))
-    return draft.append(ledger, rows.distinct().join(seen, key, "left_anti"), monthly=True)
+    seen = draft.read(ledger, draft.cells_in(rows, layout))
+    return draft.append(ledger, rows.distinct().join(seen, list(key), "left_anti"), layout)

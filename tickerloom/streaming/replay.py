@@ -1,38 +1,35 @@
 """Backfill a streaming job from an archived table."""
 
 from collections.abc import Iterator
-from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.session import run_together
 from tickerloom.sources.tables import read_table, watch_table
 from tickerloom.storage.filesystem import FileSystem
 from tickerloom.storage.publishing import Snapshot
 from tickerloom.streaming.runner import Step, start_stream
 
 ARRIVAL_COLUMNS = {"price_bars": "received_at", "price_files": "modified_at"}
+DELIVERIES = 3
 
 
-def replay(
-    spark: SparkSession, folder: str, table: str, step: Step, target: str, deliveries: int = 3
-) -> Snapshot:
+def replay(spark: SparkSession, folder: str, table: str, step: Step, target: str) -> Snapshot:
     """Deliver a table to a stream in equal spans of arrival time, and return the final tables.
 
     The stream stops after each delivery and resumes from its checkpoint for the next, as a
-    scheduled job would.
+    scheduled job would. Parcels are named by table and span, and those in the inbox are not sent
+    again, so a replay that was broken off is finished by running it again on the same table.
     """
-    staging, inbox = f"{target}/_staging", f"{target}/_inbox"
-    spans = _arrival_spans(read_table(spark, folder, table), ARRIVAL_COLUMNS[table], deliveries)
-    parcels = {uuid4().hex: rows for rows in spans}
-    writes = [partial(rows.write.parquet, f"{staging}/{name}") for name, rows in parcels.items()]
-    run_together(spark, *writes)
-    files = FileSystem(spark, target)
-    for name in parcels:
-        files.rename(f"{staging}/{name}", f"{inbox}/{name}")
-        start_stream(watch_table(spark, inbox, table), step, target).awaitTermination()
+    files, inbox = FileSystem(spark, target), f"{target}/_inbox"
+    staging = files.application_folder(f"{target}/_staging")
+    spans = _arrival_spans(read_table(spark, folder, table), ARRIVAL_COLUMNS[table], DELIVERIES)
+    for number, rows in enumerate(spans):
+        parcel = f"{table}/span-{number}"
+        if not files.exists(f"{inbox}/{parcel}"):
+            rows.write.parquet(f"{staging}/{parcel}")
+            files.rename(f"{staging}/{parcel}", f"{inbox}/{parcel}")
+        start_stream(watch_table(spark, f"{inbox}/{table}", table), step, target).awaitTermination()
     return Snapshot(spark, target)
 
 

@@ -1,11 +1,13 @@
 """Run a micro-batch step with exactly-once results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.sources.folders import Folder
 from tickerloom.storage.publishing import Draft
+from tickerloom.storage.scratch import fresh_location
 
 # Writes the effect of one micro-batch into a draft of the target's tables.
 Step = Callable[[Draft, DataFrame], None]
@@ -18,13 +20,44 @@ def start_stream(
 
     With `every` (such as "1 minute") it keeps polling; otherwise it ends once it has caught up.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        source.writeStream.foreachBatch(lambda rows, batch: apply_batch(step, target, rows, batch))
-        .option("checkpointLocation", f"{target}/_streams/{step.__name__}")
-        .trigger(**trigger)
-        .start()
-    )
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        apply_batch(step, target, rows, batch_id)
+
+    return _start(source, apply, f"{target}/_streams/{step.__name__}", every)
+
+
+def start_folder_stream(
+    spark: SparkSession,
+    location: str,
+    suffixes: Sequence[str],
+    step: Step,
+    target: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Apply `step` to the files that land in a folder tree, each path once, however old the file.
+
+    Every trigger lists the tree as a batch job does. The table `seen_files` is published together
+    with the results, so it alone tells where to resume. A file counts as complete once its name
+    ends in one of the suffixes.
+    """
+    folder = Folder(spark, location)
+
+    def catch_up(_tick: DataFrame, _batch_id: int) -> None:
+        present = folder.listing(*suffixes)
+        while True:
+            draft = Draft(spark, target)
+            draft.create_if_absent("seen_files", "path STRING")
+            new = present.join(draft.read("seen_files"), "path", "left_anti")
+            if new.isEmpty():
+                return
+            taken = draft.append("seen_files", new.limit(files_per_batch) if files_per_batch else new)
+            step(draft, folder.read(taken))
+            draft.publish()
+
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    return _start(ticks, catch_up, fresh_location(spark, "ticks"), every)
 
 
 def apply_batch(step: Step, target: str, rows: DataFrame, batch_id: int) -> None:
@@ -41,3 +74,11 @@ def apply_batch(step: Step, target: str, rows: DataFrame, batch_id: int) -> None
     step(draft, rows)
     draft.batches[step.__name__] = batch_id
     draft.publish()
+
+
+def _start(
+    source: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = source.writeStream.foreachBatch(apply).trigger(**trigger)
+    return writer.start(checkpointLocation=checkpoint)
