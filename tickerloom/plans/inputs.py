@@ -1,10 +1,14 @@
 """What the ready-made queries read, and where they write."""
 
+import datetime as dt
+from uuid import NAMESPACE_URL, uuid5
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.load import attach_tables
-from tickerloom.operators.panel import build_panel, price_series
-from tickerloom.sources.tables import read_star, read_table
+from tickerloom.operators.panel import between_dates, build_panel, price_series
+from tickerloom.sources.tables import Star, read_star, read_table
+from tickerloom.storage.database import Database, write_database
 from tickerloom.storage.publishing import Snapshot
 from tickerloom.storage.scratch import fresh_location
 
@@ -19,9 +23,11 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sector_listings")
 
 
-def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's three tables joined."""
-    return build_panel(read_star(spark, data_dir))
+def read_panel(
+    spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """The warehouse's three tables joined, for an inclusive date range; a missing bound is open."""
+    return between_dates(build_panel(read_star(spark, data_dir, start, end)), start, end)
 
 
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +46,10 @@ def working_warehouse(spark: SparkSession, data_dir: str, target: str | None) ->
     if not Snapshot(spark, warehouse).version:
         attach_tables(spark, data_dir, warehouse)
     return warehouse
+
+
+def embedded_copy(star: Star, label: str) -> Database:
+    """The tables in a database that only this process sees, in place of any with that label."""
+    database = Database.embedded(star.stocks.sparkSession, uuid5(NAMESPACE_URL, label).hex)
+    write_database(star, database)
+    return database
