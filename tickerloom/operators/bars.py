@@ -49,7 +49,7 @@ def merge_versions(
 
 def daily_bars(records: DataFrame, precedence: Sequence[str] = FEED_PRECEDENCE) -> DataFrame:
     """The winning record of each ticker and date, with non-finite prices as NULL."""
-    return _finite_prices(latest_versions(dated_records(records), precedence))
+    return with_finite_prices(latest_versions(dated_records(records), precedence))
 
 
 def daily_bars_with_versions(feed: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def daily_bars_with_versions(feed: DataFrame) -> DataFrame:
         .agg(winner.alias("bar"), F.count_distinct("bar_id").alias("versions"))
     )
     fields = [f"bar.{column}" for column in ("bar_id", "bar_time", *BAR_VALUES)]
-    return _finite_prices(days.select(*BAR_KEY, *fields, "versions"))
+    return with_finite_prices(days.select(*BAR_KEY, *fields, "versions"))
 
 
 def judge_winners(feed: DataFrame, listings: DataFrame) -> DataFrame:
@@ -91,6 +91,7 @@ def rejected_records(feed: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def _finite_prices(bars: DataFrame) -> DataFrame:
+def with_finite_prices(bars: DataFrame) -> DataFrame:
+    """The bars with NULL in place of prices that are not finite."""
     present = [price for price in PRICE_COLUMNS if price in bars.columns]
     return bars.withColumns({price: finite(F.col(price)) for price in present})

@@ -1,5 +1,7 @@
 """Queries over the feed of decoded records. Returns are fractions."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import exports
@@ -7,6 +9,7 @@ from tickerloom.operators import audits, metrics
 from tickerloom.operators.bars import daily_bars
 from tickerloom.operators.calendar import trading_gaps
 from tickerloom.operators.listings import current_listings, unmatched, with_sector
+from tickerloom.operators.revisions import known_at
 from tickerloom.plans.inputs import read_feed, read_listings, target_or_fresh
 from tickerloom.schemas import BAR_KEY, BAR_VALUES
 from tickerloom.sources.tables import read_table
@@ -18,15 +21,27 @@ def daily_bar_dedup(spark: SparkSession, data_dir: str, target: str | None = Non
     return exports.write_daily_bars(read_feed(spark, data_dir), target).read("daily_bars")
 
 
+def bar_revision_history(
+    spark: SparkSession, data_dir: str, target: str | None = None, clock: dt.datetime | None = None
+) -> DataFrame:
+    """Publish every state of each daily bar; return all of them, or those known at `clock`."""
+    target = target_or_fresh(spark, target, "revisions")
+    published = exports.write_revision_history(read_feed(spark, data_dir), target)
+    history = published.read("bar_revisions")
+    return known_at(history, clock) if clock else history
+
+
 def price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous close, returns, volatility and two moving averages for every daily bar."""
     closes = daily_bars(read_feed(spark, data_dir)).select(*BAR_KEY, "close")
     return metrics.with_price_metrics(closes)
 
 
-def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-bar relative strength index of every daily bar."""
-    return metrics.with_rsi(daily_bars(read_feed(spark, data_dir))).select(*BAR_KEY, "rsi")
+def relative_strength_index(
+    spark: SparkSession, data_dir: str, window: int = metrics.RSI_BARS
+) -> DataFrame:
+    """The relative strength index of every daily bar, over the last `window` bars."""
+    return metrics.with_rsi(daily_bars(read_feed(spark, data_dir)), window).select(*BAR_KEY, "rsi")
 
 
 def ingest_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +89,12 @@ def calendar_table_export(
 ) -> DataFrame:
     """Export 21 calendar features of every bar as CSV, and return the export as read back."""
     target = target_or_fresh(spark, target, "calendar")
-    return exports.export_calendar(read_feed(spark, data_dir), target).read("calendar_table_csv")
+    return exports.export_calendar(read_feed(spark, data_dir), target).read("calendar_table.csv")
 
 
 def fact_csv_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export unrounded prices and metrics by stock id as CSV; return both as read back, matched."""
     feed, stocks = read_feed(spark, data_dir), read_table(spark, data_dir, "stocks")
     exported = exports.export_facts(feed, stocks, target_or_fresh(spark, target, "facts"))
-    exported_metrics = exported.read("performance_metrics_csv").hint("merge")
-    return exported.read("daily_prices_csv").join(exported_metrics, ["id", "date"])
+    exported_metrics = exported.read("performance_metrics.csv").hint("merge")
+    return exported.read("daily_prices.csv").join(exported_metrics, ["id", "date"])

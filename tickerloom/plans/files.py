@@ -5,18 +5,23 @@ For files in a folder tree, pass `read_price_folder` or `read_sector_folder` to
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs.exports import screen_price_files
+from tickerloom.jobs.exports import screen_price_files, write_reconciliation
 from tickerloom.jobs.refresh import refresh, refresh_and_report
 from tickerloom.operators.star import joined_star
-from tickerloom.plans.inputs import target_or_fresh
-from tickerloom.sources.price_files import all_records, decode_price_files, key_profile
+from tickerloom.plans.inputs import read_feed, target_or_fresh
+from tickerloom.sources.price_files import (
+    all_records,
+    decode_price_files,
+    key_profile,
+    read_price_folder,
+)
 from tickerloom.sources.sector_files import sector_records
 from tickerloom.sources.tables import read_table, star_of
 
 
-def yaml_bar_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def yaml_bar_scan(spark: SparkSession, data_dir: str, date_format: str | None = None) -> DataFrame:
     """Every record of the readable YAML price files, as one typed table."""
-    return all_records(decode_price_files(read_table(spark, data_dir, "price_files")))
+    return all_records(decode_price_files(read_table(spark, data_dir, "price_files"), date_format))
 
 
 def yaml_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +54,22 @@ def ingest_then_report(spark: SparkSession, data_dir: str, target: str | None =
     return report.read("summary_statistics")
 
 
+def feed_file_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    prices: str | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
+    """Per ticker and date, whether the feed and a vendor's price files agree, differ or lack a bar.
+
+    The files are those of the folder tree `prices`, or else of the table `vendor_files`.
+    """
+    files = read_price_folder(spark, prices) if prices else read_table(spark, data_dir, "vendor_files")
+    target = target_or_fresh(spark, target, "reconciliation")
+    published = write_reconciliation(read_feed(spark, data_dir), files, target, date_format)
+    return published.read("reconciliation")
+
+
 def _raw_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "price_files"), read_table(spark, data_dir, "sector_files")

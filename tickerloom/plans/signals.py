@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import indicators, risk
+from tickerloom.operators import backtest, indicators, risk
+from tickerloom.operators.metrics import VOLATILITY_BARS
 from tickerloom.plans.inputs import read_panel, read_series
 from tickerloom.schemas import BAR_KEY
+from tickerloom.sources.tables import read_star_with_row_ids
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +14,12 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.crossovers(read_series(spark, data_dir))
 
 
+def trend_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, holding the stocks with the 20-bar average above the 50-bar one, against all."""
+    star = read_star_with_row_ids(spark, data_dir)
+    return backtest.trend_portfolio(star.stocks, star.daily_prices)
+
+
 def indicator_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's latest close, moving averages, relative strength and volatility."""
     return indicators.screener(read_series(spark, data_dir))
@@ -32,15 +40,17 @@ def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.smoothed(read_series(spark, data_dir))
 
 
-def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's volatility over its last 30 bars, day by day."""
-    rolling = risk.with_rolling_volatility(read_panel(spark, data_dir))
+def rolling_volatility(
+    spark: SparkSession, data_dir: str, window: int = VOLATILITY_BARS
+) -> DataFrame:
+    """Each stock's volatility over its last `window` bars, day by day."""
+    rolling = risk.with_rolling_volatility(read_panel(spark, data_dir), window)
     return rolling.select(*BAR_KEY, "rolling_volatility")
 
 
-def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_outliers(spark: SparkSession, data_dir: str, window: int = VOLATILITY_BARS) -> DataFrame:
     """Moves far beyond a stock's recent volatility, such as bad quotes and unadjusted splits."""
-    return risk.outliers(read_panel(spark, data_dir))
+    return risk.outliers(read_panel(spark, data_dir), bars=window)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
