@@ -1,35 +1,44 @@
 """What the batch jobs publish, and how they behave when rerun or stopped."""
 
 import datetime as dt
+import re
 import statistics
 from collections import defaultdict
-from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import plain_files
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rewritten_cells, rows_of, run_sql
+from tests.markets import one_bar
+from tests.plain_market import Market, stored_values
 from tickerloom.jobs import load
 from tickerloom.jobs.recovery import LoadStopped
 from tickerloom.jobs.refresh import refresh_and_report
-from tickerloom.jobs.report import HEADLINE_SECTIONS, RANGE_SECTIONS, write_report
-from tickerloom.operators import audits, matrices, sectors
-from tickerloom.plans import comovement, comovement_sql, dashboard_sql, files, warehouse_sql
+from tickerloom.jobs.report import HEADLINE_SECTIONS, SECTIONS, write_report
+from tickerloom.operators import audits, matrices
+from tickerloom.plans import (
+    comovement,
+    comovement_sql,
+    dashboard,
+    dashboard_sql,
+    files,
+    warehouse_sql,
+)
+from tickerloom.plans import feed as feed_queries
 from tickerloom.plans.inputs import read_feed, read_listings, read_panel
 from tickerloom.schemas import STAR_TABLES
 from tickerloom.sources.tables import Star, read_star, read_table
-from tickerloom.storage.database import Database, read_database, write_database
 from tickerloom.storage.publishing import Snapshot
 
 EXPORT_HEADERS = {
-    "stocks_csv": "id,ticker,name,sector",
-    "daily_prices_csv": "id,date,open,high,low,close,volume",
-    "performance_metrics_csv": "id,date,daily_return,volatility,cumulative_returns",
+    "stocks.csv": "id,ticker,name,sector",
+    "daily_prices.csv": "id,date,open,high,low,close,volume",
+    "performance_metrics.csv": "id,date,daily_return,volatility,cumulative_returns",
 }
 
 
@@ -48,13 +57,13 @@ def test_refresh_replaces_everything_with_a_plain_reading_of_the_files(spark, da
     load.attach_tables(spark, data_dir, target)
     assert_same_rows(files.full_refresh_ingest(spark, data_dir, target), expected_refresh(data_dir))
     published = Snapshot(spark, target)
-    extras = ["calendar_table_csv", "rejected_bars", "rejected_input", *EXPORT_HEADERS]
+    extras = ["calendar_table.csv", "rejected_bars", "rejected_input", *EXPORT_HEADERS]
     assert published.tables == sorted([*STAR_TABLES, *extras])
     for export, header in EXPORT_HEADERS.items():
         assert headers_of(published, export) == {header}
     price_files = plain_files.contents(data_dir, "price_files")
     bars = [bar[:2] for bar in plain_files.daily_bars(price_files)]
-    assert_same_rows(published.read("calendar_table_csv").select("ticker", "date"), bars)
+    assert_same_rows(published.read("calendar_table.csv").select("ticker", "date"), bars)
     stored, rejected = (published.read(name).count() for name in ("daily_prices", "rejected_bars"))
     assert stored + rejected == len(bars)
 
@@ -82,7 +91,7 @@ def test_report_after_ingest_summarises_the_stored_values(spark, data_dir, targe
         )
     assert_same_rows(files.ingest_then_report(spark, data_dir, target), expected, tolerance=0)
     sections = Snapshot(spark, f"{target}/report").tables
-    assert sections == sorted(HEADLINE_SECTIONS | RANGE_SECTIONS)
+    assert sections == sorted(SECTIONS)
 
 
 def test_a_failed_ingest_publishes_neither_warehouse_nor_report(spark, odd_dir, target):
@@ -95,12 +104,13 @@ def test_a_failed_ingest_publishes_neither_warehouse_nor_report(spark, odd_dir,
 
 
 def test_a_date_range_narrows_all_sections_but_the_headlines(spark, odd_dir, target):
-    report = write_report(spark, odd_dir, target, dt.date(2023, 1, 2), dt.date(2023, 6, 30))
+    star = read_star(spark, odd_dir)
+    report = write_report(star, target, dt.date(2023, 1, 2), dt.date(2023, 6, 30))
     assert_matches_sql(report.read("market_overview"), dashboard_sql.MARKET_OVERVIEW, odd_dir)
     assert_matches_sql(report.read("past_year_ranking"), dashboard_sql.PAST_YEAR_RANKING, odd_dir)
     narrowed = """WITH daily_prices AS (
         FROM main.daily_prices WHERE date BETWEEN DATE '2023-01-02' AND DATE '2023-06-30')"""
-    for name in RANGE_SECTIONS:
+    for name in set(SECTIONS) - set(HEADLINE_SECTIONS):
         statement = getattr(dashboard_sql, name.upper())
         assert_matches_sql(report.read(name), f"{narrowed} FROM ({statement})", odd_dir)
 
@@ -119,10 +129,12 @@ def test_a_stopped_load_is_invisible_and_reruns_change_nothing(spark, odd_dir, t
     assert written & set(STAR_TABLES) == {"stocks", "daily_prices"}
     assert Snapshot(spark, target).version == start.version
 
-    once, twice = (load.load_feed(feed, listings, target) for _ in range(2))
+    once = load.load_feed(feed, listings, target)
+    first_rows = {table: rows_of(once.read(table)) for table in once.tables}
+    twice = load.load_feed(feed, listings, target)
     assert set(EXPORT_HEADERS) < set(once.tables)
     for table in once.tables:
-        assert_same_rows(twice.read(table), once.read(table))
+        assert_same_rows(twice.read(table), first_rows[table])
     reasons = {reason for (reason,) in rows_of(once.read("rejected_bars").select("reason"))}
     assert reasons == {"unlisted", "missing_value", "price_range"}
 
@@ -150,36 +162,38 @@ def test_applying_twice_equals_applying_once(spark, odd_dir, target, job, table,
     assert_matches_sql(again.read(table), getattr(warehouse_sql, statement), odd_dir)
 
 
-def test_a_database_load_replaces_the_tables_value_for_value(spark, odd_dir):
-    database, star = Database.embedded(spark, "replaced"), read_star(spark, odd_dir)
-    write_database(Star(*(table.limit(7) for table in star)), database)
-    write_database(star, database)
-    loaded = read_database(spark, database)
-    for copy, original in zip(loaded, star):
-        assert copy.dtypes == original.dtypes
-        assert_same_rows(copy, original)
-    assert loaded.stocks.where("ticker = 'AAA'").count() == 1
-    nameless = star.stocks.withColumn("ticker", F.lit(None).cast("string"))
-    with pytest.raises(Exception, match="cannot accept a NULL"):
-        nameless.write.jdbc(database.url, "stocks", "append")
+@pytest.mark.parametrize("job", [load.upsert_prices, load.refresh_touched_stocks])
+def test_one_bar_rewrites_only_the_bucket_of_its_stock(spark, odd_dir, target, job):
+    before = load.import_tables(read_star(spark, odd_dir), target)
+    after = job(one_bar(spark), target)
+    ((month, bucket),) = rewritten_cells(before, after, "daily_prices")
+    assert month == "2023-11" and len({cell.bucket for cell in after.cells("daily_prices")}) > 1
+    assert {cell.bucket for cell in rewritten_cells(before, after, "performance_metrics")} <= {bucket}
 
 
-def test_a_table_with_doubled_inserts_is_loaded_afresh(spark, odd_dir, monkeypatch):
-    write, doubled = DataFrameWriter.jdbc, []
+def test_a_one_month_query_lists_one_month_of_files(spark, odd_dir, target):
+    load.import_tables(read_star(spark, odd_dir), target)
+    movers = dashboard.movers_for_month(spark, target, "2023-06")
+    assert set(re.findall(r"month_of=([\d-]+)", " ".join(movers.inputFiles()))) == {"2023-06"}
+    assert_matches_sql(movers, dashboard_sql.MOVERS_FOR_MONTH, odd_dir)
 
-    def double_the_first_insert(writer, url, table, mode, properties):
-        write(writer, url, table, mode, properties)
-        if mode == "append" and not doubled:
-            doubled.append(table)
-            write(writer, url, table, mode, properties)
 
-    monkeypatch.setattr(DataFrameWriter, "jdbc", double_the_first_insert)
-    database = replace(Database.embedded(spark, "doubled"), connections=3)
-    star = read_star(spark, odd_dir)
-    write_database(star, database)
-    assert doubled == ["stocks"]
-    for copy, original in zip(read_database(spark, database), star):
-        assert_same_rows(copy, original)
+def test_daily_bars_are_in_series_order_across_their_files(spark, odd_dir, target, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    feed_queries.daily_bar_dedup(spark, odd_dir, target)
+    parts = sorted(Path(target).glob("daily_bars/*/part-*"))
+    keys = [row for part in parts for row in rows_of(pq.read_table(part, columns=["ticker", "date"]))]
+    assert len(parts) > 1 and keys == [bar("ticker", "date") for bar in Market(odd_dir).bars]
+
+
+def test_each_record_is_either_loadable_or_quarantined(spark, odd_dir, target):
+    market = Market(odd_dir)
+    rejected = feed_queries.bar_quarantine(spark, odd_dir, target)
+    good = [b for b in market.bars if b.ticker in market.listings and None not in stored_values(b)]
+    loadable = Snapshot(spark, target).read("loadable_bars")
+    assert_same_rows(loadable, [bar(*loadable.columns) for bar in good])
+    others = {row("bar_id") for row in market.price_bars} - {bar("bar_id") for bar in good}
+    assert_same_rows(rejected.select("bar_id"), others)
 
 
 def test_repeated_keys_and_missing_values_are_counted(spark, odd_dir):
@@ -200,13 +214,22 @@ def test_narrow_segments_assemble_into_the_same_ticker_matrix(spark, odd_dir, ta
     assert_matches_sql(matrices.whole_rows(segments), comovement_sql.TICKER_RETURN_MATRIX, odd_dir)
 
 
-def test_wide_sector_matrix_has_a_column_for_every_spelling(spark, odd_dir, target):
+def test_wide_sector_matrix_has_a_column_for_every_spelling(spark, odd_dir, empty_dir, target):
     comovement.sector_return_matrix(spark, odd_dir, target)
-    wide = Snapshot(spark, target).read("sector_matrix_1")
+    wide = Snapshot(spark, target).read("sector_matrix")
     assert {"date", "date (2)", "TECH", "TECH ", "tech (2)", "(no sector)"} < set(wide.columns)
+    assert (wide.columns[1], wide.columns[-1]) == ("(empty)", "(no sector)")
     lists = f"""SELECT date, list(avg_return ORDER BY sector NULLS LAST)
                 FROM ({comovement_sql.SECTOR_RETURN_MATRIX}) GROUP BY date"""
     expected = rows_of(run_sql(lists, odd_dir))
     assert_same_rows(wide, [(date, *cells) for date, cells in expected])
-    _, second = matrices.sector_pages(sectors.daily_returns(read_panel(spark, odd_dir)), width=5)
-    assert_same_rows(second, [(date, *cells[5:]) for date, cells in expected])
+    comovement.sector_return_matrix(spark, empty_dir, target)
+    emptied = Snapshot(spark, target)
+    assert [emptied.read(table).count() for table in emptied.tables] == [0, 0]
+
+
+def test_many_sectors_still_make_one_wide_table(spark):
+    sector = F.col("id").cast("string").alias("sector")
+    days = spark.range(1_100).select(F.current_date().alias("date"), sector, F.col("id").alias("avg_return"))
+    (row,) = matrices.wide_sectors(days).drop("date").collect()
+    assert row.asDict() == {str(number): number for number in range(1_100)}

@@ -1,5 +1,6 @@
 """Each query against its DuckDB statement, on the sample tables, odd tables and empty tables."""
 
+import datetime as dt
 import importlib
 import importlib.util
 import re
@@ -8,14 +9,23 @@ from functools import partial
 import pytest
 
 from tests.compare import assert_matches_sql, plan_of, rows_of
+from tickerloom.plans import dashboard
 from tickerloom.plans.catalog import all_queries
 from tickerloom.session import run_together
 
-QUERIES = all_queries()
+# The statements hold these values where the queries take arguments.
+RANGE = {"start": dt.date(2023, 1, 2), "end": dt.date(2023, 6, 30)}
+QUERIES = {name: partial(query) for name, query in all_queries().items()} | {
+    "date_range_panel": partial(dashboard.analysis_panel, **RANGE),
+    "date_range_ranking": partial(dashboard.date_range_ranking, **RANGE),
+    "date_range_report": partial(dashboard.market_report, **RANGE),
+    "as_of_ranking": partial(dashboard.as_of_ranking, clock=dt.datetime(2024, 7, 2, 12)),
+    "movers_for_month": partial(dashboard.movers_for_month, month="2023-06"),
+}
 
 
 def statement_of(name):
-    module = f"{QUERIES[name].__module__}_sql"
+    module = f"{QUERIES[name].func.__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
     return getattr(importlib.import_module(module), name.upper(), None)

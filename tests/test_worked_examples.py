@@ -87,22 +87,24 @@ def test_rolling_volatility_counts_rows(panel):
 
 
 def test_a_stock_without_returns_is_neither_green_nor_red(panel):
-    assert_same_rows(market.overview(panel), [(-10 / 11, 25, 50)])
-    assert_same_rows(market.sentiment(panel), [("Green Stocks", 25), ("Red Stocks", 50)])
+    totals = performance.ticker_totals(panel)
+    assert_same_rows(market.overview(totals), [(-10 / 11, 25, 50)])
+    assert_same_rows(market.sentiment(totals), [("Green Stocks", 25), ("Red Stocks", 50)])
 
 
 def test_rankings_put_nulls_last_and_break_ties_by_ticker(panel):
-    best, worst = performance.best_performers(panel), performance.worst_performers(panel)
+    totals = performance.ticker_totals(panel)
+    best, worst = performance.best_performers(totals), performance.worst_performers(totals)
     assert column(best, "ticker", "rank") == ["AAA", "CCC", "BBB", "DDD"]
     assert column(worst, "ticker", "rank") == ["BBB", "CCC", "AAA", "DDD"]
-    february = movers.top_movers(movers.returns_by_month(filters.in_month(panel, "2024-02")))
-    gainers = february.where("side = 'gainers'")
+    february = filters.between_dates(panel, *filters.month_bounds("2024-02"))
+    gainers = movers.top_movers(movers.returns_by_month(february)).where("side = 'gainers'")
     assert column(gainers, "ticker", "rank") == ["AAA", "CCC", "DDD", "BBB"]
 
 
 def test_summary_and_sector_means(panel):
     assert_same_rows(
-        performance.summary(panel),
+        performance.summary(performance.ticker_totals(panel)),
         [
             ("AAA", 103.38, 2.5, 9.5743, 10, 100),
             ("BBB", 46.025, -6.6667, 15.2753, -20, 100),
@@ -110,7 +112,8 @@ def test_summary_and_sector_means(panel):
             ("DDD", 10, None, None, None, 100),
         ],
     )
-    assert_same_rows(sectors.weakest_first(panel), [(1, "TECH", -10 / 7), (2, "BANK", 0)])
+    ranked = sectors.weakest_first(sectors.daily_totals(panel))
+    assert_same_rows(ranked, [(1, "TECH", -10 / 7), (2, "BANK", 0)])
 
 
 def test_constant_and_single_bar_series_have_no_correlation(panel):
@@ -131,12 +134,25 @@ def test_year_filters_at_their_boundaries(spark):
     bars = bars_of(spark, {"A": {latest - dt.timedelta(age): age for age in (0, 364, 365, 366)}})
     midnight, noon = dt.datetime(2024, 7, 2), dt.datetime(2024, 7, 2, 12)
     assert column(filters.trailing_days(bars), "close") == [365, 364, 0]
-    assert column(filters.days_before_clock(bars, midnight), "close") == [365, 364, 0]
-    assert column(filters.days_before_clock(bars, noon), "close") == [364, 0]
+    for clock, ages in ((midnight, [365, 364, 0]), (noon, [364, 0])):
+        start = filters.first_date_within(clock=clock)
+        assert column(filters.between_dates(bars, start), "close") == ages
+    assert (dt.date.today() - filters.first_date_within()).days in (364, 365)
     with pytest.raises(ValueError, match="after its end"):
         filters.between_dates(bars, latest, latest - dt.timedelta(1))
 
 
+def test_the_past_year_reaches_back_365_days_from_the_latest_date(spark):
+    ages = [("NEW", 0, 1), ("EDGE", 365, 2), ("OLD", 366, 3), ("FADED", 366, 4), ("FADED", 9, None)]
+    rows = [(ticker, dt.date(2024, 7, 2) - dt.timedelta(age), value) for ticker, age, value in ages]
+    panel = spark.createDataFrame(rows, "ticker STRING, date DATE, cumulative_return INT")
+    totals = performance.ticker_totals(
+        panel.withColumns(dict.fromkeys(["close", "volume", "daily_return"], F.lit(0)))
+    )
+    best = performance.recent_best_and_worst(totals).where("side = 'best'").drop("side")
+    assert_same_rows(best, [(1, "EDGE", 2), (2, "NEW", 1), (3, "FADED", None)])
+
+
 def test_calendar_at_the_turn_of_the_year(spark):
     expected = [
         ("2023-12-29", 4, 52, "2023-W52", 1, None, False),

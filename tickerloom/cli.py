@@ -9,22 +9,23 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.jobs.database_merge import merge_into_database
 from tickerloom.jobs.load import import_tables, load_feed, refresh_touched_stocks
 from tickerloom.jobs.refresh import refresh_from_folders
-from tickerloom.jobs.report import write_report
+from tickerloom.jobs.report import SECTIONS, write_report
 from tickerloom.operators.audits import key_violations
 from tickerloom.operators.panel import register_views
 from tickerloom.plans.catalog import all_queries
 from tickerloom.plans.inputs import read_feed, read_listings
 from tickerloom.session import build_session
-from tickerloom.sources.price_files import watch_price_folder
-from tickerloom.sources.tables import read_star, watch_table
-from tickerloom.storage.database import Database, write_database
+from tickerloom.sources.price_files import SUFFIXES
+from tickerloom.sources.tables import read_star, star_of, watch_table
+from tickerloom.storage.database import Database, read_database, write_database
 from tickerloom.storage.publishing import Snapshot
 from tickerloom.streaming.ingest import merge_feed_prices, merge_price_files
 from tickerloom.streaming.metrics import update_latest_metrics, update_monthly_movers
 from tickerloom.streaming.monitoring import count_deliveries, track_spells
-from tickerloom.streaming.runner import start_stream
+from tickerloom.streaming.runner import start_folder_stream, start_stream
 
 STREAM_STEPS = {
     "files": merge_price_files,
@@ -48,6 +49,10 @@ _QUERY_OPTIONS = {
     "end": {"type": dt.date.fromisoformat, "help": "last date, yyyy-mm-dd"},
     "month": {"help": "month, yyyy-mm"},
     "clock": {"type": dt.datetime.fromisoformat, "help": "time to look back a year from"},
+    "n": {"type": int, "help": "length of each top list"},
+    "window": {"type": int, "help": "length of the rolling window, in bars"},
+    "date_format": {"help": "one further form of dates in price files, such as dd.MM.yyyy"},
+    "prices": {"help": _FOLDER_HELP["prices"]},
     "target": {"help": _FOLDER_HELP["target"]},
 }
 
@@ -63,8 +68,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
     """Rebuild the warehouse from raw files, and optionally report from it."""
-    warehouse = refresh_from_folders(spark, args.prices, args.sectors, args.warehouse)
-    return write_report(spark, args.warehouse, args.report) if args.report else warehouse
+    built = refresh_from_folders(spark, args.prices, args.sectors, args.warehouse, args.date_format)
+    return write_report(star_of(built), args.report) if args.report else built
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
@@ -88,33 +93,40 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
-    """Publish the tables behind the market dashboard."""
-    return write_report(spark, args.warehouse, args.target, args.start, args.end)
+    """Publish the tables behind the market dashboard, from a warehouse or a SQL database."""
+    star = read_database(spark, _connect(args)) if args.url else read_star(spark, args.warehouse)
+    return write_report(star, args.target, **_given(args, "start", "end", "n", "sections"))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
     """Keep tables current as YAML files (job 'files') or Parquet feed files land."""
+    job = STREAM_STEPS[args.job], args.target, args.every
     if args.job == "files":
-        source = watch_price_folder(spark, args.inbox, args.files_per_batch)
+        stream = start_folder_stream(spark, args.inbox, SUFFIXES, *job, args.files_per_batch)
     else:
-        source = watch_table(spark, args.inbox, "price_bars", args.files_per_batch)
-    start_stream(source, STREAM_STEPS[args.job], args.target, args.every).awaitTermination()
+        feed = watch_table(spark, args.inbox, "price_bars", args.files_per_batch)
+        stream = start_stream(feed, *job)
+    stream.awaitTermination()
     return Snapshot(spark, args.target)
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the three tables of a SQL database by those of the warehouse."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(args.url, properties, args.connections)
-    write_database(read_star(spark, args.warehouse), database)
+    write_database(read_star(spark, args.warehouse), _connect(args))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+    """Merge price_bars and sector_listings into a SQL database in one commit, and export them."""
+    feed, listings = read_feed(spark, args.tables), read_listings(spark, args.tables)
+    return merge_into_database(feed, listings, _connect(args), args.target)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and show its first rows, or write all of them."""
     query = all_queries()[args.name]
-    options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name)}
+    options = _given(args, *_QUERY_OPTIONS)
     if unknown := options.keys() - inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} takes no --{min(unknown)}")
+        raise SystemExit(f"{args.name} takes no --{min(unknown).replace('_', '-')}")
     _deliver(query(spark, args.tables, **options), args.output)
 
 
@@ -129,6 +141,21 @@ def _locate(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
     return Snapshot(spark, args.target)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of earlier versions, which can be deleted once nothing reads them."""
+    for folder in Snapshot(spark, args.target).superseded():
+        print(folder)
+
+
+def _connect(args: argparse.Namespace) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(args.url, properties, args.connections)
+
+
+def _given(args: argparse.Namespace, *names: str) -> dict[str, object]:
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -148,30 +175,39 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{folder}", required=True, help=_FOLDER_HELP[folder])
         return subparser
 
+    def add_options(subparser: argparse.ArgumentParser, *names: str) -> None:
+        for name in names:
+            subparser.add_argument(f"--{name.replace('_', '-')}", **_QUERY_OPTIONS[name])
+
     refresh = command(_refresh, "prices", "sectors", "warehouse")
+    add_options(refresh, "date_format")
     refresh.add_argument("--report", help="also publish the market report under this root")
 
     for run in (_import, _load, _restate):
         command(run, "tables", "warehouse")
 
-    report = command(_report, "warehouse", "target")
-    for name in ("start", "end"):
-        report.add_argument(f"--{name}", **_QUERY_OPTIONS[name])
+    report = command(_report, "target")
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--warehouse", help=_FOLDER_HELP["warehouse"])
+    source.add_argument("--url", help="JDBC URL")
+    add_options(report, "start", "end", "n")
+    report.add_argument("--sections", nargs="+", choices=SECTIONS, help="default: all")
 
     stream = command(_stream, "inbox", "target")
     stream.add_argument("job", choices=STREAM_STEPS)
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
 
-    database = command(_database, "warehouse")
-    database.add_argument("--url", required=True, help="JDBC URL")
-    database.add_argument("--properties", type=Path, help="JSON file of connection properties")
-    database.add_argument("--connections", type=int, default=Database.connections)
+    writers = command(_database, "warehouse"), command(_merge, "tables", "target")
+    for writer in writers:
+        writer.add_argument("--url", required=True, help="JDBC URL")
+    for client in (*writers, report):
+        client.add_argument("--properties", type=Path, help="JSON file of connection properties")
+        client.add_argument("--connections", type=int, default=Database.connections)
 
     query = command(_query, "tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    for name, settings in _QUERY_OPTIONS.items():
-        query.add_argument(f"--{name}", **settings)
+    add_options(query, *_QUERY_OPTIONS)
 
     sql = command(_sql, "warehouse")
     sql.add_argument("statement")
@@ -179,5 +215,6 @@ def _parser() -> argparse.ArgumentParser:
     for asking in (query, sql):
         asking.add_argument("--output", help="new folder for the whole result as Parquet")
 
-    command(_locate, "target")
+    for run in (_locate, _superseded):
+        command(run, "target")
     return parser

@@ -24,14 +24,12 @@ def write_ticker_matrix(panel: DataFrame, target: str) -> Snapshot:
 
 
 def write_sector_matrix(panel: DataFrame, target: str) -> Snapshot:
-    """Publish `sector_cells` and the wide `sector_matrix_1`, continued in `_2` if it is full."""
+    """Publish the sector returns both long, as `sector_cells`, and wide, as `sector_matrix`."""
     draft = Draft(panel.sparkSession, target)
     with spooled(sectors.daily_returns(panel)) as sector_days:
-
-        def write_pages() -> None:
-            for number, page in enumerate(matrices.sector_pages(sector_days), 1):
-                draft.replace(f"sector_matrix_{number}", page)
-
-        cells = matrices.sector_cells(sector_days)
-        run_together(draft.spark, write_pages, partial(draft.replace, "sector_cells", cells))
+        run_together(
+            draft.spark,
+            lambda: draft.replace("sector_matrix", matrices.wide_sectors(sector_days)),
+            partial(draft.replace, "sector_cells", matrices.sector_cells(sector_days)),
+        )
     return draft.publish()

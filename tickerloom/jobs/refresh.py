@@ -17,19 +17,26 @@ from tickerloom.sources.price_files import (
     rejects,
 )
 from tickerloom.sources.sector_files import read_sector_folder, sector_records
+from tickerloom.sources.tables import star_of
 from tickerloom.storage.publishing import Snapshot
 from tickerloom.storage.scratch import spooled
 
 
 def refresh_from_folders(
-    spark: SparkSession, price_folder: str, sector_folder: str, warehouse: str
+    spark: SparkSession,
+    price_folder: str,
+    sector_folder: str,
+    warehouse: str,
+    date_format: str | None = None,
 ) -> Snapshot:
     """`refresh` from a tree of YAML files and a sector CSV file or a folder of them."""
     price_files = read_price_folder(spark, price_folder)
-    return refresh(price_files, read_sector_folder(spark, sector_folder), warehouse)
+    return refresh(price_files, read_sector_folder(spark, sector_folder), warehouse, date_format)
 
 
-def refresh(price_files: DataFrame, sector_files: DataFrame, warehouse: str) -> Snapshot:
+def refresh(
+    price_files: DataFrame, sector_files: DataFrame, warehouse: str, date_format: str | None = None
+) -> Snapshot:
     """Replace everything in the warehouse in one commit.
 
     Besides the three tables it then holds four CSV exports (calendar, stocks, prices, metrics),
@@ -37,7 +44,7 @@ def refresh(price_files: DataFrame, sector_files: DataFrame, warehouse: str) ->
     """
     draft = open_warehouse(price_files.sparkSession, warehouse, emptied=True)
     listings = current_file_listings(sector_records(sector_files))
-    with spooled(decode_price_files(price_files)) as decoded:
+    with spooled(decode_price_files(price_files, date_format)) as decoded:
         records = accepted_records(decoded)
         run_together(
             draft.spark,
@@ -52,5 +59,4 @@ def refresh_and_report(
     price_files: DataFrame, sector_files: DataFrame, warehouse: str, target: str
 ) -> Snapshot:
     """Refresh the warehouse, then report from its published tables. Returns the report."""
-    published = refresh(price_files, sector_files, warehouse)
-    return write_report(published.spark, warehouse, target)
+    return write_report(star_of(refresh(price_files, sector_files, warehouse)), target)

@@ -1,7 +1,6 @@
 """Dense date-by-ticker and date-by-sector matrices of returns."""
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from tickerloom.operators.keyed import number_rows, stack
 
 SEGMENT_WIDTH = 4_096
-PAGE_WIDTH = 1_000
 NO_SECTOR = "(no sector)"
+EMPTY_SECTOR = "(empty)"
 
 
 def ticker_labels(returns: DataFrame) -> DataFrame:
@@ -63,13 +62,13 @@ def sector_cells(sector_days: DataFrame) -> DataFrame:
     )
 
 
-def sector_pages(sector_days: DataFrame, width: int = PAGE_WIDTH) -> Iterator[DataFrame]:
-    """The wide sector matrix: one frame of a date and up to `width` sectors, then another."""
+def wide_sectors(sector_days: DataFrame) -> DataFrame:
+    """The wide sector matrix: a date and one column per sector, the null sector last."""
     names = sector_days.select("sector").distinct().orderBy(F.asc_nulls_last("sector"))
-    remaining = (sector for (sector,) in names.toLocalIterator())
-    while sectors := list(islice(remaining, width)):
-        wide = sector_days.groupBy("date").pivot("sector", sectors).agg(F.max("avg_return"))
-        yield wide.toDF(*_distinct_names(["date", *(sector or NO_SECTOR for sector in sectors)]))
+    sectors = [sector for (sector,) in names.collect()]
+    wide = sector_days.groupBy("date").pivot("sector", sectors).agg(F.max("avg_return"))
+    labels = (NO_SECTOR if sector is None else sector or EMPTY_SECTOR for sector in sectors)
+    return wide.toDF(*_distinct_names(["date", *labels]))
 
 
 def _on_every_date(rows: DataFrame, dated: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ threshold and shuffles it beyond that.
 """
 
 import datetime as dt
+from calendar import monthrange
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,10 +65,10 @@ def between_dates(
     return frame.where(date_range(start, end))
 
 
-def in_month(frame: DataFrame, month: str) -> DataFrame:
-    """The rows of one yyyy-MM month, as a date range that reaches the scans."""
-    first = _date_literal(dt.date.fromisoformat(f"{month}-01"))
-    return frame.where(F.col("date").between(first, F.last_day(first)))
+def month_bounds(month: str) -> tuple[dt.date, dt.date]:
+    """The first and the last day of a yyyy-MM month."""
+    first = dt.date.fromisoformat(f"{month}-01")
+    return first, first.replace(day=monthrange(first.year, first.month)[1])
 
 
 def trailing_days(frame: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
@@ -75,13 +76,10 @@ def trailing_days(frame: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
     return frame.where(F.col("date") >= frame.agg(F.date_sub(F.max("date"), days)).scalar())
 
 
-def days_before_clock(
-    frame: DataFrame, clock: dt.datetime | None = None, days: int = YEAR_DAYS
-) -> DataFrame:
-    """The rows whose date, taken at midnight, is at most `days` before `clock` (default: now)."""
+def first_date_within(days: int = YEAR_DAYS, clock: dt.datetime | None = None) -> dt.date:
+    """The first date that, taken at midnight, is at most `days` before `clock` (default: now)."""
     cutoff = (clock or dt.datetime.now()) - dt.timedelta(days)
-    past_midnight = cutoff.time() > dt.time.min
-    return between_dates(frame, cutoff.date() + dt.timedelta(1 if past_midnight else 0))
+    return cutoff.date() + dt.timedelta(1 if cutoff.time() > dt.time.min else 0)
 
 
 def profile(panel: DataFrame) -> DataFrame:

@@ -24,65 +24,76 @@ def standings(panel: DataFrame, *carried: str) -> DataFrame:
     return panel.groupBy("ticker", *carried).agg(standing)
 
 
-def best_performers(panel: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """The `n` tickers that stand highest."""
-    ranked = highest(standings(panel), F.col("cumulative_return"), n)
-    return as_doubles(ranked, "cumulative_return")
+def ticker_totals(panel: DataFrame) -> DataFrame:
+    """One row per ticker with its standing and all else that the rankings and summaries read.
 
+    Spark computes only the columns that are used.
+    """
+    return panel.groupBy("ticker").agg(
+        latest("cumulative_return").alias("cumulative_return"),
+        F.max(F.when(F.isnotnull("cumulative_return"), F.col("date"))).alias("standing_date"),
+        F.max("date").alias("last_date"),
+        F.count("daily_return").alias("returns"),
+        F.sum("daily_return").alias("total"),
+        exact_stddev("daily_return").alias("volatility"),
+        rounded_stddev("daily_return").alias("rounded_volatility"),
+        rounded_mean(F.col("close")).alias("avg_price"),
+        rounded_mean(F.col("daily_return")).alias("avg_daily_return"),
+        rounded_mean(F.col("volume").cast("DECIMAL(19,0)")).alias("avg_volume"),
+    )
+
+
+def best_performers(totals: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """From `ticker_totals`, the `n` tickers that stand highest."""
+    return highest(_standings(totals), F.col("cumulative_return"), n)
 
-def worst_performers(panel: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """The `n` tickers that stand lowest."""
-    ranked = highest(standings(panel), -F.col("cumulative_return"), n)
-    return as_doubles(ranked, "cumulative_return")
 
+def worst_performers(totals: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """From `ticker_totals`, the `n` tickers that stand lowest."""
+    return highest(_standings(totals), -F.col("cumulative_return"), n)
 
-def best_and_worst(panel: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+
+def best_and_worst(totals: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Both lists in one pass, told apart by `side`."""
-    return _both_sides(standings(panel), n)
+    return both_ends(_standings(totals), "cumulative_return", n, _SIDES)
 
 
 def recent_best_and_worst(
-    panel: DataFrame, n: int = LIST_LENGTH, days: int = YEAR_DAYS
+    totals: DataFrame, n: int = LIST_LENGTH, days: int = YEAR_DAYS
 ) -> DataFrame:
-    """`best_and_worst` over the panel's last `days`.
+    """`best_and_worst` over the last `days` of the data.
 
     The cutoff is applied to one summary row per ticker, which saves a second pass over the panel
     to find its latest date.
     """
-    tickers = checkpoint(
-        panel.groupBy("ticker").agg(
-            latest("cumulative_return").alias("standing"),
-            F.max(F.when(F.isnotnull("cumulative_return"), F.col("date"))).alias("standing_date"),
-            F.max("date").alias("last_date"),
-        )
-    )
+    tickers = checkpoint(totals.select("ticker", "cumulative_return", "standing_date", "last_date"))
     cutoff = tickers.agg(F.date_sub(F.max("last_date"), days)).scalar()
-    standing = F.when(F.col("standing_date") >= cutoff, F.col("standing"))
+    standing = F.when(F.col("standing_date") >= cutoff, F.col("cumulative_return"))
     recent = tickers.where(F.col("last_date") >= cutoff)
-    return _both_sides(recent.select("ticker", standing.alias("cumulative_return")), n)
+    return best_and_worst(recent.withColumn("cumulative_return", standing), n)
 
 
-def most_volatile(panel: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """The `n` tickers whose daily returns have the highest sample standard deviation."""
-    spread = panel.groupBy("ticker").agg(exact_stddev("daily_return").alias("volatility"))
-    return highest(spread, F.col("volatility"), n)
+def most_volatile(totals: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """From `ticker_totals`, the `n` tickers whose daily returns deviate most."""
+    return highest(totals.select("ticker", "volatility"), F.col("volatility"), n)
 
 
-def best_performer_history(panel: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def best_performer_history(panel: DataFrame, totals: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The whole cumulative return curves of the `n` best performers, with their ranks."""
-    leaders = best_performers(panel, n).select("rank", "ticker")
+    leaders = best_performers(totals, n).select("rank", "ticker")
     curves = panel.join(F.broadcast(leaders), "ticker")
     return curves.select("rank", "ticker", "date", F.col("cumulative_return").cast("double"))
 
 
-def summary(panel: DataFrame) -> DataFrame:
-    """Five statistics per ticker, rounded from their exact values to four decimals."""
-    return panel.groupBy("ticker").agg(
-        rounded_mean(F.col("close")).alias("avg_price"),
-        rounded_mean(F.col("daily_return")).alias("avg_daily_return"),
-        rounded_stddev("daily_return").alias("volatility"),
-        latest("cumulative_return").cast("double").alias("total_return"),
-        rounded_mean(F.col("volume").cast("DECIMAL(19,0)")).alias("avg_volume"),
+def summary(totals: DataFrame) -> DataFrame:
+    """From `ticker_totals`, five statistics rounded from their exact values to four decimals."""
+    return totals.select(
+        "ticker",
+        "avg_price",
+        "avg_daily_return",
+        F.col("rounded_volatility").alias("volatility"),
+        F.col("cumulative_return").cast("double").alias("total_return"),
+        "avg_volume",
     )
 
 
@@ -118,5 +129,5 @@ def rebased_returns(panel: DataFrame) -> DataFrame:
     return number_rows(earned, [F.desc("added_return"), "ticker"], "rank")
 
 
-def _both_sides(tickers: DataFrame, n: int) -> DataFrame:
-    return both_ends(as_doubles(tickers, "cumulative_return"), "cumulative_return", n, _SIDES)
+def _standings(totals: DataFrame) -> DataFrame:
+    return as_doubles(totals.select("ticker", "cumulative_return"), "cumulative_return")

@@ -10,18 +10,15 @@ from tickerloom.functions.numbers import basis_points, cents, percent_of
 from tickerloom.functions.windows import by_date, so_far
 from tickerloom.operators.metrics import VOLATILITY_BARS
 from tickerloom.operators.panel import as_doubles
-from tickerloom.operators.series import by_series, with_moving_sums
+from tickerloom.operators.series import by_series, missing_as_nan, over_full_window
 
 PERCENTILES = (1, 5, 50, 95, 99)
 
 
 def with_rolling_volatility(panel: DataFrame, bars: int = VOLATILITY_BARS) -> DataFrame:
     """Add the sample deviation of the last `bars` returns, NULL unless all are present."""
-    move = basis_points(F.col("daily_return"))
-    sums = with_moving_sums(panel, {"total": move, "squares": move * move}, [bars])
-    total, squares = F.col(f"last{bars}.total"), F.col(f"last{bars}.squares")
-    variance = F.try_divide(F.abs(bars * squares - total * total), F.lit(bars * (bars - 1)))
-    return sums.select(*panel.columns, (F.sqrt(variance) / 100).alias("rolling_volatility"))
+    spread = F.stddev_samp(missing_as_nan(basis_points(F.col("daily_return"))))
+    return by_series(panel).withColumn("rolling_volatility", over_full_window(spread, bars) / 100)
 
 
 def outliers(panel: DataFrame, limit: float = 3.0, bars: int = VOLATILITY_BARS) -> DataFrame:

@@ -21,6 +21,17 @@ def by_series(frame: DataFrame, key: str = "ticker") -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), key)
 
 
+def over_full_window(statistic: Column, bars: int) -> Column:
+    """An aggregate of `missing_as_nan` values over the last rows; NULL unless all are present."""
+    is_full = F.row_number().over(by_date()) >= bars
+    return F.when(is_full, F.nanvl(statistic.over(last_bars(bars)), F.lit(None)))
+
+
+def missing_as_nan(value: Column) -> Column:
+    """Unlike NULL, NaN spreads through an aggregate."""
+    return F.coalesce(value, F.lit(math.nan))
+
+
 def with_moving_sums(
     frame: DataFrame, values: Mapping[str, Column], lengths: Sequence[int]
 ) -> DataFrame:
@@ -35,8 +46,7 @@ def with_moving_sums(
     common, longest = math.gcd(*lengths), max(lengths)
     divisors = (n for n in range(common, 0, -1) if common % n == 0)
     stride = min(divisors, key=lambda n: n + longest // n)
-    # Unlike NULL, NaN spreads through a sum.
-    inputs = {f"_{name}": F.coalesce(value, F.lit(math.nan)) for name, value in values.items()}
+    inputs = {f"_{name}": missing_as_nan(value) for name, value in values.items()}
     sums = F.struct(*(F.sum(f"_{name}").over(last_bars(stride)).alias(name) for name in values))
     strides = [f"_stride{number}" for number in range(longest // stride)]
     lagged = {

@@ -1,25 +1,27 @@
-"""The tables behind the market dashboard. Returns are in percent."""
+"""The tables behind the market dashboard. Returns are in percent.
+
+Date ranges include both ends, and a missing bound is open. `n` is the length of each list.
+"""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.jobs.report import chart_rows, write_report
 from tickerloom.operators import market, movers, performance, sectors
+from tickerloom.operators.movers import MOVERS_PER_SIDE
 from tickerloom.operators.panel import (
     PANEL_NUMBERS,
     as_doubles,
-    between_dates,
-    days_before_clock,
-    in_month,
+    first_date_within,
+    month_bounds,
     profile,
 )
-from tickerloom.plans.inputs import read_panel, target_or_fresh
-
-DEFAULT_START = dt.date(2023, 1, 2)
-DEFAULT_END = dt.date(2023, 6, 30)
-DEFAULT_MONTH = "2023-06"
-DEFAULT_CLOCK = dt.datetime(2024, 7, 2, 12)
+from tickerloom.operators.performance import LIST_LENGTH
+from tickerloom.plans.inputs import embedded_copy, read_panel, target_or_fresh
+from tickerloom.sources.tables import read_star
+from tickerloom.storage.database import Database, read_database
 
 
 def market_report(
@@ -28,33 +30,38 @@ def market_report(
     target: str | None = None,
     start: dt.date | None = None,
     end: dt.date | None = None,
+    n: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Publish all ten dashboard sections and return them as one long table."""
+    """Publish all ten dashboard sections and return them as one long table.
+
+    A date range narrows all but the three headline sections.
+    """
     target = target_or_fresh(spark, target, "report")
-    return chart_rows(write_report(spark, data_dir, target, start, end))
+    return chart_rows(write_report(read_star(spark, data_dir), target, start, end, n))
 
 
-def date_range_report(
+def database_report(
     spark: SparkSession,
     data_dir: str,
+    database: Database | None = None,
     target: str | None = None,
-    start: dt.date = DEFAULT_START,
-    end: dt.date = DEFAULT_END,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    n: int = LIST_LENGTH,
 ) -> DataFrame:
-    """The report as the date filter narrows it; the three headline sections keep all dates."""
-    return market_report(spark, data_dir, target, start, end)
-
+    """The market report, read from the three tables of a SQL database and from nothing else.
 
-def analysis_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per stock and day that has both a price and metrics."""
-    return as_doubles(read_panel(spark, data_dir), *PANEL_NUMBERS)
+    Without a `database`, a local session first fills an embedded one from `data_dir`.
+    """
+    star = read_database(spark, database or embedded_copy(read_star(spark, data_dir), data_dir))
+    return chart_rows(write_report(star, target_or_fresh(spark, target, "report"), start, end, n))
 
 
-def date_range_panel(
-    spark: SparkSession, data_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
+def analysis_panel(
+    spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """The panel rows of an inclusive date range."""
-    return between_dates(analysis_panel(spark, data_dir), start, end)
+    """One row per stock and day that has both a price and metrics."""
+    return as_doubles(read_panel(spark, data_dir, start, end), *PANEL_NUMBERS)
 
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,56 +71,61 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average daily return and the shares of stocks that are up and down overall."""
-    return market.overview(read_panel(spark, data_dir))
+    return market.overview(_totals(spark, data_dir))
 
 
 def market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green and red shares as the two slices of the sentiment chart."""
-    return market.sentiment(read_panel(spark, data_dir))
+    return market.sentiment(_totals(spark, data_dir))
 
 
-def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten stocks with the highest cumulative return."""
-    return performance.best_performers(read_panel(spark, data_dir))
+def top_performers(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+    """The stocks with the highest cumulative return."""
+    return performance.best_performers(_totals(spark, data_dir), n)
 
 
-def worst_performers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten stocks with the lowest cumulative return."""
-    return performance.worst_performers(read_panel(spark, data_dir))
+def worst_performers(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+    """The stocks with the lowest cumulative return."""
+    return performance.worst_performers(_totals(spark, data_dir), n)
 
 
-def past_year_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best and ten worst stocks among those traded in the data's last year."""
-    return performance.recent_best_and_worst(read_panel(spark, data_dir))
+def past_year_ranking(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+    """The best and the worst stocks among those traded in the data's last year."""
+    return performance.recent_best_and_worst(_totals(spark, data_dir), n)
 
 
 def date_range_ranking(
-    spark: SparkSession, data_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    n: int = LIST_LENGTH,
 ) -> DataFrame:
-    """The ten best and ten worst stocks as they stood at the end of a date range."""
-    return performance.best_and_worst(between_dates(read_panel(spark, data_dir), start, end))
+    """The best and the worst stocks as they stood at the end of a date range."""
+    return performance.best_and_worst(_totals(spark, data_dir, start, end), n)
 
 
 def as_of_ranking(
-    spark: SparkSession, data_dir: str, clock: dt.datetime = DEFAULT_CLOCK
+    spark: SparkSession, data_dir: str, clock: dt.datetime | None = None, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """The ten best and ten worst stocks among those traded since a year before `clock`."""
-    return performance.best_and_worst(days_before_clock(read_panel(spark, data_dir), clock))
+    """The best and the worst stocks among those traded since a year before `clock`, or now."""
+    return date_range_ranking(spark, data_dir, first_date_within(clock=clock), n=n)
 
 
-def top_volatile_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten stocks whose daily returns vary most."""
-    return performance.most_volatile(read_panel(spark, data_dir))
+def top_volatile_stocks(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+    """The stocks whose daily returns vary most."""
+    return performance.most_volatile(_totals(spark, data_dir), n)
 
 
-def top_performer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cumulative return curves of the ten best stocks."""
-    return performance.best_performer_history(read_panel(spark, data_dir))
+def top_performer_history(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+    """The whole cumulative return curves of the best stocks."""
+    panel = read_panel(spark, data_dir)
+    return performance.best_performer_history(panel, performance.ticker_totals(panel), n)
 
 
 def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors by average daily return, weakest first."""
-    return sectors.weakest_first(read_panel(spark, data_dir))
+    return sectors.weakest_first(sectors.daily_totals(read_panel(spark, data_dir)))
 
 
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,17 +133,28 @@ def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return movers.returns_by_month(read_panel(spark, data_dir))
 
 
-def monthly_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five biggest gainers and losers of every month."""
-    return movers.top_movers(monthly_returns(spark, data_dir))
+def monthly_movers(spark: SparkSession, data_dir: str, n: int = MOVERS_PER_SIDE) -> DataFrame:
+    """The biggest gainers and losers of every month."""
+    return movers.top_movers(monthly_returns(spark, data_dir), n)
 
 
-def movers_for_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """The five biggest gainers and losers of one yyyy-MM month."""
-    monthly = movers.returns_by_month(in_month(read_panel(spark, data_dir), month))
-    return movers.top_movers(monthly).drop("month")
+def movers_for_month(
+    spark: SparkSession, data_dir: str, month: str | None = None, n: int = MOVERS_PER_SIDE
+) -> DataFrame:
+    """The biggest gainers and losers of one yyyy-MM month, by default the data's latest."""
+    if month is None:
+        (latest,) = read_panel(spark, data_dir).agg(F.max("date")).first()
+        month = f"{latest or dt.date.today():%Y-%m}"
+    monthly = movers.returns_by_month(read_panel(spark, data_dir, *month_bounds(month)))
+    return movers.top_movers(monthly, n).drop("month")
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's average price, average return, volatility, total return and average volume."""
-    return performance.summary(read_panel(spark, data_dir))
+    return performance.summary(_totals(spark, data_dir))
+
+
+def _totals(
+    spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    return performance.ticker_totals(read_panel(spark, data_dir, start, end))

@@ -112,6 +112,8 @@ UNION ALL SELECT 'summary_statistics', ticker, statistic, NULL, value
 FROM ({SUMMARY_STATISTICS}) UNPIVOT INCLUDE NULLS (
     value FOR statistic IN (avg_price, avg_daily_return, volatility, total_return, avg_volume))"""
 
+DATABASE_REPORT = MARKET_REPORT
+
 _HEADLINES = "('market_overview', 'market_sentiment', 'past_year_ranking')"
 
 DATE_RANGE_REPORT = f"""

@@ -22,9 +22,11 @@ def daily_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.daily_breadth(read_panel(spark, data_dir))
 
 
-def quarterly_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best, worst and most volatile stocks of every calendar quarter."""
-    return performance.quarterly_boards(read_panel(spark, data_dir))
+def quarterly_rankings(
+    spark: SparkSession, data_dir: str, n: int = performance.LIST_LENGTH
+) -> DataFrame:
+    """The `n` best, worst and most volatile stocks of every calendar quarter."""
+    return performance.quarterly_boards(read_panel(spark, data_dir), n)
 
 
 def rebased_past_year_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +39,9 @@ def mover_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return movers.persistence(movers.returns_by_month(read_panel(spark, data_dir)))
 
 
-def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best stocks of each sector, and how far they are ahead of it."""
-    return sectors.leaders(read_panel(spark, data_dir))
+def sector_leaders(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The `n` best stocks of each sector, and how far they are ahead of it."""
+    return sectors.leaders(read_panel(spark, data_dir), n)
 
 
 def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
