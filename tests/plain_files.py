@@ -84,7 +84,7 @@ def refreshed_rows(price_files: dict[str, str], sector_files: dict[str, str]) ->
             series[ticker].append(bar)
     rows = []
     for stock_id, (ticker, bars) in enumerate(series.items(), 1):
-        for (date, *prices, volume), metrics in zip(bars, _metrics([bar[4] for bar in bars])):
+        for (date, *prices, volume), metrics in zip(bars, metrics_of([bar[4] for bar in bars])):
             values = [*(rounded(price, 2) for price in prices), volume]
             if None not in values:
                 stored = [rounded(metric, 4) for metric in metrics]
@@ -126,7 +126,7 @@ def rounded(value: float | None, places: int) -> Decimal | None:
     return result if abs(result) < 10 ** (10 - places) else None
 
 
-def _metrics(closes: list[float | None]) -> list[tuple]:
+def metrics_of(closes: list[float | None]) -> list[tuple]:
     returns, totals, previous, total = [], [], None, 0.0
     for close in closes:
         current = previous if close is None else close
