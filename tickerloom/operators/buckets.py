@@ -7,25 +7,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.skew import with_group_totals
+from tickerloom.session import task_count
+from tickerloom.storage.scratch import staged
 
 
 def in_tiles(members: DataFrame, bucket: str, member: str, block_size: int) -> DataFrame:
-    """Replace `bucket` by `tile`, so that any two members of a bucket share a tile of bounded size.
+    """Replace `bucket` by `tile`, so that any two members of a bucket share one bounded tile.
 
     A crowded bucket is dealt into blocks, and each pair of blocks is a tile; `half` is -1 and 1 for
-    its two blocks, or 0 where a block meets itself. A member that is alone gets no tile.
+    its two blocks, or 0 where a block meets itself. Only crowded buckets need their size. It is
+    repeated over lanes, never more than a block has members, so that no task joins a whole bucket.
     """
-    size = F.col("bucket_size")
-    shared = with_group_totals(members, bucket, [member], {"bucket_size": (F.sum, F.lit(1))}, size > 1)
-    blocks, other = F.ceil(size / block_size), F.col("other_block")
+    lanes = min(task_count(members.sparkSession), block_size)
+    sizes = members.groupBy(bucket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    crowded = staged(sizes.where(F.col("blocks") > 1).withColumn("lane", every_lane))
+    dealt = members.withColumn("lane", F.pmod(F.hash(member), F.lit(lanes)))
+    blocks, other = F.coalesce("blocks", F.lit(1)), F.col("other_block")
     own = F.pmod(F.hash(member), blocks)
-    place = {
-        "tile": F.xxhash64(bucket, F.least(own, other), F.greatest(own, other)),
-        "half": F.signum(own - other).cast("byte"),
-    }
-    repeated = shared.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return repeated.withColumns(place).drop(bucket, "bucket_size", "other_block")
+    return (
+        dealt.join(crowded, [bucket, "lane"], "left")
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("tile", F.xxhash64(bucket, F.least(own, other), F.greatest(own, other)))
+        .withColumn("half", F.signum(own - other).cast("byte"))
+        .drop(bucket, "lane", "blocks", "other_block")
+    )
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
