@@ -61,6 +61,8 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
     lengths = np.array([3, 0, 6, 1, 6, 5, 2])
     scores = np.random.default_rng(0).normal(0, 2, (lengths.sum(), 3))
     cuts = np.cumsum(lengths[lengths > 0])[:-1]
-    for own, path in zip(np.split(scores, cuts), np.split(best_paths(scores, lengths, penalty), cuts)):
+    for own, path in zip(
+        np.split(scores, cuts), np.split(best_paths(scores, lengths, penalty), cuts)
+    ):
         best = max(value(own, other) for other in product(range(3), repeat=len(own)))
         assert value(own, path) == pytest.approx(best)

@@ -34,7 +34,9 @@ def test_rows_are_repeated_at_their_rate_however_the_plan_is_joined(spark, setti
     rows = [(n, "text", None, source) for n in range(2_000) for source in [*rates, "unplanned"]]
     docs = with_clashing_columns(documents(spark, rows + [(None, None, None, "whole")] * 2))
     plan = spark.createDataFrame(rates.items(), "source STRING, rate DOUBLE")
-    mixed, shuffled = mixing.mix(docs, plan), mixing.mix(docs.repartition(5), plan, broadcast_bytes=0)
+    mixed, shuffled = mixing.mix(docs, plan), mixing.mix(
+        docs.repartition(5), plan, broadcast_bytes=0
+    )
     assert mixed.columns == docs.columns and "Broadcast" not in plan_of(shuffled)
     assert_same_rows(shuffled, mixed)
 

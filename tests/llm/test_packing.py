@@ -31,7 +31,9 @@ def plain_pieces(rows, capacity, tokenizer=TOKENIZER):
 def assert_valid_layout(layout, rows, capacity=4_096):
     """Every id is in one piece, sequences are gapless and fit, and hardly any is too many."""
     layout, filled = rows_of(layout), defaultdict(int)
-    expected = [(*head, zlib.crc32(ids), total) for *head, total, ids in plain_pieces(rows, capacity)]
+    expected = [
+        (*head, zlib.crc32(ids), total) for *head, total, ids in plain_pieces(rows, capacity)
+    ]
     assert_same_rows([piece[:5] for piece in layout], expected)
     for _, _, length, _, _, sequence, offset in sorted(layout, key=lambda piece: piece[5:]):
         assert offset == filled[sequence]
@@ -40,7 +42,9 @@ def assert_valid_layout(layout, rows, capacity=4_096):
     assert len(filled) <= 1.01 * sum(filled.values()) / capacity + 2
 
 
-@pytest.mark.parametrize(("tokenizer", "by_word"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("tokenizer", "by_word"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizer, by_word):
     texts = [*ODD_TEXTS, "It's  ΟΔΟΣ e ́é <|endoftext|>x 'll\n12,5", prose(0, 200)]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]

@@ -45,7 +45,9 @@ def test_junk_is_rejected_and_prose_is_kept_under_any_label(spark, references):
     clean, foreign = prose("new", 200), prose("new", 200, "cc")
     rare_words = " ".join(word for word in prose("new", 400).split() if len(word) > 7)
     good = [(1, clean, "aa"), (1, clean, "aa"), (None, clean, "bb"), (2, clean), (3, foreign, "cc")]
-    junk = [clean.upper(), clean.replace(" ", "### "), rare_words, foreign, "a b c " * 50, *ODD_TEXTS]
+    junk = [
+        clean.upper(), clean.replace(" ", "### "), rare_words, foreign, "a b c " * 50, *ODD_TEXTS
+    ]
     docs = with_clashing_columns(documents(spark, good + [(9, text, "aa") for text in junk]))
     kept = with_clashing_columns(documents(spark, good))
     assert_same_rows(quality.drop_low_quality(docs, references), kept)
@@ -62,6 +64,7 @@ def test_texts_under_the_length_guards_are_not_judged_by_distance(spark, referen
 
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, sample_dir):
     labels = spark.read.parquet(table_location(sample_dir, "labels"))
-    judged = queries.quality_rules(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
+    judged = queries.quality_rules(spark, sample_dir).join(labels, "doc_id")
+    judged = judged.where("NOT base_failed")
     kept = dict(rows_of(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] >= 0.99 and kept[0] <= 0.2

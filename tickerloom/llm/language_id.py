@@ -62,7 +62,8 @@ _UNSEEN_SHARE = 0.01
 _EXCLUDED = -1e9
 _SCORES_PER_STEP = 1 << 20
 _SCORES_PER_SLICE = 1 << 24
-_LABELS = "lang_pred STRING, score DOUBLE, spans ARRAY<STRUCT<lang: STRING, start: BIGINT, end: BIGINT>>"
+_SPAN = "STRUCT<lang: STRING, start: BIGINT, end: BIGINT>"
+_LABELS = f"lang_pred STRING, score DOUBLE, spans ARRAY<{_SPAN}>"
 
 
 class LanguageModel(NamedTuple):
@@ -177,8 +178,8 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 codes, scripts = _letters(texts[part])
                 is_letter = scripts > 0
                 counts[_FEATURES:] += np.bincount(scripts[is_letter], minlength=_SCRIPT_CODES)
-                for features in _features(codes):
-                    counts[:_FEATURES] += np.bincount(features[is_letter[1:-1]], minlength=_FEATURES)
+                for grams in _features(codes):
+                    counts[:_FEATURES] += np.bincount(grams[is_letter[1:-1]], minlength=_FEATURES)
             seen = np.flatnonzero(counts)
             columns = {"lang": pa.repeat(lang, len(seen)), "feature": seen, "count": counts[seen]}
             yield pa.record_batch(columns)
@@ -187,7 +188,7 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _word_scores(
     model: LanguageModel, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
-    """The log likelihood of each word in each language, summed over a block of letters at a time."""
+    """The log likelihood of each word in each language, summed a block of letters at a time."""
     scores = np.zeros((len(starts), len(model.languages)), np.float32)
     step = _SCORES_PER_STEP // len(model.languages)
     for first in range(1, len(codes) - 1, step):
@@ -218,7 +219,8 @@ def _label(shared: Broadcast, penalty: float, texts: pa.Array) -> pa.StructArray
         firsts = np.flatnonzero(run_starts(path) | run_starts(owners))
         labels = path[firsts]
         totals = np.add.reduceat(scores, firsts, dtype=np.float64)
-        belief = np.exp(totals[np.arange(len(firsts)), labels] - np.logaddexp.reduce(totals, axis=1))
+        chosen = totals[np.arange(len(firsts)), labels]
+        belief = np.exp(chosen - np.logaddexp.reduce(totals, axis=1))
         sizes = np.add.reduceat(ends - starts, firsts)
         np.add.at(letters, (owners[firsts], labels), sizes)
         np.add.at(believed, (owners[firsts], labels), sizes * belief)
@@ -228,9 +230,8 @@ def _label(shared: Broadcast, penalty: float, texts: pa.Array) -> pa.StructArray
     score = believed[np.arange(len(texts)), winners] / np.maximum(all_letters, 1)
     lasts = np.append(firsts, len(starts))[1:] - 1
     origin = origins[owners[firsts]]
-    spans = pa.StructArray.from_arrays(
-        [names.take(labels), starts[firsts] - origin, ends[lasts] - origin], ["lang", "start", "end"]
-    )
+    fields = [names.take(labels), starts[firsts] - origin, ends[lasts] - origin]
+    spans = pa.StructArray.from_arrays(fields, ["lang", "start", "end"])
     offsets = offsets_of(np.bincount(owners[firsts], minlength=len(texts)))
     return pa.StructArray.from_arrays(
         [names.take(winners), pa.array(score.clip(0, 1)), pa.ListArray.from_arrays(offsets, spans)],

@@ -151,8 +151,8 @@ def _routes(texts: DataFrame, rule: WindowRule, runs_per_bucket: int) -> DataFra
         load = {"load": (F.sum, "weight")}
         shared = with_group_totals(runs, "minimiser", PLACE, load, having=F.col("load") > 1)
         buckets = F.ceil(F.col("load") / runs_per_bucket)
-        bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64(*PLACE), buckets))
-        route = F.struct("start", "windows", bucket.alias("bucket"), (buckets > 1).alias("is_split"))
+        bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64(*PLACE), buckets)).alias("bucket")
+        route = F.struct("start", "windows", bucket, (buckets > 1).alias("is_split"))
         return staged(shared.groupBy(*DOCUMENT).agg(F.collect_set(route).alias("routes")))
 
 

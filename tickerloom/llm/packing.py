@@ -68,7 +68,7 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
 
 
 def _slots(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> pa.Table:
-    """Per pattern and size in it, the range of ranks that fills it. Its size is that of the plan."""
+    """Per pattern and size in it, the ranks that fill it: a table bounded by the length classes."""
     rows, next_ranks, sequence = [], offsets_of(demands) + 1, 0
     for pattern, times in cutting_plan(sizes, demands, capacity):
         for item in np.flatnonzero(pattern):

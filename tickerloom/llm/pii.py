@@ -103,7 +103,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     )
     mentions = scanned.select("row", F.inline("mentions"))
     unseen = mentions.where(F.isnull("seed_kind")).select("row", "start", "end", "instance")
-    marked = lookup(unseen, discover(mentions, bootstrap), "instance", ["row"]).dropna(subset="kind")
+    discovered = discover(mentions, bootstrap)
+    marked = lookup(unseen, discovered, "instance", ["row"]).dropna(subset="kind")
     learned = span(F.concat(F.lit(LEARNED_PREFIX), "kind"), F.col("start"), F.col("end"))
     per_row = marked.groupBy("row").agg(F.collect_list(learned).alias("learned"))
     spans = F.concat("formatted", F.coalesce("learned", F.array()))

@@ -181,7 +181,8 @@ def _class_counts(texts: pa.Array) -> np.ndarray:
     codes = code_points("".join(texts.to_pylist()))
     alphabet = characters_up_to(codes)
     tests = [np.isin(alphabet, list(chars)) for chars in (WHITE_SPACE, SYMBOLS, PUNCTUATION)]
-    tests += [test(alphabet) for test in (np.strings.isdigit, np.strings.isupper, np.strings.isalpha)]
+    properties = (np.strings.isdigit, np.strings.isupper, np.strings.isalpha)
+    tests += [holds(alphabet) for holds in properties]
     classes = np.select(tests, range(len(tests)), len(tests)).astype(np.uint8)
     owners = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
     return _histograms(owners, classes.take(codes), len(texts), len(CHARACTER_CLASSES))

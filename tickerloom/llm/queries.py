@@ -31,7 +31,8 @@ SEQUENCE_TOKENS = 4096
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without the 50-word passages that an earlier document holds."""
     remains = remove_repeated_passages(read_documents(spark, data_dir), window_words=50)
-    return remains.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return remains.select("doc_id", "n_words", "n_removed", digest)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from tickerloom.storage.scratch import staged
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _ASSIGNMENT = rf"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]++)"
+_SERVICE_SCHEMES = r"postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|s3"
+_SERVICE_HOSTS = "api|auth|login|vault|s3|sts"
 _ADDRESS = r"""[^\s"'<>,;]++"""
 
 
@@ -43,9 +45,8 @@ WEAK = (
     Detector("candidate", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}", _looks_random, digits),
     Detector(
         "endpoint",
-        r"(?<![A-Za-z])(?i:(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|s3)://"
-        rf"|https?://(?:api|auth|login|vault|s3|sts)[.-]|(?:host(?:name)?|server|endpoint){_IS})"
-        + _ADDRESS,
+        rf"(?<![A-Za-z])(?i:(?:{_SERVICE_SCHEMES})://|https?://(?:{_SERVICE_HOSTS})[.-]"
+        rf"|(?:host(?:name)?|server|endpoint){_IS}){_ADDRESS}",
         clues=":=",
     ),
 )

@@ -67,7 +67,8 @@ def matches(text: Column, detector: Detector) -> Column:
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
     may_match = reduce(or_, map(text.contains, detector.clues))
-    return bound(F.when(may_match, F.regexp_extract_all(text, F.lit(detector.pattern), 0)), with_gaps)
+    values = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
+    return bound(F.when(may_match, values), with_gaps)
 
 
 def span(kind: Column, start: Column, end: Column) -> Column:

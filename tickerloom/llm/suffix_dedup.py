@@ -62,7 +62,7 @@ def longest_previous_factors(
     Matches under `shortest` are not followed up; they give length 0 and position -1.
     """
     before, previous = _nearest_smaller(order, common, shortest)
-    after, following = (side[::-1] for side in _nearest_smaller(order[::-1], common[::-1], shortest))
+    after, following = map(np.flip, _nearest_smaller(order[::-1], common[::-1], shortest))
     lengths, sources = np.empty_like(order), np.empty_like(order)
     lengths[order] = np.maximum(before, after)
     sources[order] = np.where(before >= after, previous, following)

@@ -43,8 +43,8 @@ def token_pieces(
     space and never merges across it: each distinct word is then encoded once, with the same ids
     at a fraction of the cost.
     """
-    definition = Path(tokenizer_path).read_text("utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "by_word": by_word})
+    tokenizer = {"definition": Path(tokenizer_path).read_text("utf-8"), "by_word": by_word}
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(partial(_cut_pieces, shared, end_id, max_length), _PIECES)
 
@@ -108,13 +108,13 @@ def _cut_pieces(
         for part in by_size(batch["text"], _SLICE_BYTES):
             encoded = _worker_encoder(shared).encode(batch["text"][part])
             offsets = encoded.offsets.to_numpy().astype(np.int64)
-            ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4", copy=False)
+            ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
             totals = np.diff(offsets) + 1
             owners, places = members(-(-totals // max_length))
             starts = places * max_length
             lengths = np.minimum(totals[owners] - starts, max_length)
             edges = (ID_BYTES * offsets_of(lengths)).astype(np.int32)
-            buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids)]
+            buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4", copy=False))]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][part].take(owners),
