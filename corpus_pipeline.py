@@ -5,11 +5,13 @@ the last return the columns of `documents` and leave out any others. Null, empty
 values are treated as each operator describes, and no documents give no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.llm import exact_dedup, mixing, quality, queries, simhash
 from tickerloom.llm.corpus import DOCUMENT_COLUMNS, read_documents
-from tickerloom.storage.scratch import staged
+from tickerloom.storage.scratch import releasing_shuffles, spooled, staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder."""
+    """Apply all stages to the folder's documents, writing each result to the shared folder.
+
+    Only the last result outlasts the call.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with releasing_shuffles(spark), ExitStack() as tables:
+        for _, stage in earlier:
+            docs = tables.enter_context(spooled(stage(spark, docs, sf_dir)))
+        return staged(last(spark, docs, sf_dir))
