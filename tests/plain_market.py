@@ -47,7 +47,7 @@ class Market:
 
     @cached_property
     def panel(self):
-        """Prices that have metrics, by ticker and date; `move` and `standing` are exact percents."""
+        """Prices with metrics, by ticker and date; `move` and `standing` are exact percents."""
 
         def percent(fraction):
             return None if fraction is None else 100 * Fraction(fraction)

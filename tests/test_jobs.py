@@ -168,7 +168,8 @@ def test_one_bar_rewrites_only_the_bucket_of_its_stock(spark, odd_dir, target, j
     after = job(one_bar(spark), target)
     ((month, bucket),) = rewritten_cells(before, after, "daily_prices")
     assert month == "2023-11" and len({cell.bucket for cell in after.cells("daily_prices")}) > 1
-    assert {cell.bucket for cell in rewritten_cells(before, after, "performance_metrics")} <= {bucket}
+    metric_cells = rewritten_cells(before, after, "performance_metrics")
+    assert {cell.bucket for cell in metric_cells} <= {bucket}
 
 
 def test_a_one_month_query_lists_one_month_of_files(spark, odd_dir, target):
@@ -182,7 +183,9 @@ def test_daily_bars_are_in_series_order_across_their_files(spark, odd_dir, targe
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     feed_queries.daily_bar_dedup(spark, odd_dir, target)
     parts = sorted(Path(target).glob("daily_bars/*/part-*"))
-    keys = [row for part in parts for row in rows_of(pq.read_table(part, columns=["ticker", "date"]))]
+    keys = [
+        row for part in parts for row in rows_of(pq.read_table(part, columns=["ticker", "date"]))
+    ]
     assert len(parts) > 1 and keys == [bar("ticker", "date") for bar in Market(odd_dir).bars]
 
 
@@ -230,6 +233,8 @@ def test_wide_sector_matrix_has_a_column_for_every_spelling(spark, odd_dir, empt
 
 def test_many_sectors_still_make_one_wide_table(spark):
     sector = F.col("id").cast("string").alias("sector")
-    days = spark.range(1_100).select(F.current_date().alias("date"), sector, F.col("id").alias("avg_return"))
+    days = spark.range(1_100).select(
+        F.current_date().alias("date"), sector, F.col("id").alias("avg_return")
+    )
     (row,) = matrices.wide_sectors(days).drop("date").collect()
     assert row.asDict() == {str(number): number for number in range(1_100)}

@@ -144,7 +144,9 @@ def test_no_name_is_hidden_or_taken_for_a_pattern(spark, tmp_path):
 
 def test_deep_nesting_loses_no_record(spark):
     flow, block = "[a: " * 1_500 + "1" + "]" * 1_500, "- " * 3_000
-    decoded = decode(spark, deep=f"- {{ticker: A, notes: {flow}}}\n- ticker: B\n  notes:\n  {block}x")
+    decoded = decode(
+        spark, deep=f"- {{ticker: A, notes: {flow}}}\n- ticker: B\n  notes:\n  {block}x"
+    )
     assert_same_rows(decoded.select("position", "ticker"), [(1, "A"), (2, "B")])
 
 

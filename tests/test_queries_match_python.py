@@ -41,7 +41,9 @@ def plain(rows_of_market):
 
 
 def expected_rows(name, market):
-    rows = [tuple(float(v) if type(v) is Fraction else v for v in row) for row in PLAIN[name](market)]
+    rows = [
+        tuple(float(v) if type(v) is Fraction else v for v in row) for row in PLAIN[name](market)
+    ]
     assert rows
     return rows
 
@@ -56,8 +58,8 @@ def average_close(rows, end, bars):
 
 def rsi(rows, end):
     changes = [b.close - a.close for a, b in pairwise(rows[max(end - 15, 0) : end])]
-    moved = sum(map(abs, changes))
-    return 100 * Fraction(sum(max(change, 0) for change in changes)) / Fraction(moved) if moved else None
+    rises, moved = sum(max(change, 0) for change in changes), sum(map(abs, changes))
+    return 100 * Fraction(rises) / Fraction(moved) if moved else None
 
 
 def change(before, after):
@@ -109,7 +111,9 @@ def daily_market_breadth(market):
     standings = {}
     for date, rows in sorted(grouped(market.panel, lambda row: row.date).items()):
         for row in rows:
-            standings[row.ticker] = standings.get(row.ticker) if row.standing is None else row.standing
+            standings[row.ticker] = (
+                standings.get(row.ticker) if row.standing is None else row.standing
+            )
         green, red = (
             mean([100 * (value is not None and (value > 0) == up) for value in standings.values()])
             for up in (True, False)
@@ -129,7 +133,9 @@ def quarterly_rankings(market):
 
 @plain
 def rebased_past_year_returns(market):
-    moves = {ticker: present(rows) for ticker, rows in by_ticker(past_year(market)) if present(rows)}
+    moves = {
+        ticker: present(rows) for ticker, rows in by_ticker(past_year(market)) if present(rows)
+    }
     for rank, ticker, added in ranking({ticker: sum(own) for ticker, own in moves.items()}):
         compounded = 100 * (math.prod(1 + move / 100 for move in moves[ticker]) - 1)
         yield ticker, len(moves[ticker]), added, compounded, rank
@@ -143,7 +149,9 @@ def mover_persistence(market):
     }
     for month, (side, sign) in product(months, MOVER_SIDES.items()):
         if later := months.get(month_after(month)):
-            now, then = ({row[1] for row in ranking(own, 5, sign)} for own in (months[month], later))
+            now, then = (
+                {row[1] for row in ranking(own, 5, sign)} for own in (months[month], later)
+            )
             traded = [later[ticker] for ticker in now & later.keys()]
             yield month, side, len(traded), len(now & then), mean(traded), mean(later.values())
 
@@ -153,7 +161,9 @@ def sector_leaders(market):
     known = [row for row in market.panel if row.standing is not None]
     for sector, rows in grouped(known, lambda row: row.sector).items():
         standings = {ticker: standing(own) for ticker, own in by_ticker(rows)}
-        yield from ((sector, *row, row[2] - mean(standings.values())) for row in ranking(standings, 3))
+        yield from (
+            (sector, *row, row[2] - mean(standings.values())) for row in ranking(standings, 3)
+        )
 
 
 @plain
@@ -215,13 +225,16 @@ def indicator_screener(market):
         moves = [100 * move for pair in pairwise(rows[-31:]) if (move := change(*pair)) is not None]
         averages = (average_close(rows, len(rows), bars) for bars in (20, 50))
         spread = stdev(moves) if len(moves) == 30 else None
-        yield *rows[-1]("ticker", "sector", "date", "close"), *averages, rsi(rows, len(rows)), spread
+        latest = rows[-1]("ticker", "sector", "date", "close")
+        yield *latest, *averages, rsi(rows, len(rows)), spread
 
 
 @plain
 def rsi_extreme_episodes(market):
     def zone(value):
-        return None if value is None or 30 <= value <= 70 else ["oversold", "overbought"][value > 70]
+        if value is None or 30 <= value <= 70:
+            return None
+        return "overbought" if value > 70 else "oversold"
 
     for ticker, rows in market.series.items():
         zoned = (row.but(zone=zone(rsi(rows, end))) for end, row in enumerate(rows, 1))
@@ -248,7 +261,8 @@ def smoothed_indicators(market):
             fast, slow = fast + 2 / 21 * (close - fast), slow + 2 / 51 * (close - slow)
             gains = (13 * gains + max(close - previous, 0)) / 14
             losses, previous = (13 * losses + max(previous - close, 0)) / 14, close
-            yield ticker, date, fast, slow, 100 * gains / (gains + losses) if gains + losses else None
+            strength = 100 * gains / (gains + losses) if gains + losses else None
+            yield ticker, date, fast, slow, strength
 
 
 @plain
@@ -273,7 +287,9 @@ def max_drawdown(market):
 
 @plain
 def market_beta(market):
-    index = {day: mean(present(rows)) for day, rows in grouped(market.panel, lambda r: r.date).items()}
+    index = {
+        day: mean(present(rows)) for day, rows in grouped(market.panel, lambda r: r.date).items()
+    }
     for ticker, rows in market.histories.items():
         own, whole = present(rows), [index[row.date] for row in rows if row.move is not None]
         if len(set(whole)) < 2:
@@ -367,7 +383,8 @@ def bar_revision_history(market):
         )
         states = [next(run) for _, run in groupby(known, lambda row: row(*BAR_VALUES))]
         for version, (row, following) in enumerate(pairwise([*states, None]), 1):
-            yield *key, version, row.since, following and following.since, *row("bar_id", *BAR_VALUES)
+            until = following and following.since
+            yield *key, version, row.since, until, *row("bar_id", *BAR_VALUES)
 
 
 @plain
@@ -434,7 +451,9 @@ def warehouse_integrity_audit(market):
         "price_not_positive": [key for key, row in prices.items() if min(row(*PRICE_COLUMNS)) <= 0],
         "negative_volume": [key for key, row in prices.items() if row.volume < 0],
         "stock_without_prices": [(stock, None) for stock in ids - {key[0] for key in prices}],
-        "ticker_length": [(stock, None) for ticker, stock in market.ids.items() if len(ticker) > 10],
+        "ticker_length": [
+            (stock, None) for ticker, stock in market.ids.items() if len(ticker) > 10
+        ],
     }
     return [(rule, *key) for rule, keys in broken.items() for key in keys]
 
@@ -472,7 +491,9 @@ def stream_latest_metrics(market):
 @plain
 def stream_monthly_movers(market):
     for month, bars in grouped(market.bars, month_of).items():
-        sums = {name: 100.0 * sum(bar.metrics[0] or 0 for bar in own) for name, own in by_ticker(bars)}
+        sums = {
+            name: 100.0 * sum(bar.metrics[0] or 0 for bar in own) for name, own in by_ticker(bars)
+        }
         for side, sign in MOVER_SIDES.items():
             yield from ((month, side, *row) for row in ranking(sums, 5, sign))
 
@@ -481,9 +502,11 @@ def stream_monthly_movers(market):
 def stream_feed_monitor(market):
     for day, rows in grouped(market.price_bars, lambda row: row.received_at.date()).items():
         records = {row.bar_id: row for row in rows}.values()
-        delays = [(day - row.bar_time.date()).days for row in records if row.ticker and row.bar_time]
-        counts = len(rows), len(records), len(records) - len(delays), sum(days > 0 for days in delays)
-        yield day, *counts, max(delays, default=None)
+        delays = [
+            (day - row.bar_time.date()).days for row in records if row.ticker and row.bar_time
+        ]
+        unusable, late = len(records) - len(delays), sum(days > 0 for days in delays)
+        yield day, len(rows), len(records), unusable, late, max(delays, default=None)
 
 
 @plain

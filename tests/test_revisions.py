@@ -21,7 +21,9 @@ def test_a_version_starts_only_when_the_known_values_change(spark, tmp_path):
     feed += [record(4, 11, 13, 9.0), record(5, 11, 13, 6.0), *[record(6, 12, 14, 5.0)] * 2]
     tables = write_tables(tmp_path / "tables", price_bars=feed)
     history = bar_revision_history(spark, tables)["version", "valid_from", "valid_to", "bar_id"]
-    assert_same_rows(history, [(1, at(10), at(13), 1), (2, at(13), at(14), 5), (3, at(14), None, 6)])
+    assert_same_rows(
+        history, [(1, at(10), at(13), 1), (2, at(13), at(14), 5), (3, at(14), None, 6)]
+    )
     assert_same_rows(bar_revision_history(spark, tables, clock=at(13)).select("close"), [(6,)])
 
 
@@ -29,7 +31,9 @@ def test_feed_and_files_are_compared_to_the_cent(spark, tmp_path, target):
     def record(ticker, close, volume="7", date="2024-01-02"):
         return f"- {{ticker: {ticker}, date: {date}, open: 1, close: {close}, volume: {volume}}}\n"
 
-    closes = {"TIE": 1.005, "NEG": -2.675, "HUGE": 1e300, "OFF": 1.004, "GAP": float("nan"), "FEED": 1}
+    closes = {
+        "TIE": 1.005, "NEG": -2.675, "HUGE": 1e300, "OFF": 1.004, "GAP": float("nan"), "FEED": 1
+    }
     feed = [(n, t, at(0), 1.0, None, None, closes[t], 7, at(1)) for n, t in enumerate(closes)]
     files = {
         "_late/[a] 15:30.yaml": record("TIE", 9) + record("NEG", -2.68) + record("HUGE", "1e300"),

@@ -49,7 +49,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
 
 
 def pairs_within_reach(reach: np.ndarray) -> Iterator[np.ndarray]:
-    """Each row with every later row before its `reach`, as two rows of indices, one gap at a time."""
+    """Each row with every later row before its `reach`: two rows of indices for each gap."""
     left, gap = np.arange(len(reach)), 1
     while (left := left[left + gap < reach[left]]).size:
         yield np.array([left, left + gap])

@@ -113,7 +113,7 @@ def _as_bits(flags: np.ndarray) -> np.ndarray:
 
 
 def _hyperplanes(number: int, sessions: int) -> np.ndarray:
-    """A window's normals, in orthogonal groups, which estimate angles better than independent ones."""
+    """A window's normals, in orthogonal groups, which lowers the error of estimated angles."""
     shape = (math.ceil(_PLANES / sessions), sessions, sessions)
     rotations = np.linalg.qr(np.random.default_rng([_SEED, number]).standard_normal(shape)).Q
     return np.hstack(rotations)[:, :_PLANES]
@@ -130,7 +130,8 @@ def _sketch(search: _Search, batches: Batches) -> Iterator[pa.RecordBatch]:
             means = np.nansum(values, axis=1) / np.maximum(present.sum(axis=1), 1)
             varies = np.fmin.reduce(values, axis=1) < np.fmax.reduce(values, axis=1)
             centred = np.nan_to_num(values - means[:, None]) * varies[:, None]
-            sketch["sides"][:, number] = _as_bits(centred @ _hyperplanes(number, values.shape[1]) > 0)
+            normals = _hyperplanes(number, values.shape[1])
+            sketch["sides"][:, number] = _as_bits(centred @ normals > 0)
             sketch["sessions"][:, number] = _as_bits(present)
             sketch["length"][:, number] = np.linalg.norm(centred, axis=1)
         traded = np.bitwise_count(sketch["sessions"])

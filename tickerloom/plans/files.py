@@ -65,7 +65,10 @@ def feed_file_reconciliation(
 
     The files are those of the folder tree `prices`, or else of the table `vendor_files`.
     """
-    files = read_price_folder(spark, prices) if prices else read_table(spark, data_dir, "vendor_files")
+    if prices:
+        files = read_price_folder(spark, prices)
+    else:
+        files = read_table(spark, data_dir, "vendor_files")
     target = target_or_fresh(spark, target, "reconciliation")
     published = write_reconciliation(read_feed(spark, data_dir), files, target, date_format)
     return published.read("reconciliation")

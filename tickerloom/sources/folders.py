@@ -41,7 +41,8 @@ class Folder:
     def listing(self, *suffixes: str) -> DataFrame:
         """The `path` of each file with one of the suffixes. Each level is listed side by side."""
         entries = self._spark.range(0, 1, 1, 1).select(
-            F.lit(self._only_file or "").alias("path"), F.lit(not self._only_file).alias("is_folder")
+            F.lit(self._only_file or "").alias("path"),
+            F.lit(not self._only_file).alias("is_folder"),
         )
         levels, children = [entries], partial(_children, self._root)
         while not (folders := entries.where("is_folder")).isEmpty():

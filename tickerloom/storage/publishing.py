@@ -106,7 +106,7 @@ class Snapshot:
         return F.pmod(F.xxhash64(stock), F.lit(self.buckets))
 
     def cells_in(self, rows: DataFrame, layout: Layout) -> set[Cell]:
-        """The cells that the rows fall into: no more than the calendar's months times the buckets."""
+        """The cells that the rows fall into: at most the calendar's months times the buckets."""
         levels = self._levels(rows, layout)
         columns = (levels.get(name, F.lit(None)).alias(name) for name in BY_MONTH_AND_STOCK)
         return {Cell(*cell) for cell in rows.select(*columns).distinct().collect()}

@@ -52,8 +52,8 @@ def start_folder_stream(
             new = present.join(draft.read("seen_files"), "path", "left_anti")
             if new.isEmpty():
                 return
-            taken = draft.append("seen_files", new.limit(files_per_batch) if files_per_batch else new)
-            step(draft, folder.read(taken))
+            taken = new.limit(files_per_batch) if files_per_batch else new
+            step(draft, folder.read(draft.append("seen_files", taken)))
             draft.publish()
 
     ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
