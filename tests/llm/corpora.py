@@ -31,7 +31,7 @@ CLASHING_NAMES = (
     "survives target text_hash weight word"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "ÄB c 𝔸 É\x0bz\x0c\x1c\x85\x00", "same " * 9]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "ÄB\u00a0c\u2003𝔸 É\x0bz\x0c\x1c\x85\x00", "same " * 9]
 
 
 def table_of(rows):

@@ -46,7 +46,7 @@ def assert_valid_layout(layout, rows, capacity=4_096):
     ("tokenizer", "by_word"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)]
 )
 def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizer, by_word):
-    texts = [*ODD_TEXTS, "It's  ΟΔΟΣ e ́é <|endoftext|>x 'll\n12,5", prose(0, 200)]
+    texts = [*ODD_TEXTS, "It's  ΟΔΟΣ e \u0301e\u0301 <|endoftext|>x 'll\n12,5", prose(0, 200)]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     docs = with_clashing_columns(documents(spark, rows))
     pieces = token_pieces(docs, tokenizer_file(tokenizer), 2, 16, by_word)

@@ -7,10 +7,11 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, write_documents
 from tests.llm.test_packing import assert_valid_layout
 from tickerloom.llm.corpus import DOCUMENT_COLUMNS
+from tickerloom.session import RECOMMENDED_SETTINGS
 from tickerloom.storage.scratch import staged
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, settings):
     clean = [(n, prose(n, 150), "aa", ["a", "b", "b", None][n % 4], None) for n in range(10, 50)]
     clean += [(None, prose("no id", 150), None, "a", 5), (60, prose("long", 9_000), "aa", "c", 5)]
     near_copies = [(61, f"{clean[-1][1]} more", "aa", "c", 5)]
@@ -29,7 +30,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(unlike, clean)
     assert set(mixed) <= set(clean) and set(Counter(mixed).values()) == {1, 2}
     assert_valid_layout(layout, [row[:2] for row in mixed])
-    assert_same_rows(corpus_pipeline.run(spark, write_documents(tmp_path, rows)), layout)
+
+    # The command line tunes the shared session; naming its settings here undoes that afterwards.
+    settings(RECOMMENDED_SETTINGS)
+    output, lengths = str(tmp_path / "sequences"), Counter()
+    corpus_pipeline.main(["--tables", write_documents(tmp_path, rows), "--output", output])
+    for _, _, length, _, _, sequence, _ in layout:
+        lengths[sequence] += length
+    assert_same_rows(spark.read.parquet(output).select("sequence_id", "length"), lengths.items())
 
 
 def test_no_documents_give_no_sequences(spark, empty_corpus_dir):

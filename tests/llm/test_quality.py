@@ -34,7 +34,7 @@ def test_distance_runs_from_zero_to_one():
 
 def test_counts_match_brute_force_on_random_texts(spark):
     rng = random.Random(0)
-    parts = ["a", "b", "#", "é<", " ", " ", "\n", "\r\n", "\t", " "]
+    parts = ["a", "b", "#", "é<", " ", " ", "\n", "\r\n", "\t", "\u00a0"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randrange(300))) for _ in range(300))]
     judged = quality.with_quality(documents(spark, enumerate(texts)), {})
     expected = [(n, *plain.quality_counts(text)) for n, text in enumerate(texts)]

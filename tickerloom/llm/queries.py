@@ -10,7 +10,7 @@ from tickerloom.llm import mixing, pii, quality, spans
 from tickerloom.llm.corpus import read_documents, whole_text, word_count
 from tickerloom.llm.exact_dedup import copy_groups
 from tickerloom.llm.language_id import train_language_model, with_languages
-from tickerloom.llm.packing import pack
+from tickerloom.llm.packing import assemble_sequences, pack
 from tickerloom.llm.secret_scan import STRONG_KINDS, find_secrets
 from tickerloom.llm.simhash import near_copy_classes
 from tickerloom.llm.substring_dedup import remove_repeated_passages
@@ -107,9 +107,18 @@ def mix_plan(sources: DataFrame) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The production packing of any documents, with a checksum in place of each piece's ids."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS, by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
+    pieces = _pieces(docs).select("doc_id", "start", "length", checksum, "doc_tokens")
+    return pack(pieces, SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The production packing of any documents, as padded sequences of ids."""
+    return assemble_sequences(pack(_pieces(docs), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS, by_word=True)
 
 
 def _span_report(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
