@@ -5,14 +5,19 @@ the last return the columns of `documents` and leave out any others. Null, empty
 values are treated as each operator describes, and no documents give no rows.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.llm import exact_dedup, mixing, quality, queries, simhash
 from tickerloom.llm.corpus import DOCUMENT_COLUMNS, read_documents
+from tickerloom.session import build_session
 from tickerloom.storage.scratch import releasing_shuffles, spooled, staged
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike every language of the corpus."""
@@ -51,14 +56,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder.
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = tuple(STAGES)) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result to the shared folder.
 
     Only the last result outlasts the call.
     """
     docs = read_documents(spark, sf_dir)
-    *earlier, (_, last) = STAGES
+    *earlier, (_, last) = stages
     with releasing_shuffles(spark), ExitStack() as tables:
         for _, stage in earlier:
             docs = tables.enter_context(spooled(stage(spark, docs, sf_dir)))
         return staged(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write the padded sequences themselves, in place of their layout."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences as Parquet")
+    args = parser.parse_args(argv)
+    stages = [*STAGES[:-1], ("sequences", lambda _, docs, __: queries.training_sequences(docs))]
+    run(build_session("corpus pipeline"), args.tables, stages).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
