@@ -1,6 +1,6 @@
 """Helpers for work inside tasks, which handle Arrow data in slices of a bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ from tickerloom.operators.buckets import run_starts
 
 SLICE_BYTES = 2 << 20
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def by_size(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of the texts, each of at most `size` bytes plus one text."""
@@ -20,16 +22,38 @@ def by_size(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
+def in_slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
+    """The batches in slices of about `size` bytes of `text`.
+
+    A worker outlives its task, and Arrow would hold on to the most memory that it ever needed, so
+    that memory is handed back after each slice.
+    """
+    for batch in batches:
+        for part in by_size(batch["text"], size):
+            yield batch[part]
+            pa.default_memory_pool().release_unused()
+
+
+def by_language(batches: Batches) -> Iterator[tuple[pa.Scalar, Iterator[pa.Array]]]:
+    """For each batch and value of `lang` in it, that value and its texts in slices."""
+    for batch in batches:
+        langs = batch["lang"].dictionary_encode(null_encoding="encode")
+        for index, lang in enumerate(langs.dictionary):
+            own = batch.filter(pc.equal(langs.indices, index))
+            yield lang, (part["text"] for part in in_slices([own]))
+
+
 def map_texts(
     text: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_BYTES
 ) -> Column:
     """Apply a function of many texts to a column without nulls, a slice at a time."""
 
     @F.arrow_udf(result_type)
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in by_size(texts, size)])
+    def apply(texts: pa.Array) -> pa.Array:
+        slices = in_slices([pa.record_batch({"text": texts})], size)
+        return pa.concat_arrays([kernel(part["text"]) for part in slices])
 
-    return in_slices(text)
+    return apply(text)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -5,7 +5,7 @@ and each scores it by the likelihood of its hashed character n-grams. The best p
 scores, paying a penalty for each change of language, divides the text into spans.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import (
-    by_size,
+    Batches,
+    by_language,
     characters_up_to,
     code_points,
     map_texts,
@@ -169,20 +170,17 @@ def _features(codes: np.ndarray) -> Iterator[np.ndarray]:
         yield hashes >> (32 - _FEATURE_BITS)
 
 
-def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in pc.unique(batch["lang"]):
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            counts = np.zeros(_FEATURES + _SCRIPT_CODES, np.int64)
-            for part in by_size(texts):
-                codes, scripts = _letters(texts[part])
-                is_letter = scripts > 0
-                counts[_FEATURES:] += np.bincount(scripts[is_letter], minlength=_SCRIPT_CODES)
-                for grams in _features(codes):
-                    counts[:_FEATURES] += np.bincount(grams[is_letter[1:-1]], minlength=_FEATURES)
-            seen = np.flatnonzero(counts)
-            columns = {"lang": pa.repeat(lang, len(seen)), "feature": seen, "count": counts[seen]}
-            yield pa.record_batch(columns)
+def _tally(batches: Batches) -> Batches:
+    for lang, slices in by_language(batches):
+        counts = np.zeros(_FEATURES + _SCRIPT_CODES, np.int64)
+        for codes, scripts in map(_letters, slices):
+            is_letter = scripts > 0
+            counts[_FEATURES:] += np.bincount(scripts[is_letter], minlength=_SCRIPT_CODES)
+            for grams in _features(codes):
+                counts[:_FEATURES] += np.bincount(grams[is_letter[1:-1]], minlength=_FEATURES)
+        seen = np.flatnonzero(counts)
+        columns = {"lang": pa.repeat(lang, len(seen)), "feature": seen, "count": counts[seen]}
+        yield pa.record_batch(columns)
 
 
 def _word_scores(

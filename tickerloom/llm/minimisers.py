@@ -14,7 +14,7 @@ What a unit is (a word, a byte) and which windows go is up to a `WindowRule`.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import by_size, members, offsets_of
+from tickerloom.llm.batches import Batches, in_slices, members, offsets_of
 from tickerloom.llm.corpus import identity, whole_text
 from tickerloom.operators.buckets import run_starts, whole_groups
 from tickerloom.operators.skew import with_group_totals
@@ -47,8 +47,6 @@ _PACKED_RUNS = f"{_PLACE_TYPES}, windows BIGINT, bucket BIGINT, is_split BOOLEAN
 _FINDINGS = f"{_PLACE_TYPES}, end BIGINT, digest BINARY"
 _REMAINS = "doc_id BIGINT, n_units BIGINT, starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, kept BINARY"
 
-Batches = Iterable[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class WindowRule(ABC):
@@ -165,12 +163,8 @@ def _cuts(findings: DataFrame, rule: WindowRule) -> DataFrame:
     return judged.where("goes").groupBy(*DOCUMENT).agg(cuts)
 
 
-def _slices(batches: Batches) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in by_size(batch["text"]))
-
-
 def _find_runs(rule: WindowRule, batches: Batches) -> Batches:
-    for batch in _slices(batches):
+    for batch in in_slices(batches):
         blocks, owners = [], []
         for owner, text in enumerate(batch["text"].to_pylist()):
             units = rule.units(text)
@@ -187,7 +181,7 @@ def _find_runs(rule: WindowRule, batches: Batches) -> Batches:
 
 
 def _cut_runs(rule: WindowRule, batches: Batches) -> Batches:
-    for batch in _slices(batches):
+    for batch in in_slices(batches):
         routes = pa.RecordBatch.from_struct_array(batch["routes"].flatten())
         counts = pc.list_value_length(batch["routes"]).to_numpy()
         starts = routes["start"].to_numpy()
@@ -255,7 +249,7 @@ def _findings(
 
 
 def _apply_cuts(rule: WindowRule, batches: Batches) -> Batches:
-    for batch in _slices(batches):
+    for batch in in_slices(batches):
         cuts = batch["cuts"].flatten()
         ranges = np.column_stack([cuts.field("start").to_numpy(), cuts.field("end").to_numpy()])
         counts = pc.list_value_length(batch["cuts"]).fill_null(0).to_numpy()

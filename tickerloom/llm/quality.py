@@ -6,7 +6,6 @@ Learning the references shuffles only counts, and judging documents shuffles not
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,7 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import by_size, characters_up_to, code_points, map_texts, split_words
+from tickerloom.llm.batches import (
+    Batches,
+    by_language,
+    characters_up_to,
+    code_points,
+    map_texts,
+    split_words,
+)
 from tickerloom.llm.corpus import whole_text
 from tickerloom.operators.skew import spare_name
 from tickerloom.storage.scratch import spooled
@@ -35,7 +41,7 @@ MAX_LANGUAGES = 2_000
 
 _REPEAT_WINDOW = 3
 _MEASURES = ", ".join([*(f"{n} BIGINT" for n in COUNTS), *(f"{n} DOUBLE" for n in DISTANCES)])
-_TALLIES = "lang STRING, word STRING, class INT, permille INT, count BIGINT"
+_TALLIES = "lang STRING, word STRING, char_class BIGINT, permille BIGINT, count BIGINT"
 
 
 @dataclass(frozen=True)
@@ -77,11 +83,11 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> R
     """
     texts = docs.select(F.col("lang").cast("string"), F.make_valid_utf8(whole_text()).alias("text"))
     tallies = texts.mapInArrow(partial(_tally, rules.min_words), _TALLIES)
-    summed = tallies.groupBy("lang", "word", "class", "permille").agg(F.sum("count").alias("count"))
-    with spooled(summed) as totals:
+    by_key = tallies.groupBy("lang", "word", "char_class", "permille")
+    with spooled(by_key.agg(F.sum("count").alias("count"))) as totals:
         medians = (
-            totals.dropna(subset="class")
-            .groupBy("lang", "class")
+            totals.dropna(subset="char_class")
+            .groupBy("lang", "char_class")
             .agg(F.percentile("permille", 0.5, F.col("count")), F.sum("count").alias("documents"))
         )
         bound = MAX_LANGUAGES * len(CHARACTER_CLASSES)
@@ -194,36 +200,28 @@ def _plain_forms(words: pa.Array) -> pa.Array:
     return pc.if_else(pc.utf8_is_alpha(forms), forms, "")
 
 
-def _tally(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(min_words: int, batches: Batches) -> Batches:
     """Per language, counts of words and counts of documents by their share of each class."""
-    schema = pa.schema(
-        dict(lang=pa.string(), word=pa.string())
-        | {"class": pa.int32(), "permille": pa.int32(), "count": pa.int64()}
-    )
-
-    def rows(lang: pa.Scalar, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-        size = len(columns["count"])
-        columns["lang"] = pa.repeat(lang, size)
-        arrays = [pa.array(columns.get(name, pa.nulls(size))) for name in schema.names]
-        return pa.record_batch(arrays, schema.names).cast(schema)
-
-    for batch in batches:
-        langs = batch["lang"].dictionary_encode(null_encoding="encode")
-        for index, lang in enumerate(langs.dictionary):
-            own = batch["text"].filter(pc.equal(langs.indices, index))
-            for texts in (own[part] for part in by_size(own)):
-                words, owners = split_words(texts)
-                counted = np.bincount(owners, minlength=len(texts)) >= max(min_words, 1)
-                forms = _plain_forms(words.dictionary).dictionary_encode()
-                used = forms.indices.to_numpy()[words.indices.to_numpy()[counted[owners]]]
-                counts = np.bincount(used)
-                seen = np.flatnonzero(counts)
-                yield rows(lang, word=forms.dictionary.take(seen), count=counts[seen])
-                permilles = np.rint(1000 * _shares(_class_counts(texts)[counted])).astype(int)
-                cells = permilles * len(CHARACTER_CLASSES) + np.arange(len(CHARACTER_CLASSES))
-                cells, counts = np.unique(cells, return_counts=True)
-                permille, index = np.divmod(cells, len(CHARACTER_CLASSES))
-                yield rows(lang, permille=permille, count=counts, **{"class": index})
+    width = len(CHARACTER_CLASSES)
+    for lang, slices in by_language(batches):
+        for texts in slices:
+            words, owners = split_words(texts)
+            counted = np.bincount(owners, minlength=len(texts)) >= max(min_words, 1)
+            forms = _plain_forms(words.dictionary).dictionary_encode()
+            used = words.indices.to_numpy()[counted[owners]]
+            counts = np.bincount(forms.indices.to_numpy()[used])
+            seen = np.flatnonzero(counts)
+            yield _tally_rows(lang, counts[seen], word=forms.dictionary.take(seen))
+
+            permilles = np.rint(1000 * _shares(_class_counts(texts)[counted])).astype(int)
+            cells, counts = np.unique(permilles * width + np.arange(width), return_counts=True)
+            yield _tally_rows(lang, counts, char_class=cells % width, permille=cells // width)
+
+
+def _tally_rows(lang: pa.Scalar, count: np.ndarray, **key: np.ndarray | pa.Array) -> pa.RecordBatch:
+    text, number = (pa.nulls(len(count), kind) for kind in (pa.string(), pa.int64()))
+    blank = {"word": text, "char_class": number, "permille": number}
+    return pa.record_batch({"lang": pa.repeat(lang, len(count)), **(blank | key), "count": count})
 
 
 def _measure(references: list[Reference], texts: pa.Array) -> pa.StructArray:

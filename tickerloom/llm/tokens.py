@@ -1,7 +1,6 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -13,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickerloom.llm.batches import by_size, members, offsets_of, split_words
+from tickerloom.llm.batches import Batches, by_size, in_slices, members, offsets_of, split_words
 from tickerloom.llm.corpus import whole_text
 
 ID_BYTES = 4
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _ENCODE_BYTES = 64 << 10
 _REMEMBERED_WORDS = 1 << 20
 _ID_LISTS = pa.list_(pa.uint32())
@@ -101,26 +100,23 @@ def _worker_encoder(shared: Broadcast) -> _TextEncoder | _WordEncoder:
     return local["encoder"]
 
 
-def _cut_pieces(
-    shared: Broadcast, end_id: int, max_length: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in by_size(batch["text"], _SLICE_BYTES):
-            encoded = _worker_encoder(shared).encode(batch["text"][part])
-            offsets = encoded.offsets.to_numpy().astype(np.int64)
-            ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
-            totals = np.diff(offsets) + 1
-            owners, places = members(-(-totals // max_length))
-            starts = places * max_length
-            lengths = np.minimum(totals[owners] - starts, max_length)
-            edges = (ID_BYTES * offsets_of(lengths)).astype(np.int32)
-            buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4", copy=False))]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][part].take(owners),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": totals[owners],
-                    "ids": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
-                }
-            )
+def _cut_pieces(shared: Broadcast, end_id: int, max_length: int, batches: Batches) -> Batches:
+    for batch in in_slices(batches, _SLICE_BYTES):
+        encoded = _worker_encoder(shared).encode(batch["text"])
+        offsets = encoded.offsets.to_numpy().astype(np.int64)
+        ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4", copy=False)
+        totals = np.diff(offsets) + 1
+        owners, places = members(-(-totals // max_length))
+        starts = places * max_length
+        lengths = np.minimum(totals[owners] - starts, max_length)
+        edges = (ID_BYTES * offsets_of(lengths)).astype(np.int32)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids)]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners),
+                "start": starts,
+                "length": lengths,
+                "doc_tokens": totals[owners],
+                "ids": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
+            }
+        )
