@@ -1,5 +1,6 @@
 """Tokens survive the round trip through pieces and sequences, and little is padding."""
 
+import random
 import zlib
 from collections import defaultdict
 
@@ -47,6 +48,8 @@ def assert_valid_layout(layout, rows, capacity=4_096):
 )
 def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizer, by_word):
     texts = [*ODD_TEXTS, "It's  ΟΔΟΣ e \u0301e\u0301 <|endoftext|>x 'll\n12,5", prose(0, 200)]
+    rng, parts = random.Random(0), [*"AbsÉİßǅ.,'!<|1 \u0301", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts += ["".join(rng.choices(parts, k=rng.randrange(8))) for _ in range(3_000)]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     docs = with_clashing_columns(documents(spark, rows))
     pieces = token_pieces(docs, tokenizer_file(tokenizer), 2, 16, by_word)

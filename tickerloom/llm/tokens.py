@@ -1,6 +1,7 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from functools import partial
 from pathlib import Path
 
@@ -20,6 +21,7 @@ ID_BYTES = 4
 _SLICE_BYTES = 4 << 20
 _ENCODE_BYTES = 64 << 10
 _REMEMBERED_WORDS = 1 << 20
+_LATIN_LETTERS = "".join(char for char in map(chr, range(0x250)) if char.lower().isalpha())
 _ID_LISTS = pa.list_(pa.uint32())
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
@@ -38,9 +40,9 @@ def token_pieces(
     the `ids` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone.
     Every row is tokenized on its own, whatever its id. Other columns are ignored.
 
-    The tokenizer file is read here and broadcast. Set `by_word` for a tokenizer that drops white
-    space and never merges across it: each distinct word is then encoded once, with the same ids
-    at a fraction of the cost.
+    The tokenizer file is read here and broadcast. Set `by_word` for a tokenizer that ignores case,
+    drops white space and parts letters from punctuation: each distinct word is then encoded once,
+    with the same ids at a fraction of the cost.
     """
     tokenizer = {"definition": Path(tokenizer_path).read_text("utf-8"), "by_word": by_word}
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -76,7 +78,9 @@ class _WordEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words, owners = split_words(texts.cast(pa.string()))
-        encoded = self._ids_of(words.dictionary).take(words.indices)
+        halves = _stems_and_endings(words.dictionary).dictionary_encode()
+        ids = self._ids_of(halves.dictionary).take(halves.indices)
+        encoded = pa.ListArray.from_arrays(ids.offsets[::2], ids.values).take(words.indices)
         firsts = offsets_of(np.bincount(owners, minlength=len(texts)))
         return pa.ListArray.from_arrays(encoded.offsets.take(firsts), encoded.values)
 
@@ -92,6 +96,15 @@ class _WordEncoder:
         return ids.take(places)
 
 
+def _stems_and_endings(words: pa.Array) -> pa.Array:
+    """Two parts per word: its letters in lower case and its punctuation, or itself and nothing."""
+    stems = pc.ascii_lower(pc.ascii_rtrim(words, string.punctuation))
+    endings = pc.utf8_ltrim(words, _LATIN_LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(endings, string.punctuation), "")
+    halves = [pc.if_else(is_plain, stems, words), pc.if_else(is_plain, endings, "")]
+    return pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+
+
 def _worker_encoder(shared: Broadcast) -> _TextEncoder | _WordEncoder:
     """The encoder, kept in the worker's copy of the broadcast so that it serves all its tasks."""
     local = shared.value
