@@ -5,9 +5,9 @@ minimisers. Consecutive windows that share one form a run (a super-k-mer). The j
 
 1. Count runs per minimiser. A run that is alone with its minimiser repeats nothing and stays home.
 2. Cut the other runs out of their texts and send each, as one packed string, to its bucket.
-3. Judge each bucket's windows by their content; a string that copies another whole needs no
-   sorting. A frequent minimiser is dealt over many buckets of bounded size, and the windows that
-   lead those buckets then meet once more, by 128-bit digest.
+   Equal strings are reduced to the earliest, both before and after that shuffle.
+3. Judge each bucket's windows by their content. A frequent minimiser is dealt over many buckets of
+   bounded size; the windows that lead those buckets then meet once more, by 128-bit digest.
 4. Join the removed ranges to the texts, whose one shuffle also served step 2.
 
 What a unit is (a word, a byte) and which windows go is up to a `WindowRule`.
@@ -43,7 +43,10 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _PLACE_TYPES = "rank BIGINT, text_hash BIGINT, start BIGINT"
 _RUNS = f"{_PLACE_TYPES}, windows BIGINT, minimiser BIGINT, weight BIGINT"
-_PACKED_RUNS = f"{_PLACE_TYPES}, windows BIGINT, bucket BIGINT, is_split BOOLEAN, packed BINARY"
+_PACKED_RUNS = (
+    f"{_PLACE_TYPES}, windows BIGINT, bucket BIGINT, is_split BOOLEAN, is_copied BOOLEAN, "
+    "packed BINARY"
+)
 _FINDINGS = f"{_PLACE_TYPES}, end BIGINT, digest BINARY"
 _REMAINS = "doc_id BIGINT, n_units BIGINT, starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, kept BINARY"
 
@@ -98,9 +101,11 @@ def remove_repeats(
     with releasing_shuffles(docs.sparkSession):
         routes = _routes(texts, rule, runs_per_bucket)
     packed = texts.join(routes, list(DOCUMENT)).mapInArrow(partial(_cut_runs, rule), _PACKED_RUNS)
+    # Rows that are equal in id and text send the same runs, which must count once.
     buckets = (
         packed.repartition(task_count(docs.sparkSession), "bucket")
-        .dropDuplicates(["bucket", *PLACE])
+        .groupBy("bucket", *PLACE)
+        .agg(*(F.max(name).alias(name) for name in ("windows", "is_split", "is_copied", "packed")))
         .sortWithinPartitions("bucket")
     )
     findings = buckets.mapInArrow(partial(_judge_buckets, rule), _FINDINGS)
@@ -191,25 +196,43 @@ def _cut_runs(rule: WindowRule, batches: Batches) -> Batches:
             units = rule.units(text)
             packed += [rule.pack(units[start:end]) for start, end in own.tolist()]
         documents = batch.select(DOCUMENT).take(members(counts)[0])
-        yield pa.record_batch(
-            [*documents.columns, *routes.columns, pa.array(packed, pa.binary())],
-            [*DOCUMENT, *routes.column_names, "packed"],
-        )
+        added = [pa.repeat(False, len(packed)), pa.array(packed, pa.binary())]
+        names = [*DOCUMENT, *routes.column_names, "is_copied", "packed"]
+        runs = pa.table([*documents.columns, *routes.columns, *added], names)
+        yield from _settle_copies(runs).to_batches()
+
+
+def _settle_copies(runs: pa.Table) -> pa.Table:
+    """Put runs in corpus order, and settle each that equals a run of an earlier document.
+
+    Such a copy is removed whole, so it needs neither its string nor that string's bucket.
+    """
+    runs = runs.sort_by([(name, "ascending") for name in PLACE])
+    columns = {name: runs[name].combine_chunks() for name in runs.column_names}
+    strings = columns["packed"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    originals, ranks = np.unique(strings, return_index=True)[1][strings], runs["rank"].to_numpy()
+    is_copy = ranks > ranks[originals]
+    is_copied = np.bincount(originals[is_copy], minlength=len(runs)) > 0
+    columns.update(
+        bucket=runs["bucket"].to_numpy() ^ (ranks * is_copy),
+        is_copied=runs["is_copied"].to_numpy() | is_copied,
+        packed=pc.if_else(is_copy, None, columns["packed"]),
+    )
+    return pa.table(columns)
 
 
 def _judge_buckets(rule: WindowRule, batches: Batches) -> Batches:
-    for table in whole_groups(batches, "bucket", _RUNS_PER_SORT):
-        table = table.sort_by([(name, "ascending") for name in PLACE])
-        is_copy, is_copied = _copies(table)
-        runs = np.flatnonzero(is_copy)
+    for table in map(_settle_copies, whole_groups(batches, "bucket", _RUNS_PER_SORT)):
+        runs = np.flatnonzero(table["packed"].is_null())
         yield from _findings(table, runs, 0, table["windows"].to_numpy()[runs] + rule.window - 1)
+        if not len(table := table.drop_null()):
+            continue
 
-        table = table.filter(~is_copy)
         packed = table["packed"].combine_chunks()
         runs, places = members(table["windows"].to_numpy())
         removed, leads = rule.judge(packed, runs, places, table["rank"].to_numpy()[runs])
         if not rule.keep_first:
-            removed = removed | is_copied[~is_copy][runs]
+            removed = removed | table["is_copied"].to_numpy()[runs]
 
         opens = run_starts(removed) | (places == 0)
         first, last = np.flatnonzero(removed & opens), np.flatnonzero(removed & np.roll(opens, -1))
@@ -225,14 +248,6 @@ def _judge_buckets(rule: WindowRule, batches: Batches) -> Batches:
         yield from _findings(table, runs, places, places + rule.window, digests)
 
 
-def _copies(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Masks of the runs that equal one of an earlier document, and of the runs that they equal."""
-    strings = table["packed"].combine_chunks().dictionary_encode().indices.to_numpy()
-    originals, ranks = np.unique(strings, return_index=True)[1][strings], table["rank"].to_numpy()
-    is_copy = ranks > ranks[originals]
-    return is_copy, np.bincount(originals[is_copy], minlength=len(table)) > 0
-
-
 def _findings(
     table: pa.Table,
     runs: np.ndarray,
