@@ -2,7 +2,7 @@
 
 Texts are grouped by length, the groups with company by a hash of their first characters, and only
 the groups that still have company by the SHA-256 of the whole text. The first two steps shuffle
-nothing but counts. Their survivors reach the scan as a bitmap of a fixed size, so no text is
+a few numbers per row. Their survivors reach the scan as a bitmap of a fixed size, so no text is
 shuffled to be hashed; a text that hits a survivor's bit by chance costs one hash and changes no
 result.
 """
@@ -68,12 +68,12 @@ def drop_copies(
 
 def surviving_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """The pairs of `length` and `prefix` hash that two or more rows share, with those `rows`."""
-    length, prefix = _signature(prefix_chars)
-    rows = F.count("*").alias("rows")
-    counts = docs.groupBy(length.alias("length"), prefix.alias("prefix")).agg(rows)
-    by_length = {"length_rows": (F.sum, "rows")}
-    crowded = with_group_totals(counts, "length", ["prefix"], by_length, F.col("length_rows") > 1)
-    return crowded.where(F.col("rows") > 1).select("length", "prefix", "rows")
+    signatures = docs.select(*_signature(prefix_chars), F.monotonically_increasing_id())
+    rows = staged(signatures.toDF("length", "prefix", "row"))
+    size, has_company = {"rows": (F.sum, F.lit(1))}, F.col("rows") > 1
+    same_length = with_group_totals(rows, "length", ["row"], size, has_company)
+    same_prefix = same_length.groupBy("length", "prefix").agg(F.count("*").alias("rows"))
+    return same_prefix.where(has_company)
 
 
 def _signature(prefix_chars: int) -> tuple[Column, Column]:
