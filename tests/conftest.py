@@ -13,6 +13,8 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "3g")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "256")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -55,13 +57,16 @@ def data_dir(request):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(values):
         for key, value in values.items():
-            changed.append(key)
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

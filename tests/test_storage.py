@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tickerloom.operators.keyed import number_rows
 from tickerloom.operators.skew import lookup, with_group_totals
-from tickerloom.operators.star import upsert_facts
+from tickerloom.schemas import FACT_KEY
 from tickerloom.storage.database import Database
 from tickerloom.storage.publishing import (
     BY_MONTH,
@@ -46,10 +46,10 @@ def test_a_draft_is_invisible_until_published(spark, target):
 def test_a_merge_rewrites_only_touched_months_and_spares_readers(spark, target):
     first = Draft(spark, target)
     stored = facts(spark, (1, JANUARY, 1), (1, FEBRUARY, 1), (2, FEBRUARY, 1))
-    first.merge("facts", stored, upsert_facts)
+    first.upsert("facts", stored, FACT_KEY)
     before = first.publish()
     second = Draft(spark, target)
-    second.merge("facts", facts(spark, (1, FEBRUARY, None), (1, MARCH, 2)), upsert_facts)
+    second.upsert("facts", facts(spark, (1, FEBRUARY, None), (1, MARCH, 2)), FACT_KEY)
     after = second.publish()
     january = before.folders("facts", [Cell("2024-01")])
     assert january and after.folders("facts", [Cell("2024-01")]) == january

@@ -15,14 +15,13 @@ from tickerloom.operators.star import (
     price_rows,
     storable,
     unstorable,
-    upsert_facts,
     with_stock_id,
 )
-from tickerloom.schemas import FACT_TABLES, STAR_TABLES, TABLES
+from tickerloom.schemas import FACT_KEY, FACT_TABLES, STAR_TABLES, TABLES
 from tickerloom.session import run_together
 from tickerloom.sources.tables import Star, table_location
 from tickerloom.storage.publishing import BY_MONTH_AND_STOCK, BY_STOCK, WHOLE, Draft, Snapshot
-from tickerloom.storage.scratch import spooled
+from tickerloom.storage.scratch import checkpoint, spooled
 
 # Told the name of each warehouse table once it is written, before anything is published.
 Progress = Callable[[str], None]
@@ -110,28 +109,34 @@ def stage_load(
     """Write a whole load, with its quarantine and three CSV exports, into a draft.
 
     `listings` has one row per ticker. An unstorable bar counts in its ticker's metrics but enters
-    neither fact table.
+    neither fact table. All outputs are written side by side, but `progress` hears of each of the
+    three tables before the next is begun.
     """
-    report = progress or (lambda table: None)
+    listings = checkpoint(listings)
     _stage_stocks(draft, records, listings)
-    report("stocks")
-    listed = draft.read("stocks").join(listings, "ticker", "left_semi")
+    stocks = draft.read("stocks")
+    listed = stocks.join(listings, "ticker", "left_semi")
     measured = with_returns(daily_bars(records, precedence))
     with spooled(with_stock_id(measured, listed, "left")) as bars:
         stored = storable(bars)
+        merges = {
+            table: partial(draft.upsert, table, rows, FACT_KEY)
+            for table, rows in zip(FACT_TABLES, (price_rows(stored), metric_rows(stored)))
+        }
 
-        def stage_facts() -> None:
-            for table, rows in zip(FACT_TABLES, (price_rows(stored), metric_rows(stored))):
-                draft.merge(table, rows, upsert_facts)
-                report(table)
+        def merge_in_turn() -> None:
+            progress("stocks")
+            for table, merge in merges.items():
+                merge()
+                progress(table)
 
         run_together(
             draft.spark,
-            stage_facts,
+            *([merge_in_turn] if progress else merges.values()),
             partial(draft.replace, "rejected_bars", unstorable(bars)),
             partial(stage_price_export, draft, stored),
             partial(stage_metric_export, draft, stored),
-            partial(stage_stock_export, draft, draft.read("stocks")),
+            partial(stage_stock_export, draft, stocks),
         )
 
 
@@ -142,11 +147,11 @@ def _stage_stocks(draft: Draft, records: DataFrame, listings: DataFrame) -> None
 def _stage_prices(draft: Draft, bars: DataFrame) -> None:
     run_together(
         draft.spark,
-        partial(draft.merge, "daily_prices", price_rows(storable(bars)), upsert_facts),
+        partial(draft.upsert, "daily_prices", price_rows(storable(bars)), FACT_KEY),
         partial(draft.replace, "rejected_bars", unstorable(bars)),
     )
 
 
 def _stage_metrics(draft: Draft, bars: DataFrame) -> None:
     with spooled(metric_rows(with_returns(bars, "stock_id"))) as metrics:
-        draft.merge("performance_metrics", metrics, upsert_facts)
+        draft.upsert("performance_metrics", metrics, FACT_KEY)

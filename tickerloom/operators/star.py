@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import stored_metric, stored_price
 from tickerloom.functions.rules import value_problem
-from tickerloom.operators.keyed import number_rows, upsert
+from tickerloom.operators.keyed import number_rows
 from tickerloom.schemas import BAR_VALUES, FACT_KEY, METRIC_COLUMNS, PRICE_COLUMNS
 from tickerloom.sources.tables import Star
 
@@ -65,13 +65,8 @@ def metric_rows(bars: DataFrame) -> DataFrame:
     return bars.select(*FACT_KEY, *metrics)
 
 
-def upsert_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge fact rows by stock and date; the incoming row wins whole."""
-    return upsert(stored, incoming, FACT_KEY)
-
-
 def price_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The inserts and restatements that `upsert_facts` would make to stored prices."""
+    """The inserts and restatements that an upsert would make to stored prices."""
     old = stored.select(*FACT_KEY, F.struct(*BAR_VALUES).alias("old"))
     new = incoming.select(*FACT_KEY, F.struct(*BAR_VALUES).alias("new"))
     return (

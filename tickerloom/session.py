@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let the fact tables join on stock and date while they are partitioned by stock alone.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # List a few hundred folders of a table directly; a job of one task per folder takes longer.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 _PARTITION_SETTINGS = (

@@ -18,7 +18,8 @@ one writer at a time; a draft that another has overtaken refuses to publish.
 import json
 import re
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 from uuid import uuid4
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.functions.dates import month_label
+from tickerloom.operators.keyed import upsert
 from tickerloom.session import task_count
 from tickerloom.storage.csv_exports import read_export, release_export, stage_export
 from tickerloom.storage.filesystem import FileSystem
@@ -217,6 +219,21 @@ class Draft(Snapshot):
         touched = self._entries(table, cells)
         self._exchange(table, touched, combine(self._load(table, touched), incoming), layout)
 
+    def upsert(
+        self,
+        table: str,
+        incoming: DataFrame,
+        key: Sequence[str],
+        layout: Layout = BY_MONTH_AND_STOCK,
+        cells: Collection[Cell] | None = None,
+    ) -> None:
+        """`merge` rows with distinct keys; each takes the place of the stored rows with its key."""
+        self.create_if_absent(table, incoming.schema)
+        if self.cells(table):
+            self.merge(table, incoming, partial(upsert, key=key), layout, cells)
+        else:
+            self.replace(table, incoming, layout)
+
     def export(self, name: str, rows: DataFrame) -> None:
         """Write a CSV data set with headers, which `publish` puts in the root's folder `name`."""
         staged = stage_export(rows, self._files.application_folder(f"{self.root}/_staging"))

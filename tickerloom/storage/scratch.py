@@ -22,7 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_single_process(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tickerloom-")
+        local = f"file:{tempfile.gettempdir()}"
+        folder = FileSystem(spark, local).application_folder(local)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import finite
 from tickerloom.operators import digests
 from tickerloom.operators.bars import FEED_PRECEDENCE, dated_records, merge_versions
-from tickerloom.operators.keyed import upsert
 from tickerloom.operators.metrics import AVERAGE_BARS
 from tickerloom.operators.movers import top_movers
 from tickerloom.schemas import BAR_KEY
@@ -40,7 +39,7 @@ def update_latest_metrics(draft: Draft, feed: DataFrame) -> None:
     averages = (f"ma{bars}" for bars in AVERAGE_BARS)
     columns = ["ticker", "bars", "date", "close", "total_return", "volatility", *averages]
     metrics = digests.history_totals(history).join(current, "ticker").select(columns)
-    draft.merge("latest_metrics", metrics, partial(upsert, key=["ticker"]), BY_STOCK, cells)
+    draft.upsert("latest_metrics", metrics, ["ticker"], BY_STOCK, cells)
 
 
 def update_monthly_movers(draft: Draft, feed: DataFrame) -> None:
@@ -66,7 +65,7 @@ def _closes(feed: DataFrame) -> DataFrame:
 def _update_digests(draft: Draft, closes: DataFrame, cells: set[Cell]) -> None:
     draft.merge("daily_closes", closes, merge_versions, BY_MONTH_AND_STOCK, cells)
     rebuilt = digests.month_digests(draft.read("daily_closes", cells))
-    draft.merge("month_digests", rebuilt, partial(upsert, key=BAR_KEY), BY_STOCK, cells)
+    draft.upsert("month_digests", rebuilt, BAR_KEY, BY_STOCK, cells)
 
 
 def _most_recent(stored: DataFrame, closes: DataFrame) -> DataFrame:
