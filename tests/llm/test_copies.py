@@ -75,17 +75,15 @@ def test_the_embedding_counts_the_bits_of_each_segment(spark, segment_bits):
             assert (embedded >> shift) % 2**segment_bits == 2**count - 1
 
 
-@pytest.mark.parametrize(
-    "options", [{}, {"segment_bits": 8, "groups_per_grid": 1, "points_per_block": 16}]
-)
-def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, options):
+@pytest.mark.parametrize("grids", [simhash.Grids(), simhash.Grids(8, 1, points_per_block=16)])
+def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, grids):
     rng = random.Random(2)
     values = [0, 2**64 - 1, *(flipped(rng, 2**63, rng.randrange(6)) for _ in range(150))]
     for _ in range(60):
         values.append(rng.getrandbits(64))
         for bits in (4, 5, 4, 1, 0):
             values.append(flipped(rng, values[-1], bits))
-    links = rows_of(simhash.near_links(fingerprint_table(spark, values), **options))
+    links = rows_of(simhash.near_links(fingerprint_table(spark, values), grids=grids))
     classes = {value: frozenset([value]) for value in values}
     for a, b in {(a % 2**64, b % 2**64) for a, b in links}:
         united = classes[a] | classes[b]

@@ -8,6 +8,7 @@ the coordinates finds the points in range, and their fingerprints are then compa
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, repeat
 from operator import add
@@ -29,13 +30,37 @@ from tickerloom.session import task_count
 from tickerloom.storage.scratch import staged
 
 BITS = 64
-POINTS_PER_BLOCK = 512
 
 _SHINGLES_PER_STEP = 1 << 16
 _POINTS_PER_SWEEP = 1 << 12
 
 
-def near_copy_classes(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+@dataclass(frozen=True)
+class Grids:
+    """The layout of the range join. It changes only the cost, never a result.
+
+    Narrower segments and more groups per grid make cells smaller. At distance 4 the defaults lay 35
+    grids of about 2**19 cells; a fourth group makes that 70 grids of about 2**23.
+    """
+
+    segment_bits: int = 2
+    groups_per_grid: int = 3
+    points_per_block: int = 512
+
+    def masks(self, max_distance: int) -> np.ndarray:
+        """For each grid, the bits of an embedding that hold the coordinates it is laid over."""
+        count = max_distance + self.groups_per_grid
+        groups = [
+            sum(1 << bit for bit in range(BITS) if bit // self.segment_bits % count == group)
+            for group in range(count)
+        ]
+        masks = map(sum, combinations(groups, self.groups_per_grid))
+        return np.fromiter(masks, np.uint64).view(np.int64)
+
+
+def near_copy_classes(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, grids: Grids = Grids()
+) -> DataFrame:
     """Per row: `doc_id`, its `fingerprint`, and the least id that links reach, `component_id`.
 
     Fingerprints link at `max_distance` or fewer differing bits. Null and wordless texts have the
@@ -43,19 +68,21 @@ def near_copy_classes(docs: DataFrame, shingle_words: int = 4, max_distance: int
     a class without any id has a null `component_id`. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    members = _members(docs, shingle_words, max_distance)
+    members = _members(docs, shingle_words, max_distance, grids)
     least_id = {"component_id": (F.min, "doc_id")}
     classes = with_group_totals(members, "root", ["row"], least_id)
     return classes.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, grids: Grids = Grids()
+) -> DataFrame:
     """Keep exactly one row of each of the `near_copy_classes`, with all its columns.
 
     The least id stays, a null id counting as the largest; a hash of the text decides a tie.
     """
     key = {spare_name(docs, name): column for name, column in identity().items()}
-    members = _members(docs, shingle_words, max_distance)
+    members = _members(docs, shingle_words, max_distance, grids)
     keepers = members.groupBy("root").agg(F.min(F.struct(*identity())).alias("keeper"))
     kept = docs.withColumns(key).join(keepers.select("keeper.*").toDF(*key), list(key), "left_semi")
     return first_per_key(kept, list(key), list(key)).drop(*key)
@@ -75,33 +102,24 @@ def fingerprint(shingle_words: int = 4, seed: int = 42) -> Column:
     return map_texts(whole_text().cast("binary"), fingerprints, "BIGINT")
 
 
-def near_links(
-    fingerprints: DataFrame,
-    max_distance: int = 4,
-    segment_bits: int = 2,
-    groups_per_grid: int = 3,
-    points_per_block: int = POINTS_PER_BLOCK,
-) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_distance: int = 4, grids: Grids = Grids()) -> DataFrame:
     """Links `a`, `b` that connect the same fingerprints as all pairs within `max_distance` do.
 
-    The last three arguments change only the cost. Narrower segments and more groups per grid make
-    cells smaller; the defaults lay 35 grids of about 2**19 cells. A crowded cell is dealt into
-    blocks, and each pair of blocks is a tile of its own. A task emits a spanning forest of the
-    pairs that it verified, never the pairs themselves.
+    A crowded cell is dealt into blocks, and each pair of blocks is a tile of its own. A task emits
+    a spanning forest of the pairs that it verified, never the pairs themselves.
     """
-    masks = _grid_masks(max_distance, segment_bits, groups_per_grid)
     points = fingerprints.select("fingerprint").distinct()
     tasks = task_count(fingerprints.sparkSession)
-    embedding = segment_counts(F.col("fingerprint"), segment_bits).alias("embedding")
+    embedding = segment_counts(F.col("fingerprint"), grids.segment_bits).alias("embedding")
     cell = F.xxhash64("mask", F.col("embedding").bitwiseAND(F.col("mask"))).alias("cell")
     placed = (
         points.repartition(tasks, "fingerprint")
         .select("fingerprint", embedding)
-        .withColumn("mask", F.explode(F.lit(masks)))
+        .withColumn("mask", F.explode(F.lit(grids.masks(max_distance))))
         .select("fingerprint", cell)
     )
     ordered = (
-        in_tiles(placed, "cell", "fingerprint", points_per_block)
+        in_tiles(placed, "cell", "fingerprint", grids.points_per_block)
         .repartition(tasks, "tile")
         .sortWithinPartitions("tile", F.bit_count("fingerprint"))
         .select("tile", "half", "fingerprint", embedding)
@@ -122,7 +140,7 @@ def segment_counts(bits: Column, segment_bits: int) -> Column:
     return reduce(add, counts)
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _members(docs: DataFrame, shingle_words: int, max_distance: int, grids: Grids) -> DataFrame:
     """Each row's id, identity and fingerprint, with the `root` fingerprint of its class."""
     prints = staged(
         docs.select(
@@ -131,7 +149,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
             fingerprint(shingle_words).alias("fingerprint"),
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    roots = component_roots(near_links(prints, max_distance), ("a", "b"))
+    roots = component_roots(near_links(prints, max_distance, grids), ("a", "b"))
     return to_roots(prints.withColumn("root", F.col("fingerprint")), "root", roots, ["row"])
 
 
@@ -148,16 +166,6 @@ def _fingerprint(text: bytes, shingle_words: int, seed: int) -> bytes:
     return np.packbits(2 * votes > total).tobytes()
 
 
-def _grid_masks(max_distance: int, segment_bits: int, groups_per_grid: int) -> np.ndarray:
-    """For each grid, the bits of an embedding that hold the coordinates it is laid over."""
-    count = max_distance + groups_per_grid
-    groups = [
-        sum(1 << bit for bit in range(BITS) if bit // segment_bits % count == group)
-        for group in range(count)
-    ]
-    return np.array(list(map(sum, combinations(groups, groups_per_grid))), np.uint64).view(np.int64)
-
-
 def _join_tiles(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "tile", _POINTS_PER_SWEEP):
         signed = table["fingerprint"].to_numpy()
