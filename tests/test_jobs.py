@@ -113,6 +113,7 @@ def test_a_date_range_narrows_all_sections_but_the_headlines(spark, odd_dir, tar
     for name in set(SECTIONS) - set(HEADLINE_SECTIONS):
         statement = getattr(dashboard_sql, name.upper())
         assert_matches_sql(report.read(name), f"{narrowed} FROM ({statement})", odd_dir)
+    assert write_report(star, target, sections=["monthly_movers"]).tables == ["monthly_movers"]
 
 
 def test_a_stopped_load_is_invisible_and_reruns_change_nothing(spark, odd_dir, target):

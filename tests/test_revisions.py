@@ -1,11 +1,16 @@
 """Bars as they were known over time, and as two sources report them. All bars are made up."""
 
 import datetime as dt
+import re
+from decimal import ROUND_HALF_UP, Context, Decimal
 
+from tests import plain_files
 from tests.compare import assert_same_rows
 from tests.markets import write_tables
+from tests.plain_market import Market, Row
 from tickerloom.plans.feed import bar_revision_history
 from tickerloom.plans.files import feed_file_reconciliation
+from tickerloom.schemas import BAR_VALUES
 from tickerloom.storage.publishing import Snapshot
 
 
@@ -62,3 +67,35 @@ def test_feed_and_files_are_compared_to_the_cent(spark, tmp_path, target):
         (tree / path).parent.mkdir(parents=True, exist_ok=True)
         (tree / path).write_text(content)
     assert_same_rows(feed_file_reconciliation(spark, tables, None, str(tree), "dd.MM.yyyy"), result)
+
+
+def test_reconciliation_matches_a_plain_reading_of_both_sources(spark, sample_dir):
+    files = {
+        path: re.sub(r"\b(\d\d)\.(\d\d)\.(\d{4})\b(?![ T]\d)", r"\3-\2-\1", content)
+        for path, content in plain_files.contents(sample_dir, "vendor_files").items()
+    }
+    feed_bars = {bar("ticker", "date"): bar for bar in Market(sample_dir).bars}
+    file_bars = {
+        (ticker, date): Row(path=path, **dict(zip(BAR_VALUES, values)))
+        for ticker, date, *values, path in plain_files.daily_bars(files)
+    }
+
+    def cents(price):
+        return price and Decimal(repr(price)).quantize(Decimal("0.01"), ROUND_HALF_UP, Context(400))
+
+    def compared(ours, theirs):
+        if not (ours and theirs):
+            return "feed_only" if ours else "file_only", None
+        differing = [name for name in BAR_VALUES if cents(*ours(name)) != cents(*theirs(name))]
+        return ("different", ",".join(differing)) if differing else ("equal", None)
+
+    def shown(bar, origin):
+        return bar(origin, *BAR_VALUES) if bar else [None] * 6
+
+    expected = [
+        (*key, *compared(ours, theirs), *shown(ours, "bar_id"), *shown(theirs, "path"))
+        for key in feed_bars | file_bars
+        for ours, theirs in [(feed_bars.get(key), file_bars.get(key))]
+    ]
+    result = feed_file_reconciliation(spark, sample_dir, date_format="dd.MM.yyyy")
+    assert_same_rows(result, expected, tolerance=0)

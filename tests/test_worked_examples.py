@@ -1,11 +1,14 @@
 """A five-day market and other cases small enough to work out by hand."""
 
 import datetime as dt
+import statistics
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tests.markets import panel_of
 from tickerloom.operators import correlation, market, metrics, movers, performance, risk, sectors
 from tickerloom.operators import panel as filters
 from tickerloom.operators.calendar import calendar_table
@@ -86,6 +89,17 @@ def test_rolling_volatility_counts_rows(panel):
     assert_same_rows(rolling.select("ticker", "rolling_volatility"), expected, tolerance=1e-5)
 
 
+def test_rolling_statistics_lose_no_digits_on_extreme_returns(spark):
+    steps = [[day % period // 2 for day in range(30)] for period in (3, 4)]
+    returns = (pd.DataFrame(dict(zip("AB", steps))) / 100 + 5_000).assign(FLAT=1_234_567.89)
+    panel = panel_of(spark, returns, {"A": "S", "B": "S"})
+    flat = risk.with_rolling_volatility(panel).where("ticker = 'FLAT'")
+    assert column(flat, "rolling_volatility") == [None] * 29 + [0]
+    sector = [a + b for a, b in zip(*steps)]
+    expected = [(name, statistics.correlation(own, sector)) for name, own in zip("AB", steps)]
+    assert_same_rows(sectors.rolling_correlation(panel)["ticker", "correlation"].dropna(), expected)
+
+
 def test_a_stock_without_returns_is_neither_green_nor_red(panel):
     totals = performance.ticker_totals(panel)
     assert_same_rows(market.overview(totals), [(-10 / 11, 25, 50)])

@@ -51,6 +51,7 @@ _QUERY_OPTIONS = {
     "clock": {"type": dt.datetime.fromisoformat, "help": "time to look back a year from"},
     "n": {"type": int, "help": "length of each top list"},
     "window": {"type": int, "help": "length of the rolling window, in bars"},
+    "bits": {"type": int, "help": "hash length of the pair search, about log2(tickers / 256)"},
     "date_format": {"help": "one further form of dates in price files, such as dd.MM.yyyy"},
     "prices": {"help": _FOLDER_HELP["prices"]},
     "target": {"help": _FOLDER_HELP["target"]},

@@ -93,7 +93,7 @@ def open_warehouse(spark: SparkSession, warehouse: str, *, emptied: bool = False
     """A draft in which the three typed tables exist; `emptied` drops all earlier content first."""
     draft = Draft(spark, warehouse)
     if emptied:
-        draft.drop_all()
+        draft.leave_out(*draft.tables)
     for name in STAR_TABLES:
         draft.create_if_absent(name, TABLES[name])
     return draft

@@ -178,9 +178,10 @@ class Draft(Snapshot):
         """Take existing Parquet files as a table's content, without copying or changing them."""
         self._register(table, schema, [FileSystem(self.spark, location).qualified(location)])
 
-    def drop_all(self) -> None:
-        """Leave every earlier table out of this version."""
-        self._tables.clear()
+    def leave_out(self, *tables: str) -> None:
+        """Let this version do without the named tables, if there are such."""
+        for table in tables:
+            self._tables.pop(table, None)
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = WHOLE) -> None:
         """Make `rows` the whole table."""
