@@ -2,6 +2,8 @@
 
 import os
 import string
+import struct
+from collections.abc import Iterable
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickerloom.llm.batches import Batches, by_size, in_slices, members, offsets_of, split_words
+from tickerloom.llm.batches import Batches, by_size, in_slices, members, offsets_of
 from tickerloom.llm.corpus import whole_text
 
 ID_BYTES = 4
@@ -22,7 +24,6 @@ _SLICE_BYTES = 4 << 20
 _ENCODE_BYTES = 64 << 10
 _REMEMBERED_WORDS = 1 << 20
 _LATIN_LETTERS = "".join(char for char in map(chr, range(0x250)) if char.lower().isalpha())
-_ID_LISTS = pa.list_(pa.uint32())
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
 
@@ -60,41 +61,66 @@ class _TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """Each text's ids, packed."""
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        parts = [
-            pa.array([encoding.ids for encoding in encode(texts[part].to_pylist())], _ID_LISTS)
-            for part in by_size(texts, _ENCODE_BYTES)
-        ]
-        return pa.chunked_array(parts, _ID_LISTS).combine_chunks()
+        parts = (texts[part].to_pylist() for part in by_size(texts, _ENCODE_BYTES))
+        return _packed(encoding.ids for part in parts for encoding in encode(part))
 
 
-class _WordEncoder:
+class _WordEncoder(_TextEncoder):
     """Encodes texts word by word, remembering a bounded number of words for as long as it lives."""
 
     def __init__(self, definition: str):
-        self._plain = _TextEncoder(definition)
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        words, owners = split_words(texts.cast(pa.string()))
+        super().__init__(definition)
+        self._words, self._ids = pa.array([], pa.string()), _packed([])
+        normalise = self._tokenizer.normalizer.normalize_str
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): split(normalise(letter))[0][0] for letter in _LATIN_LETTERS}
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.values.dictionary_encode()
         halves = _stems_and_endings(words.dictionary).dictionary_encode()
-        ids = self._ids_of(halves.dictionary).take(halves.indices)
-        encoded = pa.ListArray.from_arrays(ids.offsets[::2], ids.values).take(words.indices)
-        firsts = offsets_of(np.bincount(owners, minlength=len(texts)))
-        return pa.ListArray.from_arrays(encoded.offsets.take(firsts), encoded.values)
+        by_half = self._ids_of(halves.dictionary).take(halves.indices)
+        by_word = _recut(by_half, _edges(by_half)[::2]).take(words.indices)
+        return _recut(by_word, _edges(by_word)[split.offsets.to_numpy()])
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+    def _ids_of(self, words: pa.Array) -> pa.BinaryArray:
         hits = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
-        unknown = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._plain.encode(unknown)])
+        is_bare = np.asarray(pc.equal(pc.utf8_ltrim(words, _LATIN_LETTERS), ""))
+        bare, other = (np.flatnonzero((places < 0) & kind) for kind in (is_bare, ~is_bare))
+        fresh = self._encode_letters(words.take(bare)), super().encode(words.take(other))
+        ids = pa.concat_arrays([self._ids, *fresh])
+        added = np.concatenate([bare, other])
+        places[added] = len(self._words) + np.arange(len(added))
         if len(self._words) < _REMEMBERED_WORDS and ids.nbytes < 64 * _REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(added)]), ids
         return ids.take(places)
 
+    def _encode_letters(self, words: pa.Array) -> pa.BinaryArray:
+        """Words of letters need no splitting: respelt letter by letter, they go to the model."""
+        respelt = (word.translate(self._spelling) for word in words.to_pylist())
+        tokenized = map(self._tokenizer.model.tokenize, respelt)
+        return _packed([token.id for token in tokens] for tokens in tokenized)
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.BinaryArray:
+    return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in id_lists], pa.binary())
+
+
+def _edges(values: pa.BinaryArray) -> np.ndarray:
+    """Where each value starts among the bytes of an unsliced array, followed by their end."""
+    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1)
+
+
+def _recut(values: pa.BinaryArray, edges: np.ndarray) -> pa.BinaryArray:
+    """The same bytes, divided into values at other edges."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), values.buffers()[2]]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
 
 def _stems_and_endings(words: pa.Array) -> pa.Array:
     """Two parts per word: its letters in lower case and its punctuation, or itself and nothing."""
@@ -105,7 +131,7 @@ def _stems_and_endings(words: pa.Array) -> pa.Array:
     return pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
 
 
-def _worker_encoder(shared: Broadcast) -> _TextEncoder | _WordEncoder:
+def _worker_encoder(shared: Broadcast) -> _TextEncoder:
     """The encoder, kept in the worker's copy of the broadcast so that it serves all its tasks."""
     local = shared.value
     if "encoder" not in local:
@@ -116,20 +142,17 @@ def _worker_encoder(shared: Broadcast) -> _TextEncoder | _WordEncoder:
 def _cut_pieces(shared: Broadcast, end_id: int, max_length: int, batches: Batches) -> Batches:
     for batch in in_slices(batches, _SLICE_BYTES):
         encoded = _worker_encoder(shared).encode(batch["text"])
-        offsets = encoded.offsets.to_numpy().astype(np.int64)
-        ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4", copy=False)
-        totals = np.diff(offsets) + 1
+        ids = pc.binary_join_element_wise(encoded, end_id.to_bytes(ID_BYTES, "little"), b"")
+        totals = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
         owners, places = members(-(-totals // max_length))
         starts = places * max_length
         lengths = np.minimum(totals[owners] - starts, max_length)
-        edges = (ID_BYTES * offsets_of(lengths)).astype(np.int32)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners),
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": totals[owners],
-                "ids": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
+                "ids": _recut(ids, ID_BYTES * offsets_of(lengths)),
             }
         )
