@@ -38,14 +38,14 @@ PLACE = (*DOCUMENT, "start")
 
 _WINDOWS_PER_RUN = 256
 _WINDOWS_PER_BLOCK = 1 << 16
-_RUNS_PER_SORT = 512
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_RUNS_PER_SORT = 768
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 _PLACE_TYPES = "rank BIGINT, text_hash BIGINT, start BIGINT"
 _RUNS = f"{_PLACE_TYPES}, windows BIGINT, minimiser BIGINT, weight BIGINT"
 _PACKED_RUNS = (
-    f"{_PLACE_TYPES}, windows BIGINT, bucket BIGINT, is_split BOOLEAN, is_copied BOOLEAN, "
-    "packed BINARY"
+    f"{_PLACE_TYPES}, windows BIGINT, weight BIGINT, bucket BIGINT, is_split BOOLEAN, "
+    "is_copied BOOLEAN, packed BINARY"
 )
 _FINDINGS = f"{_PLACE_TYPES}, end BIGINT, digest BINARY"
 _REMAINS = "doc_id BIGINT, n_units BIGINT, starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, kept BINARY"
@@ -105,7 +105,7 @@ def remove_repeats(
     buckets = (
         packed.repartition(task_count(docs.sparkSession), "bucket")
         .groupBy("bucket", *PLACE)
-        .agg(*(F.max(name).alias(name) for name in ("windows", "is_split", "is_copied", "packed")))
+        .agg(*(F.max(name).alias(name) for name in packed.drop("bucket", *PLACE).columns))
         .sortWithinPartitions("bucket")
     )
     findings = buckets.mapInArrow(partial(_judge_buckets, rule), _FINDINGS)
@@ -124,8 +124,8 @@ def minimiser_runs(hashes: np.ndarray, window: int, anchor: int) -> np.ndarray:
     A run weighs 2 if its minimiser enters it again, as only then can it repeat its own windows.
     """
     span = window - anchor + 1
-    anchors = _sliding(hashes, anchor, lambda a, b: (a ^ (a >> 31)) * _ODD_MULTIPLIER + b)
-    minima = _sliding(anchors, span, np.minimum)
+    anchors = _sliding(hashes, anchor, lambda a, b, gap: a * pow(_HASH_BASE, gap, 2**64) + b)
+    minima = _sliding(anchors, span, lambda a, b, _gap: np.minimum(a, b))
     begins = run_starts(minima)
     echoes = (anchors[span - 1 :] == minima) & ~begins
     starts = np.flatnonzero(begins)
@@ -143,7 +143,7 @@ def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        values = combine(values[:-step], values[step:])
+        values = combine(values[:-step], values[step:], step)
         covered += step
     return values
 
@@ -155,7 +155,7 @@ def _routes(texts: DataFrame, rule: WindowRule, runs_per_bucket: int) -> DataFra
         shared = with_group_totals(runs, "minimiser", PLACE, load, having=F.col("load") > 1)
         buckets = F.ceil(F.col("load") / runs_per_bucket)
         bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64(*PLACE), buckets)).alias("bucket")
-        route = F.struct("start", "windows", bucket, (buckets > 1).alias("is_split"))
+        route = F.struct("start", "windows", "weight", bucket, (buckets > 1).alias("is_split"))
         return staged(shared.groupBy(*DOCUMENT).agg(F.collect_set(route).alias("routes")))
 
 
@@ -223,16 +223,15 @@ def _settle_copies(runs: pa.Table) -> pa.Table:
 
 def _judge_buckets(rule: WindowRule, batches: Batches) -> Batches:
     for table in map(_settle_copies, whole_groups(batches, "bucket", _RUNS_PER_SORT)):
-        runs = np.flatnonzero(table["packed"].is_null())
+        is_copy = table["packed"].is_null().to_numpy()
+        runs = np.flatnonzero(is_copy | (table["is_copied"].to_numpy() & (not rule.keep_first)))
         yield from _findings(table, runs, 0, table["windows"].to_numpy()[runs] + rule.window - 1)
-        if not len(table := table.drop_null()):
+        if not len(table := _contested(table.filter(~is_copy))):
             continue
 
         packed = table["packed"].combine_chunks()
         runs, places = members(table["windows"].to_numpy())
         removed, leads = rule.judge(packed, runs, places, table["rank"].to_numpy()[runs])
-        if not rule.keep_first:
-            removed = removed | table["is_copied"].to_numpy()[runs]
 
         opens = run_starts(removed) | (places == 0)
         first, last = np.flatnonzero(removed & opens), np.flatnonzero(removed & np.roll(opens, -1))
@@ -248,6 +247,13 @@ def _judge_buckets(rule: WindowRule, batches: Batches) -> Batches:
         yield from _findings(table, runs, places, places + rule.window, digests)
 
 
+def _contested(runs: pa.Table) -> pa.Table:
+    """The runs whose windows may still have an equal: in another run, or in their own."""
+    _, buckets, sizes = np.unique(runs["bucket"], return_inverse=True, return_counts=True)
+    has_company = (sizes[buckets] > 1) | runs["is_split"].to_numpy()
+    return runs.filter(has_company | (runs["weight"].to_numpy() > 1))
+
+
 def _findings(
     table: pa.Table,
     runs: np.ndarray,
