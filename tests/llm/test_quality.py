@@ -26,6 +26,16 @@ def test_references_need_enough_documents_and_ignore_a_little_junk(references):
     assert sorted(references["aa"].words[:8]) == sorted("ka lo mi ra tu ne so pa".split())
 
 
+def test_copies_and_near_copies_of_junk_do_not_become_the_reference(spark):
+    clean = [(n, prose(n, 200), "aa") for n in range(40)]
+    rare_words = " ".join(word for word in prose("rare", 900).split() if len(word) > 7)
+    copies = [(100, rare_words, "aa")] * 80
+    near_copies = [(200 + n, f"{n} {prose('loud', 300).upper()} {n}", "aa") for n in range(150)]
+    docs = documents(spark, clean + copies + near_copies)
+    kept = quality.drop_low_quality(docs, quality.learn_references(docs))
+    assert_same_rows(kept, documents(spark, clean))
+
+
 def test_distance_runs_from_zero_to_one():
     counts = np.array([[2, 2, 0], [0, 0, 5], [7, 0, 0]])
     distances = quality.jensen_shannon(counts, np.array([0.5, 0.5, 0]))

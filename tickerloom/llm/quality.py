@@ -6,6 +6,7 @@ Learning the references shuffles only counts, and judging documents shuffles not
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -14,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from tickerloom.llm.batches import (
     split_words,
 )
 from tickerloom.llm.corpus import whole_text
-from tickerloom.operators.skew import spare_name
+from tickerloom.operators.skew import join_on_equal, spare_name
 from tickerloom.storage.scratch import spooled
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -41,7 +43,9 @@ MAX_LANGUAGES = 2_000
 
 _REPEAT_WINDOW = 3
 _MEASURES = ", ".join([*(f"{n} BIGINT" for n in COUNTS), *(f"{n} DOUBLE" for n in DISTANCES)])
-_TALLIES = "lang STRING, word STRING, char_class BIGINT, permille BIGINT, count BIGINT"
+_FOLDS = tuple(f"fold{number}" for number in range(5))
+_FOLD_COUNTS = ", ".join(f"{fold} BIGINT" for fold in _FOLDS)
+_TALLIES = f"lang STRING, word STRING, char_class BIGINT, permille BIGINT, {_FOLD_COUNTS}"
 
 
 @dataclass(frozen=True)
@@ -78,41 +82,23 @@ References = dict[str | None, Reference]
 def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> References:
     """A reference per value of `lang`, null included, from all documents with enough words.
 
-    Class shares are medians over documents, and only words of letters can be common, so a minority
-    of junk in the corpus hardly moves a reference.
+    The documents are dealt into five folds by their content, and each share is the median over
+    the folds that have any. A group of copies lies in one fold, so it is outvoted however large it
+    is. Within a fold, class shares are medians over documents and only words of letters can be
+    common, so a minority of junk hardly moves a reference either.
     """
     texts = docs.select(F.col("lang").cast("string"), F.make_valid_utf8(whole_text()).alias("text"))
     tallies = texts.mapInArrow(partial(_tally, rules.min_words), _TALLIES)
     by_key = tallies.groupBy("lang", "word", "char_class", "permille")
-    with spooled(by_key.agg(F.sum("count").alias("count"))) as totals:
-        medians = (
-            totals.dropna(subset="char_class")
-            .groupBy("lang", "char_class")
-            .agg(F.percentile("permille", 0.5, F.col("count")), F.sum("count").alias("documents"))
-        )
-        bound = MAX_LANGUAGES * len(CHARACTER_CLASSES)
-        if len(medians := medians.limit(bound + 1).collect()) > bound:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        words = totals.dropna(subset="word")
-        sizes = dict(words.groupBy("lang").agg(F.sum("count")).collect())
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-        ranked = words.where(F.col("word") != "").withColumn("place", place)
-        common = ranked.where(F.col("place") <= rules.common_words).collect()
-    classes, counts = {}, {lang: {} for lang in sizes}
-    for lang, index, median, documents in medians:
-        if documents >= rules.reference_documents:
-            classes.setdefault(lang, np.zeros(len(CHARACTER_CLASSES)))[index] = median
-    for row in sorted(common, key=lambda row: row.place):
-        counts[row.lang][row.word] = row["count"]
-    return {
-        lang: Reference(
-            _shares(classes[lang]),
-            list(own),
-            _shares(np.array([*own.values(), sizes[lang] - sum(own.values())])),
-        )
-        for lang, own in counts.items()
-        if lang in classes
-    }
+    with spooled(by_key.agg(*(F.sum(fold).alias(fold) for fold in _FOLDS))) as totals:
+        classes = _class_shares(totals.dropna(subset="char_class"), rules.reference_documents)
+        common = _common_words(totals.dropna(subset="word"), rules.common_words)
+    references = {}
+    for lang, shares in classes.items():
+        words = common[lang]
+        rest = max(1 - sum(words.values()), 0)
+        references[lang] = Reference(shares, [*words], _shares(np.array([*words.values(), rest])))
+    return references
 
 
 def with_quality(
@@ -150,6 +136,44 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(divergence.clip(0, 1))
 
 
+def _class_shares(totals: DataFrame, min_documents: int) -> dict[str | None, np.ndarray]:
+    """The share of each character class, for the languages with enough documents."""
+    medians = totals.groupBy("lang", "char_class").agg(
+        F.array_compact(F.array(*(F.percentile("permille", 0.5, F.col(fold)) for fold in _FOLDS))),
+        sum(map(F.sum, _FOLDS)),
+    )
+    bound = MAX_LANGUAGES * len(CHARACTER_CLASSES)
+    if len(rows := medians.limit(bound + 1).collect()) > bound:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    permilles = defaultdict(partial(np.zeros, len(CHARACTER_CLASSES)))
+    for lang, index, per_fold, documents in rows:
+        if documents >= min_documents:
+            permilles[lang][index] = np.median(per_fold)
+    return {lang: _shares(own) for lang, own in permilles.items()}
+
+
+def _common_words(totals: DataFrame, count: int) -> dict[str | None, dict[str, float]]:
+    """The commonest words of at most `MAX_LANGUAGES` languages, with their shares of all words."""
+    sizes = totals.groupBy("lang").agg(
+        F.struct(*(F.sum(fold).alias(fold) for fold in _FOLDS)).alias("sizes"),
+        sum((F.sum(fold) > 0).cast("int") for fold in _FOLDS).alias("folds"),
+    )
+    per_fold = F.array(*(F.try_divide(fold, f"sizes.{fold}") for fold in _FOLDS))
+    median = F.sort_array(per_fold, asc=False)[F.shiftright("folds", 1)]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
+    ranked = (
+        join_on_equal(totals, F.broadcast(sizes), ["lang"])
+        .withColumn("share", median)
+        .where((F.col("word") != "") & (F.col("share") > 0))
+        .select(place.alias("place"), "lang", "word", "share")
+        .where(F.col("place") <= count)
+    )
+    common = defaultdict(dict)
+    for row in sorted(ranked.collect(), key=lambda row: row.place):
+        common[row.lang][row.word] = row.share
+    return common
+
+
 def _measures(references: References) -> Column:
     kernel = partial(_measure, list(references.values()))
     return map_texts(F.make_valid_utf8(whole_text()), kernel, _MEASURES)
@@ -200,28 +224,50 @@ def _plain_forms(words: pa.Array) -> pa.Array:
     return pc.if_else(pc.utf8_is_alpha(forms), forms, "")
 
 
+def _folds(words: pa.DictionaryArray, owners: np.ndarray, rows: int) -> np.ndarray:
+    """Each text's fold, by the least hash of its word triples, which near copies mostly share."""
+    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.indices]
+    triples = hashes[:-2] + 3 * hashes[1:-1] + 5 * hashes[2:]
+    within_text = owners[:-2] == owners[2:]
+    least = np.full(rows, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least, owners[2:][within_text], triples[within_text])
+    return (least % len(_FOLDS)).astype(np.int64)
+
+
 def _tally(min_words: int, batches: Batches) -> Batches:
-    """Per language, counts of words and counts of documents by their share of each class."""
+    """Per language and fold, counts of words and of documents by their share of each class."""
     width = len(CHARACTER_CLASSES)
     for lang, slices in by_language(batches):
         for texts in slices:
             words, owners = split_words(texts)
+            folds = _folds(words, owners, len(texts))
             counted = np.bincount(owners, minlength=len(texts)) >= max(min_words, 1)
-            forms = _plain_forms(words.dictionary).dictionary_encode()
-            used = words.indices.to_numpy()[counted[owners]]
-            counts = np.bincount(forms.indices.to_numpy()[used])
-            seen = np.flatnonzero(counts)
-            yield _tally_rows(lang, counts[seen], word=forms.dictionary.take(seen))
+            forms, used = _plain_forms(words.dictionary).dictionary_encode(), counted[owners]
+            codes = forms.indices.to_numpy()[words.indices.to_numpy()[used]]
+            seen, counts = _fold_counts(codes, folds[owners[used]])
+            yield _tally_rows(lang, counts, word=forms.dictionary.take(seen))
 
             permilles = np.rint(1000 * _shares(_class_counts(texts)[counted])).astype(int)
-            cells, counts = np.unique(permilles * width + np.arange(width), return_counts=True)
-            yield _tally_rows(lang, counts, char_class=cells % width, permille=cells // width)
+            codes = permilles * width + np.arange(width)
+            seen, counts = _fold_counts(codes.ravel(), np.repeat(folds[counted], width))
+            yield _tally_rows(lang, counts, char_class=seen % width, permille=seen // width)
+
+
+def _fold_counts(codes: np.ndarray, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that occur, and for each of them how often in each fold."""
+    totals = np.bincount(codes)
+    seen = np.flatnonzero(totals)
+    return seen, _histograms(codes, folds, len(totals), len(_FOLDS))[seen]
 
 
-def _tally_rows(lang: pa.Scalar, count: np.ndarray, **key: np.ndarray | pa.Array) -> pa.RecordBatch:
-    text, number = (pa.nulls(len(count), kind) for kind in (pa.string(), pa.int64()))
+def _tally_rows(
+    lang: pa.Scalar, counts: np.ndarray, **key: np.ndarray | pa.Array
+) -> pa.RecordBatch:
+    text, number = (pa.nulls(len(counts), kind) for kind in (pa.string(), pa.int64()))
     blank = {"word": text, "char_class": number, "permille": number}
-    return pa.record_batch({"lang": pa.repeat(lang, len(count)), **(blank | key), "count": count})
+    per_fold = dict(zip(_FOLDS, counts.T))
+    return pa.record_batch({"lang": pa.repeat(lang, len(counts)), **(blank | key), **per_fold})
 
 
 def _measure(references: list[Reference], texts: pa.Array) -> pa.StructArray:
