@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm import plain
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_clashing_columns
 from tickerloom.llm import exact_dedup, simhash
@@ -75,7 +75,15 @@ def test_the_embedding_counts_the_bits_of_each_segment(spark, segment_bits):
             assert (embedded >> shift) % 2**segment_bits == 2**count - 1
 
 
-@pytest.mark.parametrize("grids", [simhash.Grids(), simhash.Grids(8, 1, points_per_block=16)])
+def test_grids_get_finer_as_the_corpus_grows():
+    layouts = [simhash.Grids().widened_for(points, 4) for points in (0, 10**8, 10**9, 10**11)]
+    assert [layout.groups_per_grid for layout in layouts] == [3, 3, 4, 6]
+
+
+@pytest.mark.parametrize(
+    "grids",
+    [simhash.Grids(), simhash.Grids(groups_per_grid=6), simhash.Grids(8, 1, points_per_block=16)],
+)
 def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, grids):
     rng = random.Random(2)
     values = [0, 2**64 - 1, *(flipped(rng, 2**63, rng.randrange(6)) for _ in range(150))]
@@ -100,3 +108,12 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
     assert_same_rows(classes, zip([row[0] for row in rows], [4] * 5 + [None, None, 8, 8]))
     kept = with_clashing_columns(documents(spark, [rows[n] for n in (1, 4, 5, 8)]))
     assert_same_rows(simhash.drop_near_copies(docs), kept)
+
+
+def test_a_repeated_row_is_cut_to_one_before_the_texts_are_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    kept = simhash.drop_near_copies(documents(spark, [(None, "again")] * 50 + [(1, prose(1, 30))]))
+    plan = plan_of(kept)
+    join, shuffle = plan.index("SortMergeJoin"), plan.index("Exchange hashpartitioning(rank")
+    assert join < shuffle < plan.index("row_number(), 1, Partial")
+    assert_same_rows(kept.select("doc_id"), [(None,), (1,)])

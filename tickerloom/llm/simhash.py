@@ -8,9 +8,10 @@ the coordinates finds the points in range, and their fingerprints are then compa
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import combinations, repeat
+from math import comb
 from operator import add
 
 import numpy as np
@@ -40,13 +41,27 @@ class Grids:
     """The layout of the range join. It changes only the cost, never a result.
 
     Narrower segments and more groups per grid make cells smaller. At distance 4 the defaults lay 35
-    grids of about 2**19 cells; a fourth group makes that 70 grids of about 2**23.
+    grids of about 2**19 cells; a fourth group makes that 70 grids of about 2**23. The operators add
+    groups on their own where that shuffles less, which is from about 700 million documents on.
     """
 
     segment_bits: int = 2
     groups_per_grid: int = 3
     points_per_block: int = 512
 
+    def widened_for(self, points: int, max_distance: int) -> "Grids":
+        """This layout, with the further groups per grid that send random points to fewest tiles."""
+        segments = BITS // self.segment_bits
+        same_count = comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+
+        def tiles_per_point(groups: int) -> float:
+            cell = points * same_count ** (segments * groups / (groups + max_distance))
+            return comb(groups + max_distance, groups) * max(1, cell / self.points_per_block)
+
+        choices = range(self.groups_per_grid, segments - max_distance + 1)
+        best = min(choices, key=tiles_per_point, default=self.groups_per_grid)
+        return replace(self, groups_per_grid=best)
+
     def masks(self, max_distance: int) -> np.ndarray:
         """For each grid, the bits of an embedding that hold the coordinates it is laid over."""
         count = max_distance + self.groups_per_grid
@@ -84,8 +99,10 @@ def drop_near_copies(
     key = {spare_name(docs, name): column for name, column in identity().items()}
     members = _members(docs, shingle_words, max_distance, grids)
     keepers = members.groupBy("root").agg(F.min(F.struct(*identity())).alias("keeper"))
-    kept = docs.withColumns(key).join(keepers.select("keeper.*").toDF(*key), list(key), "left_semi")
-    return first_per_key(kept, list(key), list(key)).drop(*key)
+    # Repeated rows are cut to one before the shuffle, so that they make no hot key of the join.
+    distinct = first_per_key(docs.withColumns(key), list(key), list(key))
+    kept = distinct.join(keepers.select("keeper.*").toDF(*key), list(key))
+    return kept.drop(*key)
 
 
 def fingerprint(shingle_words: int = 4, seed: int = 42) -> Column:
@@ -149,7 +166,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, grids: Grid
             fingerprint(shingle_words).alias("fingerprint"),
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    roots = component_roots(near_links(prints, max_distance, grids), ("a", "b"))
+    links = near_links(prints, max_distance, grids.widened_for(prints.count(), max_distance))
+    roots = component_roots(links, ("a", "b"))
     return to_roots(prints.withColumn("root", F.col("fingerprint")), "root", roots, ["row"])
 
 
