@@ -1,6 +1,8 @@
 """Tokens survive the round trip through pieces and sequences, and little is padding."""
 
 import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
@@ -90,6 +92,17 @@ def test_the_linear_program_reaches_the_known_optimum_of_a_textbook_order():
     assert relaxed_plan(sizes, demands, 100, gap=0)[1].sum() == pytest.approx(452.25, abs=0.02)
 
 
+def test_a_full_histogram_is_planned_in_a_process_that_has_forked(pytestconfig):
+    program = """
+import os, numpy as np
+from tickerloom.llm.cutting_stock import cutting_plan
+os.fork() or os._exit(0)
+assert cutting_plan(np.arange(1, 513), np.full(512, 20), 512)
+"""
+    command = [sys.executable, "-c", program]
+    subprocess.run(command, cwd=pytestconfig.rootpath, check=True, timeout=60)
+
+
 @settings(max_examples=150, deadline=None, derandomize=True)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 9) | st.integers(1, 10**11)))
 def test_plans_meet_every_demand_exactly(histogram):

@@ -46,17 +46,17 @@ def relaxed_plan(
     # Slightly different demands keep degenerate pivots from cycling.
     nudged = demands + 1e-4 * np.random.default_rng(0).random(len(sizes))
     basis, amounts = _first_basis(sizes, nudged, capacity)
-    inverse = np.linalg.inv(basis.T)
+    inverse = _inverse(basis.T)
     lower_bound = sizes @ demands / capacity
     for _ in range(_MAX_PRICINGS):
         prices = inverse.sum(axis=0)
         columns = priced_patterns(sizes, prices, capacity)
         weights = columns.astype(float)
-        lower_bound = max(lower_bound, prices @ demands / (weights @ prices).max())
+        lower_bound = max(lower_bound, prices @ demands / (weights * prices).sum(axis=1).max())
         if amounts.sum() <= lower_bound * (1 + gap) + 0.01:
             break
         for _ in range(_PIVOTS_PER_PRICING):
-            worth = weights @ prices
+            worth = np.einsum("ps,s->p", weights, prices)
             entering = worth.argmax()
             if worth[entering] <= 1 + _TOLERANCE:
                 break
@@ -89,6 +89,23 @@ def priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.
     return patterns[capacity - sizes] + np.eye(len(sizes), dtype=np.int64)
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination that skips the many zeros of a basis.
+
+    NumPy's own inverse runs on threads, and can deadlock in a process that has forked, as one that
+    started Spark has.
+    """
+    rows = np.hstack([matrix, np.eye(len(matrix))])
+    for column in range(len(rows)):
+        pivot = column + np.abs(rows[column:, column]).argmax()
+        rows[[column, pivot]] = rows[[pivot, column]]
+        unit = rows[column] / rows[column, column]
+        touched = np.flatnonzero(rows[:, column])
+        rows[touched] -= np.outer(rows[touched, column], unit)
+        rows[column] = unit
+    return rows[:, len(rows) :].copy()
+
+
 def _first_basis(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
