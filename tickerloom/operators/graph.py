@@ -30,22 +30,53 @@ def forest_of_arrays(
 
     Returns each node's root, and the index of the link that merged the node away (-1 for roots).
     """
-    own = np.arange(nodes)
-    root, merged_by = own, np.full(nodes, -1)
+    root, merged_by = np.arange(nodes), np.full(nodes, -1)
     links = np.argsort(-weights, kind="stable")
     a, b = ends_a[links], ends_b[links]
     while (between := a != b).any():
         links, a, b = links[between], a[between], b[between]
-        best = np.full(nodes, links.size)
-        for ends in (a, b):
-            np.minimum.at(best, ends, np.arange(links.size))
-        linked = best < links.size
-        parent = own.copy()
-        parent[linked] = a[best[linked]] + b[best[linked]] - own[linked]
-        # Where two trees picked each other, the lesser stays a root.
-        parent = np.where(parent[parent] == own, np.minimum(parent, own), parent)
-        merged_by[parent != own] = links[best[parent != own]]
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
+        parent, hooks = _merge_trees(a, b, nodes)
+        merged_by[hooks >= 0] = links[hooks[hooks >= 0]]
         root, a, b = parent[root], parent[a], parent[b]
     return root, merged_by
+
+
+def forest_of_matrix(weights: np.ndarray, shift: int) -> np.ndarray:
+    """The rows and the columns of a maximum spanning forest, without sorting all the links.
+
+    Cell (i, j) links the nodes i and j + `shift`, unless it is -inf. Among equal links the first
+    cell wins. The matrix is used up.
+    """
+    height, width = weights.shape
+    root, chosen = np.arange(shift + width), [np.empty((2, 0), int)]
+    while True:
+        rows = np.concatenate([np.arange(height), (weights == weights.max(axis=0)).argmax(axis=0)])
+        columns = np.concatenate([weights.argmax(axis=1), np.arange(width)])
+        best = weights[rows, columns]
+        order = np.lexsort((columns, rows, -best))[: np.count_nonzero(best > -np.inf)]
+        if not order.size:
+            return np.hstack(chosen)
+        cells = np.array([rows[order], columns[order]])
+        parent, hooks = _merge_trees(root[cells[0]], root[cells[1] + shift], len(root))
+        chosen.append(cells[:, hooks[hooks >= 0]])
+        root = parent[root]
+        np.putmask(weights, root[:height, None] == root[shift:], -np.inf)
+
+
+def _merge_trees(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hook each tree onto another along its first link.
+
+    Returns each node's new root, and the index of the link that it hooked along (-1 for none).
+    """
+    own, best = np.arange(nodes), np.full(nodes, a.size)
+    for ends in (a, b):
+        np.minimum.at(best, ends, np.arange(a.size))
+    linked = best < a.size
+    parent = own.copy()
+    parent[linked] = a[best[linked]] + b[best[linked]] - own[linked]
+    # Where two trees picked each other, the lesser stays a root.
+    parent = np.where(parent[parent] == own, np.minimum(parent, own), parent)
+    hooks = np.where(parent != own, best, -1)
+    while (parent != parent[parent]).any():
+        parent = parent[parent]
+    return parent, hooks
