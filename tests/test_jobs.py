@@ -135,6 +135,7 @@ def test_a_stopped_load_is_invisible_and_reruns_change_nothing(spark, odd_dir, t
         load.load_feed(feed, listings, target, stop_after_prices)
     written = {folder.name for folder in Path(target).iterdir()}
     assert written & set(STAR_TABLES) == {"stocks", "daily_prices"}
+    assert not list(Path(target).rglob("*.csv"))
     assert Snapshot(spark, target).version == start.version
 
     once = load.load_feed(feed, listings, target)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.exports import stage_metric_export, stage_price_export, stage_stock_export
-from tickerloom.operators.bars import FEED_PRECEDENCE, daily_bars, traded_tickers
+from tickerloom.operators.bars import FEED_PRECEDENCE, daily_bars, daily_series, traded_tickers
 from tickerloom.operators.listings import current_listings
 from tickerloom.operators.metrics import with_returns
 from tickerloom.operators.star import (
@@ -110,29 +110,27 @@ def stage_load(
 
     `listings` has one row per ticker. An unstorable bar counts in its ticker's metrics but enters
     neither fact table. All outputs are written side by side, but `progress` hears of each of the
-    three tables before the next is begun.
+    three tables before anything further is begun, so a load that it stops writes no exports.
     """
     listings = checkpoint(listings)
     _stage_stocks(draft, records, listings)
     stocks = draft.read("stocks")
     listed = stocks.join(listings, "ticker", "left_semi")
-    measured = with_returns(daily_bars(records, precedence))
+    measured = with_returns(daily_series(records, precedence))
     with spooled(with_stock_id(measured, listed, "left")) as bars:
         stored = storable(bars)
         merges = {
             table: partial(draft.upsert, table, rows, FACT_KEY)
             for table, rows in zip(FACT_TABLES, (price_rows(stored), metric_rows(stored)))
         }
-
-        def merge_in_turn() -> None:
+        if progress:
             progress("stocks")
-            for table, merge in merges.items():
-                merge()
+            for table in FACT_TABLES:
+                merges.pop(table)()
                 progress(table)
-
         run_together(
             draft.spark,
-            *([merge_in_turn] if progress else merges.values()),
+            *merges.values(),
             partial(draft.replace, "rejected_bars", unstorable(bars)),
             partial(stage_price_export, draft, stored),
             partial(stage_metric_export, draft, stored),

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import finite
 from tickerloom.functions.rules import has_key, key_problem, value_problem
 from tickerloom.operators.keyed import first_per_key, stack
+from tickerloom.operators.series import by_series
 from tickerloom.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
+from tickerloom.storage.scratch import staged
 
 # Among the records of one ticker and day, the greatest in these columns wins.
 FEED_PRECEDENCE = ("bar_time", "bar_id")
 FILE_PRECEDENCE = ("bar_time", "path", "position")
+# A ticker with more records than this is not sent to one task as it is.
+FLOOD_RECORDS = 100_000
 
 
 def dated_records(records: DataFrame) -> DataFrame:
@@ -52,6 +56,22 @@ def daily_bars(records: DataFrame, precedence: Sequence[str] = FEED_PRECEDENCE)
     return with_finite_prices(latest_versions(dated_records(records), precedence))
 
 
+def daily_series(
+    records: DataFrame, precedence: Sequence[str] = FEED_PRECEDENCE, flood: int = FLOOD_RECORDS
+) -> DataFrame:
+    """`daily_bars`, picked within the shuffle by series that windows over them need anyway.
+
+    The tickers are counted first, and only those with over `flood` records are cut to one record a
+    day by a shuffle of their own.
+    """
+    dated = dated_records(records)
+    flooding = dated.groupBy("ticker").count().where(F.col("count") > flood).select("ticker")
+    if not (flooding := staged(flooding)).isEmpty():
+        calm, flooded = (dated.join(flooding, "ticker", how) for how in ("anti", "semi"))
+        dated = stack(calm, latest_versions(flooded, precedence)).select(dated.columns)
+    return with_finite_prices(latest_versions(by_series(dated), precedence))
+
+
 def daily_bars_with_versions(feed: DataFrame) -> DataFrame:
     """The feed's daily bars, each with the number of different records that competed for it."""
     winner = F.max(F.struct(*FEED_PRECEDENCE, *BAR_VALUES))
