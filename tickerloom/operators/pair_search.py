@@ -44,6 +44,11 @@ _PLANES = 64
 _WINDOW_SKETCH = np.dtype([("sides", "<u8"), ("sessions", "<u4"), ("length", "<f4")])
 _ESTIMATE_MARGIN = 0.25
 _ROWS_PER_SWEEP = 1 << 13
+# Above this many members, screening a tile as a whole is cheaper than estimating all its pairs.
+_SMALL_TILE = 24
+# The most by which the cosine of an angle exceeds the line from 1 at no angle to -1 at a half turn.
+_COSINE_BULGE = 0.2106
+_ROUNDING_SLACK = 1e-3
 _SEED = 20_240_101
 
 Batches = Iterable[pa.RecordBatch]
@@ -156,14 +161,68 @@ def _promising_pairs(search: _Search, batches: Batches) -> Iterator[pa.RecordBat
         packed = b"".join(table["sketch"].to_pylist())
         sketches = np.frombuffer(packed, _WINDOW_SKETCH).reshape(len(table), -1)
         keys = table["key"].combine_chunks()
-        for pairs in pairs_within_reach(np.searchsorted(tiles, tiles, side="right")):
-            pairs = pairs[:, halves[pairs].sum(axis=0) == 0]
+        for pairs in _pairs_to_estimate(search, tiles, halves, sketches):
             pairs = pairs[:, _may_qualify(search, *sketches[pairs])]
             a, b = pairs[:, _first_shared_band(search, *sketches[pairs]) == bands[pairs[0]]]
             if len(a):
                 yield pa.record_batch({"a": keys.take(a), "b": keys.take(b)})
 
 
+def _pairs_to_estimate(
+    search: _Search, tiles: np.ndarray, halves: np.ndarray, sketches: np.ndarray
+) -> Iterator[np.ndarray]:
+    """As two rows of indices, all pairs of the small tiles and the screened pairs of the others."""
+    first, end = (np.searchsorted(tiles, tiles, side=side) for side in ("left", "right"))
+    is_small = end - first <= _SMALL_TILE
+    for pairs in pairs_within_reach(end * is_small):
+        yield pairs[:, halves[pairs].sum(axis=0) == 0]
+    for start in np.unique(first[~is_small]):
+        members = np.arange(start, end[start])
+        if halves[start]:
+            a, b = (members[halves[members] == half] for half in (-1, 1))
+            passed = _screen(search, sketches[a], sketches[b])
+        else:
+            a, b, own = members, members, sketches[members]
+            passed = np.triu(_screen(search, own, own), 1)
+        rows, columns = np.nonzero(passed)
+        pairs = np.array([a[rows], b[columns]])
+        for offset in range(0, len(rows), _ROWS_PER_SWEEP):
+            yield pairs[:, offset : offset + _ROWS_PER_SWEEP]
+
+
+def _screen(search: _Search, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A mask over all pairs of `a` and `b` that is true wherever `_may_qualify` would be.
+
+    Cosines are bounded from above by a line in the agreeing sides, and shared sessions from below
+    by the numbers traded. Every sum over the windows then is a matrix product.
+    """
+    lengths_a, signs_a = _scaled(a)
+    lengths_b, signs_b = (lengths_a, signs_a) if a is b else _scaled(b)
+    sessions = np.bitwise_count(np.bitwise_or.reduce(np.vstack([a["sessions"], b["sessions"]])))
+    spreads, overlaps = [], []
+    for side, lengths in ((a, lengths_a), (b, lengths_b)):
+        traded = np.bitwise_count(side["sessions"]).astype(np.float32)
+        spreads.append(np.hstack([lengths**2, -(lengths**2) / traded.clip(1)]))
+        overlaps.append(np.hstack([traded > 0, (traded > 0) * (sessions - traded)]))
+    least_spread = (spreads[0] @ overlaps[1].T).clip(0) * (overlaps[0] @ spreads[1].T).clip(0)
+    bound = signs_a @ signs_b.T
+    bound += _COSINE_BULGE * lengths_a @ lengths_b.T
+    bound += np.sqrt((_ESTIMATE_MARGIN * lengths_a) ** 2 @ (lengths_b**2).T)
+    return bound + _ROUNDING_SLACK >= (
+        search.threshold * np.sqrt(least_spread) if search.threshold > 0 else search.threshold
+    )
+
+
+def _scaled(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For series scaled to length 1: each window's length, and its sides as a vector that long."""
+    lengths = sketches["length"].astype(float)
+    lengths = (lengths / np.linalg.norm(lengths, axis=1, keepdims=True)).astype(np.float32)
+    sides = np.unpackbits(sketches["sides"].ravel().copy().view(np.uint8)).reshape(-1, _PLANES)
+    signs = np.subtract(sides, 0.5, dtype=np.float32)
+    signs *= lengths.reshape(-1, 1) * (2 / math.sqrt(_PLANES))
+    return lengths, signs.reshape(len(sketches), sketches.shape[1] * _PLANES)
+
+
 def _may_qualify(search: _Search, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimate the correlation over the shared sessions, allowing for each window's error."""
     shared = np.bitwise_count(a["sessions"] & b["sessions"])
