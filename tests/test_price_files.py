@@ -2,7 +2,9 @@
 
 import datetime as dt
 from collections import defaultdict
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from tests import plain_files
 from tests.compare import assert_same_rows, rows_of
 from tickerloom.plans import files as queries
 from tickerloom.sources.price_files import (
+    _flat_map,
     all_records,
     decode_price_files,
     key_profile,
@@ -53,6 +56,14 @@ def test_key_profile_matches_a_plain_count(spark, data_dir):
     assert_same_rows(queries.yaml_key_profile(spark, data_dir), expected)
 
 
+def test_a_large_batch_of_files_is_converted_in_small_slices():
+    files = pa.record_batch({"content": [b"%5000d" % number for number in range(4_000)]})
+    one_batch = SimpleNamespace(mapInArrow=lambda convert, _schema: list(convert([files])))
+    batches = _flat_map(one_batch, lambda content: [(content,)], "content BINARY")
+    assert max(batch.nbytes for batch in batches) < 1 << 20
+    assert pa.Table.from_batches(batches).equals(pa.Table.from_batches([files]))
+
+
 def test_cutting_files_into_pieces_changes_nothing(spark, odd_dir):
     files = read_table(spark, odd_dir, "price_files")
     assert_same_rows(decode_price_files(files, piece_bytes=50), decode_price_files(files))

@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +26,7 @@ RECORD_KEYS = ("ticker", "date", *BAR_VALUES)
 PIECE_BYTES = 128 * 1024
 
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_SLICE = 1 << 19
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +136,11 @@ def _key_rows(path: str, _before: int, content: bytes) -> list[tuple]:
 
 
 def _flat_map(frame: DataFrame, rows_of: Callable[..., list[tuple]], schema: str) -> DataFrame:
-    """Replace each row by `rows_of(*row)`, exchanging Arrow batches with the JVM."""
+    """Replace each row by `rows_of(*row)`, exchanging Arrow batches with the JVM.
+
+    A worker outlives its task and keeps the most memory that it ever needed, so only a small slice
+    of the files is held as Python objects at a time, and Arrow's memory is handed back.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -142,13 +148,21 @@ def _flat_map(frame: DataFrame, rows_of: Callable[..., list[tuple]], schema: str
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                rows += rows_of(*row)
-                if len(rows) >= _ROWS_PER_BATCH:
-                    yield as_batch(rows)
-                    rows = []
-            if rows:
-                yield as_batch(rows)
+            for files in _in_slices(batch):
+                columns = (column.to_pylist() for column in files.columns)
+                rows = [row for file in zip(*columns) for row in rows_of(*file)]
+                for first in range(0, len(rows), _ROWS_PER_BATCH):
+                    yield as_batch(rows[first : first + _ROWS_PER_BATCH])
+            pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(convert, schema)
+
+
+def _in_slices(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices, each ending with the file that fills it."""
+    first = size = 0
+    for end, length in enumerate(pc.binary_length(files["content"]).to_pylist(), 1):
+        size += length or 0
+        if size >= _BYTES_PER_SLICE or end == len(files):
+            yield files[first:end]
+            first, size = end, 0
