@@ -10,7 +10,7 @@ from urllib.parse import unquote, urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffled_bytes
 from tickerloom.operators.keyed import number_rows
 from tickerloom.operators.skew import lookup, with_group_totals
 from tickerloom.schemas import FACT_KEY
@@ -59,6 +59,18 @@ def test_a_merge_rewrites_only_touched_months_and_spares_readers(spark, target):
     assert_same_rows(after.read("facts"), merged)
 
 
+def test_an_upsert_shuffles_its_rows_once(spark, target):
+    rows = spark.range(40_000).select(
+        F.col("id").alias("stock_id"), F.lit(JANUARY).alias("date"), F.xxhash64("id").alias("value")
+    )
+    draft = Draft(spark, target)
+    once = shuffled_bytes(spark, lambda: draft.replace("whole", rows, BY_MONTH_AND_STOCK))
+    draft.upsert("facts", rows.where("stock_id < 20000"), FACT_KEY)
+    incoming = rows.where("stock_id >= 20000")
+    assert 0 < shuffled_bytes(spark, lambda: draft.upsert("facts", incoming, FACT_KEY)) < 1.4 * once
+    assert draft.read("facts").distinct().count() == 40_000
+
+
 def test_many_appends_are_gathered_without_losing_rows(spark, target, monkeypatch):
     monkeypatch.setattr("tickerloom.storage.publishing.MAX_APPENDS", 2)
     rows = [(0, FEBRUARY, 0), *((number, JANUARY, 0) for number in range(3))]

@@ -23,11 +23,14 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All incoming rows, nulls included, and the stored rows whose key is not among them."""
+    """All incoming rows, nulls included, and the stored rows whose key is not among them.
+
+    They come in key order within and across partitions, so they can be written as they are.
+    """
     is_new = spare_name(incoming, "is_new")
     rows = stack(incoming.withColumn(is_new, F.lit(True)), stored.withColumn(is_new, F.lit(False)))
     stays = F.col(is_new) == F.max(is_new).over(Window.partitionBy(*key))
-    return rows.withColumn(is_new, stays).where(is_new).drop(is_new)
+    return rows.repartitionByRange(*key).withColumn(is_new, stays).where(is_new).drop(is_new)
 
 
 def stack(*batches: DataFrame) -> DataFrame:

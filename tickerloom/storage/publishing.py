@@ -185,7 +185,7 @@ class Draft(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = WHOLE) -> None:
         """Make `rows` the whole table."""
-        self._register(table, rows.schema, self._write(table, rows, layout))
+        self._register(table, rows.schema, self._write(table, self._dealt(rows, layout), layout))
 
     def append(self, table: str, rows: DataFrame, layout: Layout = WHOLE) -> DataFrame:
         """Add rows to a table, creating it if absent, and return those rows as read back.
@@ -193,12 +193,13 @@ class Draft(Snapshot):
         Once a cell has more than MAX_APPENDS appended folders, they are gathered into one, which
         is left alone from then on. No row is therefore written more than twice.
         """
-        added = self._exchange(table, [], rows, layout)
+        added = self._exchange(table, [], self._dealt(rows, layout), layout)
         loose = [folder for folder in self._tables[table].folders if _GATHERED not in folder]
         counts = Counter(map(_cell_of, loose))
         scattered = [folder for folder in loose if counts[_cell_of(folder)] > MAX_APPENDS]
         if scattered:
-            self._exchange(table, scattered, self._load(table, scattered), layout, _GATHERED)
+            gathered = self._dealt(self._load(table, scattered), layout)
+            self._exchange(table, scattered, gathered, layout, _GATHERED)
         return self._load(table, added)
 
     def merge(
@@ -215,10 +216,9 @@ class Draft(Snapshot):
         `cells` if they are already known.
         """
         self.create_if_absent(table, incoming.schema)
-        if cells is None and self.cells(table) - {Cell()}:
-            cells = self.cells_in(incoming, layout)
-        touched = self._entries(table, cells)
-        self._exchange(table, touched, combine(self._load(table, touched), incoming), layout)
+        touched = self._touched(table, incoming, layout, cells)
+        merged = combine(self._load(table, touched), incoming)
+        self._exchange(table, touched, self._dealt(merged, layout), layout)
 
     def upsert(
         self,
@@ -228,10 +228,16 @@ class Draft(Snapshot):
         layout: Layout = BY_MONTH_AND_STOCK,
         cells: Collection[Cell] | None = None,
     ) -> None:
-        """`merge` rows with distinct keys; each takes the place of the stored rows with its key."""
+        """`merge` rows with distinct keys; each takes the place of the stored rows with its key.
+
+        A row's key settles its cell, so one shuffle both matches the keys and gathers the cells.
+        """
         self.create_if_absent(table, incoming.schema)
         if self.cells(table):
-            self.merge(table, incoming, partial(upsert, key=key), layout, cells)
+            touched = self._touched(table, incoming, layout, cells)
+            sides = (self._load(table, touched), incoming)
+            labelled = (rows.withColumns(self._levels(rows, layout)) for rows in sides)
+            self._exchange(table, touched, upsert(*labelled, [*layout, *key]), layout)
         else:
             self.replace(table, incoming, layout)
 
@@ -255,21 +261,33 @@ class Draft(Snapshot):
             release_export(self._files, staged, f"{self.root}/{name}", columns)
         return Snapshot(self.spark, self.root)
 
+    def _touched(
+        self, table: str, incoming: DataFrame, layout: Layout, cells: Collection[Cell] | None
+    ) -> list[str]:
+        if cells is None and self.cells(table) - {Cell()}:
+            cells = self.cells_in(incoming, layout)
+        return self._entries(table, cells)
+
+    def _dealt(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """The rows with a column for each level of the layout, in partitions fit for writing."""
+        if not layout:
+            return rows
+        # Rebalancing spreads a large cell over many tasks and gathers small ones in few files.
+        return rows.withColumns(self._levels(rows, layout)).hint("rebalance", *layout)
+
     def _exchange(
         self, table: str, old: list[str], rows: DataFrame, layout: Layout, prefix: str = ""
     ) -> list[str]:
-        """Put newly written folders in the place of the `old` ones, and return the new."""
-        self.create_if_absent(table, rows.schema)
+        """Put folders written from dealt rows in the place of the `old` ones; return the new."""
+        schema = rows.drop(*layout).schema
+        self.create_if_absent(table, schema)
         kept = sorted(set(self._tables[table].folders) - set(old))
         added = self._write(table, rows, layout, prefix)
-        self._register(table, rows.schema, kept + added)
+        self._register(table, schema, kept + added)
         return added
 
     def _write(self, table: str, rows: DataFrame, layout: Layout, prefix: str = "") -> list[str]:
         folders = [f"{table}/{prefix}{uuid4().hex}"]
-        if layout:
-            # Rebalancing spreads a large cell over many tasks and gathers small ones in few files.
-            rows = rows.withColumns(self._levels(rows, layout)).hint("rebalance", *layout)
         location = f"{self.root}/{folders[0]}"
         rows.write.parquet(location, partitionBy=list(layout), compression="zstd")
         for level in layout:
