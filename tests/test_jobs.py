@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 import statistics
+import time
 from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
@@ -123,6 +124,18 @@ def test_report_sections_are_compressed_with_zstandard(spark, odd_dir, target):
     assert {part.row_group(0).column(3).compression for part in parts if part.num_rows} == {"ZSTD"}
 
 
+def test_a_published_report_leaves_no_shuffle_files(spark, odd_dir, target):
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    write_report(read_star(spark, odd_dir), target, sections=["ticker_correlation_matrix"])
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+
+
 def test_a_stopped_load_is_invisible_and_reruns_change_nothing(spark, odd_dir, target):
     feed, listings = read_feed(spark, odd_dir), read_listings(spark, odd_dir)
     start = load.attach_tables(spark, odd_dir, target)
