@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 
 from tests import plain_files
 from tests.compare import assert_same_rows, rows_of
+from tests.markets import write_tables
 from tickerloom.plans import files as queries
+from tickerloom.sources import price_files
 from tickerloom.sources.price_files import (
     _flat_map,
     all_records,
@@ -64,6 +66,34 @@ def test_a_large_batch_of_files_is_converted_in_small_slices():
     assert pa.Table.from_batches(batches).equals(pa.Table.from_batches([files]))
 
 
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (queries.full_refresh_ingest, 1),
+        (queries.yaml_bar_scan, 3_000),
+        (queries.yaml_key_profile, 7),
+        (queries.yaml_quarantine, 0),
+    ],
+)
+def test_workers_are_sent_few_files_at_a_time(spark, monkeypatch, tmp_path, query, rows):
+    def only_small(files):
+        if files.nbytes > 1 << 20:
+            raise MemoryError(f"a worker was sent {files.nbytes} bytes at once")
+        yield files
+
+    bar = "{ticker: A, date: 2024-01-02, open: 1, high: 1, low: 1, close: 1, volume: 1}"
+    landed, setting = dt.datetime(2024, 1, 3), "spark.sql.execution.arrow.maxBytesPerBatch"
+    data_dir = write_tables(
+        tmp_path,
+        price_files=[(f"{n}.yaml", landed, f"# {n:4000}\n{bar}") for n in range(3_000)],
+        sector_files=[("list.csv", landed, "COMPANY,sector,Symbol\nAcme,TOOLS,Acme: A")],
+    )
+    monkeypatch.setattr(price_files, "_in_slices", only_small)
+    before = spark.conf.get(setting)
+    assert len(rows_of(query(spark, data_dir))) == rows
+    assert spark.conf.get(setting) == before
+
+
 def test_cutting_files_into_pieces_changes_nothing(spark, odd_dir):
     files = read_table(spark, odd_dir, "price_files")
     assert_same_rows(decode_price_files(files, piece_bytes=50), decode_price_files(files))

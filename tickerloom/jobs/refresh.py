@@ -12,14 +12,13 @@ from tickerloom.operators.listings import current_file_listings
 from tickerloom.session import run_together
 from tickerloom.sources.price_files import (
     accepted_records,
-    decode_price_files,
     read_price_folder,
     rejects,
+    spooled_records,
 )
 from tickerloom.sources.sector_files import read_sector_folder, sector_records
 from tickerloom.sources.tables import star_of
 from tickerloom.storage.publishing import Snapshot
-from tickerloom.storage.scratch import spooled
 
 
 def refresh_from_folders(
@@ -44,7 +43,7 @@ def refresh(
     """
     draft = open_warehouse(price_files.sparkSession, warehouse, emptied=True)
     listings = current_file_listings(sector_records(sector_files))
-    with spooled(decode_price_files(price_files, date_format)) as decoded:
+    with spooled_records(price_files, date_format) as decoded:
         records = accepted_records(decoded)
         run_together(
             draft.spark,

@@ -14,19 +14,24 @@ from tickerloom.sources.price_files import (
     decode_price_files,
     key_profile,
     read_price_folder,
+    small_batches,
 )
 from tickerloom.sources.sector_files import sector_records
 from tickerloom.sources.tables import read_table, star_of
+from tickerloom.storage.scratch import staged
 
 
 def yaml_bar_scan(spark: SparkSession, data_dir: str, date_format: str | None = None) -> DataFrame:
     """Every record of the readable YAML price files, as one typed table."""
-    return all_records(decode_price_files(read_table(spark, data_dir, "price_files"), date_format))
+    files = read_table(spark, data_dir, "price_files")
+    with small_batches(spark):
+        return staged(all_records(decode_price_files(files, date_format)))
 
 
 def yaml_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key spelling in the price files and how often it occurs, to reveal schema drift."""
-    return key_profile(read_table(spark, data_dir, "price_files"))
+    with small_batches(spark):
+        return staged(key_profile(read_table(spark, data_dir, "price_files")))
 
 
 def yaml_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -17,15 +17,14 @@ from tickerloom.operators.skew import lookup
 from tickerloom.operators.star import price_rows, with_stock_id
 from tickerloom.schemas import FACT_KEY
 from tickerloom.session import run_together
-from tickerloom.sources.price_files import accepted_records, decode_price_files, rejects
+from tickerloom.sources.price_files import accepted_records, rejects, spooled_records
 from tickerloom.storage.publishing import Draft
-from tickerloom.storage.scratch import spooled
 
 
 def merge_price_files(draft: Draft, files: DataFrame) -> None:
     """Merge YAML files into `daily_bars`; bad files and records go to `rejected_input`."""
     newest = partial(merge_versions, precedence=FILE_PRECEDENCE)
-    with spooled(decode_price_files(files)) as decoded:
+    with spooled_records(files) as decoded:
         run_together(
             draft.spark,
             partial(draft.merge, "daily_bars", dated_records(accepted_records(decoded)), newest),
