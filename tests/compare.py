@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -47,6 +48,24 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """For each stage that an action runs, the rows that it reads from its sources."""
+    context, tag = spark._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    ids = sorted({stage for job in jobs for stage in job.stageIds()})
+    # Spark forgets skipped stages first, once it knows of too many.
+    known = (stage for stage in ids if tracker.getStageInfo(stage).isDefined())
+    stages = map(context.statusStore().lastStageAttempt, known)
+    return [stage.inputRecords() for stage in stages if stage.numCompleteTasks()]
+
+
 def rewritten_cells(before: Snapshot, after: Snapshot, table: str) -> set[Cell]:
     """The cells of a table whose folders differ between two versions."""
     return {

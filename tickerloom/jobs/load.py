@@ -119,8 +119,9 @@ def stage_load(
     measured = with_returns(daily_series(records, precedence))
     with spooled(with_stock_id(measured, listed, "left")) as bars:
         stored = storable(bars)
+        upsert = partial(draft.upsert, key=FACT_KEY, stock_count=stocks.count())
         merges = {
-            table: partial(draft.upsert, table, rows, FACT_KEY)
+            table: partial(upsert, table, rows)
             for table, rows in zip(FACT_TABLES, (price_rows(stored), metric_rows(stored)))
         }
         if progress:

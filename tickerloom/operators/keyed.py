@@ -1,6 +1,6 @@
 """Picking, merging and numbering rows by key, without sending a large group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tickerloom.operators.skew import spare_name
 from tickerloom.storage.scratch import checkpoint
 
+# Shuffles rows by a part of their key. It may add key columns that follow from the others.
+Deal = Callable[[DataFrame], DataFrame]
+
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order.
@@ -22,15 +25,19 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column |
     return ranked.where(F.col(place) == 1).drop(place)
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], deal: Deal | None = None
+) -> DataFrame:
     """All incoming rows, nulls included, and the stored rows whose key is not among them.
 
-    They come in key order within and across partitions, so they can be written as they are.
+    They come in key order within partitions, so they can be written as they are. Without a `deal`
+    the partitions are ranges of keys, which Spark finds by reading both sides once more.
     """
     is_new = spare_name(incoming, "is_new")
     rows = stack(incoming.withColumn(is_new, F.lit(True)), stored.withColumn(is_new, F.lit(False)))
+    dealt = deal(rows) if deal else rows.repartitionByRange(*key)
     stays = F.col(is_new) == F.max(is_new).over(Window.partitionBy(*key))
-    return rows.repartitionByRange(*key).withColumn(is_new, stays).where(is_new).drop(is_new)
+    return dealt.withColumn(is_new, stays).where(is_new).drop(is_new)
 
 
 def stack(*batches: DataFrame) -> DataFrame:

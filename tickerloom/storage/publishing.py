@@ -16,6 +16,7 @@ one writer at a time; a draft that another has overtaken refuses to publish.
 """
 
 import json
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
@@ -36,6 +37,8 @@ from tickerloom.storage.filesystem import FileSystem
 
 MAX_APPENDS = 32
 BUCKETS_SETTING = "spark.tickerloom.buckets"
+# A bucket with more stocks than this is cut into slices: about 100,000 daily rows a month each.
+SLICE_STOCKS = 5_000
 
 # A layout names the levels of folders that a table is divided into: by the month of `date`, and by
 # a hash bucket of `stock_id`, or of `ticker` if there is none.
@@ -46,6 +49,7 @@ BY_STOCK: Layout = ("bucket_of",)
 BY_MONTH_AND_STOCK: Layout = BY_MONTH + BY_STOCK
 
 _GATHERED = "gathered-"
+_TASK = "_task"
 
 
 class PublishConflict(RuntimeError):
@@ -104,8 +108,7 @@ class Snapshot:
 
     def bucket_of(self, rows: DataFrame) -> Column:
         """The bucket of each row's stock."""
-        stock = F.col("stock_id").cast("long") if "stock_id" in rows.columns else F.col("ticker")
-        return F.pmod(F.xxhash64(stock), F.lit(self.buckets))
+        return F.pmod(_stock_hash(rows), F.lit(self.buckets))
 
     def cells_in(self, rows: DataFrame, layout: Layout) -> set[Cell]:
         """The cells that the rows fall into: at most the calendar's months times the buckets."""
@@ -227,17 +230,25 @@ class Draft(Snapshot):
         key: Sequence[str],
         layout: Layout = BY_MONTH_AND_STOCK,
         cells: Collection[Cell] | None = None,
+        stock_count: int | None = None,
     ) -> None:
         """`merge` rows with distinct keys; each takes the place of the stored rows with its key.
 
         A row's key settles its cell, so one shuffle both matches the keys and gathers the cells.
+        For facts keyed by stock and date, pass the warehouse's `stock_count`: it bounds the size
+        of a cell, so that the rows need not be sampled first.
         """
         self.create_if_absent(table, incoming.schema)
         if self.cells(table):
             touched = self._touched(table, incoming, layout, cells)
             sides = (self._load(table, touched), incoming)
-            labelled = (rows.withColumns(self._levels(rows, layout)) for rows in sides)
-            self._exchange(table, touched, upsert(*labelled, [*layout, *key]), layout)
+            if stock_count:
+                deal = partial(self._dealt_in_turn, layout=layout, stock_count=stock_count)
+                merged = upsert(*sides, [*layout, *key, _TASK], deal).drop(_TASK)
+            else:
+                labelled = (rows.withColumns(self._levels(rows, layout)) for rows in sides)
+                merged = upsert(*labelled, [*layout, *key])
+            self._exchange(table, touched, merged, layout)
         else:
             self.replace(table, incoming, layout)
 
@@ -275,6 +286,19 @@ class Draft(Snapshot):
         # Rebalancing spreads a large cell over many tasks and gathers small ones in few files.
         return rows.withColumns(self._levels(rows, layout)).hint("rebalance", *layout)
 
+    def _dealt_in_turn(self, facts: DataFrame, layout: Layout, stock_count: int) -> DataFrame:
+        """`_dealt` for daily facts, keeping the rows of a stock and date in one numbered task.
+
+        Each month is cut into equal slices of stocks, and the slices go to the tasks in turn. A
+        slice lies within one cell, so cells get few files, and it does not grow with the market.
+        """
+        tasks = task_count(self.spark)
+        slices = self.buckets * math.ceil(stock_count / (self.buckets * SLICE_STOCKS))
+        month = F.zeroifnull(F.year("date").cast("long") * 12 + F.month("date"))
+        turn = month * slices + F.pmod(_stock_hash(facts), F.lit(slices))
+        numbered = facts.withColumn(_TASK, F.pmod(turn, F.lit(tasks)).cast("int"))
+        return numbered.repartitionById(tasks, _TASK).withColumns(self._levels(facts, layout))
+
     def _exchange(
         self, table: str, old: list[str], rows: DataFrame, layout: Layout, prefix: str = ""
     ) -> list[str]:
@@ -311,6 +335,10 @@ def _default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_SETTING, None) or min(max(task_count(spark) // 64, 4), 256))
 
 
+def _stock_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(F.col("stock_id").cast("long") if "stock_id" in rows.columns else "ticker")
+
+
 def _is_attached(folder: str) -> bool:
     """Attached folders carry a scheme; the others are relative, so that a root can move."""
     return ":" in folder
