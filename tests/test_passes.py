@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, scanned_rows
+from tests.compare import assert_same_rows, rewritten_cells, scanned_rows
 from tests.markets import write_tables
 from tickerloom.jobs import load
 from tickerloom.plans.inputs import read_feed, read_listings
-from tickerloom.schemas import FACT_KEY
+from tickerloom.schemas import FACT_KEY, FACT_TABLES, TABLES
+from tickerloom.sources.tables import read_star
 from tickerloom.storage.publishing import Draft
 
 STOCKS, STORED_DAYS, FEED_DAYS = 20, 100, 30
@@ -49,6 +50,30 @@ def test_a_load_reads_each_stored_fact_table_once(spark, even_dir, target):
     assert load_passes(spark, even_dir, target)[STORED_ROWS + BARS] == 2
 
 
+def test_a_load_looks_for_its_tickers_and_its_cells_once(spark, even_dir, target):
+    load.import_tables(read_star(spark, even_dir), target)
+    passes = load_passes(spark, even_dir, target)
+    # The feed is counted and loaded; its bars alone give the cells, the rejects and two exports.
+    assert (passes[2 * BARS], passes[BARS]) == (2, 4)
+
+
+def test_odd_records_add_only_traded_stocks_and_touch_only_stored_cells(spark, even_dir, target):
+    january, march = dt.datetime(2024, 1, 5), dt.datetime(2024, 3, 5)
+    records = [(1, "T1", march, 3.0)] * 2 + [(2, "T2", january, None), (3, "BLANK", march, None)]
+    records += [(4, "UNDATED", None, 3.0), (5, None, january, 3.0), (6, "", january, 3.0)]
+    rows = [(*key, *[price] * 4, 1, march) for *key, price in records]
+    listed = [(n, None, None, f"Co: {t}") for n, t in enumerate(["T1", "T2", "BLANK", "UNDATED"])]
+    listings = spark.createDataFrame(listed, TABLES["sector_listings"])
+    before = load.import_tables(read_star(spark, even_dir), target)
+    for feed in (rows, []):
+        after = load.load_feed(spark.createDataFrame(feed, TABLES["price_bars"]), listings, target)
+        added = after.read("stocks").where(F.col("id") > STOCKS)
+        assert_same_rows(added, [(STOCKS + 1, "BLANK", None, None)])
+        for table in FACT_TABLES:
+            assert [cell.month for cell in rewritten_cells(before, after, table)] == ["2024-03"]
+            assert after.read(table).count() == STORED_ROWS
+
+
 @pytest.mark.parametrize("stock_count", [None, 3, 1_000_000])
 def test_an_upsert_matches_null_keys_and_keeps_repeated_ones(spark, target, stock_count):
     day, far = dt.date(2024, 1, 5), dt.date(9999, 12, 31)

@@ -6,7 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.exports import stage_metric_export, stage_price_export, stage_stock_export
-from tickerloom.operators.bars import FEED_PRECEDENCE, daily_bars, daily_series, traded_tickers
+from tickerloom.operators.bars import (
+    FEED_PRECEDENCE,
+    daily_bars,
+    daily_series,
+    ticker_activity,
+    traded_tickers,
+)
 from tickerloom.operators.listings import current_listings
 from tickerloom.operators.metrics import with_returns
 from tickerloom.operators.star import (
@@ -21,7 +27,7 @@ from tickerloom.schemas import FACT_KEY, FACT_TABLES, STAR_TABLES, TABLES
 from tickerloom.session import run_together
 from tickerloom.sources.tables import Star, table_location
 from tickerloom.storage.publishing import BY_MONTH_AND_STOCK, BY_STOCK, WHOLE, Draft, Snapshot
-from tickerloom.storage.scratch import checkpoint, spooled
+from tickerloom.storage.scratch import checkpoint, spooled, staged
 
 # Told the name of each warehouse table once it is written, before anything is published.
 Progress = Callable[[str], None]
@@ -113,13 +119,16 @@ def stage_load(
     three tables before anything further is begun, so a load that it stops writes no exports.
     """
     listings = checkpoint(listings)
-    _stage_stocks(draft, records, listings)
+    # One pass over the records tells both which tickers are traded and which flood the feed.
+    activity = staged(ticker_activity(records))
+    _stage_stocks(draft, activity, listings)
     stocks = draft.read("stocks")
     listed = stocks.join(listings, "ticker", "left_semi")
-    measured = with_returns(daily_series(records, precedence))
+    measured = with_returns(daily_series(records, precedence, activity=activity))
     with spooled(with_stock_id(measured, listed, "left")) as bars:
         stored = storable(bars)
-        upsert = partial(draft.upsert, key=FACT_KEY, stock_count=stocks.count())
+        cells = draft.cells_to_merge(FACT_TABLES, stored)
+        upsert = partial(draft.upsert, key=FACT_KEY, cells=cells, stock_count=stocks.count())
         merges = {
             table: partial(upsert, table, rows)
             for table, rows in zip(FACT_TABLES, (price_rows(stored), metric_rows(stored)))

@@ -34,6 +34,12 @@ def traded_tickers(records: DataFrame) -> DataFrame:
     return records.where(has_key()).select("ticker").distinct()
 
 
+def ticker_activity(records: DataFrame) -> DataFrame:
+    """One row per traded ticker, with its latest `bar_time` and its number of `records`."""
+    totals = F.max("bar_time").alias("bar_time"), F.count("*").alias("records")
+    return dated_records(records).groupBy("ticker").agg(*totals)
+
+
 def latest_versions(
     rows: DataFrame, precedence: Sequence[str] = FEED_PRECEDENCE, key: Sequence[str] = BAR_KEY
 ) -> DataFrame:
@@ -57,15 +63,19 @@ def daily_bars(records: DataFrame, precedence: Sequence[str] = FEED_PRECEDENCE)
 
 
 def daily_series(
-    records: DataFrame, precedence: Sequence[str] = FEED_PRECEDENCE, flood: int = FLOOD_RECORDS
+    records: DataFrame,
+    precedence: Sequence[str] = FEED_PRECEDENCE,
+    flood: int = FLOOD_RECORDS,
+    activity: DataFrame | None = None,
 ) -> DataFrame:
     """`daily_bars`, picked within the shuffle by series that windows over them need anyway.
 
     The tickers are counted first, and only those with over `flood` records are cut to one record a
-    day by a shuffle of their own.
+    day by a shuffle of their own. Pass the records' `ticker_activity` if it is already at hand.
     """
     dated = dated_records(records)
-    flooding = dated.groupBy("ticker").count().where(F.col("count") > flood).select("ticker")
+    activity = ticker_activity(records) if activity is None else activity
+    flooding = activity.where(F.col("records") > flood).select("ticker")
     if not (flooding := staged(flooding)).isEmpty():
         calm, flooded = (dated.join(flooding, "ticker", how) for how in ("anti", "semi"))
         dated = stack(calm, latest_versions(flooded, precedence)).select(dated.columns)

@@ -205,6 +205,13 @@ class Draft(Snapshot):
             self._exchange(table, scattered, gathered, layout, _GATHERED)
         return self._load(table, added)
 
+    def cells_to_merge(
+        self, tables: Sequence[str], incoming: DataFrame, layout: Layout = BY_MONTH_AND_STOCK
+    ) -> set[Cell] | None:
+        """The `cells` for merges into these tables; None, without a scan, if none is laid out."""
+        laid_out = any(self.cells(table) - {Cell()} for table in tables)
+        return self.cells_in(incoming, layout) if laid_out else None
+
     def merge(
         self,
         table: str,
@@ -275,8 +282,8 @@ class Draft(Snapshot):
     def _touched(
         self, table: str, incoming: DataFrame, layout: Layout, cells: Collection[Cell] | None
     ) -> list[str]:
-        if cells is None and self.cells(table) - {Cell()}:
-            cells = self.cells_in(incoming, layout)
+        if cells is None:
+            cells = self.cells_to_merge([table], incoming, layout)
         return self._entries(table, cells)
 
     def _dealt(self, rows: DataFrame, layout: Layout) -> DataFrame:
