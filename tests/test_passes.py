@@ -9,13 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rewritten_cells, scanned_rows
+from tests.compare import assert_same_rows, rewritten_cells, scanned_rows, shuffled_bytes
 from tests.markets import write_tables
 from tickerloom.jobs import load
+from tickerloom.operators.skew import fits_broadcast
 from tickerloom.plans.inputs import read_feed, read_listings
 from tickerloom.schemas import FACT_KEY, FACT_TABLES, TABLES
 from tickerloom.sources.tables import read_star
 from tickerloom.storage.publishing import Draft
+from tickerloom.storage.scratch import staged
+from tickerloom.streaming.ingest import merge_feed_prices
 
 STOCKS, STORED_DAYS, FEED_DAYS = 20, 100, 30
 STORED_ROWS, BARS = STOCKS * STORED_DAYS, STOCKS * FEED_DAYS
@@ -103,3 +106,49 @@ def test_long_and_wide_markets_are_upserted_in_one_even_shuffle(
     for part in parts:
         written[part.name.split("-")[1]] += pq.read_metadata(part).num_rows
     assert len(parts) == files and max(written.values()) < 1.25 * stocks * days / 8
+
+
+def test_a_batch_is_read_once_each_for_cells_prices_and_rejects(spark, even_dir, target):
+    load.import_tables(read_star(spark, even_dir), target)
+    draft, feed = Draft(spark, target), read_feed(spark, even_dir)
+    stages = scanned_rows(spark, lambda: merge_feed_prices(draft, feed))
+    assert sum(rows >= 2 * BARS for rows in stages) == 3
+
+
+def test_a_flood_in_a_batch_collapses_before_any_shuffle(spark, even_dir, target):
+    load.import_tables(read_star(spark, even_dir), target)
+    record = read_feed(spark, even_dir).where("bar_id = 5").drop("bar_id")
+    flood = staged(spark.range(0, 100_000, 1, 4).toDF("bar_id").crossJoin(record))
+    draft = Draft(spark, target)
+    assert shuffled_bytes(spark, lambda: merge_feed_prices(draft, flood)) < 100_000
+    assert_same_rows(draft.read("daily_prices").select("bar_id").dropna(), [(99_999,)])
+
+
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_odd_batches_merge_alike_whether_or_not_stocks_are_broadcast(
+    spark, tmp_path, target, settings, threshold
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    morning, evening, may = (dt.datetime(2024, *time) for time in ((3, 5, 9), (3, 5, 17), (5, 6)))
+    stocks = [(1, "A"), (1, "ALIAS"), (2, "B"), (2, "B"), (3, None)]
+    stored = [(1, morning.date()), (2, may.date())]
+    records = [(1, "A", evening, 2.0)] * 2 + [(2, "ALIAS", morning, 3.0), (3, "A", evening, None)]
+    records += [(4, "B", morning, 4.0), (5, "B", may, None), (6, None, may, 5.0)]
+    records += [(7, "", may, 5.0), (8, "A", None, 5.0)] + [(9, "UNKNOWN", may, 5.0)] * 2
+    tables = write_tables(
+        tmp_path / "tables",
+        stocks=[(*stock, None, None) for stock in stocks],
+        daily_prices=[(row, *key, *[Decimal(1)] * 4, 1) for row, key in enumerate(stored)],
+        price_bars=[(*key, *[price] * 4, 1, may) for *key, price in records],
+    )
+    before = load.import_tables(read_star(spark, tables), target)
+    draft, feed = Draft(spark, target), read_feed(spark, tables)
+    assert fits_broadcast(draft.read("stocks")) == (threshold != -1)
+    for batch in (feed, feed.where("bar_id < 0")):
+        merge_feed_prices(draft, batch)
+    closes = [(1, morning.date(), 2), (2, morning.date(), 4), (2, may.date(), 1)]
+    assert_same_rows(draft.read("daily_prices").select(*FACT_KEY, "close"), closes)
+    assert {cell.month for cell in rewritten_cells(before, draft, "daily_prices")} == {"2024-03"}
+    rejected = [(3, 1, "missing_value"), (6, 3, "no_ticker"), (7, None, "no_ticker")]
+    rejected += [(8, 1, "no_date")] + [(5, 2, "missing_value"), (9, None, "unknown_ticker")] * 2
+    assert_same_rows(draft.read("rejected_rows").select("bar_id", "stock_id", "reason"), rejected)

stream_prices_upsert: stop reworking each batch to find its stock ids

Symptom: Each micro-batch was read up to four times, and its winning rows were picked up to three times.
Evidence: On 0.10 GB, the hot-ticker guards around the joins to stocks shuffled about 250 of 569 MB and added a scan per batch, although Spark was broadcasting the stocks.
Fix: While the stocks fit the session's broadcast threshold, rows meet their ids in place and winners are picked once, in the merge. Above it the guards stay, and touched cells come from distinct ticker months.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1374 -> 925 s, shuffle 6.22 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 5.47 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 271 MB; at 6 GB of input CPU 5760 -> 3769 s, shuffle 37.94 -> 19.32 GB, spill 0.00 -> 0.00 GB, read 39.09 -> 33.78 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 503 -> 520 MB; with hot keys, at 1 GB of input CPU 1232 -> 829 s, shuffle 5.41 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 5.29 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -48,8 +48,23 @@ def with_group_totals(
     return join_on_equal(rows.drop(*totals), answers, [key, lane]).drop(lane)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Columns) -> DataFrame:
-    """Left-join the rows to a table of any size that has one row per key."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark broadcasts the table in a join, by its size and the session's threshold."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread: Columns, *, small: bool = False
+) -> DataFrame:
+    """Left-join the rows to a table of any size that has one row per key.
+
+    Lanes cost a second pass over the rows, and a shuffle. A `small` table, one that
+    `fits_broadcast`, meets the rows where they are and needs neither.
+    """
+    if small:
+        return join_on_equal(rows, table, [key], "left")
     rows, lane = _in_lanes(rows, spread)
     answers = join_on_equal(rows.select(key, lane).distinct(), table, [key])
     return join_on_equal(rows, answers, [key, lane], "left").drop(lane)

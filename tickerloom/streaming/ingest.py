@@ -13,7 +13,7 @@ from tickerloom.operators.bars import (
     latest_versions,
     merge_versions,
 )
-from tickerloom.operators.skew import lookup
+from tickerloom.operators.skew import fits_broadcast, lookup
 from tickerloom.operators.star import price_rows, with_stock_id
 from tickerloom.schemas import FACT_KEY
 from tickerloom.session import run_together
@@ -39,16 +39,23 @@ def merge_feed_prices(draft: Draft, feed: DataFrame) -> None:
     a newer bar. Prices from batch loads have neither and yield to any valid row.
     """
     stocks = draft.read("stocks")
-    # A ticker that floods the feed is cut to one row per day, or dealt out, before it meets its id.
-    winners = latest_versions(dated_records(feed.where(value_problem().isNull())))
-    prices = price_rows(with_stock_id(winners, stocks), *FEED_PRECEDENCE)
     ids = stocks.select("ticker", F.col("id").alias("stock_id"))
+    valid = dated_records(feed.where(value_problem().isNull()))
+    if small := fits_broadcast(ids):
+        bars = months = valid
+    else:
+        # The joins shuffle by ticker, so one that floods the feed is cut down or dealt out first.
+        bars = latest_versions(valid)
+        months = valid.select("ticker", F.trunc("date", "month").alias("date")).distinct()
+    prices = price_rows(with_stock_id(bars, stocks), *FEED_PRECEDENCE)
+    cells = draft.cells_to_merge(["daily_prices"], with_stock_id(months, stocks))
+    newest = partial(merge_versions, key=FACT_KEY)
     unknown = F.when(F.isnull("stock_id"), "unknown_ticker")
-    rows = lookup(feed, ids, "ticker", ["bar_id"]).withColumn(
+    rows = lookup(feed, ids, "ticker", ["bar_id"], small=small).withColumn(
         "reason", F.coalesce(key_problem(), unknown, value_problem())
     )
     run_together(
         draft.spark,
-        partial(draft.merge, "daily_prices", prices, partial(merge_versions, key=FACT_KEY)),
+        partial(draft.merge, "daily_prices", prices, newest, cells=cells),
         partial(draft.append, "rejected_rows", rows.dropna(subset="reason")),
     )
